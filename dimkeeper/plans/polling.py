@@ -38,9 +38,6 @@ log = logging.getLogger(__name__)
 
 POLL_INTERVAL_SECONDS = 30
 
-# Cycle ids are milliseconds of the clock, and a cycle numbers its pages from its id times this.
-_PAGE_IDS_PER_CYCLE_ID = 1_000_000
-
 
 @dataclass(frozen=True)
 class Poller:
@@ -67,15 +64,15 @@ class Poller:
 
     def _poll_into(self, delivery: Delivery) -> SyncReport:
         before = self.lake.snapshot()
-        cycle_id = max(int(self.clock().timestamp() * 1000), max(before.marks.values(), default=0) + 1)
-        land = partial(_land, delivery, cycle_id)
+        land = partial(_land, delivery, *self.landing.start_cycle(after=max(before.marks.values(), default=0)))
         cycle = cycles_for(Landed.nothing(self.lake.spark), self.declarations)
 
         start = registry_start(read_single_value(before, REGISTRY_CURSOR))
         cycle = land(cycle, REGISTRY, self.api.registry(start), "array(request_offset)")
         (registry,) = cycle.tallies([REGISTRY])
         if registry.items and not registry.failed:
-            pulls = checkpoint(plan_pulls(advanced_pairs(cycle.pages(REGISTRY)), before.read(CHANGE_CURSOR.name)))
+            heads = advanced_pairs(cycle.pages(REGISTRY)).select(*PAIR, "head", "pull_rank")
+            pulls = checkpoint(plan_pulls(heads, before.read(CHANGE_CURSOR.name)))
             cycle = land(cycle, CHANGES, self.api.changes(pulls), "array(pull_rank, request_offset)")
         stream_report = run_stream_phase(self.lake, cycle)
         if not self.declarations.lists or any(tally.failed for tally in cycle.tallies(STREAM_ENDPOINTS)):
@@ -126,12 +123,14 @@ def repeat(cycle: Callable[[], object], interval: float = POLL_INTERVAL_SECONDS,
         stop.wait(interval)
 
 
-def _land(delivery: Delivery, cycle_id: int, cycle: Cycles, endpoint: str, answers: DataFrame, order: str) -> Cycles:
+def _land(
+    delivery: Delivery, cycle_id: int, first_page_id: int, cycle: Cycles, endpoint: str, answers: DataFrame, order: str
+) -> Cycles:
     """Number answers in the order in which they must be applied, write them, and add them to the cycle."""
     pages = with_running(answers, [], order, earlier=total("1")).selectExpr(
         "*",
         f"'{endpoint}' AS endpoint",
         f"{cycle_id}L AS cycle_id",
-        f"{cycle_id * _PAGE_IDS_PER_CYCLE_ID}L + coalesce(earlier, 0) AS page_id",
+        f"{first_page_id}L + coalesce(earlier, 0) AS page_id",
     )
     return cycle.with_pages(endpoint, delivery.add(union(no_rows(cycle.spark, PAGE_COLUMNS), pages)))

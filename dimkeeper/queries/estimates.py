@@ -66,18 +66,22 @@ def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only sketches of a fixed size are shuffled, never the entities, and they are merged in two steps.
     """
-    rows = DataFolder(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL")
-    rows = rows.selectExpr(
-        f"pmod(spark_partition_id(), {_SKETCH_GROUPS}) AS part", "concat_ws(' ', customer_id, entity_id, entity_type) AS entity"
+    log = DataFolder(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL")
+    parts = aggregate(
+        log.selectExpr("*", f"pmod(spark_partition_id(), {_SKETCH_GROUPS}) AS part"),
+        ["part"],
+        f"approx_top_k_accumulate(concat_ws(' ', customer_id, entity_id, entity_type), {_TRACKED_ENTITIES}) AS sketch",
+        "count(*) AS held",
+    )
+    # Grouping by a constant gives no row for an empty log, where combining no sketches would raise.
+    whole = aggregate(
+        parts, ["true"], f"approx_top_k_combine(sketch, {_TRACKED_ENTITIES}) AS sketch", "sum(held) AS total_rows"
     )
-    parts = aggregate(rows, ["part"], f"approx_top_k_accumulate(entity, {_TRACKED_ENTITIES}) AS sketch", "count(*) AS held")
     # Reporting from three quarters of the share on leaves room for the sketch's error on both sides.
-    reported_share = 0.75 * HOT_SHARE
-    whole = aggregate(parts, [], f"approx_top_k_combine(sketch, {_TRACKED_ENTITIES}) AS sketch", "sum(held) AS total_rows")
+    share = 0.75 * HOT_SHARE
     return (
-        whole.where("total_rows > 0")
-        .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {int(2 / reported_share)})) AS (entity, changes)")
-        .where(f"changes >= {reported_share} * total_rows")
+        whole.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {int(2 / share)})) AS (entity, changes)")
+        .where(f"changes >= {share} * total_rows")
         .selectExpr("*", "split(entity, ' ', 3) AS parts")
         .selectExpr(
             "bigint(parts[0]) AS customer_id",

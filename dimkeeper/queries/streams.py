@@ -15,7 +15,7 @@ from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.streaming import monitors
 from dimkeeper.streaming.activations import ACTIVATION_DELAYS
 from dimkeeper.streaming.capture import start_audit_append, start_capture
-from dimkeeper.streaming.replay import replay_cycles, replay_in_any_order
+from dimkeeper.streaming.replay import Replay
 from dimkeeper.streaming.runner import LiveTable
 from dimkeeper.streaming.sessions import ACTOR_SESSIONS
 
@@ -31,7 +31,8 @@ def reference_sync_continuous(spark: SparkSession, data_dir: str, lake_dir: str
     """Keep all ten reference tables current from arriving pages, through failed cycles and restarts."""
     data = DataFolder(spark, data_dir)
     lake = open_lake(data, lake_dir, capture_layouts(DEFAULT_TABLES))
-    replay_cycles(data.landed().combined(), lambda pages: start_capture(pages, lake, interval=0))
+    replay = Replay(f"{lake.root}/_replay/capture", lambda pages: start_capture(pages, lake, interval=0))
+    replay.by_cycle(data.landed().combined())
     return entity_rows(ALL_TABLES.stack(lake.snapshot().read))
 
 
@@ -40,7 +41,8 @@ def stream_audit_append(spark: SparkSession, data_dir: str, lake_dir: str | None
     data = DataFolder(spark, data_dir)
     lake = open_lake(data, lake_dir, [AUDIT])
     before = lake.snapshot()
-    replay_cycles(data.landed(lists=False).combined(), lambda pages: start_audit_append(pages, lake, interval=0))
+    replay = Replay(f"{lake.root}/_replay/audit", lambda pages: start_audit_append(pages, lake, interval=0))
+    replay.by_cycle(data.landed(lists=False).combined())
     appended = lake.snapshot().read_added(AUDIT.name, since=before).selectExpr("*", "true AS appended")
     return aggregate(
         union(before.read(AUDIT.name), appended),
@@ -97,5 +99,6 @@ def stream_call_enrichment(spark: SparkSession, data_dir: str, lake_dir: str | N
 def _kept(table: LiveTable, data: DataFolder, source: str, lake_dir: str | None) -> DataFrame:
     """The live table after all rows of ``source`` have arrived."""
     lake = open_lake(data, lake_dir)
-    replay_in_any_order(data.read(source), _ROW_IDS[source], lambda rows: table.start(rows, lake))
+    replay = Replay(f"{lake.root}/_replay/{table.name}", lambda rows: table.start(rows, lake))
+    replay.in_any_order(data.read(source), _ROW_IDS[source])
     return lake.read(table.name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -27,6 +27,16 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def count_numbered(self, path_of: Callable[[int], str]) -> int:
+        """The length of a series of files numbered from 1 without holes, by search instead of a long listing."""
+        present, absent = 0, 1
+        while self.exists(path_of(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self.exists(path_of(middle)) else (present, middle)
+        return present
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

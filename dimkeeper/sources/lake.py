@@ -56,14 +56,8 @@ class Lake:
         self.initial_buckets = buckets
 
     def latest_version(self) -> int:
-        """The number of commits. They are numbered without holes, so a search replaces a long listing."""
-        present, absent = 0, 1
-        while self.files.exists(_commit_file(absent)):
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self.files.exists(_commit_file(middle)) else (present, middle)
-        return present
+        """The number of commits so far."""
+        return self.files.count_numbered(_commit_file)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as one commit left them, by default the latest."""

@@ -20,6 +20,7 @@ from dimkeeper.sources.landed import PAGE_COLUMNS, REQUEST_COLUMNS
 
 _LINE_FIELDS = {name: type_name for name, type_name in PAGE_COLUMNS.items() if name != "endpoint"}
 _LINE_SCHEMA = f"struct<{', '.join(f'{name}: {type_name}' for name, type_name in _LINE_FIELDS.items())}>"
+_PAGE_IDS_PER_CYCLE = 10**10
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -30,6 +31,16 @@ class Landing:
         self.spark = spark
         self.files = Files(spark, root)
 
+    def start_cycle(self, after: int) -> tuple[int, int]:
+        """Claim a cycle id beyond ``after`` and all earlier claims, and the first of a block of page ids.
+
+        The ids don't come from the clock, which can stand still or step back.
+        """
+        claims = self.files.count_numbered(_claim_file)
+        cycle_id = max(after, int(self.files.read_text(_claim_file(claims))) if claims else 0) + 1
+        self.files.publish_text(_claim_file(claims + 1), str(cycle_id))
+        return cycle_id, (claims + 1) * _PAGE_IDS_PER_CYCLE
+
     def land(self, pages: DataFrame) -> None:
         """Add, as one delivery, those of ``pages`` that haven't landed before."""
         delivery = Delivery(self)
@@ -90,6 +101,10 @@ def pages_of(lines: DataFrame) -> DataFrame:
     return lines.where("rejected_line IS NULL").select(*PAGE_COLUMNS)
 
 
+def _claim_file(number: int) -> str:
+    return f"cycles/{number:012d}"
+
+
 def _parse_lines(text: DataFrame) -> DataFrame:
     page = unsealed("sealed")
     cases = " ".join(

@@ -2,45 +2,51 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dimkeeper.session import new_folder
 from dimkeeper.sources.files import Files
 
-BATCHES = 3
 
-StartStream = Callable[[DataFrame], StreamingQuery]
+@dataclass(frozen=True)
+class Replay:
+    """Lets rows arrive below ``folder`` in several ``batches``, for the job that ``start`` starts.
 
-
-def replay(rows: DataFrame, batch_of: str, start: StartStream, batches: int = BATCHES) -> None:
-    """Let ``rows`` arrive in a watched folder, batch by batch; ``batch_of`` is SQL for a row's batch.
-
-    ``start`` must start a stream that stops when it has caught up. It is started anew for every
-    batch, so each but the first is a resume from the job's checkpoint.
+    The job must stop when it has caught up. It is started anew for every batch, so each but the
+    first is a resume from its checkpoint. A replay that is run again with the same folder goes on
+    with the batches that hadn't arrived.
     """
-    spark = rows.sparkSession
-    files = Files(spark, new_folder(spark, "replay"))
-    rows.selectExpr("*", f"{batch_of} AS batch").write.partitionBy("batch").parquet(f"{files.root}/waiting")
-    files.make_folder("arrived")
-    arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{files.root}/arrived")
-    for batch in range(batches):
-        if files.exists(f"waiting/batch={batch}"):
-            files.publish(f"waiting/batch={batch}", f"arrived/{batch}")
-        else:
-            rows.limit(0).write.parquet(f"{files.root}/arrived/{batch}")
-        start(arrivals).awaitTermination()
-
-
-def replay_in_any_order(rows: DataFrame, key: str, start: StartStream, batches: int = BATCHES) -> None:
-    """Scatter the rows over the batches by a hash of the SQL ``key``, so that many arrive late."""
-    replay(rows, f"pmod(xxhash64({key}), {batches})", start, batches)
-
-
-def replay_cycles(pages: DataFrame, start: StartStream, batches: int = BATCHES) -> None:
-    """Deliver pages as whole cycles, in rising order."""
-    first, last = pages.selectExpr("coalesce(min(cycle_id), 0)", "coalesce(max(cycle_id), 0)").first()
-    ends = (first + (last - first) * number // batches for number in range(1, batches))
-    replay(pages, " + ".join(["0", *(f"int(cycle_id > {end})" for end in ends)]), start, batches)
+
+    folder: str
+    start: Callable[[DataFrame], StreamingQuery]
+    batches: int = 3
+
+    def in_any_order(self, rows: DataFrame, key: str) -> None:
+        """Scatter the rows over the batches by a hash of the SQL ``key``, so that many arrive late."""
+        self.in_batches(rows, f"pmod(xxhash64({key}), {self.batches})")
+
+    def by_cycle(self, pages: DataFrame) -> None:
+        """Deliver pages as whole cycles, in rising order."""
+        first, last = pages.selectExpr("coalesce(min(cycle_id), 0)", "coalesce(max(cycle_id), 0)").first()
+        ends = (first + (last - first) * number // self.batches for number in range(1, self.batches))
+        self.in_batches(pages, " + ".join(["0", *(f"int(cycle_id > {end})" for end in ends)]))
+
+    def in_batches(self, rows: DataFrame, batch_of: str) -> None:
+        """Deliver each row in the batch, counted from 0, that the SQL ``batch_of`` gives."""
+        files = Files(rows.sparkSession, self.folder)
+        if not files.exists("waiting"):
+            draft = f"draft-{uuid.uuid4().hex}"
+            rows.selectExpr("*", f"{batch_of} AS batch").write.partitionBy("batch").parquet(f"{files.root}/{draft}")
+            files.publish(draft, "waiting")
+        files.make_folder("arrived")
+        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        for batch in range(self.batches):
+            if files.exists(f"waiting/batch={batch}"):
+                files.publish(f"waiting/batch={batch}", f"arrived/{batch}")
+            elif not files.exists(f"arrived/{batch}"):
+                rows.limit(0).write.parquet(f"{files.root}/arrived/{batch}")
+            self.start(reader.parquet(f"{files.root}/arrived")).awaitTermination()
