@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.declarations import DEFAULT_TABLES, Declarations, load_declarations
 from dimkeeper.operators.stacking import Stack
-from dimkeeper.plans.layouts import AUDIT, capture_layouts
-from dimkeeper.plans.maintenance import compact_audit_log, compact_tables, rebuild
+from dimkeeper.plans.layouts import capture_layouts
+from dimkeeper.plans.maintenance import compact_audit_log, merge_small_files, rebuild
 from dimkeeper.plans.polling import POLL_INTERVAL_SECONDS, Poller, repeat
 from dimkeeper.plans.setup import buckets_for, set_up
 from dimkeeper.plans.sync import sync
@@ -70,12 +70,11 @@ def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rewrite tables into few, ordered files; the audit log also loses its repeated rows."""
+    """Merge the small files that many commits leave."""
     lake = Lake(spark, arguments.lake)
-    names = arguments.table or list(lake.snapshot().layouts)
-    compact_tables(lake, *(name for name in names if name != AUDIT.name))
-    if AUDIT.name in names:
+    if arguments.whole_audit_log:
         compact_audit_log(lake)
+    merge_small_files(lake, *arguments.table)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -155,7 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     add(_rebuild, "--lake", "--tables").add_argument("table", nargs="+")
-    add(_compact, "--lake").add_argument("table", nargs="*", help="default: all tables")
+
+    command = add(_compact, "--lake")
+    command.add_argument("table", nargs="*", help="default: all tables")
+    command.add_argument("--whole-audit-log", action="store_true", help="also rewrite it in key order, without repeats")
 
     command = add(_sql, "--lake", "--out")
     command.add_argument("statement")

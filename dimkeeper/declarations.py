@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import tomllib
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,13 +20,13 @@ from typing import Any
 
 from dimkeeper.functions.values import as_type, canonical_type, element_type
 
-_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
-_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_FIELD_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _ENTITY_TYPE = re.compile(r"[A-Z][A-Z0-9_]*")
 _OBJECT_TYPE = re.compile(r"[a-z][a-z0-9]*")
 
 _RESERVED_COLUMNS = {"customer_id", "is_deleted", "customer_bucket", "write_id"}
-_RESERVED_TABLES = {"audit", "change_cursor", "registry_cursor", "catalogue_cursor", "catalogue_revision"}
+_RESERVED_TABLES = {"audit", "audit_head", "change_cursor", "registry_cursor", "catalogue_cursor", "catalogue_revision"}
 
 # Payload fields by which the API marks a deletion; they are read for every table.
 DELETION_FIELDS = ("isDeleted", "op")
@@ -44,11 +45,11 @@ class Column:
     type: str
 
     def __post_init__(self) -> None:
-        _require_shape("column name", self.name, _IDENTIFIER)
+        _require_shape("column name", self.name, _NAME)
         if isinstance(self.fields, str) or not self.fields:
             raise DeclarationError(f"column {self.name!r} needs a list of at least one field")
         for field in self.fields:
-            _require_shape("field name", field, _IDENTIFIER)
+            _require_shape("field name", field, _FIELD_NAME)
         object.__setattr__(self, "fields", tuple(self.fields))
         try:
             object.__setattr__(self, "type", canonical_type(str(self.type)))
@@ -62,7 +63,7 @@ class Column:
 
 
 @dataclass(frozen=True, kw_only=True)
-class Table:
+class Table(ABC):
     """What stream-fed and list-fed tables have in common. Without ``values`` it is a link table."""
 
     name: str
@@ -76,7 +77,7 @@ class Table:
             self._check()
 
     def _check(self) -> None:
-        _require_shape("table name", self.name, _TABLE_NAME)
+        _require_shape("table name", self.name, _NAME)
         if self.name.lower() in _RESERVED_TABLES:
             raise DeclarationError("the name belongs to a table that the capture keeps itself")
         if not self.keys:
@@ -101,6 +102,15 @@ class Table:
         """Whether rows belong to the customer whose page brought them."""
         return True
 
+    @property
+    @abstractmethod
+    def source_type(self) -> str:
+        """The API's name for the entries or lists that feed the table."""
+
+    def filter_on(self, payload: str) -> str:
+        """SQL for whether a ``payload`` of the table's type is meant for it."""
+        return "true"
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamTable(Table):
@@ -123,8 +133,11 @@ class StreamTable(Table):
     def inputs(self) -> tuple[Column, ...]:
         return (*self.columns, *self._filter_inputs())
 
+    @property
+    def source_type(self) -> str:
+        return self.entity_type
+
     def filter_on(self, payload: str) -> str:
-        """SQL for whether ``payload`` passes the filter."""
         parts = [text + (f"({column.read_from(payload)})" if column else "") for text, column in self._filter_parts()]
         return f"({''.join(parts)})" if parts else "true"
 
@@ -133,7 +146,7 @@ class StreamTable(Table):
 
     def _filter_parts(self) -> Iterator[tuple[str, Column | None]]:
         for text, field, type_name, _ in Formatter().parse(self.filter or ""):
-            yield text, None if field is None else Column(field, [field], type_name or "string")
+            yield text, None if field is None else Column("filtered", [field], type_name or "string")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -153,6 +166,10 @@ class ListTable(Table):
     def per_customer(self) -> bool:
         return self.per_tenant
 
+    @property
+    def source_type(self) -> str:
+        return self.object_type
+
 
 @dataclass(frozen=True)
 class Declarations:

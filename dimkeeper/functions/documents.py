@@ -53,6 +53,6 @@ def parse_each(texts: str, variants: str, schema: str) -> str:
     )
 
 
-def as_json_text(variant: str) -> str:
-    """A variant as JSON text, with JSON null as null."""
-    return f"CASE WHEN NOT is_variant_null({variant}) THEN to_json({variant}) END"
+def field_as_json(variant: str, name: str) -> str:
+    """A field of a variant as JSON text; null if it is absent or JSON null."""
+    return f"nullif(to_json(variant_get({variant}, '$.{name}')), 'null')"

@@ -11,10 +11,10 @@ from dimkeeper.frames import aggregate, join_side, union
 from dimkeeper.functions.documents import fits, is_json, parse, parse_sealed, unsealed
 from dimkeeper.functions.values import is_one_of
 from dimkeeper.operators.cycles import Cycles
-from dimkeeper.operators.events import as_changes, entry_events, unnest
+from dimkeeper.operators.events import as_changes, entry_intent, event_fields, routes, unnest
 from dimkeeper.operators.ordered import FIRST, greatest, with_running
 from dimkeeper.operators.pages import FETCH_ORDER, PAIR
-from dimkeeper.operators.shred import ENTRY_FIELDS, IDENTIFYING_FIELDS, shred_change_pages
+from dimkeeper.operators.shred import IDENTIFYING_FIELDS, whole_entries
 from dimkeeper.operators.stacking import Stack
 
 AUDIT_COLUMNS = {
@@ -38,21 +38,31 @@ AUDITABLE = " AND ".join(f"{name} IS NOT NULL" for name in IDENTIFYING_FIELDS)
 AUDIT_ORDER = "array(unix_micros(log_time), tenant_id, change_id)"
 
 
+def offered_ranges(cycles: Cycles) -> DataFrame:
+    """The ``lowest_id`` and ``highest_id`` among each pair's auditable entries in accepted pages."""
+    entries = unnest(cycles.accepted_changes(), "entries").where(AUDITABLE)
+    return aggregate(entries, PAIR, "min(change_id) AS lowest_id", "max(change_id) AS highest_id")
+
+
 class NewAuditRows:
     """The auditable entries of accepted pages that neither ``log`` nor an earlier page holds.
 
     Copies within the page that first brings an id all count. The comparison runs on ids alone and
     yields the few that repeat, so the payloads go from the landed pages to the writer unshuffled.
-    ``cycles`` must have been parsed with the ``IDENTIFYING_FIELDS``.
+
+    ``cycles`` must have been parsed with the ``IDENTIFYING_FIELDS``. Of the ever-growing log, only the
+    pairs in ``ranges`` are compared, each from its ``lowest_id`` on.
     """
 
-    def __init__(self, cycles: Cycles, log: DataFrame) -> None:
+    def __init__(self, cycles: Cycles, log: DataFrame, ranges: DataFrame) -> None:
         self._cycles = cycles
         self._entries = unnest(cycles.accepted_changes(), "entries")
         offered = self._entries.where(AUDITABLE).selectExpr(*ENTRY_KEY, f"{FETCH_ORDER} AS ordinal")
-        # The log only ever grows; just the part from each pair's lowest offered id on is compared.
-        floors = join_side(aggregate(offered, PAIR, "min(change_id) AS floor_id"))
-        logged = log.join(floors, PAIR).where("change_id >= floor_id").selectExpr(*ENTRY_KEY, f"{FIRST} AS ordinal")
+        logged = (
+            log.join(join_side(ranges.select(*PAIR, "lowest_id")), PAIR)
+            .where("change_id >= lowest_id")
+            .selectExpr(*ENTRY_KEY, f"{FIRST} AS ordinal")
+        )
         sources = aggregate(union(offered, logged), ENTRY_KEY, "min(ordinal) AS earliest", "count(*) AS copies")
         self._repeats = join_side(
             sources.where("copies > 1").selectExpr(*ENTRY_KEY, "copies", "get(earliest, 1) AS first_page_id")
@@ -60,8 +70,8 @@ class NewAuditRows:
 
     def rows(self) -> DataFrame:
         """The rows to append, in the log's columns."""
-        pages = shred_change_pages(self._cycles.without_failed(self._cycles.landed.changes), ENTRY_FIELDS)
-        return self._flagged(unnest(pages, "entries")).where("is_new").select(*AUDIT_COLUMNS)
+        entries = self._cycles.without_failed(whole_entries(self._cycles.landed.changes))
+        return self._flagged(entries).where("is_new").select(*AUDIT_COLUMNS)
 
     def per_cycle(self) -> DataFrame:
         """How many entries of each cycle are ``appended``, and how many are ``unauditable``."""
@@ -93,13 +103,6 @@ def with_payload(log: DataFrame, schema: str, text: str = "machine_payload") ->
     )
 
 
-def with_events(log: DataFrame, tables: Stack[StreamTable]) -> DataFrame:
-    """Add ``events``: what each logged entry means for the tables."""
-    events = entry_events(tables, "entity_type", "action", "payload")
-    parsed = with_payload(log, tables.payload_schema, f"IF({_has_type(tables)}, machine_payload, NULL)")
-    return parsed.selectExpr(*log.columns, f"{events} AS events")
-
-
 def with_dimension(log: DataFrame, tables: Stack[StreamTable]) -> DataFrame:
     """Add ``dimension``: the first table that each entry feeds. Payloads are read only to apply filters."""
     filtered = Stack(table for table in tables if table.filter)
@@ -113,7 +116,7 @@ def with_dimension(log: DataFrame, tables: Stack[StreamTable]) -> DataFrame:
 
 def logged_events(log: DataFrame, tables: Stack[StreamTable], keep: Sequence[str] = ()) -> DataFrame:
     """One row per event in the log, with the entry's key and the log columns in ``keep``."""
-    return unnest(with_events(log.where(_has_type(tables)), tables), "events", [*ENTRY_KEY, *keep])
+    return _entries_as_events(log.where(_has_type(tables)), tables, keep).where("dimension IS NOT NULL")
 
 
 def with_log_time(entries: DataFrame) -> DataFrame:
@@ -129,8 +132,20 @@ def replayed_changes(log: DataFrame, tables: Stack[StreamTable]) -> DataFrame:
     Repeated rows stay in: a copy directly follows its original and changes nothing, so removing
     them would cost a shuffle for no effect on a merge.
     """
-    entries = with_log_time(with_events(log, tables).select(*ENTRY_KEY, "changed_at", "events"))
-    return as_changes(unnest(entries, "events", [*ENTRY_KEY, "log_time"]), AUDIT_ORDER)
+    entries = with_log_time(_entries_as_events(log, tables, ["changed_at"]))
+    return as_changes(entries.drop("changed_at"), AUDIT_ORDER)
+
+
+def _entries_as_events(log: DataFrame, tables: Stack[StreamTable], keep: Sequence[str]) -> DataFrame:
+    """One row per event, and at least one per entry: a row that isn't an event has no dimension and no key."""
+    parsed = with_payload(log, tables.payload_schema, f"IF({_has_type(tables)}, machine_payload, NULL)")
+    fields = event_fields(tables, "route", entry_intent("action", "payload"))
+    candidates = ", ".join(routes(tables, "entity_type", "payload"))
+    return (
+        parsed.selectExpr("*", f"posexplode(array({candidates})) AS (n, route)")
+        .where("route IS NOT NULL OR n = 0")
+        .selectExpr(*ENTRY_KEY, *keep, *(f"{value} AS {name}" for name, value in fields.items()))
+    )
 
 
 def _has_type(tables: Stack[StreamTable]) -> str:

@@ -26,7 +26,7 @@ LIST_OVERLAP_SECONDS = 60
 
 COMMITS = "decision IN ('changed', 'backlog')"
 
-_LIST_CURSOR = f"CASE WHEN items > 0 THEN timestamp_micros(unix_micros(started_at) - {LIST_OVERLAP_SECONDS * 10**6}) END"
+_LIST_CURSOR = f"IF(items > 0, timestamp_micros(unix_micros(started_at) - {LIST_OVERLAP_SECONDS * 10**6}), NULL)"
 
 
 def pair_heads(registry: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -13,8 +13,9 @@ A page is one row, so all of this happens inside that row's arrays and needs no
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -30,38 +31,63 @@ _PAGE_COLUMNS = ("page_id", "cycle_id", "customer_id", "tenant_id")
 
 def is_deletion(action: str, payload: str) -> str:
     """SQL for whether a change entry deletes its entity; the API also sends deletions as updates."""
-    return f"({action} = 'DELETE' OR {as_flag(f'{payload}.isDeleted')} OR {payload}.op = 'delete')"
-
-
-def entry_events(tables: Stack[StreamTable], entity_type: str, action: str, payload: str, **rank: str) -> str:
-    """SQL for the array of one change entry's events, each with the extra fields in ``rank``."""
-    return _events(
-        tables,
-        feeds=lambda table: f"{entity_type} = '{table.entity_type}' AND {table.filter_on(payload)}",
-        payload=payload,
-        intent=f"CASE WHEN {is_deletion(action, payload)} THEN 'tombstone' WHEN {action} IS NULL THEN 'inert' END",
-        rank=rank,
-    )
+    return f"({action} = 'DELETE' OR {payload}.op = 'delete' OR {as_flag(f'{payload}.isDeleted')})"
+
+
+def entry_intent(action: str, payload: str) -> str:
+    """SQL for a change entry's kind where that doesn't depend on any table's columns, else null."""
+    return f"CASE WHEN {is_deletion(action, payload)} THEN 'tombstone' WHEN {action} IS NULL THEN 'inert' END"
+
+
+def routes(tables: Stack, source_type: str, payload: str, **more: str) -> list[str]:
+    """SQL for the tables that a payload feeds: structs of ``dimension``, ``key``, ``attrs`` and ``more``, or nulls.
+
+    Tables of different types exclude each other and share an expression, so the list is only as long
+    as the most tables that one type feeds.
+    """
+    branches = defaultdict(list)
+    for table in tables:
+        fields = {
+            "dimension": f"'{table.name}'",
+            "key": tables.key_of(table, lambda column: column.read_from(payload)),
+            "attrs": tables.attrs_of(table, lambda column: column.read_from(payload)),
+            **more,
+        }
+        feeds = f"{source_type} = '{table.source_type}' AND {table.filter_on(payload)}"
+        branches[table.source_type].append(f"WHEN {feeds} THEN {_struct(fields)} ")
+    return [f"CASE {''.join(layer)}END" for layer in zip_longest(*branches.values(), fillvalue="")]
+
+
+def event_fields(tables: Stack, route: str, intent: str, **rank: str) -> dict[str, str]:
+    """SQL for each field of the event that a route stands for.
+
+    Events sort by their fields in this order, so ``rank`` decides which of a key's events comes last.
+    """
+    has_key = tables.has_key(route)
+    return {
+        "dimension": f"{route}.dimension",
+        "key": f"{route}.key",
+        **rank,
+        "attrs": f"{route}.attrs",
+        "has_key": has_key,
+        "kind": f"coalesce({intent}, IF({has_key} AND {tables.has_values(route)}, 'upsert', 'poison'))",
+    }
 
 
 def change_page_events(tables: Stack[StreamTable], entries: str) -> str:
     """SQL for a change page's events, by table, key, change id (null first) and position."""
-    events = entry_events(
-        tables, "entry.entityType", "entry.action", "entry.machine", change_id=as_integer("entry.id"), position="place"
-    )
-    return f"sort_array(flatten(transform({entries}, (entry, place) -> {events})))"
+    entry = f"{entries}[route.place]"
+    intent = entry_intent(f"{entry}.action", f"{entry}.machine")
+    fields = event_fields(tables, "route", intent, change_id=as_integer(f"{entry}.id"), position="route.place")
+    return _sorted_events(entries, routes(tables, "item.entityType", "item.machine", place="place"), fields)
 
 
 def list_page_events(tables: Stack[ListTable], members: str) -> str:
     """SQL for a list's events, by table, key and member name."""
-    events = _events(
-        tables,
-        feeds=lambda table: f"object_type = '{table.object_type}'",
-        payload="member.value",
-        intent=f"CASE WHEN {as_flag('member.value.isDeleted')} THEN 'tombstone' END",
-        rank={"member_name": "member.key"},
-    )
-    return f"sort_array(flatten(transform({members}, member -> {events})))"
+    member = f"{members}[route.place]"
+    intent = f"CASE WHEN {as_flag(f'{member}.value.isDeleted')} THEN 'tombstone' END"
+    fields = event_fields(tables, "route", intent, member_name=f"{member}.key")
+    return _sorted_events(members, routes(tables, "object_type", "item.value", place="place"), fields)
 
 
 def unnest(pages: DataFrame, array: str, keep: Sequence[str] = _PAGE_COLUMNS) -> DataFrame:
@@ -113,25 +139,10 @@ def scoped_to_owner(events: DataFrame, tables: Stack[ListTable]) -> DataFrame:
     return events.selectExpr("* EXCEPT (customer_id)", f"IF({owned}, customer_id, NULL) AS customer_id")
 
 
-def _events(
-    tables: Stack[Any], feeds: Callable[[Any], str], payload: str, intent: str, rank: Mapping[str, str]
-) -> str:
-    """SQL for the events of one payload. ``intent`` is the kind where that doesn't depend on the columns."""
-    routes = ", ".join(
-        f"CASE WHEN {feeds(table)} THEN named_struct('dimension', '{table.name}',"
-        f" 'key', {tables.key_of(table, lambda column: column.read_from(payload))},"
-        f" 'attrs', {tables.attrs_of(table, lambda column: column.read_from(payload))}) END"
-        for table in tables
-    )
-    has_key = tables.has_key("routed")
-    # Events sort by their fields in this order, which puts a key's winner last among its events.
-    fields = {
-        "dimension": "routed.dimension",
-        "key": "routed.key",
-        **rank,
-        "attrs": "routed.attrs",
-        "has_key": has_key,
-        "kind": f"coalesce({intent}, IF({has_key} AND {tables.has_values('routed')}, 'upsert', 'poison'))",
-    }
-    event = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    return f"transform(array_compact(array({routes})), routed -> named_struct({event}))"
+def _sorted_events(items: str, routes_of_item: Sequence[str], fields: Mapping[str, str]) -> str:
+    routed = ", ".join(f"transform({items}, (item, place) -> {route})" for route in routes_of_item)
+    return f"sort_array(transform(filter(concat({routed}), route -> route IS NOT NULL), route -> {_struct(fields)}))"
+
+
+def _struct(fields: Mapping[str, str]) -> str:
+    return "named_struct({})".format(", ".join(f"'{name}', {value}" for name, value in fields.items()))

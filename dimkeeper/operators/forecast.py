@@ -30,7 +30,8 @@ def forecast_daily_volume(log: DataFrame, first_day: date, training_days: int, h
     if determinant == 0:
         raise ValueError("training needs at least three days, with a weekday and a weekend day among them")
 
-    period = f"changed_at >= TIMESTAMP '{days[0]}T00:00:00Z' AND changed_at < TIMESTAMP '{days[training_days]}T00:00:00Z'"
+    start, end = (f"TIMESTAMP '{day}T00:00:00Z'" for day in (first_day, days[training_days]))
+    period = f"changed_at >= {start} AND changed_at < {end}"
     sums = aggregate(
         distinct_entries(log.where(period), f"{utc_day('changed_at')} AS day"),
         ["customer_id"],

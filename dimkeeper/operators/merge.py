@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dimkeeper.frames import aggregate, union
-from dimkeeper.operators.ordered import FIRST, latest, with_running
+from dimkeeper.operators.ordered import FIRST, Running, latest, upcoming, with_running
 from dimkeeper.operators.stacking import ROW_KEY
 
 IS_CHANGE = "array_size(ordinal) > 0"
@@ -41,14 +41,15 @@ def merge(stored: DataFrame | None, changes: DataFrame, *aggregates: str) -> Dat
     ).where("attrs IS NOT NULL")
 
 
-def effects(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+def effects(stored: DataFrame | None, changes: DataFrame, **more: Running) -> DataFrame:
     """Every change with what it did to its row.
 
     ``transition`` is insert, update, delete, or null if nothing changed. ``old_attrs`` and
     ``was_deleted`` describe the row just before, and ``attrs`` now holds its values just after.
+    ``more`` adds running aggregates over the row's history.
     """
     with_before = with_running(
-        _history(stored, changes), ROW_KEY, "ordinal", old_attrs=latest("attrs"), old_flag=latest("is_deleted")
+        _history(stored, changes), ROW_KEY, "ordinal", old_attrs=latest("attrs"), old_flag=latest("is_deleted"), **more
     )
     return with_before.where(IS_CHANGE).selectExpr(
         "* EXCEPT (attrs, old_flag)",
@@ -67,17 +68,21 @@ def transitions(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     return effects(stored, changes).where("transition IS NOT NULL")
 
 
-def net_changes(transitions: DataFrame) -> DataFrame:
-    """The final state of the rows that end up different; ``is_new`` marks those that weren't stored."""
+def outcomes(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """The ``effects`` that a writer needs: the transitions, and those marked ``is_result``.
+
+    The latter hold the final state of the rows that end up different, so a change that a later one
+    undoes gives none. ``is_new`` says that the row wasn't stored.
+    """
+    stored_row = latest(f"IF({IS_CHANGE}, NULL, struct(attrs, is_deleted))")
     return (
-        aggregate(
-            transitions,
-            ROW_KEY,
-            "min_by(struct(old_attrs AS attrs, was_deleted AS is_deleted), ordinal) AS before",
-            "max_by(struct(attrs, is_deleted), ordinal) AS after",
+        effects(stored, changes, stored_row=stored_row, followed=upcoming("is_deleted"))
+        .selectExpr(
+            "* EXCEPT (stored_row, followed)",
+            "followed IS NULL AND attrs IS NOT NULL AND NOT (struct(attrs, is_deleted) <=> stored_row) AS is_result",
+            "stored_row IS NULL AS is_new",
         )
-        .where("before != after")
-        .selectExpr(*ROW_KEY, "after.*", "before.attrs IS NULL AS is_new")
+        .where("transition IS NOT NULL OR is_result")
     )
 
 

@@ -65,7 +65,8 @@ def catalogue_with_parents(catalogue: DataFrame, dimension: str) -> DataFrame:
 def named_audit_entries(log: DataFrame, entities: DataFrame, tenants: DataFrame) -> DataFrame:
     """Each audit entry once, with the names of its tenant, of its entity and of the user who acted."""
     described = ["entity_type", "entity_id", "action", "changed_at"]
-    entries = distinct_entries(with_dimension(log, Stack(DEFAULT_TABLES.streams)), *described, "changed_by", "dimension")
+    routed = with_dimension(log, Stack(DEFAULT_TABLES.streams))
+    entries = distinct_entries(routed, *described, "changed_by", "dimension")
     entries = with_name_by_dimension(with_tenant_name(entries, tenants), entities, "entity_id", "entity")
     return with_entity_name(entries, entities, "user", "changed_by", "actor").select(
         *ENTRY_KEY, *described, "tenant_name", "entity_name", "entity_deleted", "actor_name"

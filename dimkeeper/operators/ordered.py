@@ -9,7 +9,7 @@ the tasks, never the result.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
@@ -64,14 +64,17 @@ def with_running(rows: DataFrame, by: Sequence[str], order: str, **columns: Runn
         f"xxhash64({', '.join(by) or 0}) AS _group",
         # The serial number lets a cut fall between copies of a row. The checkpoint makes it stable.
         f"named_struct('rank', CAST({order} AS array<bigint>), 'serial', monotonically_increasing_id()) AS _place",
-        *(f"{running.value} AS _in_{name}" for name, running in columns.items()),
     )
     placed, size = checkpoint_measuring(placed, rows="count(*)")
     group = ["_group", *by]
     if cuts := _choose_cuts(placed, size["rows"]):
         placed = _slice_hot_groups(placed, group, cuts, columns)
         group.append("_slice")
-    results = (f"{_windowed(name, running, group, '_place')} AS {name}" for name, running in columns.items())
+        columns = {
+            name: replace(running, value=f"IF(_place IS NULL, _total_{name}, {running.value})")
+            for name, running in columns.items()
+        }
+    results = (f"{_windowed(running, group, '_place')} AS {name}" for name, running in columns.items())
     return placed.selectExpr("*", *results).where("_place IS NOT NULL").selectExpr(*rows.columns, *columns)
 
 
@@ -97,8 +100,11 @@ def _slice_hot_groups(
     """Number the slices of the hot groups, and give each a row that stands for all the others."""
     is_hot = f"_group IN ({', '.join(sorted({_bigint(cut['_group']) for cut in cuts}))})"
     sliced = placed.selectExpr("*", f"CASE WHEN {is_hot} THEN {_cuts_passed(cuts)} END AS _slice")
-    reduced = (f"{_reduced(name, running)} AS _in_{name}" for name, running in columns.items())
-    carried = (f"{_windowed(name, running, group, '_slice')} AS _in_{name}" for name, running in columns.items())
+    reduced = (f"{_reduced(running)} AS _total_{name}" for name, running in columns.items())
+    carried = (
+        f"{_windowed(replace(running, value=f'_total_{name}'), group, '_slice')} AS _total_{name}"
+        for name, running in columns.items()
+    )
     totals = aggregate(sliced.where(is_hot), [*group, "_slice"], *reduced)
     return union(sliced, totals.selectExpr(*group, "_slice", *carried))
 
@@ -117,19 +123,20 @@ def _cuts_passed(cuts: Sequence[Row]) -> str:
     )
 
 
-def _windowed(name: str, running: Running, group: Sequence[str], order: str) -> str:
+def _windowed(running: Running, group: Sequence[str], order: str) -> str:
     """The aggregate as a window function. A slice's extra row has no place, so it leads from either side."""
     return (
-        f"{running.function}(_in_{name}) {'IGNORE NULLS' if running.function == 'last' else ''}"
+        f"{running.function}({running.value}) {'IGNORE NULLS' if running.function == 'last' else ''}"
         f" OVER (PARTITION BY {', '.join(group)} ORDER BY {order} {'DESC' if running.ahead else 'ASC'} NULLS FIRST"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
 
 
-def _reduced(name: str, running: Running) -> str:
+def _reduced(running: Running) -> str:
     if running.function == "last":
-        return f"{'min_by' if running.ahead else 'max_by'}(_in_{name}, _place) FILTER (WHERE _in_{name} IS NOT NULL)"
-    return f"{running.function}(_in_{name})"
+        nearest = "min_by" if running.ahead else "max_by"
+        return f"{nearest}({running.value}, _place) FILTER (WHERE ({running.value}) IS NOT NULL)"
+    return f"{running.function}({running.value})"
 
 
 def _bigint(number: int | None) -> str:

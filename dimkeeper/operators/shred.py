@@ -3,62 +3,82 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from dimkeeper.declarations import ListTable, StreamTable
 from dimkeeper.frames import spread
-from dimkeeper.functions.documents import as_json_text
+from dimkeeper.functions.documents import field_as_json, parse
 from dimkeeper.functions.values import as_integer, as_time
 from dimkeeper.operators.events import change_page_events, list_page_events, unnest
-from dimkeeper.operators.pages import parse_change_pages, parse_list_pages
+from dimkeeper.operators.pages import PAIR, parse_change_pages, parse_list_pages
 from dimkeeper.operators.stacking import Stack
 
-
-class _EnvelopeField(NamedTuple):
-    json_name: str
-    convert: Callable[[str], str] = str
-    shape: str = "string"
-
-
-_ENVELOPE = {
-    "change_id": _EnvelopeField("id", as_integer),
-    "entity_type": _EnvelopeField("entityType"),
-    "entity_id": _EnvelopeField("entityId", as_integer),
-    "action": _EnvelopeField("action"),
-    "activation_id": _EnvelopeField("activationId", as_integer),
-    "txn_id": _EnvelopeField("txnId", as_integer),
-    "changed_at": _EnvelopeField("changedAt", as_time),
-    "changed_by": _EnvelopeField("changedBy", as_integer),
-    "machine_payload": _EnvelopeField("machine", as_json_text, "variant"),
-    "human_payload": _EnvelopeField("human", as_json_text, "variant"),
+_ENVELOPE: dict[str, tuple[str, Callable[[str], str]]] = {
+    "change_id": ("id", as_integer),
+    "entity_type": ("entityType", str),
+    "entity_id": ("entityId", as_integer),
+    "action": ("action", str),
+    "activation_id": ("activationId", as_integer),
+    "txn_id": ("txnId", as_integer),
+    "changed_at": ("changedAt", as_time),
+    "changed_by": ("changedBy", as_integer),
 }
+_PAYLOADS = {"machine_payload": "machine", "human_payload": "human"}
 
-ENTRY_FIELDS = tuple(_ENVELOPE)
+ENTRY_COLUMNS = (*_ENVELOPE, *_PAYLOADS)
 IDENTIFYING_FIELDS = ("change_id", "entity_type", "action")
 
+# A decimal point with eight digits on one side; any number too precise for a double has that.
+_LONG_DECIMAL = r"\.(\d{8}|(?<=\d{8}\.))"
+
 
 def shred_change_pages(
     pages: DataFrame, fields: Sequence[str] = (), tables: Stack[StreamTable] | None = None
 ) -> DataFrame:
     """Parsed change pages, with ``entries`` if ``fields`` are given and ``events`` if ``tables`` are.
 
-    An entry is a struct of ``position`` and the chosen ``ENTRY_FIELDS``, each null if it is missing
-    or malformed.
+    An entry is a struct of ``position`` and the chosen fields of its envelope, each null if it is
+    missing or malformed.
     """
-    shapes = {_ENVELOPE[name].json_name: _ENVELOPE[name].shape for name in fields}
+    shapes = {_ENVELOPE[name][0]: "string" for name in fields}
     added = []
     if fields:
-        typed = "".join(f", '{name}', {_ENVELOPE[name].convert(f'entry.{_ENVELOPE[name].json_name}')}" for name in fields)
+        typed = "".join(f", '{name}', {_typed(name)}" for name in fields)
         added.append(f"transform(sent, (entry, place) -> named_struct('position', place{typed})) AS entries")
     if tables:
-        if "machine" in shapes:
-            raise ValueError("one pass reads the payload either as text or as events")
         shapes |= {"id": "string", "entityType": "string", "action": "string", "machine": tables.payload_schema}
         added.append(f"{change_page_events(tables, 'sent')} AS events")
-    entry_schema = f"struct<{', '.join(f'{name}: {shape}' for name, shape in shapes.items())}>"
-    return parse_change_pages(spread(pages), entry_schema).selectExpr("* EXCEPT (sent)", *added)
+    return parse_change_pages(spread(pages), _schema(shapes)).selectExpr("* EXCEPT (sent)", *added)
+
+
+def whole_entries(pages: DataFrame) -> DataFrame:
+    """One row per entry of landed change pages, with all ``ENTRY_COLUMNS``; the payloads are JSON text.
+
+    Reading a payload as text is twice as fast as reading it as a variant, but it loses the quotes of
+    a bare string and the last digits of a very long decimal. So only the pages that might hold either
+    are also read as variants.
+    """
+    shapes = dict.fromkeys([*(json_name for json_name, _ in _ENVELOPE.values()), *_PAYLOADS.values()], "string")
+    no_object = " OR ".join(f"NOT startswith(entry.{json_name}, '{{')" for json_name in _PAYLOADS.values())
+    delicate = f"""exists(sent, entry -> {no_object}) OR contains(raw, '"{{') OR raw RLIKE r'{_LONG_DECIMAL}'"""
+    variants = f"IF(items > 0 AND ({delicate}), {parse('raw', 'entries array<variant>')}.entries, NULL)"
+    page = ["page_id", "cycle_id", *PAIR]
+    return (
+        parse_change_pages(spread(pages).selectExpr("*", "body AS raw"), _schema(shapes))
+        .selectExpr(*page, "sent AS entry", f"coalesce({variants}, array()) AS exact")
+        .selectExpr(*page, "posexplode(arrays_zip(entry, exact)) AS (position, readings)")
+        .selectExpr(*page, "position", "readings.*")
+        .selectExpr(
+            *page,
+            "position",
+            *(f"{_typed(name)} AS {name}" for name in _ENVELOPE),
+            *(
+                f"IF(exact IS NULL, entry.{json_name}, {field_as_json('exact', json_name)}) AS {name}"
+                for name, json_name in _PAYLOADS.items()
+            ),
+        )
+    )
 
 
 def shred_list_pages(pages: DataFrame, tables: Stack[ListTable] | None = None) -> DataFrame:
@@ -88,3 +108,12 @@ def registry_entries(registry: DataFrame) -> DataFrame:
         .selectExpr("page_id", "cycle_id", "fetched_at", "place + 1 AS seq_rank", "entry.*")
         .drop("lacks_seq")
     )
+
+
+def _typed(field: str) -> str:
+    json_name, convert = _ENVELOPE[field]
+    return convert(f"entry.{json_name}")
+
+
+def _schema(shapes: dict[str, str]) -> str:
+    return f"struct<{', '.join(f'{name}: {shape}' for name, shape in shapes.items())}>"

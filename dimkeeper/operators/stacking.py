@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
@@ -67,8 +67,8 @@ class Stack(Generic[TableT]):
         """SQL for whether no value column is null in ``row``, a struct with the stacked columns."""
         return self._all_present(row, "attrs", lambda table: table.values)
 
-    def stack(self, read: Callable[[str], DataFrame]) -> DataFrame:
-        """The stacked rows of all tables; ``read`` gives a table's own rows by its name."""
+    def stack(self, read: Callable[[str], DataFrame], only: Container[str] | None = None) -> DataFrame:
+        """The stacked rows of all tables, or ``only`` some; ``read`` gives a table's own rows by its name."""
         return union(
             *(
                 read(table.name).selectExpr(
@@ -79,6 +79,7 @@ class Stack(Generic[TableT]):
                     "is_deleted",
                 )
                 for table in self
+                if only is None or table.name in only
             )
         )
 

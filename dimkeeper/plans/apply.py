@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimkeeper.declarations import Table
 from dimkeeper.frames import checkpoint_measuring, in_parallel
-from dimkeeper.operators.merge import net_changes, transitions
+from dimkeeper.operators.merge import outcomes
 from dimkeeper.operators.stacking import ROW_KEY, Stack
 from dimkeeper.session import BROADCAST_BYTES
 from dimkeeper.sources.lake import Snapshot, Transaction
 
-_COUNTED_AS = {"insert": "inserted", "update": "updated", "delete": "deleted"}
+_TALLIES = {"inserted": "insert", "updated": "update", "deleted": "delete"}
 _KEY_HASH = f"xxhash64({', '.join(ROW_KEY)})"
 _KEY_HASH_BYTES = 32
 
@@ -54,36 +56,38 @@ class Applied:
         return any(counted.total() for counted in self.counts.values())
 
 
-def apply_changes(transaction: Transaction, tables: Stack, changes: DataFrame, *, in_order: bool = False) -> Applied:
+def apply_changes(transaction: Transaction, tables: Stack, changes: DataFrame) -> Applied:
     """Merge ``changes`` into the tables and write the rows that end up different.
 
-    All tables are merged in one plan. They are then written side by side, or ``in_order`` of
-    declaration; a table without changed rows isn't touched.
+    All tables are merged in one plan. They are then written in the order of their declaration,
+    parents before children; a table without changed rows isn't touched.
     """
-    tallies = {(table.name, what): kind for table in tables for kind, what in _COUNTED_AS.items()}
-    changes, stored = _with_stored_rows(transaction, tables, changes)
-    applied, counted = checkpoint_measuring(
-        transitions(stored, changes),
-        **{
-            f"{table}/{what}": f"count_if(dimension = '{table}' AND transition = '{kind}')"
-            for (table, what), kind in tallies.items()
-        },
+    changes, seen = checkpoint_measuring(
+        changes,
+        rows="count(*)",
+        tables="collect_set(dimension)",
+        buckets=f"collect_set({transaction.bucket_of_customer})",
+    )
+    stored = _stored_rows(transaction, tables, changes, seen) if seen["rows"] else None
+    tallies = {
+        f"{name}/{what}": f"count_if(dimension = '{name}' AND transition = '{transition}')"
+        for name in seen["tables"]
+        for what, transition in _TALLIES.items()
+    }
+    merged, counted = checkpoint_measuring(
+        outcomes(stored, changes), changed="collect_set(IF(is_result, dimension, NULL))", **tallies
     )
-    changed_rows, seen = checkpoint_measuring(net_changes(applied), tables="collect_set(dimension)")
-    writes = [
-        partial(transaction.upsert, table.name, tables.unstack(changed_rows, table.name))
-        for table in tables
-        if table.name in seen["tables"]
-    ]
-    if in_order:
-        for write in writes:
-            write()
-    else:
+
+    results = merged.where("is_result")
+    rows = {table.name: tables.unstack(results, table.name) for table in tables if table.name in counted["changed"]}
+    outdated = transaction.files_holding(rows, seen["buckets"])
+    for names in _write_order(tables[name] for name in rows):
+        writes = (partial(transaction.replace_rows, name, rows[name], outdated[name]) for name in names)
         in_parallel(transaction.lake.spark, *writes)
-    counts: dict[str, Counter[str]] = defaultdict(Counter)
-    for table, what in tallies:
-        counts[table][what] = counted[f"{table}/{what}"]
-    return Applied(applied, changed_rows, counts)
+    counts = {
+        table.name: Counter({what: counted.get(f"{table.name}/{what}", 0) for what in _TALLIES}) for table in tables
+    }
+    return Applied(merged.where("transition IS NOT NULL"), results, counts)
 
 
 def count_poison(events: DataFrame) -> dict[str, Counter[str]]:
@@ -99,17 +103,24 @@ def unread_cycles(snapshot: Snapshot, *marks: str) -> str:
     return f"cycle_id > {min(snapshot.marks[mark] for mark in marks)}"
 
 
-def _with_stored_rows(snapshot: Snapshot, tables: Stack, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The changes, computed, and the stored rows that they can affect.
+def _write_order(tables: Iterable[Table]) -> list[list[str]]:
+    """Runs of neighbouring tables that can be written side by side, since none refers to another's key."""
+    runs: list[list[Table]] = [[]]
+    for table in tables:
+        if {key.name for earlier in runs[-1] for key in earlier.keys} & {column.name for column in table.columns}:
+            runs.append([])
+        runs[-1].append(table)
+    return [[table.name for table in run] for run in runs]
+
 
-    A poll touches few keys of very large tables. Only the buckets of its customers are scanned,
-    and while its keys fit a broadcast, only their rows enter the shuffle.
+def _stored_rows(snapshot: Snapshot, tables: Stack, changes: DataFrame, seen: Mapping[str, Any]) -> DataFrame:
+    """The stored rows that the changes can affect, given the ``rows``, ``tables`` and ``buckets`` seen in them.
+
+    A poll touches few keys of very large tables. Only its tables and the buckets of its customers
+    are scanned, and while its keys fit a broadcast, only their rows enter the shuffle.
     """
-    changes, seen = checkpoint_measuring(
-        changes, rows="count(*)", tables="collect_set(dimension)", buckets=f"collect_set({snapshot.bucket_of_customer})"
-    )
-    stored = tables.stack(lambda name: snapshot.read(name, seen["buckets"]).where(str(name in seen["tables"])))
-    if seen["rows"] * _KEY_HASH_BYTES <= BROADCAST_BYTES.of(changes.sparkSession):
-        keys = F.broadcast(changes.selectExpr(f"{_KEY_HASH} AS key_hash"))
-        stored = stored.join(keys, F.expr(f"{_KEY_HASH} = key_hash"), "left_semi")
-    return changes, stored
+    stored = tables.stack(partial(snapshot.read, buckets=seen["buckets"]), only=seen["tables"])
+    if seen["rows"] * _KEY_HASH_BYTES > BROADCAST_BYTES.of(changes.sparkSession):
+        return stored
+    keys = F.broadcast(changes.selectExpr(f"{_KEY_HASH} AS key_hash"))
+    return stored.join(keys, F.expr(f"{_KEY_HASH} = key_hash"), "left_semi")

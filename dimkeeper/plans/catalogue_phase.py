@@ -13,6 +13,7 @@ from dimkeeper.operators.events import list_changes, unnest
 from dimkeeper.plans.apply import PhaseReport, apply_changes, count_poison, unread_cycles
 from dimkeeper.plans.layouts import CATALOGUE_CURSOR, CATALOGUE_REVISION, read_single_value, write_single_value
 from dimkeeper.sources.lake import Lake, Transaction
+from dimkeeper.sources.landed import LIST
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +33,14 @@ def run_catalogue_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
     if list_tally.failed:
         log.warning("%d lists failed; all lists of their cycles are discarded", list_tally.failed)
 
-    tables, gate = cycles.list_tables, cycles.gate(revision)
+    tables = cycles.list_tables
+    gate, _ = in_parallel(cycles.spark, lambda: cycles.gate(revision), lambda: cycles.surviving(LIST))
     accepted = checkpoint(cycles.accepted_lists(gate))
     global_lists = accepted.where(has_type(table for table in tables if not table.per_tenant))
     cursors = final_list_cursors(global_lists, transaction.read(CATALOGUE_CURSOR.name))
     applied, skipped, *_ = in_parallel(
         cycles.spark,
-        lambda: apply_changes(transaction, tables, list_changes(accepted, tables), in_order=True),
+        lambda: apply_changes(transaction, tables, list_changes(accepted, tables)),
         lambda: count_poison(unnest(accepted, "events")),
         lambda: transaction.upsert(CATALOGUE_CURSOR.name, cursors.where("has_moved")),
         lambda: save_revision(transaction, gate, revision),

@@ -8,6 +8,13 @@ from dimkeeper.operators.pages import PAIR
 from dimkeeper.sources.lake import Layout, Snapshot, Transaction
 
 AUDIT = Layout("audit", AUDIT_COLUMNS, key=ENTRY_KEY, required=[*ENTRY_KEY, "entity_type", "action"])
+# Derived from the audit log when that is first appended to, so setting up a lake leaves it out.
+AUDIT_HEAD = Layout(
+    "audit_head",
+    {"customer_id": "bigint", "tenant_id": "bigint", "last_change_id": "bigint"},
+    key=PAIR,
+    required=[*PAIR, "last_change_id"],
+)
 CHANGE_CURSOR = Layout(
     "change_cursor",
     {"customer_id": "bigint", "tenant_id": "bigint", "next_change_offset": "bigint"},

@@ -1,4 +1,4 @@
-"""Jobs that rewrite whole tables: rebuilding from the audit log, and compaction."""
+"""Upkeep of a lake: rebuilding tables from the audit log, and compaction."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from dimkeeper.frames import aggregate, checkpoint, in_parallel, union
 from dimkeeper.operators.audit import AUDIT_COLUMNS, ENTRY_KEY, replayed_changes
 from dimkeeper.operators.merge import merge
 from dimkeeper.operators.stacking import Stack
-from dimkeeper.plans.layouts import AUDIT, reference_layout
+from dimkeeper.plans.audit_append import audit_heads
+from dimkeeper.plans.layouts import AUDIT, AUDIT_HEAD, reference_layout
 from dimkeeper.sources.lake import Lake, Transaction
 
 
@@ -53,15 +54,15 @@ def compact_audit_log(lake: Lake, audit_log: DataFrame | None = None) -> None:
     original = transaction.read(AUDIT.name) if audit_log is None else audit_log
     transaction.overwrite(AUDIT.name, original.select(*AUDIT_COLUMNS).distinct(), in_key_ranges=True)
     check_same_entries(original, transaction.read(AUDIT.name))
+    if AUDIT_HEAD.name in transaction.layouts:
+        transaction.overwrite(AUDIT_HEAD.name, audit_heads(transaction.read(AUDIT.name)))
     transaction.commit()
 
 
-def compact_tables(lake: Lake, *names: str) -> None:
-    """Merge the small files that many commits leave, so that each file holds one range of keys."""
+def merge_small_files(lake: Lake, *names: str) -> None:
+    """Merge the small files of some tables, by default all. The cost follows the recent commits, not the tables."""
     transaction = lake.begin()
-    in_parallel(
-        lake.spark, *(partial(transaction.overwrite, name, transaction.read(name), in_key_ranges=True) for name in names)
-    )
+    in_parallel(lake.spark, *(partial(transaction.merge_small_files, name) for name in names or transaction.layouts))
     transaction.commit()
 
 
@@ -69,7 +70,8 @@ def check_same_entries(original: DataFrame, copy: DataFrame) -> None:
     """Raise unless ``copy`` holds each entry of ``original`` exactly once, unaltered, and nothing else."""
     digest = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in AUDIT_COLUMNS)}) AS digest"
     both = union(
-        original.selectExpr(*ENTRY_KEY, digest, "false AS copied"), copy.selectExpr(*ENTRY_KEY, digest, "true AS copied")
+        original.selectExpr(*ENTRY_KEY, digest, "false AS copied"),
+        copy.selectExpr(*ENTRY_KEY, digest, "true AS copied"),
     )
     intact = "count_if(copied) = 1 AND count(*) > 1 AND min(digest) = max(digest) AS intact"
     if damaged := aggregate(both, ENTRY_KEY, intact).where("NOT intact").count():

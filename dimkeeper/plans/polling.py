@@ -102,7 +102,7 @@ class Poller:
         return union(shared, per_tenant)
 
     def _object_types(self, *, per_tenant: bool) -> str:
-        types = sorted({f"'{table.object_type}'" for table in self.declarations.lists if table.per_tenant == per_tenant})
+        types = sorted({repr(table.object_type) for table in self.declarations.lists if table.per_tenant == per_tenant})
         return f"explode(CAST(array({', '.join(types)}) AS array<string>)) AS object_type"
 
 

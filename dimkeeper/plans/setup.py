@@ -19,7 +19,11 @@ log = logging.getLogger(__name__)
 
 _BUCKET_BYTES = 256 * 1024 * 1024
 _MAX_BUCKETS = 1024
-_COPIED_FROM = {AUDIT.name: "audit_log", CHANGE_CURSOR.name: "change_cursors", CATALOGUE_CURSOR.name: "catalogue_cursors"}
+_COPIED_FROM = {
+    AUDIT.name: "audit_log",
+    CHANGE_CURSOR.name: "change_cursors",
+    CATALOGUE_CURSOR.name: "catalogue_cursors",
+}
 
 
 def buckets_for(export: DataFolder) -> int:

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from dimkeeper.frames import aggregate, checkpoint, checkpoint_measuring, in_parallel
-from dimkeeper.operators.audit import NewAuditRows
+from dimkeeper.frames import aggregate, checkpoint, in_parallel
 from dimkeeper.operators.cursors import COMMITS, commit_decisions, cursor_moves, pulls
 from dimkeeper.operators.cycles import STREAM_ENDPOINTS, Cycles
 from dimkeeper.operators.events import page_winners, stream_changes
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.apply import PhaseReport, apply_changes, count_poison, unread_cycles
+from dimkeeper.plans.audit_append import append_audit_rows
 from dimkeeper.plans.layouts import AUDIT, CHANGE_CURSOR, REGISTRY_CURSOR, write_single_value
 from dimkeeper.sources.lake import Lake, Transaction
-from dimkeeper.sources.landed import CHANGES
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +43,12 @@ def stage_stream_phase(transaction: Transaction, cycles: Cycles) -> PhaseReport:
         return report
 
     accepted, tables = cycles.accepted_changes(), cycles.stream_tables
-    buckets = cycles.pages(CHANGES).selectExpr(f"collect_set({transaction.bucket_of_customer})").first()[0]
     applied, skipped, (audited, audit_counts), moves = in_parallel(
         cycles.spark,
         lambda: apply_changes(transaction, tables, stream_changes(accepted)),
         lambda: count_poison(page_winners(accepted)),
-        lambda: append_audit_rows(transaction, NewAuditRows(cycles, transaction.read(AUDIT.name, buckets))),
-        lambda: save_cursor_moves(transaction, cursor_moves(pulls(cycles), transaction.read(CHANGE_CURSOR.name, buckets))),
+        lambda: append_audit_rows(transaction, cycles),
+        lambda: save_cursor_moves(transaction, cursor_moves(pulls(cycles), transaction.read(CHANGE_CURSOR.name))),
     )
     for counts in (applied.counts, skipped, {AUDIT.name: audit_counts}):
         report.add(counts)
@@ -64,18 +61,6 @@ def stage_stream_phase(transaction: Transaction, cycles: Cycles) -> PhaseReport:
     return report
 
 
-def append_audit_rows(transaction: Transaction, new_rows: NewAuditRows) -> tuple[DataFrame, Counter[str]]:
-    """Append the rows. Returns the cycles that gave any, and the ``inserted`` and ``skipped`` counts."""
-    per_cycle, counts = checkpoint_measuring(
-        new_rows.per_cycle(), inserted="coalesce(sum(appended), 0)", skipped="coalesce(sum(unauditable), 0)"
-    )
-    if counts["skipped"]:
-        log.warning("%d entries lack an id, a type or an action and can't be audited", counts["skipped"])
-    if counts["inserted"]:
-        transaction.append(AUDIT.name, new_rows.rows())
-    return per_cycle.where("appended > 0"), Counter(counts)
-
-
 def save_cursor_moves(transaction: Transaction, moves: DataFrame) -> DataFrame:
     """Replace the cursors that moved and keep the others. Returns the moves, computed."""
     moves = checkpoint(moves)

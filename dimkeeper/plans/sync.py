@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from dimkeeper.declarations import DEFAULT_TABLES, Declarations
-from dimkeeper.operators.audit import NewAuditRows
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS
 from dimkeeper.operators.stacking import Stack
 from dimkeeper.plans.apply import PhaseReport, unread_cycles
 from dimkeeper.plans.catalogue_phase import CATALOGUE_MARK, run_catalogue_phase
-from dimkeeper.plans.layouts import AUDIT
-from dimkeeper.plans.stream_phase import STREAM_MARK, append_audit_rows, run_stream_phase
+from dimkeeper.plans.stream_phase import STREAM_MARK, run_stream_phase
 from dimkeeper.sources.lake import Lake
 from dimkeeper.sources.landed import Landed
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class SyncReport:
@@ -50,14 +45,3 @@ def sync(lake: Lake, landed: Landed, declarations: Declarations = DEFAULT_TABLES
         run_stream_phase(lake, cycles) if declarations.streams else PhaseReport(),
         run_catalogue_phase(lake, cycles) if declarations.lists else PhaseReport(),
     )
-
-
-def append_to_audit_log(lake: Lake, landed: Landed) -> PhaseReport:
-    """Append the entries that the lake's audit log lacks, all or none, and touch no other table."""
-    transaction, report = lake.begin(), PhaseReport()
-    cycles = Cycles(landed, entry_fields=IDENTIFYING_FIELDS)
-    _, counts = append_audit_rows(transaction, NewAuditRows(cycles, transaction.read(AUDIT.name)))
-    report.add({AUDIT.name: counts})
-    report.committed = transaction.commit()
-    log.info("audit append: %s", report)
-    return report

@@ -13,11 +13,12 @@ from dimkeeper.operators.merge import merge, with_update_counts
 from dimkeeper.operators.names import entity_rows
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.apply import apply_changes
+from dimkeeper.plans.audit_append import append_to_audit_log
 from dimkeeper.plans.layouts import AUDIT, CHANGE_CURSOR, capture_layouts, reference_layout
 from dimkeeper.plans.maintenance import IntegrityError, replace_tables
 from dimkeeper.plans.setup import set_up
 from dimkeeper.plans.stream_phase import stage_stream_phase
-from dimkeeper.plans.sync import append_to_audit_log, cycles_for, sync
+from dimkeeper.plans.sync import cycles_for, sync
 from dimkeeper.queries.common import ALL_TABLES, LIST_TABLES, STREAM_TABLES, default_tables, open_lake, stream_cycles
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Snapshot

@@ -98,8 +98,9 @@ def tenant_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "max(answered_in) AS last_answer_cycle_id",
     ).selectExpr("*", "IF(old_offset IS NULL, first_move, NULL) AS cycle_id")
     # On one time line with the good cycles, a pair is due a request for each cycle that lies ahead of it.
-    good_cycles = cycles.outcomes(STREAM_ENDPOINTS).where("polled AND NOT stream_failed").selectExpr("cycle_id", "1 AS due")
-    timeline = with_running(union(known, good_cycles), [], "array(cycle_id, due)", due_ahead=total("due", ahead=True))
+    good_cycles = cycles.outcomes(STREAM_ENDPOINTS).where("polled AND NOT stream_failed")
+    timeline = union(known, good_cycles.selectExpr("cycle_id", "1 AS due"))
+    timeline = with_running(timeline, [], "array(cycle_id, due)", due_ahead=total("due", ahead=True))
     return timeline.where("due IS NULL").selectExpr(
         *PAIR,
         "cycle_id AS known_since_cycle_id",

@@ -93,7 +93,7 @@ def _capture(lake: Lake, tables: Stack, pages: DataFrame, changes: DataFrame) ->
         transaction.create(reference_layout(table))
     applied, poison = in_parallel(
         lake.spark,
-        lambda: apply_changes(transaction, tables, changes, in_order=True),
+        lambda: apply_changes(transaction, tables, changes),
         lambda: count_poison(unnest(pages, "events")),
     )
     report.add(applied.counts)

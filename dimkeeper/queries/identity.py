@@ -18,12 +18,13 @@ _SCOPE = ["customer_id"]
 
 def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the user ids that ever shared a login, so that history follows an account through re-creation."""
-    upserts = logged_events(DataFolder(spark, data_dir).read("audit_log"), default_tables("user")).where("kind = 'upsert'")
+    log = DataFolder(spark, data_dir).read("audit_log")
+    upserts = logged_events(log, default_tables("user")).where("kind = 'upsert'")
     login = f"translate(trim({NAME}), '{ascii_uppercase}', '{ascii_lowercase}') AS login"
     logins = checkpoint(upserts.selectExpr("customer_id", f"{ENTITY_ID} AS user_id", login).distinct())
     # Tying each user to its login's smallest one connects them all without pairing them up.
     shared = aggregate(logins.where("login != ''"), ["customer_id", "login"], "min(user_id) AS b", "count(*) AS users")
-    edges = logins.join(join_side(shared.where("users > 1")), ["customer_id", "login"]).withColumnRenamed("user_id", "a")
+    edges = logins.join(join_side(shared.where("users > 1")), ["customer_id", "login"]).selectExpr("*", "user_id AS a")
 
     linked = smallest_connected(edges, _SCOPE).selectExpr("customer_id", "node AS user_id", "smallest AS cluster_id")
     linked = checkpoint(linked)

@@ -34,11 +34,12 @@ def landed_files_load(spark: SparkSession, data_dir: str, lake_dir: str | None =
     landing.land(data.landed().combined())
 
     lines, counted = checkpoint_measuring(
-        landing.lines().selectExpr("* EXCEPT (body)", "octet_length(body) AS body_size"), rejected="count(rejected_line)"
+        landing.lines().selectExpr("* EXCEPT (body)", "octet_length(body) AS body_size"),
+        rejected="count(rejected_line)",
     )
     if counted["rejected"]:
         log.warning("%d landed lines don't fit the schema; see table rejected_line", counted["rejected"])
-        publish(lake, "rejected_line", lines.where("rejected_line IS NOT NULL").select("file", "rejected_line"), ["file"])
+        publish(lake, "rejected_line", lines.select("file", "rejected_line").dropna(), ["file"])
     return aggregate(
         lines.where("rejected_line IS NULL"),
         ["endpoint", f"{utc_day('fetched_at')} AS day"],

@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.frames import aggregate, checkpoint, in_parallel, join_side, union
-from dimkeeper.operators.audit import NewAuditRows
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.events import stream_changes
 from dimkeeper.operators.merge import TRANSITION_COUNTS, effects, merge, transitions
@@ -16,9 +15,9 @@ from dimkeeper.operators.pages import FETCH_ORDER, GONE
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS
 from dimkeeper.operators.stacking import ROW_KEY
 from dimkeeper.plans.apply import apply_changes
+from dimkeeper.plans.audit_append import append_audit_rows
 from dimkeeper.plans.layouts import AUDIT, reference_layout
 from dimkeeper.plans.maintenance import IntegrityError, replace_tables
-from dimkeeper.plans.stream_phase import append_audit_rows
 from dimkeeper.queries.common import STREAM_TABLES, accepted_changes, default_tables, open_lake, publish, stream_cycles
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake, Snapshot
@@ -156,7 +155,7 @@ def _apply_ignoring_cursors(lake: Lake, cycles: Cycles) -> tuple[DataFrame, int]
     applied, (_, audit_counts) = in_parallel(
         lake.spark,
         lambda: apply_changes(transaction, STREAM_TABLES, changes),
-        lambda: append_audit_rows(transaction, NewAuditRows(cycles, transaction.read(AUDIT.name))),
+        lambda: append_audit_rows(transaction, cycles),
     )
     transaction.commit()
     return applied.transitions, audit_counts["inserted"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.frames import aggregate, checkpoint_measuring, in_parallel, join_side, union
-from dimkeeper.operators.audit import NewAuditRows
+from dimkeeper.operators.audit import NewAuditRows, offered_ranges
 from dimkeeper.operators.cursors import (
     COMMITS,
     FIRST_OFFSET,
@@ -53,7 +53,7 @@ def change_cursor_advance(spark: SparkSession, data_dir: str, lake_dir: str | No
     moves = save_cursor_moves(transaction, cursor_moves(pulls(stream_cycles(data)), stored))
     transaction.commit()
     return aggregate(
-        union(stored.selectExpr(*PAIR, "next_change_offset AS old_offset"), transaction.read(CHANGE_CURSOR.name), moves),
+        union(stored.toDF(*PAIR, "old_offset"), transaction.read(CHANGE_CURSOR.name), moves),
         PAIR,
         "max(old_offset) AS old_offset",
         "max(next_change_offset) AS next_change_offset",
@@ -90,7 +90,7 @@ def cycle_commit_decisions(spark: SparkSession, data_dir: str, lake_dir: str | N
         spark,
         lambda: data.mark("next_seq_offset"),
         lambda: transitions(data.stored_rows(STREAM_TABLES), changes),
-        lambda: NewAuditRows(cycles, data.read("audit_log")).per_cycle().where("appended > 0"),
+        lambda: NewAuditRows(cycles, data.read("audit_log"), offered_ranges(cycles)).per_cycle().where("appended > 0"),
         lambda: cursor_moves(pulls(cycles), data.read("change_cursors")),
     )
     start = registry_start(saved)

@@ -130,7 +130,8 @@ def masked_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("page_id", *ROW_KEY, "change_id AS winner_change_id")
     )
     good_events = "filter(events, event -> event.kind IN ('upsert', 'tombstone')) AS events"
-    masked = page_winners(suspect.selectExpr("* EXCEPT (events)", good_events)).join(faulty_winners, ["page_id", *ROW_KEY])
+    good_winners = page_winners(suspect.selectExpr("* EXCEPT (events)", good_events))
+    masked = good_winners.join(faulty_winners, ["page_id", *ROW_KEY])
     later_changes = stream_changes(pages).join(join_side(faulty_winners.select(*ROW_KEY).distinct()), ROW_KEY)
     last_applied = join_side(aggregate(later_changes, ROW_KEY, "max(ordinal) AS last_applied"))
     return masked.join(last_applied, ROW_KEY, "left").selectExpr(
@@ -174,8 +175,9 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cycles = stream_cycles(data, fields=["change_id"])
     failed = cycles.failed_cycles()
     deliveries = unnest(cycles.pages(CHANGES).join(failed, "cycle_id", "left"), "entries", [*PAIR, "cycle_failed"])
+    logged = data.read("audit_log").selectExpr(*ENTRY_KEY, "true AS logged")
     per_id = aggregate(
-        union(deliveries.where("change_id IS NOT NULL"), data.read("audit_log").selectExpr(*ENTRY_KEY, "true AS logged")),
+        union(deliveries.where("change_id IS NOT NULL"), logged),
         ENTRY_KEY,
         "count(position) AS deliveries",
         "count(cycle_failed) AS discarded",

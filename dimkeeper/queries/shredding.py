@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeeper.operators.events import page_winners, scoped_to_owner, unnest
 from dimkeeper.operators.names import ENTITY_ID, NAME, PARENT_ID
 from dimkeeper.operators.pages import PAIR, parse_registry_pages
-from dimkeeper.operators.shred import ENTRY_FIELDS, registry_entries, shred_change_pages, shred_list_pages
+from dimkeeper.operators.shred import (
+    ENTRY_COLUMNS,
+    registry_entries,
+    shred_change_pages,
+    shred_list_pages,
+    whole_entries,
+)
 from dimkeeper.queries.common import LIST_TABLES, STREAM_TABLES
 from dimkeeper.sources.data_folder import DataFolder
 
 
 def change_entries_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn change pages into one typed row per entry; a malformed field becomes null."""
-    pages = shred_change_pages(DataFolder(spark, data_dir).read("change_pages"), ENTRY_FIELDS)
-    return unnest(pages, "entries").select("page_id", "position", *PAIR, *ENTRY_FIELDS)
+    entries = whole_entries(DataFolder(spark, data_dir).read("change_pages"))
+    return entries.select("page_id", "position", *PAIR, *ENTRY_COLUMNS)
 
 
 def registry_entries_shred(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def call_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _calls(data, *PAIR, "user_id", "workspace_id", "model_id", "mcp_tool_id", "access_rule_id")
     calls = with_entity_name(calls, entities, "user", "user_id", "user")
     calls = with_entity_name(calls, entities, "workspace", "workspace_id", "workspace")
-    calls = with_name_by_dimension(calls.selectExpr("*", _RULE_DIMENSION), entities.where(_IS_RULE), "access_rule_id", "rule")
+    rules = entities.where(_IS_RULE)
+    calls = with_name_by_dimension(calls.selectExpr("*", _RULE_DIMENSION), rules, "access_rule_id", "rule")
     calls = with_tenant_name(calls, data.read("stored_tenants"))
     roles = ("tenant", "user", "workspace", "rule", "model", "provider", "tool", "server")
     return (
@@ -126,7 +127,7 @@ def access_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         "count(DISTINCT user_id) AS users",
         "max(called_at) AS last_called_at",
     )
-    rules = data.read("stored_entities").where(f"{_IS_RULE} AND NOT is_deleted").withColumnRenamed("entity_id", "rule_id")
+    rules = data.read("stored_entities").where(f"{_IS_RULE} AND NOT is_deleted").selectExpr("*", "entity_id AS rule_id")
     return rules.select(*rule, "name").join(used, rule, "left").fillna(0, ["calls", "users"])
 
 

@@ -47,6 +47,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -57,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or current
         if folder is None:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="dimkeeper-")
         if current is None:

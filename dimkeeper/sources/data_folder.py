@@ -66,7 +66,9 @@ class DataFolder:
     def catalogue(self) -> DataFrame:
         """``stored_catalogue`` with one row per key: the greatest by name, parent and flag."""
         return aggregate(
-            self.read("stored_catalogue"), ["dimension", "entity_id"], "max(struct(name, parent_id, is_deleted)) AS kept"
+            self.read("stored_catalogue"),
+            ["dimension", "entity_id"],
+            "max(struct(name, parent_id, is_deleted)) AS kept",
         ).select("dimension", "entity_id", "kept.*")
 
     def stored_rows(self, tables: Stack, *, keep_repeats: bool = False) -> DataFrame:
@@ -92,7 +94,8 @@ class DataFolder:
         if name == "stored_tenants":
             return self.read(name).selectExpr("*", "'tenant' AS dimension", "tenant_id AS entity_id")
         if name == "stored_catalogue":
-            return (self.read(name) if keep_repeats else self.catalogue()).selectExpr("*", "bigint(NULL) AS customer_id")
+            rows = self.read(name) if keep_repeats else self.catalogue()
+            return rows.selectExpr("*", "bigint(NULL) AS customer_id")
         return self.read(name)
 
 

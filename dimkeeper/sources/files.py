@@ -20,6 +20,10 @@ class Files:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._new_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def on_local_disk(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

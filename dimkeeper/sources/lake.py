@@ -22,11 +22,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.frames import checkpoint_measuring, no_rows
+from dimkeeper.frames import checkpoint_measuring, no_rows, union
 from dimkeeper.sources.files import Files
 
 DEFAULT_BUCKETS = 4
 
+_SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first; start again from its version."""
@@ -108,10 +110,11 @@ class Snapshot:
         layout, folder = self.layouts[name], f"{self.lake.root}/{name}"
         columns = {**layout.columns, "write_id": "string", **({"customer_bucket": "int"} if layout.by_customer else {})}
         if not paths:
-            return no_rows(self.lake.spark, columns)
+            return no_rows(self.lake.spark, {**columns, "_file": "string", "_file_size": "bigint"})
         schema = ", ".join(f"`{column}` {type_name}" for column, type_name in columns.items())
         reader = self.lake.spark.read.schema(schema).option("basePath", folder)
         rows = reader.parquet(*(f"{folder}/{path}" for path in paths))
+        rows = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_size AS _file_size")
         if buckets is None or not layout.by_customer:
             return rows
         return rows.where(f"customer_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
@@ -155,15 +158,43 @@ class Transaction(Snapshot):
         layout = self.layouts[name]
         bucket = self.bucket_of_customer if layout.by_customer else "0"
         rows, seen = checkpoint_measuring(rows.select(*layout.columns), buckets=f"collect_set({bucket})")
-        if not seen["buckets"]:
-            return
-        paths = self._paths[name]
-        keys, same_key = rows.select(*(on or layout.key)).alias("new"), _same_key(layout, on or layout.key)
-        if paths and (outdated := self._files_matching(name, seen["buckets"], keys, same_key)):
-            survivors = self._scan(name, outdated).alias("old").join(keys, same_key, "left_anti")
-            rows = survivors.select(*layout.columns).unionByName(rows)
-            paths = sorted(set(map(_relative, self._scan(name, paths).inputFiles())) - set(outdated))
-        self._paths[name] = [*paths, self._write(name, rows)]
+        if seen["buckets"]:
+            outdated = self.files_holding({name: rows}, seen["buckets"], on)
+            self.replace_rows(name, rows, outdated[name], on)
+
+    def files_holding(
+        self, rows: Mapping[str, DataFrame], buckets: Sequence[int], on: Sequence[str] | None = None
+    ) -> dict[str, list[str]]:
+        """The first half of an upsert, for several tables in one pass: the files with a key among ``rows``."""
+
+        def key_hash(name: str) -> str:
+            layout = self.layouts[name]
+            key = (f"CAST(`{column}` AS {layout.columns[column]})" for column in on or layout.key)
+            return f"xxhash64('{name}', {', '.join(key)}) AS key_hash"
+
+        found: dict[str, list[str]] = {name: [] for name in rows}
+        if names := [name for name in rows if self._paths[name]]:
+            wanted = union(*(rows[name].selectExpr(key_hash(name)) for name in names))
+            scans = {name: self._scan(name, self._paths[name], buckets) for name in names}
+            stored = union(*(scans[name].selectExpr(f"'{name}' AS name", "_file", key_hash(name)) for name in names))
+            for name, file in stored.join(wanted, "key_hash", "left_semi").drop("key_hash").distinct().collect():
+                found[name].append(_relative(file))
+        return found
+
+    def replace_rows(self, name: str, rows: DataFrame, files: Sequence[str], on: Sequence[str] | None = None) -> None:
+        """The second half of an upsert: rewrite ``files`` with ``rows`` in place of those with the same key."""
+        layout = self.layouts[name]
+        if files:
+            old, same_key = self._scan(name, files).alias("old"), _same_key(layout, on or layout.key)
+            rows = union(old.join(rows.alias("new"), same_key, "left_anti"), rows)
+        self._rewrite(name, files, rows)
+
+    def merge_small_files(self, name: str) -> None:
+        """Rewrite the small files that many commits leave as one per bucket, and leave large ones alone."""
+        rows = self._scan(name, self._paths[name]).where(f"_file_size < {_SMALL_FILE_BYTES}")
+        small = [_relative(file) for (file,) in rows.select("_file").distinct().collect()]
+        if len(small) > (self.buckets if self.layouts[name].by_customer else 1):
+            self._rewrite(name, small, self._scan(name, small))
 
     def commit(self) -> bool:
         """Publish all writes and marks at once. Returns False, and publishes nothing, if there are none."""
@@ -177,10 +208,12 @@ class Transaction(Snapshot):
         self.version, self._committed = self.version + 1, record
         return True
 
-    def _files_matching(self, name: str, buckets: Iterable[int], keys: DataFrame, same_key: Column) -> list[str]:
-        stored = self._scan(name, self._paths[name], buckets).selectExpr("*", "_metadata.file_path AS _file")
-        files = stored.alias("old").join(keys, same_key, "left_semi").select("_file").distinct()
-        return [_relative(row["_file"]) for row in files.collect()]
+    def _rewrite(self, name: str, outdated: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of some of a table's files."""
+        paths = self._paths[name]
+        if outdated:
+            paths = sorted(set(map(_relative, self._scan(name, paths).inputFiles())).difference(outdated))
+        self._paths[name] = [*paths, self._write(name, rows)]
 
     def _write(self, name: str, rows: DataFrame, in_key_ranges: bool = False) -> str:
         layout = self.layouts[name]

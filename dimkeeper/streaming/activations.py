@@ -35,7 +35,7 @@ def _match_batch(table: LiveTable, transaction: Transaction, arrived: DataFrame)
         rollouts = join_side(arrived.select(*_ROLLOUT, "is_activation").distinct())
         activations = transaction.read(_ACTIVATIONS).join(rollouts, _ROLLOUT, "left_semi")
         changes = transaction.read(table.name).join(rollouts.where("is_activation"), _ROLLOUT, "left_semi")
-        entries = union(arrived, activations, changes.selectExpr("*", "false AS is_activation")).select(*arrived.columns)
+        entries = union(arrived, activations, changes.selectExpr("*", "false AS is_activation")).select(arrived.columns)
     in_parallel(
         transaction.lake.spark,
         lambda: upsert_result(transaction, table.name, match_activations(entries), table.key),

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dimkeeper.declarations import DEFAULT_TABLES, Declarations
+from dimkeeper.plans.audit_append import append_to_audit_log
 from dimkeeper.plans.polling import POLL_INTERVAL_SECONDS
-from dimkeeper.plans.sync import append_to_audit_log, sync
+from dimkeeper.plans.sync import sync
 from dimkeeper.sources.lake import Lake
 from dimkeeper.sources.landed import Landed
 from dimkeeper.streaming.runner import start_stream
@@ -21,7 +22,9 @@ def start_capture(
     pages: DataFrame, lake: Lake, declarations: Declarations = DEFAULT_TABLES, interval: float = POLL_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Keep all declared tables current. A batch that is delivered again finds its cycles committed."""
-    return start_stream(pages, lake, "capture", lambda batch, _: sync(lake, Landed.split(batch), declarations), interval)
+    return start_stream(
+        pages, lake, "capture", lambda batch, _: sync(lake, Landed.split(batch), declarations), interval
+    )
 
 
 def start_audit_append(pages: DataFrame, lake: Lake, interval: float = POLL_INTERVAL_SECONDS) -> StreamingQuery:

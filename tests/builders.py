@@ -32,7 +32,9 @@ def entry(change_id: int | None, action: str | None, entity_type: str = "USER",
     return {"id": sent_id, "entityType": entity_type, "action": action, "machine": machine, "human": {"shown": True}}
 
 
-def user(change_id: int | None, action: str | None, user_id: Any, name: str | None = None, **more: Any) -> dict[str, Any]:
+def user(
+    change_id: int | None, action: str | None, user_id: Any, name: str | None = None, **more: Any
+) -> dict[str, Any]:
     return entry(change_id, action, userId=str(user_id), userName=name, **more)
 
 
@@ -76,7 +78,8 @@ class Recording:
 
     def page(self, table: str, body: str | None, status: int | None = 200, **request: Any) -> Recording:
         when = {"fetched_at": self.clock, "started_at": self.clock}
-        return self.add(table, page_id=next(self._page_ids), cycle_id=self.cycle_id, status=status, body=body, **when, **request)
+        ids = {"page_id": next(self._page_ids), "cycle_id": self.cycle_id}
+        return self.add(table, status=status, body=body, **ids, **when, **request)
 
     def cycle(self, *heads: tuple[int, int, int], next_seq: int = 1, revision: int | None = None) -> Recording:
         self.cycle_id += 1
@@ -94,7 +97,9 @@ class Recording:
         body = list_body(*members)
         return self.page("list_pages", body, status, object_type=object_type, customer_id=pair[0], tenant_id=pair[1])
 
-    def audit(self, change_id: int, minute: float | None = 0, pair: tuple[int, int] = PAIR, **columns: Any) -> Recording:
+    def audit(
+        self, change_id: int, minute: float | None = 0, pair: tuple[int, int] = PAIR, **columns: Any
+    ) -> Recording:
         changed_at = None if minute is None else NOON + timedelta(minutes=minute)
         row = {"entity_type": "USER", "action": "UPDATE", "changed_at": changed_at, **columns}
         return self.add("audit_log", change_id=change_id, customer_id=pair[0], tenant_id=pair[1], **row)

@@ -133,7 +133,8 @@ class _Maker:
             request = {"customer_id": pair[0], "tenant_id": pair[1], "request_offset": start}
             self._answer("change_pages", {"entries": entries, **self._header(end)}, **request)
         for object_type in self.random.choices(_LIST_TYPES, k=3):
-            members = {name: self._member() for name in self.random.sample(["9", "10", "a", "é", ""], self.random.randrange(5))}
+            names = self.random.sample(["9", "10", "a", "é", ""], self.random.randrange(5))
+            members = {name: self._member() for name in names}
             customer_id, tenant_id = self.random.choice(_PAIRS)
             self._answer("list_pages", members, object_type=object_type, customer_id=customer_id, tenant_id=tenant_id)
 
@@ -172,7 +173,8 @@ class _Maker:
                     self.made.add("stored_entities", **row, **self._stored_row())
         for _ in range(60):
             dimension = self.random.choice(["provider", "model", "mcp_server", "mcp_tool", "tenant"])
-            row = {"dimension": dimension, "entity_id": self.random.randrange(12), "parent_id": self._nullable(self._id())}
+            row = {"dimension": dimension, "entity_id": self.random.randrange(12)}
+            row["parent_id"] = self._nullable(self._id())
             self.made.add("stored_catalogue", **row, **self._stored_row())
         for (customer_id, tenant_id), offset in {(1, 1): 3, (2, 1): 0, (3, 3): 50}.items():
             self.made.add("stored_tenants", customer_id=customer_id, tenant_id=tenant_id, **self._stored_row())
@@ -185,7 +187,8 @@ class _Maker:
         for change_id in self.random.sample(range(2 * number), number):
             machine = json.dumps(self._payload())
             human = json.dumps({name: self._nullable(self.random.choice(_NAMES)) for name in "abc" if self._one_in(2)})
-            columns = {name: self._nullable(self._id()) for name in ("entity_id", "activation_id", "txn_id", "changed_by")}
+            ids = ("entity_id", "activation_id", "txn_id", "changed_by")
+            columns = {name: self._nullable(self._id()) for name in ids}
             columns |= {
                 "entity_type": self.random.choice(_TYPES),
                 "action": self.random.choice(_ACTIONS),

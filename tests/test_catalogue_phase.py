@@ -34,7 +34,8 @@ def after_cycle(spark, tmp_path_factory):
     recording.clock = NOON + timedelta(minutes=10)
     recording.cycle(revision=3).listing(MODELS, model("10", "behind a closed gate"))
     recording.listing("tenant", {"tenantId": "2", "name": "west"}, pair=(7, 2))
-    recording.cycle(revision=4).listing(PROVIDERS).listing(MODELS, model("10", "tiny"), model("11", None, isDeleted=True))
+    recording.cycle(revision=4).listing(PROVIDERS)
+    recording.listing(MODELS, model("10", "tiny"), model("11", None, isDeleted=True))
 
     recording.clock = NOON
     recording.cycle(revision=None).listing(MODELS, model("13", "ungated"))
@@ -56,7 +57,8 @@ def test_a_snapshot_fills_tables_cursors_and_revision_and_skips_poison(after_cyc
     assert rows_of(snapshot.read("provider")) == [(1, "maker", False)]
     assert rows_of(snapshot.read("model")) == [(10, "small", 1, False), (11, "large", 1, False)]
     assert rows_of(snapshot.read("tenant")) == [(7, 2, "east", False)]
-    assert dict(rows_of(snapshot.read("catalogue_cursor"))) == dict.fromkeys([MODELS, PROVIDERS], "2026-03-10T11:59:00Z")
+    cursors = dict(rows_of(snapshot.read("catalogue_cursor")))
+    assert cursors == dict.fromkeys([MODELS, PROVIDERS], "2026-03-10T11:59:00Z")
     assert rows_of(snapshot.read("catalogue_revision")) == [(3,)]
     assert +report.counts["model"] == {"inserted": 2, "skipped": 2}
 

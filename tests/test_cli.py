@@ -31,7 +31,7 @@ def test_a_lake_is_set_up_synced_backfilled_compacted_and_queried(spark, tmp_pat
         assert (lake.latest_version(), lake.snapshot().buckets) == (2, 2)
 
     run("rebuild", "--tables", f"{tmp_path}/widgets.toml", "widget")
-    run("compact", "audit", "user")
+    run("compact", "--whole-audit-log")
     assert rows_of(lake.read("widget")) == [(1, "w2", 2, False)]
     assert rows_of(lake.read("user")) == [(1, 1, "new", False)]
     assert rows_of(lake.read("audit"), "change_id") == [(0,), (1,), (2,), (3,)]

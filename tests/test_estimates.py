@@ -99,7 +99,8 @@ def test_planted_misuse_is_flagged_and_ordinary_days_are_not(spark, tmp_path):
     def work(actor, day, changes, first_hour, **columns):
         for _ in range(changes):
             minute = day * DAY + (first_hour - 12) * 60 + random.randrange(8 * 60)
-            usual = {"entity_type": random.choice(["USER", "RULE"]), "action": random.choice(["UPDATE"] * 30 + ["DELETE"])}
+            action = random.choice(["UPDATE"] * 30 + ["DELETE"])
+            usual = {"entity_type": random.choice(["USER", "RULE"]), "action": action}
             recording.audit(next(change_ids), minute, changed_by=actor, **(usual | columns))
 
     planted = {}
@@ -110,7 +111,8 @@ def test_planted_misuse_is_flagged_and_ordinary_days_are_not(spark, tmp_path):
             work(actor, day, int(volume * random.uniform(0.6, 1.4)), shift)
         planted[actor] = reason = ("volume", "hours", "mix")[actor % 3]
         oddity = {"entity_type": "WORKSPACE", "action": "DELETE"} if reason == "mix" else {}
-        work(actor, 30, volume * (15 if reason == "volume" else 1), 12 - shift if reason == "hours" else shift, **oddity)
+        first_hour = 12 - shift if reason == "hours" else shift
+        work(actor, 30, volume * (15 if reason == "volume" else 1), first_hour, **oddity)
     recording.audit(next(change_ids), None, changed_by=1).audit(next(change_ids), changed_by=None)
     recording.audit(next(change_ids), changed_by=99)
 

@@ -96,3 +96,15 @@ def test_the_latest_version_is_found_after_every_commit(spark, tmp_path):
         transaction = lake.begin()
         transaction.marks["count"] = version
         transaction.commit()
+
+
+def test_small_files_are_merged_once(lake):
+    transaction = lake.begin()
+    transaction.append("thing", things(lake, "(3, 100, 'new')"))
+    before = rows_of(transaction.read("thing"))
+    transaction.merge_small_files("thing")
+    transaction.commit()
+    assert (rows_of(lake.read("thing")), len(lake.read("thing").inputFiles())) == (before, 4)
+
+    transaction.merge_small_files("thing")
+    assert not transaction.has_changes

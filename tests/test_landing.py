@@ -10,7 +10,7 @@ from tests.messy import messy_recording
 
 def test_pages_survive_landing_unchanged_and_land_only_once(cluster_like, tmp_path):
     recording = messy_recording(seed=2)
-    recording.page("change_pages", "\r\n \0\\ \"😀", customer_id=2**63 - 1, tenant_id=-(2**63), request_offset=0)
+    recording.page("change_pages", "\r\n\u2028\0\\ \"😀", customer_id=2**63 - 1, tenant_id=-(2**63), request_offset=0)
     pages = DataFolder(cluster_like, recording.write(tmp_path)).landed().combined()
     landing = Landing(cluster_like, f"{tmp_path}/landing")
 
@@ -38,4 +38,5 @@ def test_lines_that_do_not_fit_are_set_aside(spark, tmp_path):
 
     stock = landed_files_load(spark, Recording().cycle().write(tmp_path), f"{tmp_path}/lake")
     assert rows_of(stock, "endpoint", "pages") == [("registry", 1)]
-    assert rows_of(Lake(spark, f"{tmp_path}/lake").read("rejected_line"), "rejected_line") == [(line,) for line in damaged]
+    set_aside = Lake(spark, f"{tmp_path}/lake").read("rejected_line")
+    assert rows_of(set_aside, "rejected_line") == [(line,) for line in damaged]

@@ -7,7 +7,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from dimkeeper.operators.merge import merge, net_changes, transitions
+from dimkeeper.operators.merge import merge, outcomes, transitions
 from tests.builders import rows_of
 
 
@@ -46,11 +46,13 @@ def test_rows_and_transitions_equal_a_sequential_merge(request, session):
 
     stored_rows = stacked(spark, [(key, values, {"is_deleted": flag}) for key, (values, flag) in stored.items()])
     change_rows = stacked(
-        spark, [(key, values, {"is_deleted": not values, "ordinal": [turn]}) for turn, (key, values) in enumerate(changes)]
+        spark,
+        [(key, values, {"is_deleted": not values, "ordinal": [turn]}) for turn, (key, values) in enumerate(changes)],
     )
     merged, steps = merge(stored_rows, change_rows), transitions(stored_rows, change_rows)
 
     assert as_table(merged) == expected_table
     assert rows_of(steps.selectExpr("ordinal[0]", "transition")) == expected_steps
-    assert as_table(net_changes(steps)) == {key: row for key, row in expected_table.items() if row != stored.get(key)}
+    results = outcomes(stored_rows, change_rows).where("is_result")
+    assert as_table(results) == {key: row for key, row in expected_table.items() if row != stored.get(key)}
     assert as_table(merge(merged, change_rows)) == expected_table

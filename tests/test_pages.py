@@ -19,7 +19,9 @@ BODIES = {
     '[{"entries":[{}],"nextOffset":9}]': ("ok", 0, 5, False),
     "null": ("ok", 0, 5, False),
     **dict.fromkeys([None, "", " \t\r\n"], ("blank", 0, 5, False)),
-    **dict.fromkeys(['{"nextOffset":9.0}', '{"nextOffset":""}', '{"hasMore":"maybe"}'], ("bad_header", None, None, None)),
+    **dict.fromkeys(
+        ['{"nextOffset":9.0}', '{"nextOffset":""}', '{"hasMore":"maybe"}'], ("bad_header", None, None, None)
+    ),
     **dict.fromkeys(
         [
             *('{"entries":[', "{} x", "{}{}", "{},{}", "{}]", "{}]}", '{"a":1},"b":2', '{"id":1}],"nextOffset":9}'),
@@ -65,6 +67,7 @@ def test_a_pull_that_still_has_more_at_the_page_limit_is_reported_as_capped(spar
     recording = Recording()
     for tenant_id, pages in ((1, MAX_PAGES_PER_PULL - 1), (2, MAX_PAGES_PER_PULL)):
         for offset in range(pages):
-            recording.page("change_pages", paged([], offset + 1, True), customer_id=1, tenant_id=tenant_id, request_offset=offset)
+            request = {"customer_id": 1, "tenant_id": tenant_id, "request_offset": offset}
+            recording.page("change_pages", paged([], offset + 1, has_more=True), **request)
     report = pull_paging_report(spark, recording.write(tmp_path))
     assert rows_of(report, "tenant_id", "chain_breaks", "stop_reason") == [(1, 0, "unfinished"), (2, 0, "page_cap")]
