@@ -14,7 +14,7 @@ from dimkeeper.operators.stacking import Stack
 from dimkeeper.plans.layouts import capture_layouts
 from dimkeeper.plans.maintenance import compact_audit_log, merge_small_files, rebuild
 from dimkeeper.plans.polling import POLL_INTERVAL_SECONDS, Poller, repeat
-from dimkeeper.plans.setup import buckets_for, set_up
+from dimkeeper.plans.setup import buckets_for, check_filters, set_up
 from dimkeeper.plans.sync import sync
 from dimkeeper.plans.views import register_views
 from dimkeeper.queries import QUERIES
@@ -29,11 +29,14 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Check the arguments and the table declarations, and only then start Spark and run the command."""
+    """Check the arguments and the table declarations, and only then run the command."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dimkeeper").setLevel(logging.INFO)
-    arguments.run(spark or build_session(), arguments)
+    spark = spark or build_session()
+    if "tables" in arguments:
+        check_filters(spark, arguments.tables)
+    arguments.run(spark, arguments)
 
 
 def _setup(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -59,9 +62,9 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _poll(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Poll the API, land its answers and capture them."""
-    api, landing = HttpApi(spark, arguments.api, connections=arguments.connections), Landing(spark, arguments.landing)
-    poller = Poller(_prepared_lake(spark, arguments), api, landing, arguments.tables, tuple(arguments.global_pair))
-    repeat(poller.poll, arguments.interval)
+    lake, api = _prepared_lake(spark, arguments), HttpApi(spark, arguments.api, connections=arguments.connections)
+    landing = Landing(spark, arguments.landing) if arguments.landing else Landing.inside(lake)
+    repeat(Poller(lake, api, landing, arguments.tables, tuple(arguments.global_pair)).poll, arguments.interval)
 
 
 def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -147,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(_poll, "--lake", "--tables", "--interval")
     command.add_argument("--api", required=True, help="URL below which cursors, changes and <type>/list are served")
-    command.add_argument("--landing", required=True, help="folder that keeps every answer")
+    command.add_argument("--landing", help="folder that keeps every answer (default: inside the lake)")
     command.add_argument("--connections", type=_positive, help="most requests in flight (default: one per core)")
     command.add_argument(
         "--global-pair", type=int, nargs=2, default=(1, 1), metavar="ID", help="customer and tenant for global lists"
@@ -165,6 +168,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(_query, "--out")
     command.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    command.add_argument("--data", required=True, help="data folder to read")
+    command.add_argument("--data", required=True, help="data folder or lake to read")
     command.add_argument("--lake", help="lake for a job that writes (default: a new one in the shared folder)")
     return parser

@@ -72,12 +72,13 @@ def write_through(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[s
 def join_side(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: measure it, and broadcast it only if it is small enough.
 
-    A larger side is joined by shuffle. Being a checkpoint, it then reaches the join as a plain
-    shuffle, which is the shape in which adaptive execution can split a hot key of the other side.
+    A larger side is joined by shuffle, whatever Spark estimates. Being a checkpoint, it then reaches
+    the join as a plain shuffle, the shape in which adaptive execution can split a hot key of the
+    other side.
     """
     row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, rows.schema)])
     rows, size = checkpoint_measuring(rows, bytes=f"coalesce(sum({row_bytes}), 0)")
-    return F.broadcast(rows) if size["bytes"] <= BROADCAST_BYTES.of(rows.sparkSession) else rows
+    return F.broadcast(rows) if size["bytes"] <= BROADCAST_BYTES.of(rows.sparkSession) else rows.hint("merge")
 
 
 def _field_bytes(field: StructField) -> str:

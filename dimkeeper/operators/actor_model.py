@@ -2,6 +2,7 @@
 
 A habit has three parts: how many changes the actor makes on an active day, in which hours, and of
 which kinds. Each day is judged against the actor's *other* days, so a burst can't vouch for itself.
+Those days weigh alike, because one long sitting says no more about usual hours than a short one.
 Habits are pulled towards those of all actors, which gives a newcomer a sensible baseline.
 
 The log is reduced to counts per actor and day first. Every window below runs over those counts, so
@@ -21,15 +22,14 @@ from dimkeeper.operators.events import is_deletion
 UNUSUAL_SCORE = 3.5
 
 _HOURS_PER_BAND = 4
-# How much the habits of all actors weigh in one actor's baseline, in changes and in days.
-_PRIOR_CHANGES = 20
+# How much the habits of all actors weigh in one actor's baseline, in days.
 _PRIOR_DAYS = 3
 # A day with this many changes shows half of its departure: two or three changes are no pattern.
 _EVIDENCE_CHANGES = 5
 _MIN_VOLUME_SPREAD = 0.25
 
 _ACTOR_DAY = ["customer_id", "changed_by", "day"]
-_PER_ACTOR = "OVER (PARTITION BY customer_id, changed_by)"
+_BY_ACTOR = "PARTITION BY customer_id, changed_by"
 
 
 def score_actor_days(log: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -45,11 +45,10 @@ def score_actor_days(log: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFr
         mean="coalesce(avg(size), 0)",
         square="coalesce(avg(size * size), 0)",
     )
-    weight = f"(count(*) {_PER_ACTOR} - 1 + {_PRIOR_DAYS})"
     baselines = days.selectExpr(
         "*",
-        f"(sum(size) {_PER_ACTOR} - size + {_PRIOR_DAYS * volume['mean']}D) / {weight} AS usual",
-        f"(sum(size * size) {_PER_ACTOR} - size * size + {_PRIOR_DAYS * volume['square']}D) / {weight} AS usual_square",
+        f"{_mean_of_other_days('size', volume['mean'])} AS usual",
+        f"{_mean_of_other_days('size * size', volume['square'])} AS usual_square",
     )
     spread = f"sqrt(greatest(usual_square - usual * usual, {_MIN_VOLUME_SPREAD**2}D))"
     return baselines.selectExpr(
@@ -69,6 +68,12 @@ def score_actor_days(log: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFr
     )
 
 
+def _mean_of_other_days(value: str, common: float) -> str:
+    """SQL for the mean of ``value`` over an actor's other days, pulled towards the ``common`` one."""
+    others = f"sum({value}) OVER ({_BY_ACTOR}) - {value}"
+    return f"({others} + {_PRIOR_DAYS * common}D) / (count(*) OVER ({_BY_ACTOR}) - 1 + {_PRIOR_DAYS})"
+
+
 def _trait_counts(log: DataFrame) -> DataFrame:
     """How often an actor showed each ``value`` of each ``trait`` on a day."""
     kind = f"IF({is_deletion('action', 'payload')}, 'removal', 'write')"
@@ -87,19 +92,23 @@ def _with_divergences(counts: DataFrame) -> DataFrame:
     """``changes``, ``hours_score`` and ``mix_score`` of each actor's day."""
     counts, whole = checkpoint_measuring(counts, changes="coalesce(sum(IF(trait = 'hours', seen, 0)), 1)")
     common = join_side(aggregate(counts, ["trait", "value"], f"sum(seen) / {whole['changes']} AS common_share"))
-    actor_trait = "PARTITION BY customer_id, changed_by, trait"
     shares = (
         counts.join(common, ["trait", "value"])
         .repartition("customer_id", "changed_by")
         .selectExpr(
             "*",
-            f"sum(seen) OVER ({actor_trait}, day) AS changes",
-            f"sum(seen) OVER ({actor_trait}, value) - seen AS seen_elsewhere",
-            f"sum(seen) OVER ({actor_trait}) AS all_changes",
+            f"sum(seen) OVER ({_BY_ACTOR}, trait, day) AS changes",
+            f"dense_rank() OVER ({_BY_ACTOR} ORDER BY day) AS nth_day",
+        )
+        .selectExpr(
+            "*",
+            "seen / changes AS share",
+            f"sum(seen / changes) OVER ({_BY_ACTOR}, trait, value) AS all_shares",
+            f"max(nth_day) OVER ({_BY_ACTOR}) AS active_days",
         )
     )
-    usual = f"(seen_elsewhere + {_PRIOR_CHANGES} * common_share) / (all_changes - changes + {_PRIOR_CHANGES})"
-    bits = f"seen * log2(seen / changes / ({usual})) / (changes + {_EVIDENCE_CHANGES})"
+    usual = f"(all_shares - share + {_PRIOR_DAYS} * common_share) / (active_days - 1 + {_PRIOR_DAYS})"
+    bits = f"seen * log2(share / ({usual})) / (changes + {_EVIDENCE_CHANGES})"
     return aggregate(
         shares,
         [*_ACTOR_DAY, "changes"],

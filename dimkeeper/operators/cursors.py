@@ -117,7 +117,7 @@ def commit_decisions(cycles: Cycles, *effects: DataFrame) -> DataFrame:
     """
     changed = union(*(frame.selectExpr("cycle_id", "true AS changed") for frame in effects)).distinct()
     return (
-        cycles.outcomes(STREAM_ENDPOINTS)
+        cycles.summaries(STREAM_ENDPOINTS)
         .where("polled")
         .join(changed, "cycle_id", "left")
         .selectExpr(

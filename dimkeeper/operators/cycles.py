@@ -6,6 +6,7 @@ page of any kind voids its lists. Readable pages of the other cycles are *accept
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from copy import copy
 from dataclasses import dataclass
@@ -22,9 +23,13 @@ from dimkeeper.operators.shred import shred_change_pages, shred_list_pages
 from dimkeeper.operators.stacking import Stack
 from dimkeeper.sources.landed import CHANGES, LIST, REGISTRY, Landed
 
+log = logging.getLogger(__name__)
+
 STREAM_ENDPOINTS = (REGISTRY, CHANGES)
 ALL_ENDPOINTS = (REGISTRY, CHANGES, LIST)
 
+_FAILURE = "format_string('cycle %d, page %d: %s, status %s', cycle_id, page_id, verdict, status)"
+
 
 def has_type(tables: Iterable[ListTable]) -> str:
     """SQL for whether a list feeds one of the tables."""
@@ -40,6 +45,7 @@ class PageTally:
     gone: int
     items: int
     last_cycle_id: int | None
+    last_failure: str | None
 
 
 class Cycles:
@@ -93,6 +99,14 @@ class Cycles:
         in_parallel(self.spark, *(partial(self._parse, name) for name in endpoints if name not in self._parsed))
         return [self._parsed[name][1] for name in endpoints]
 
+    def log_trouble(self, endpoints: Sequence[str]) -> None:
+        """Warn of the failed and the gone pages at the endpoints."""
+        for endpoint, tally in zip(endpoints, self.tallies(endpoints), strict=True):
+            if tally.failed:
+                log.warning("%d failed %s pages void their cycles; last %s", tally.failed, endpoint, tally.last_failure)
+            if tally.gone:
+                log.warning("%d requests met pruned offsets; those changes are lost for good", tally.gone)
+
     def last_cycle_id(self, endpoints: Sequence[str]) -> int | None:
         """The greatest cycle that was parsed for the endpoints."""
         return max((tally.last_cycle_id for tally in self.tallies(endpoints) if tally.pages), default=None)
@@ -129,7 +143,7 @@ class Cycles:
         shared = lists.where(has_type(table for table in self.list_tables if not table.per_tenant))
         return union(per_tenant, shared.join(gate.where("NOT gate_open"), "cycle_id", "left_anti"))
 
-    def outcomes(self, endpoints: Sequence[str] = ALL_ENDPOINTS) -> DataFrame:
+    def summaries(self, endpoints: Sequence[str] = ALL_ENDPOINTS) -> DataFrame:
         """One row per cycle, with what its pages at the given endpoints add up to.
 
         ``polled`` says whether a registry page landed. ``registry_rows``, ``registry_end`` and
@@ -163,7 +177,7 @@ class Cycles:
         saves its revision unless one of its lists failed. A cycle without a row here knows no
         revision, so its gate is open.
         """
-        cycles = self.outcomes().where("polled AND NOT stream_failed")
+        cycles = self.summaries().where("polled AND NOT stream_failed")
         cycles = cycles.selectExpr("cycle_id", "revision", "IF(list_failed, NULL, revision) AS saves")
         initial = f"bigint({'NULL' if saved_revision is None else saved_revision})"
         return with_running(cycles, [], "array(cycle_id)", saved_earlier=latest("saves")).selectExpr(
@@ -187,5 +201,6 @@ class Cycles:
             gone=f"count_if({GONE})",
             items="coalesce(sum(items), 0)",
             last_cycle_id="max(cycle_id)",
+            last_failure=f"max_by({_FAILURE}, IF({FAILED}, cycle_id, NULL))",
         )
         self._parsed[endpoint] = pages, PageTally(**counted)

@@ -74,12 +74,12 @@ def event_fields(tables: Stack, route: str, intent: str, **rank: str) -> dict[st
     }
 
 
-def change_page_events(tables: Stack[StreamTable], entries: str) -> str:
+def change_page_events(tables: Stack[StreamTable], entries: str, payload_field: str) -> str:
     """SQL for a change page's events, by table, key, change id (null first) and position."""
     entry = f"{entries}[route.place]"
-    intent = entry_intent(f"{entry}.action", f"{entry}.machine")
+    intent = entry_intent(f"{entry}.action", f"{entry}.{payload_field}")
     fields = event_fields(tables, "route", intent, change_id=as_integer(f"{entry}.id"), position="route.place")
-    return _sorted_events(entries, routes(tables, "item.entityType", "item.machine", place="place"), fields)
+    return _sorted_events(entries, routes(tables, "item.entityType", f"item.{payload_field}", place="place"), fields)
 
 
 def list_page_events(tables: Stack[ListTable], members: str) -> str:

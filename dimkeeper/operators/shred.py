@@ -13,6 +13,7 @@ from dimkeeper.functions.values import as_integer, as_time
 from dimkeeper.operators.events import change_page_events, list_page_events, unnest
 from dimkeeper.operators.pages import PAIR, parse_change_pages, parse_list_pages
 from dimkeeper.operators.stacking import Stack
+from dimkeeper.session import payload_field
 
 _ENVELOPE: dict[str, tuple[str, Callable[[str], str]]] = {
     "change_id": ("id", as_integer),
@@ -24,9 +25,8 @@ _ENVELOPE: dict[str, tuple[str, Callable[[str], str]]] = {
     "changed_at": ("changedAt", as_time),
     "changed_by": ("changedBy", as_integer),
 }
-_PAYLOADS = {"machine_payload": "machine", "human_payload": "human"}
 
-ENTRY_COLUMNS = (*_ENVELOPE, *_PAYLOADS)
+ENTRY_COLUMNS = (*_ENVELOPE, "machine_payload", "human_payload")
 IDENTIFYING_FIELDS = ("change_id", "entity_type", "action")
 
 # A decimal point with eight digits on one side; any number too precise for a double has that.
@@ -47,8 +47,9 @@ def shred_change_pages(
         typed = "".join(f", '{name}', {_typed(name)}" for name in fields)
         added.append(f"transform(sent, (entry, place) -> named_struct('position', place{typed})) AS entries")
     if tables:
-        shapes |= {"id": "string", "entityType": "string", "action": "string", "machine": tables.payload_schema}
-        added.append(f"{change_page_events(tables, 'sent')} AS events")
+        payload = payload_field(pages.sparkSession)
+        shapes |= {"id": "string", "entityType": "string", "action": "string", payload: tables.payload_schema}
+        added.append(f"{change_page_events(tables, 'sent', payload)} AS events")
     return parse_change_pages(spread(pages), _schema(shapes)).selectExpr("* EXCEPT (sent)", *added)
 
 
@@ -59,8 +60,9 @@ def whole_entries(pages: DataFrame) -> DataFrame:
     a bare string and the last digits of a very long decimal. So only the pages that might hold either
     are also read as variants.
     """
-    shapes = dict.fromkeys([*(json_name for json_name, _ in _ENVELOPE.values()), *_PAYLOADS.values()], "string")
-    no_object = " OR ".join(f"NOT startswith(entry.{json_name}, '{{')" for json_name in _PAYLOADS.values())
+    payloads = {"machine_payload": payload_field(pages.sparkSession), "human_payload": "human"}
+    shapes = dict.fromkeys([*(json_name for json_name, _ in _ENVELOPE.values()), *payloads.values()], "string")
+    no_object = " OR ".join(f"NOT startswith(entry.{json_name}, '{{')" for json_name in payloads.values())
     delicate = f"""exists(sent, entry -> {no_object}) OR contains(raw, '"{{') OR raw RLIKE r'{_LONG_DECIMAL}'"""
     variants = f"IF(items > 0 AND ({delicate}), {parse('raw', 'entries array<variant>')}.entries, NULL)"
     page = ["page_id", "cycle_id", *PAIR]
@@ -75,7 +77,7 @@ def whole_entries(pages: DataFrame) -> DataFrame:
             *(f"{_typed(name)} AS {name}" for name in _ENVELOPE),
             *(
                 f"IF(exact IS NULL, entry.{json_name}, {field_as_json('exact', json_name)}) AS {name}"
-                for name, json_name in _PAYLOADS.items()
+                for name, json_name in payloads.items()
             ),
         )
     )

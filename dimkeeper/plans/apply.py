@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.declarations import Table
-from dimkeeper.frames import checkpoint_measuring, in_parallel
+from dimkeeper.frames import aggregate, checkpoint_measuring, in_parallel
 from dimkeeper.operators.merge import outcomes
 from dimkeeper.operators.stacking import ROW_KEY, Stack
 from dimkeeper.session import BROADCAST_BYTES
@@ -56,6 +55,15 @@ class Applied:
         return any(counted.total() for counted in self.counts.values())
 
 
+@dataclass(frozen=True)
+class _Reach:
+    """How many changes there are, and the tables and customer buckets that they fall in."""
+
+    rows: int
+    tables: list[str]
+    buckets: list[int]
+
+
 def apply_changes(transaction: Transaction, tables: Stack, changes: DataFrame) -> Applied:
     """Merge ``changes`` into the tables and write the rows that end up different.
 
@@ -68,26 +76,16 @@ def apply_changes(transaction: Transaction, tables: Stack, changes: DataFrame) -
         tables="collect_set(dimension)",
         buckets=f"collect_set({transaction.bucket_of_customer})",
     )
-    stored = _stored_rows(transaction, tables, changes, seen) if seen["rows"] else None
-    tallies = {
-        f"{name}/{what}": f"count_if(dimension = '{name}' AND transition = '{transition}')"
-        for name in seen["tables"]
-        for what, transition in _TALLIES.items()
-    }
-    merged, counted = checkpoint_measuring(
-        outcomes(stored, changes), changed="collect_set(IF(is_result, dimension, NULL))", **tallies
-    )
+    reach = _Reach(**seen)
+    stored = _stored_rows(transaction, tables, changes, reach) if reach.rows else None
+    applied, changed_tables = _counted(outcomes(stored, changes), [t.name for t in tables if t.name in reach.tables])
 
-    results = merged.where("is_result")
-    rows = {table.name: tables.unstack(results, table.name) for table in tables if table.name in counted["changed"]}
-    outdated = transaction.files_holding(rows, seen["buckets"])
-    for names in _write_order(tables[name] for name in rows):
+    rows = {name: tables.unstack(applied.changed_rows, name) for name in changed_tables}
+    outdated = transaction.files_holding(rows, reach.buckets)
+    for names in _write_order(tables[name] for name in changed_tables):
         writes = (partial(transaction.replace_rows, name, rows[name], outdated[name]) for name in names)
         in_parallel(transaction.lake.spark, *writes)
-    counts = {
-        table.name: Counter({what: counted.get(f"{table.name}/{what}", 0) for what in _TALLIES}) for table in tables
-    }
-    return Applied(merged.where("transition IS NOT NULL"), results, counts)
+    return applied
 
 
 def count_poison(events: DataFrame) -> dict[str, Counter[str]]:
@@ -113,14 +111,30 @@ def _write_order(tables: Iterable[Table]) -> list[list[str]]:
     return [[table.name for table in run] for run in runs]
 
 
-def _stored_rows(snapshot: Snapshot, tables: Stack, changes: DataFrame, seen: Mapping[str, Any]) -> DataFrame:
-    """The stored rows that the changes can affect, given the ``rows``, ``tables`` and ``buckets`` seen in them.
+def _counted(merged: DataFrame, names: Sequence[str]) -> tuple[Applied, list[str]]:
+    """Compute a merge's outcomes once, counting on the way. Also returns the tables that have changed rows."""
+    tallies = {
+        f"{name}/{what}": f"count_if(dimension = '{name}' AND transition = '{transition}')"
+        for name in names
+        for what, transition in _TALLIES.items()
+    }
+    merged, counted = checkpoint_measuring(merged, changed="collect_set(IF(is_result, dimension, NULL))", **tallies)
+    counts = {name: Counter({what: counted[f"{name}/{what}"] for what in _TALLIES}) for name in names}
+    applied = Applied(merged.where("transition IS NOT NULL"), merged.where("is_result"), counts)
+    return applied, [name for name in names if name in counted["changed"]]
+
+
+def _stored_rows(snapshot: Snapshot, tables: Stack, changes: DataFrame, reach: _Reach) -> DataFrame:
+    """The stored rows that the changes can affect.
 
     A poll touches few keys of very large tables. Only its tables and the buckets of its customers
     are scanned, and while its keys fit a broadcast, only their rows enter the shuffle.
     """
-    stored = tables.stack(partial(snapshot.read, buckets=seen["buckets"]), only=seen["tables"])
-    if seen["rows"] * _KEY_HASH_BYTES > BROADCAST_BYTES.of(changes.sparkSession):
+    stored = tables.stack(partial(snapshot.read, buckets=reach.buckets), only=reach.tables)
+    if reach.rows * _KEY_HASH_BYTES <= BROADCAST_BYTES.of(changes.sparkSession):
+        keys = F.broadcast(changes.selectExpr(f"{_KEY_HASH} AS key_hash"))
+        stored = stored.join(keys, F.expr(f"{_KEY_HASH} = key_hash"), "left_semi")
+    if all(tables[name].per_customer for name in reach.tables):
         return stored
-    keys = F.broadcast(changes.selectExpr(f"{_KEY_HASH} AS key_hash"))
-    return stored.join(keys, F.expr(f"{_KEY_HASH} = key_hash"), "left_semi")
+    # A catalogue that was loaded as it is can repeat a key; its greatest row is the stored one.
+    return aggregate(stored, ROW_KEY, "max(struct(attrs, is_deleted)) AS kept").select(*ROW_KEY, "kept.*")

@@ -27,11 +27,10 @@ def run_catalogue_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
     """
     transaction, report = lake.begin(), PhaseReport()
     cycles = cycles.where(unread_cycles(transaction, CATALOGUE_MARK))
-    (*_, list_tally), revision = in_parallel(
+    _, revision = in_parallel(
         cycles.spark, lambda: cycles.tallies(ALL_ENDPOINTS), lambda: read_single_value(transaction, CATALOGUE_REVISION)
     )
-    if list_tally.failed:
-        log.warning("%d lists failed; all lists of their cycles are discarded", list_tally.failed)
+    cycles.log_trouble([LIST])
 
     tables = cycles.list_tables
     gate, _ = in_parallel(cycles.spark, lambda: cycles.gate(revision), lambda: cycles.surviving(LIST))

@@ -30,6 +30,13 @@ CATALOGUE_CURSOR = Layout(
 )
 CATALOGUE_REVISION = Layout("catalogue_revision", {"schema_revision": "bigint"}, required=["schema_revision"])
 
+# The tables that a data folder holds with the same columns, and their names there.
+EXPORTED_AS_IS = {
+    AUDIT.name: "audit_log",
+    CHANGE_CURSOR.name: "change_cursors",
+    CATALOGUE_CURSOR.name: "catalogue_cursors",
+}
+
 
 def reference_layout(table: Table) -> Layout:
     """A declared table. The capture writes no nulls, but loaded rows may lack a value other than the name."""

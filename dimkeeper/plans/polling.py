@@ -11,7 +11,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame
 
-from dimkeeper.declarations import DEFAULT_TABLES, Declarations
+from dimkeeper.declarations import DEFAULT_TABLES, DeclarationError, Declarations
 from dimkeeper.frames import checkpoint, no_rows, union
 from dimkeeper.functions.times import iso_text
 from dimkeeper.operators.cursors import advanced_pairs, plan_pulls, registry_start, saved_list_cursors
@@ -54,6 +54,10 @@ class Poller:
     global_pair: tuple[int, int] = (1, 1)
     clock: Callable[[], datetime] = partial(datetime.now, UTC)
 
+    def __post_init__(self) -> None:
+        if not self.declarations.streams:
+            raise DeclarationError("polling needs a stream-fed table: the change stream is what makes pairs known")
+
     def poll(self) -> SyncReport:
         """Run one cycle. A failed answer is landed too, and voids its phase: the next cycle asks again."""
         delivery = Delivery(self.landing)

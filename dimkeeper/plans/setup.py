@@ -6,12 +6,13 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-from dimkeeper.declarations import DEFAULT_TABLES
-from dimkeeper.frames import in_parallel
+from dimkeeper.declarations import DEFAULT_TABLES, DeclarationError, Declarations, payload_schema
+from dimkeeper.frames import in_parallel, no_rows
 from dimkeeper.operators.stacking import Stack
-from dimkeeper.plans.layouts import AUDIT, CATALOGUE_CURSOR, CATALOGUE_REVISION, CHANGE_CURSOR, REGISTRY_CURSOR
+from dimkeeper.plans.layouts import CATALOGUE_REVISION, EXPORTED_AS_IS, REGISTRY_CURSOR
 from dimkeeper.sources.data_folder import EXPORTED_IN, DataFolder
 from dimkeeper.sources.lake import DEFAULT_BUCKETS, Lake, Layout
 
@@ -19,11 +20,6 @@ log = logging.getLogger(__name__)
 
 _BUCKET_BYTES = 256 * 1024 * 1024
 _MAX_BUCKETS = 1024
-_COPIED_FROM = {
-    AUDIT.name: "audit_log",
-    CHANGE_CURSOR.name: "change_cursors",
-    CATALOGUE_CURSOR.name: "catalogue_cursors",
-}
 
 
 def buckets_for(export: DataFolder) -> int:
@@ -31,6 +27,15 @@ def buckets_for(export: DataFolder) -> int:
     return min(max(export.size("stored_entities") // _BUCKET_BYTES, DEFAULT_BUCKETS), _MAX_BUCKETS)
 
 
+def check_filters(spark: SparkSession, declarations: Declarations) -> None:
+    """Have Spark analyse the declared filters, the one part of a declaration that can't check itself."""
+    for table in declarations.streams:
+        try:
+            no_rows(spark, {"payload": payload_schema([table])}).where(table.filter_on("payload"))
+        except AnalysisException as error:
+            raise DeclarationError(f"table {table.name!r}: bad filter: {error.getMessage()}") from error
+
+
 def set_up(
     lake: Lake, layouts: Iterable[Layout], export: DataFolder | None = None, *, keep_repeats: bool = False
 ) -> list[str]:
@@ -59,8 +64,8 @@ def _exported_rows(export: DataFolder, layout: Layout, keep_repeats: bool) -> Da
     if layout.name in EXPORTED_IN:
         tables = Stack(DEFAULT_TABLES.only(layout.name).tables)
         return tables.unstack(export.stored_rows(tables, keep_repeats=keep_repeats), layout.name)
-    if layout.name in _COPIED_FROM:
-        return export.read(_COPIED_FROM[layout.name])
+    if layout.name in EXPORTED_AS_IS:
+        return export.read(EXPORTED_AS_IS[layout.name])
     if layout in (REGISTRY_CURSOR, CATALOGUE_REVISION):
         (column,) = layout.columns
         return export.read("sync_marks").selectExpr(f"max({column}) AS {column}").where(f"{column} IS NOT NULL")

@@ -35,10 +35,7 @@ def stage_stream_phase(transaction: Transaction, cycles: Cycles) -> PhaseReport:
     report = PhaseReport()
     cycles = cycles.where(unread_cycles(transaction, STREAM_MARK))
     registry, changes = cycles.tallies(STREAM_ENDPOINTS)
-    if registry.failed or changes.failed:
-        log.warning("%d registry or change pages failed; their cycles are discarded", registry.failed + changes.failed)
-    if changes.gone:
-        log.warning("%d requests met pruned offsets; changes there are lost until entities change again", changes.gone)
+    cycles.log_trouble(STREAM_ENDPOINTS)
     if not registry.items and not changes.pages:
         return report
 

@@ -1,21 +1,59 @@
-"""Make a version of the lake available to Spark SQL."""
+"""Present a version of the lake to its readers: as views for Spark SQL, and as input for the reports."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from dimkeeper.declarations import DEFAULT_TABLES
+from dimkeeper.frames import union
 from dimkeeper.operators.names import entity_rows, named_audit_entries
 from dimkeeper.operators.stacking import Stack
-from dimkeeper.plans.layouts import AUDIT
+from dimkeeper.plans.layouts import AUDIT, CATALOGUE_REVISION, EXPORTED_AS_IS, REGISTRY_CURSOR
+from dimkeeper.sources.data_folder import EXPORTED_IN, DataFolder, columns_of
 from dimkeeper.sources.lake import Snapshot
+from dimkeeper.sources.landed import Landed
+from dimkeeper.sources.landing import Landing
 
 AUDIT_VIEW = "audit_named"
 
 
+class LakeData(DataFolder):
+    """A lake with the default tables and its landing folder, read in place as if they had been exported.
+
+    Usage facts aren't part of a capture; they are looked for as ``gateway_calls.parquet`` in its root.
+    """
+
+    def __init__(self, snapshot: Snapshot) -> None:
+        super().__init__(snapshot.lake.spark, snapshot.lake.root)
+        self._snapshot = snapshot
+
+    def read(self, name: str) -> DataFrame:
+        return self._rows(name).select(*columns_of(name))
+
+    def _rows(self, name: str) -> DataFrame:
+        read = self._snapshot.read
+        if tables := Stack(table for table in DEFAULT_TABLES.tables if EXPORTED_IN[table.name] == name):
+            return entity_rows(tables.stack(read)).selectExpr("*", "entity_id AS tenant_id")
+        if kept := [table for table, export in EXPORTED_AS_IS.items() if export == name]:
+            return read(*kept)
+        if name == "sync_marks":
+            return union(read(REGISTRY_CURSOR.name), read(CATALOGUE_REVISION.name))
+        if name.endswith("_pages"):
+            landed = Landed.split(Landing.inside(self._snapshot.lake).read())
+            return {"registry_pages": landed.registry, "change_pages": landed.changes, "list_pages": landed.lists}[name]
+        return super().read(name)
+
+
+def create_audit_view(data: DataFolder) -> DataFrame:
+    """Offer the audit history with names as the temporary view ``audit_named``, and return its rows."""
+    named = named_audit_entries(data.read("audit_log"), data.read("stored_entities"), data.read("stored_tenants"))
+    named.createOrReplaceTempView(AUDIT_VIEW)
+    return named
+
+
 def register_views(snapshot: Snapshot) -> None:
-    """Offer each table as a temporary view, and ``audit_named`` if the lake has the default tables."""
+    """Offer each table as a temporary view, and ``audit_named`` if the lake has the tables for it."""
     for name in snapshot.layouts:
         snapshot.read(name).createOrReplaceTempView(name)
     if {AUDIT.name, "tenant", *(table.name for table in DEFAULT_TABLES.streams)} <= set(snapshot.layouts):
-        entities = entity_rows(Stack(DEFAULT_TABLES.streams).stack(snapshot.read))
-        named = named_audit_entries(snapshot.read(AUDIT.name), entities, snapshot.read("tenant"))
-        named.createOrReplaceTempView(AUDIT_VIEW)
+        create_audit_view(LakeData(snapshot))

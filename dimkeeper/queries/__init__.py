@@ -1,4 +1,4 @@
-"""Named jobs and reports over a data folder.
+"""Named jobs and reports over a data folder, or over a lake in its place.
 
 Each is a function of a session and the folder's path that returns a DataFrame. Those that write take
 an optional ``lake_dir``; without it they use a new lake in the shared folder.

@@ -10,27 +10,30 @@ from dimkeeper.functions.times import utc_day
 from dimkeeper.functions.values import as_flag
 from dimkeeper.operators.audit import ENTRY_KEY, distinct_entries, with_payload
 from dimkeeper.operators.events import is_deletion
-from dimkeeper.operators.names import named_audit_entries, with_entity_name
+from dimkeeper.operators.names import with_entity_name
 from dimkeeper.operators.ordered import latest, upcoming, with_running
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.layouts import AUDIT
 from dimkeeper.plans.maintenance import compact_audit_log
-from dimkeeper.plans.views import AUDIT_VIEW
-from dimkeeper.queries.common import open_lake
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.plans.views import create_audit_view
+from dimkeeper.queries.common import open_data, open_lake
 
 
 def audit_named_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the audit history with tenant, entity and actor names, as the view ``audit_named``."""
-    data = DataFolder(spark, data_dir)
-    named = named_audit_entries(data.read("audit_log"), data.read("stored_entities"), data.read("stored_tenants"))
-    named.createOrReplaceTempView(AUDIT_VIEW)
-    return spark.table(AUDIT_VIEW)
+    """Serve the audit history with tenant, entity and actor names, as the view ``audit_named``.
+
+    One row per audit entry. Deleted entities and actors resolve like live ones; what doesn't resolve is
+    null.
+    """
+    return create_audit_view(open_data(spark, data_dir))
 
 
 def audit_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count captured changes by day, customer, entity type and action."""
-    log = DataFolder(spark, data_dir).read("audit_log")
+    """Count captured changes by day, customer, entity type and action.
+
+    Days are UTC, and entries without a time form a day of their own. Repeated rows count once.
+    """
+    log = open_data(spark, data_dir).read("audit_log")
     return aggregate(
         distinct_entries(log, f"{utc_day('changed_at')} AS day", "entity_type", "action", "entity_id", "changed_by"),
         ["day", "customer_id", "entity_type", "action"],
@@ -42,8 +45,12 @@ def audit_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show who changed what for each customer, naming actors even after their accounts were deleted."""
-    data = DataFolder(spark, data_dir)
+    """Show who changed what for each customer, naming actors even after their accounts were deleted.
+
+    One row per customer and actor; changes without an actor count as one. ``removals`` includes
+    deletions that were sent as updates.
+    """
+    data = open_data(spark, data_dir)
     entries = distinct_entries(
         with_payload(data.read("audit_log"), payload_schema([])),
         "changed_by",
@@ -69,9 +76,12 @@ def actor_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields each change altered, by comparing its display payload with the entity's previous one."""
+    """Show which fields each change altered, by comparing its display payload with the entity's previous one.
+
+    One row per entry and top-level field that differs as text. An absent field equals a null one.
+    """
     entity = ["entity_type", "entity_id"]
-    log = DataFolder(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL")
+    log = open_data(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL")
     views = with_payload(log, "map<string, string>", "human_payload").where("cardinality(payload) > 0")
     # A repeated row is compared with its own copy, which finds no difference.
     paired = with_running(
@@ -96,9 +106,13 @@ def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each rollout: its changes, whether it was activated or forced, and types it didn't announce."""
+    """Summarise each rollout: its changes, whether it was activated or forced, and types it didn't announce.
+
+    One row per pair and activation id. Time, flag and ``unlisted_types`` come from its last ACTIVATION
+    entry and are null without one.
+    """
     entries = distinct_entries(
-        DataFolder(spark, data_dir).read("audit_log").where("activation_id IS NOT NULL"),
+        open_data(spark, data_dir).read("audit_log").where("activation_id IS NOT NULL"),
         "activation_id",
         "entity_type",
         "IF(entity_type = 'ACTIVATION', struct(change_id, changed_at, machine_payload), NULL) AS attempt",
@@ -123,8 +137,12 @@ def activation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of change ids that each pair's history lacks, up to its saved cursor."""
-    data = DataFolder(spark, data_dir)
+    """Find the ranges of change ids that each pair's history lacks, up to its saved cursor.
+
+    One row per run of missing ids, with the times of the entries on both sides. A run ``at_end`` was
+    passed by the cursor but never logged.
+    """
+    data = open_data(spark, data_dir)
     entries = with_running(
         union(data.read("audit_log").select(*ENTRY_KEY, "changed_at"), data.read("change_cursors")),
         PAIR,
@@ -148,8 +166,11 @@ def audit_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_log_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Rewrite the audit log without repeats and in key order, check the copy, and compare it per pair."""
-    data = DataFolder(spark, data_dir)
+    """Rewrite the audit log without repeats and in key order, check the copy, and compare it per pair.
+
+    The copy is published only if it holds every entry once and unaltered.
+    """
+    data = open_data(spark, data_dir)
     lake, log = open_lake(data, lake_dir), data.read("audit_log")
     compact_audit_log(lake, log)
     compacted = aggregate(

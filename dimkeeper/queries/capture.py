@@ -19,8 +19,15 @@ from dimkeeper.plans.maintenance import IntegrityError, replace_tables
 from dimkeeper.plans.setup import set_up
 from dimkeeper.plans.stream_phase import stage_stream_phase
 from dimkeeper.plans.sync import cycles_for, sync
-from dimkeeper.queries.common import ALL_TABLES, LIST_TABLES, STREAM_TABLES, default_tables, open_lake, stream_cycles
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.queries.common import (
+    ALL_TABLES,
+    LIST_TABLES,
+    STREAM_TABLES,
+    default_tables,
+    open_data,
+    open_lake,
+    stream_cycles,
+)
 from dimkeeper.sources.lake import Snapshot
 
 _STREAMS_ONLY = Declarations(streams=DEFAULT_TABLES.streams)
@@ -28,32 +35,48 @@ _LISTS_ONLY = Declarations(lists=DEFAULT_TABLES.lists)
 
 
 def lake_tables_setup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Create the reference, audit and state tables, load the stored rows as they are, and count them."""
-    data, layouts = DataFolder(spark, data_dir), capture_layouts(DEFAULT_TABLES)
+    """Create the reference, audit and state tables, load the stored rows as they are, and count them.
+
+    One row per table, counted from the lake. Tables that exist already are left alone, so a second run
+    changes nothing.
+    """
+    data, layouts = open_data(spark, data_dir), capture_layouts(DEFAULT_TABLES)
     lake = open_lake(data, lake_dir)
     set_up(lake, layouts, data, keep_repeats=True)
     return _table_sizes(lake.snapshot(), [layout.name for layout in layouts])
 
 
 def change_stream_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Capture the change stream into reference tables, audit log and cursors; return the five tables."""
-    data = DataFolder(spark, data_dir)
+    """Capture the change stream into reference tables, audit log and cursors; return the five tables.
+
+    One row per reference row, untouched and flagged ones included. All outputs are one commit, and the
+    inserted, updated, deleted, audited and skipped counts are logged.
+    """
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, capture_layouts(_STREAMS_ONLY))
     sync(lake, data.landed(lists=False), _STREAMS_ONLY)
     return entity_rows(STREAM_TABLES.stack(lake.snapshot().read))
 
 
 def catalogue_list_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Capture the gated lists into lookups, tenants, list cursors and revision; return the five tables."""
-    data = DataFolder(spark, data_dir)
+    """Capture the gated lists into lookups, tenants, list cursors and revision; return the five tables.
+
+    One row per key. Only tenants have a ``customer_id``, and only models and tools a ``parent_id``. A
+    parent needn't be known.
+    """
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, capture_layouts(_LISTS_ONLY))
     sync(lake, data.landed(), _LISTS_ONLY)
     return entity_rows(LIST_TABLES.stack(lake.snapshot().read))
 
 
 def reference_sync_once(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run both phases over all landed cycles, and report each table's size and what it received."""
-    data = DataFolder(spark, data_dir)
+    """Run both phases over all landed cycles, and report each table's size and what it received.
+
+    One row per reference table and one for the audit log. Transitions are counted page by page, so a
+    key can count more than once. A second run into the same lake receives nothing and commits nothing.
+    """
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, capture_layouts(DEFAULT_TABLES))
     report = sync(lake, data.landed())
     names, effects = [*(table.name for table in ALL_TABLES), AUDIT.name], ["inserted", "updated", "deleted"]
@@ -64,8 +87,12 @@ def reference_sync_once(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def capture_restart_recovery(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Drill a crash: commit early cycles, stop a run before its commit, resume, and total up per customer."""
-    data = DataFolder(spark, data_dir)
+    """Drill a crash: commit early cycles, stop a run before its commit, resume, and total up per customer.
+
+    The stopped run's files stay in the lake and are never read. The totals come from the committed
+    tables and equal those of one unbroken run.
+    """
+    data = open_data(spark, data_dir)
     lake, landed = open_lake(data, lake_dir, capture_layouts(_STREAMS_ONLY)), data.landed(lists=False)
     middle = landed.changes.selectExpr("coalesce(bigint(avg(cycle_id)), 0)").first()[0]
 
@@ -94,8 +121,12 @@ def capture_restart_recovery(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def audit_log_append(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Append every pulled entry that the audit log lacks, with both payloads; return the appended rows."""
-    data = DataFolder(spark, data_dir)
+    """Append every pulled entry that the audit log lacks, with both payloads; return the appended rows.
+
+    Entries of every type count, poison too, as long as they have an id, a type and an action. Type and
+    action stay as they were sent.
+    """
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, [AUDIT])
     before = lake.snapshot()
     append_to_audit_log(lake, data.landed(lists=False))
@@ -103,8 +134,12 @@ def audit_log_append(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def tenant_snapshot_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Keep the tenant table current from the per-pair snapshots, which need neither gate nor cursor."""
-    data, tables = DataFolder(spark, data_dir), default_tables("tenant")
+    """Keep the tenant table current from the per-pair snapshots, which need neither gate nor cursor.
+
+    One row per tenant, with the number of ``updates`` that renamed or revived it. A tenant that is no
+    longer listed stays.
+    """
+    data, tables = open_data(spark, data_dir), default_tables("tenant")
     transaction = open_lake(data, lake_dir, map(reference_layout, tables)).begin()
     snapshots = Cycles(data.landed(), list_tables=tables).accepted_lists()
     applied = apply_changes(transaction, tables, list_changes(snapshots, tables))
@@ -113,8 +148,12 @@ def tenant_snapshot_sync(spark: SparkSession, data_dir: str, lake_dir: str | Non
 
 
 def first_contact_bootstrap(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the reference rows of tenants that have no cursor from their history alone, and start their cursors."""
-    data = DataFolder(spark, data_dir)
+    """Build the reference rows of tenants that have no cursor from their history alone, and start their cursors.
+
+    The tables start empty and get only the new pairs' pages; existing cursors are kept.
+    ``first_cycle_id`` is the cycle that inserted a row.
+    """
+    data = open_data(spark, data_dir)
     cycles, known = stream_cycles(data, STREAM_TABLES), data.read("change_cursors")
     history = stream_changes(cycles.accepted_changes().join(known, PAIR, "left_anti"))
     merged = merge(None, history, "min(cycle_id) FILTER (WHERE attrs IS NOT NULL) AS first_cycle_id")

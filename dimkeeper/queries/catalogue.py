@@ -13,13 +13,16 @@ from dimkeeper.operators.names import PARENT_DIMENSION, catalogue_with_parents,
 from dimkeeper.operators.ordered import total, with_running
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.layouts import CATALOGUE_CURSOR, CATALOGUE_REVISION, write_single_value
-from dimkeeper.queries.common import GLOBAL_TABLES, LIST_TABLES, gated_lists, open_lake, publish
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.queries.common import GLOBAL_TABLES, LIST_TABLES, gated_lists, open_data, open_lake, publish
 
 
 def catalogue_gate_decisions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Decide for every cycle whether the global catalogues must be pulled, and save the final revision."""
-    data = DataFolder(spark, data_dir)
+    """Decide for every cycle whether the global catalogues must be pulled, and save the final revision.
+
+    Any other revision than the saved one opens the gate, a lower or an unknown one too. Cycles whose
+    stream phase failed have no row.
+    """
+    data = open_data(spark, data_dir)
     initial = data.mark("schema_revision")
     gate, final = checkpoint_measuring(Cycles(data.landed()).gate(initial), revision="max_by(saved_after, cycle_id)")
     transaction = open_lake(data, lake_dir).begin()
@@ -31,8 +34,12 @@ def catalogue_gate_decisions(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def catalogue_cursor_advance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Track each global type's delta cursor through its lists, with an overlap and no step back."""
-    data = DataFolder(spark, data_dir)
+    """Track each global type's delta cursor through its lists, with an overlap and no step back.
+
+    One row per accepted global list. A type without a usable cursor is pulled as a 'snapshot'. The
+    final cursors are written as ISO-8601 text.
+    """
+    data = open_data(spark, data_dir)
     stored = data.read("catalogue_cursors")
     lists = checkpoint(gated_lists(data, Cycles(data.landed(), list_tables=GLOBAL_TABLES)).drop("events"))
     cursors = final_list_cursors(lists, stored).drop("has_moved")
@@ -48,8 +55,12 @@ def catalogue_cursor_advance(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def catalogue_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each cycle inserts, updates, deletes and skips in each list-fed table."""
-    data = DataFolder(spark, data_dir)
+    """Report what each cycle inserts, updates, deletes and skips in each list-fed table.
+
+    One row per cycle and table with an accepted list, even an empty one. ``skipped`` counts the poison
+    members.
+    """
+    data = open_data(spark, data_dir)
     lists = checkpoint(gated_lists(data, Cycles(data.landed(), list_tables=LIST_TABLES)))
     dimensions = " ".join(f"WHEN '{table.object_type}' THEN '{table.name}'" for table in LIST_TABLES)
     sizes = lists.selectExpr(
@@ -70,8 +81,11 @@ def catalogue_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After the capture, find live models and tools whose provider or server is missing or retired."""
-    data = DataFolder(spark, data_dir)
+    """After the capture, find live models and tools whose provider or server is missing or retired.
+
+    The capture accepts a child whatever its parent, so this is where a broken reference shows.
+    """
+    data = open_data(spark, data_dir)
     changes = list_changes(gated_lists(data, Cycles(data.landed(), list_tables=GLOBAL_TABLES)), GLOBAL_TABLES)
     catalogue = checkpoint(entity_rows(merge(data.stored_rows(GLOBAL_TABLES), changes)))
     children = union(*(catalogue_with_parents(catalogue, dimension) for dimension in PARENT_DIMENSION))
@@ -86,8 +100,11 @@ def catalogue_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the tenant snapshots that each known pair was due, one per cycle, with those that landed."""
-    data = DataFolder(spark, data_dir)
+    """Compare the tenant snapshots that each known pair was due, one per cycle, with those that landed.
+
+    A pair is known once it has a cursor; ``known_since_cycle_id`` is null if it had one from the start.
+    """
+    data = open_data(spark, data_dir)
     cycles = Cycles(data.landed(), list_tables=LIST_TABLES)
     answers = cycles.accepted_lists().selectExpr(*PAIR, "cycle_id AS answered_in")
     known = final_cursors(
@@ -98,7 +115,7 @@ def tenant_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "max(answered_in) AS last_answer_cycle_id",
     ).selectExpr("*", "IF(old_offset IS NULL, first_move, NULL) AS cycle_id")
     # On one time line with the good cycles, a pair is due a request for each cycle that lies ahead of it.
-    good_cycles = cycles.outcomes(STREAM_ENDPOINTS).where("polled AND NOT stream_failed")
+    good_cycles = cycles.summaries(STREAM_ENDPOINTS).where("polled AND NOT stream_failed")
     timeline = union(known, good_cycles.selectExpr("cycle_id", "1 AS due"))
     timeline = with_running(timeline, [], "array(cycle_id, due)", due_ahead=total("due", ahead=True))
     return timeline.where("due IS NULL").selectExpr(

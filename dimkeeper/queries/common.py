@@ -1,16 +1,17 @@
-"""What the queries share: the default tables, and a lake for those that write."""
+"""What the queries share: their input, the default tables, and a lake for those that write."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.declarations import DEFAULT_TABLES
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.events import stream_changes
 from dimkeeper.operators.stacking import Stack
 from dimkeeper.plans.setup import buckets_for, set_up
+from dimkeeper.plans.views import LakeData
 from dimkeeper.session import new_folder
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake, Layout
@@ -21,6 +22,12 @@ GLOBAL_TABLES = Stack(table for table in DEFAULT_TABLES.lists if not table.per_t
 ALL_TABLES = Stack(DEFAULT_TABLES.tables)
 
 
+def open_data(spark: SparkSession, data_dir: str) -> DataFolder:
+    """A query's input: a data folder, or the latest version of a lake if the path holds one."""
+    snapshot = Lake(spark, str(data_dir)).snapshot()
+    return LakeData(snapshot) if snapshot.version else DataFolder(spark, data_dir)
+
+
 def default_tables(*names: str) -> Stack:
     return Stack(DEFAULT_TABLES.only(*names).tables)
 

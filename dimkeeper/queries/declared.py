@@ -16,7 +16,7 @@ from dimkeeper.operators.stacking import ROW_KEY, Stack
 from dimkeeper.plans.apply import PhaseReport, apply_changes, count_poison
 from dimkeeper.plans.layouts import reference_layout
 from dimkeeper.plans.maintenance import rebuild
-from dimkeeper.queries.common import accepted_changes, default_tables, gated_lists, open_lake, stream_cycles
+from dimkeeper.queries.common import accepted_changes, default_tables, gated_lists, open_data, open_lake, stream_cycles
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake
 
@@ -26,19 +26,30 @@ DECLARED = parse_declarations(files(__package__).joinpath("declared_tables.toml"
 
 
 def declared_table_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Capture budgets, a table with decimal, array and time columns, and count each row's updates."""
-    return _capture_stream_table(DataFolder(spark, data_dir), lake_dir, "budget")
+    """Capture budgets, a table with decimal, array and time columns, and count each row's updates.
+
+    Values are compared after conversion, so an amount that is merely spelled differently is no update.
+    """
+    return _capture_stream_table(open_data(spark, data_dir), lake_dir, "budget")
 
 
 def edge_table_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Capture group memberships, a table of keys alone, where an update can only revive a link."""
-    links = _capture_stream_table(DataFolder(spark, data_dir), lake_dir, "membership")
+    """Capture group memberships, a table of keys alone, where an update can only revive a link.
+
+    One row per customer, group and user, with its ``revivals``. Neither the group nor the user has to
+    exist.
+    """
+    links = _capture_stream_table(open_data(spark, data_dir), lake_dir, "membership")
     return links.withColumnRenamed("updates", "revivals")
 
 
 def declared_list_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Capture server details, a list-fed table with more attributes than the default lookup."""
-    data, tables = DataFolder(spark, data_dir), _declared("mcp_server_detail")
+    """Capture server details, a list-fed table with more attributes than the default lookup.
+
+    The table starts empty. A member that lacks any of the attributes is poison here, even if it suits
+    the default lookup.
+    """
+    data, tables = open_data(spark, data_dir), _declared("mcp_server_detail")
     lake = open_lake(data, lake_dir)
     lists = checkpoint(gated_lists(data, Cycles(data.landed(), list_tables=tables)))
     _capture(lake, tables, lists, list_changes(lists, tables))
@@ -46,8 +57,12 @@ def declared_list_sync(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def declared_table_backfill(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Fill rule details from the payloads in the audit log, then catch up from the change pages."""
-    data, tables = DataFolder(spark, data_dir), _declared("rule_detail")
+    """Fill rule details from the payloads in the audit log, then catch up from the change pages.
+
+    One declaration serves both steps, and no other table or cursor is touched. ``origin`` says which
+    step inserted a row.
+    """
+    data, tables = open_data(spark, data_dir), _declared("rule_detail")
     lake = open_lake(data, lake_dir)
     _, pages = in_parallel(
         spark, lambda: rebuild(lake, tables, data.read("audit_log")), stream_cycles(data, tables).accepted_changes
@@ -58,8 +73,12 @@ def declared_table_backfill(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def group_membership_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each live group's links after a capture, by whether the user is live, deleted or unknown."""
-    data, stored = DataFolder(spark, data_dir), default_tables("user", "group")
+    """Count each live group's links after a capture, by whether the user is live, deleted or unknown.
+
+    The source doesn't remove a deleted user's links, so a plain count would overstate a group. Groups
+    without links are listed too.
+    """
+    data, stored = open_data(spark, data_dir), default_tables("user", "group")
     tables = Stack([*stored, *_declared("membership")])
     merged = checkpoint(merge(data.stored_rows(tables), accepted_changes(data, tables)))
     users = tables.unstack(merged, "user").selectExpr("customer_id", "user_id", "is_deleted AS user_deleted")

@@ -12,8 +12,7 @@ from dimkeeper.operators.actor_model import score_actor_days
 from dimkeeper.operators.events import unnest
 from dimkeeper.operators.forecast import forecast_daily_volume
 from dimkeeper.operators.names import with_entity_name
-from dimkeeper.queries.common import stream_cycles
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.queries.common import open_data, stream_cycles
 
 TRAINING_START = date(2026, 1, 5)
 HOT_SHARE = 0.001
@@ -28,8 +27,11 @@ _SKETCH_GROUPS = 256
 
 
 def approx_changed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct entities of each type change per day and per trailing week."""
-    log = DataFolder(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL AND changed_at IS NOT NULL")
+    """Estimate how many distinct entities of each type change per day and per trailing week.
+
+    One row per type and UTC day with a change, across all customers.
+    """
+    log = open_data(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL AND changed_at IS NOT NULL")
     daily = aggregate(
         log,
         ["entity_type", f"{utc_day('changed_at')} AS changed_on"],
@@ -45,8 +47,12 @@ def approx_changed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the delay between a change at the source and its arrival."""
-    pages = stream_cycles(DataFolder(spark, data_dir), fields=["changed_at"]).accepted_changes()
+    """Estimate daily percentiles of the delay between a change at the source and its arrival.
+
+    One row per UTC day of arrival. Count and maximum are exact. Lags are negative where the source's
+    clock is ahead.
+    """
+    pages = stream_cycles(open_data(spark, data_dir), fields=["changed_at"]).accepted_changes()
     lags = (
         unnest(pages, "entries", ["fetched_at"])
         .where("changed_at IS NOT NULL")
@@ -66,7 +72,7 @@ def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only sketches of a fixed size are shuffled, never the entities, and they are merged in two steps.
     """
-    log = DataFolder(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL")
+    log = open_data(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL")
     parts = aggregate(
         log.selectExpr("*", f"pmod(spark_partition_id(), {_SKETCH_GROUPS}) AS part"),
         ["part"],
@@ -94,12 +100,19 @@ def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = TRAINING_START) -> DataFrame:
-    """Learn each customer's trend and weekend effect from eight weeks of changes, and forecast the next week."""
-    return forecast_daily_volume(DataFolder(spark, data_dir).read("audit_log"), first_day, training_days=56, horizon=7)
+    """Learn each customer's trend and weekend effect from eight weeks of changes, and forecast the next week.
+
+    Seven rows per customer that had a change in the 56 days from ``first_day``. A negative forecast is
+    raised to 0.
+    """
+    return forecast_daily_volume(open_data(spark, data_dir).read("audit_log"), first_day, training_days=56, horizon=7)
 
 
 def unusual_actor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each actor's usual hours, volume and mix of changes, and score the days that depart from them."""
-    data = DataFolder(spark, data_dir)
+    """Learn each actor's usual hours, volume and mix of changes, and score the days that depart from them.
+
+    One row per actor and active day; ``operators.actor_model`` explains the scores.
+    """
+    data = open_data(spark, data_dir)
     days = score_actor_days(data.read("audit_log"))
     return with_entity_name(days, data.read("stored_entities"), "user", "changed_by", "actor")

@@ -12,15 +12,19 @@ from dimkeeper.operators.names import entity_rows
 from dimkeeper.operators.ordered import total, upcoming, with_running
 from dimkeeper.operators.stacking import ROW_KEY
 from dimkeeper.plans.maintenance import rebuild
-from dimkeeper.queries.common import STREAM_TABLES, open_lake, publish
+from dimkeeper.queries.common import STREAM_TABLES, open_data, open_lake, publish
 from dimkeeper.sources.data_folder import DataFolder
 
 _ENTITY = ["dimension", "customer_id", "entity_id"]
 
 
 def entity_version_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Write every version of every reference row, with the period in which it held."""
-    data = DataFolder(spark, data_dir)
+    """Write every version of every reference row, with the period in which it held.
+
+    One row per transition when the audit log is replayed, written to the table ``entity_version``.
+    Periods are in log time and can be empty.
+    """
+    data = open_data(spark, data_dir)
     steps = _replayed_transitions(data).drop("old_attrs", "was_deleted", "transition")
     versions = entity_rows(
         with_running(steps, ROW_KEY, "ordinal", earlier=total("1"), successor=upcoming("struct(log_time)")),
@@ -36,15 +40,23 @@ def entity_version_history(spark: SparkSession, data_dir: str, lake_dir: str | N
 
 
 def rebuild_from_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Rebuild the five stream-fed tables from the audit log, and name the entry that last wrote each row."""
-    data = DataFolder(spark, data_dir)
+    """Rebuild the five stream-fed tables from the audit log, and name the entry that last wrote each row.
+
+    The log knows no page borders, so here a poison entry hides nothing, and the result can be better
+    than the captured tables.
+    """
+    data = open_data(spark, data_dir)
     rows = rebuild(open_lake(data, lake_dir), STREAM_TABLES, data.read("audit_log"))
     return entity_rows(rows, "last_entry.tenant_id AS last_tenant_id", "last_entry.change_id AS last_change_id")
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the reference rows that disagree with what the audit log implies."""
-    data = DataFolder(spark, data_dir)
+    """Find the reference rows that disagree with what the audit log implies.
+
+    One row per key that is on one side only, or that differs in name, flag or both. Names are compared
+    exactly.
+    """
+    data = open_data(spark, data_dir)
     replayed = entity_rows(merge(None, replayed_changes(data.read("audit_log"), STREAM_TABLES)))
     stored = entity_rows(data.stored_rows(STREAM_TABLES)).toDF(*_ENTITY, "stored_name", "stored_deleted")
     finding = """CASE
@@ -61,9 +73,13 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_entities_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many live workspaces, users, groups and rules each customer has from day to day."""
+    """Track how many live workspaces, users, groups and rules each customer has from day to day.
+
+    One row per table, customer and UTC day with a transition. A revival counts as ``added``; ``live``
+    is the number at the end of the day.
+    """
     days = aggregate(
-        _replayed_transitions(DataFolder(spark, data_dir)),
+        _replayed_transitions(open_data(spark, data_dir)),
         ["dimension", "customer_id", f"{utc_day('log_time')} AS day"],
         "count_if(transition = 'insert' OR was_deleted) AS added",
         "count_if(transition = 'delete') AS removed",

@@ -10,15 +10,18 @@ from dimkeeper.frames import aggregate, checkpoint, join_side, union
 from dimkeeper.operators.audit import AUDIT_ORDER, ENTRY_KEY, logged_events, with_log_time
 from dimkeeper.operators.chains import find_roots, smallest_connected
 from dimkeeper.operators.names import ENTITY_ID, NAME
-from dimkeeper.queries.common import default_tables
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.queries.common import default_tables, open_data
 
 _SCOPE = ["customer_id"]
 
 
 def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the user ids that ever shared a login, so that history follows an account through re-creation."""
-    log = DataFolder(spark, data_dir).read("audit_log")
+    """Link the user ids that ever shared a login, so that history follows an account through re-creation.
+
+    One row per user. Logins match without regard to outer spaces and ASCII case, and links form chains
+    of any length within a customer. A cluster is named by its smallest user id.
+    """
+    log = open_data(spark, data_dir).read("audit_log")
     upserts = logged_events(log, default_tables("user")).where("kind = 'upsert'")
     login = f"translate(trim({NAME}), '{ascii_uppercase}', '{ascii_lowercase}') AS login"
     logins = checkpoint(upserts.selectExpr("customer_id", f"{ENTITY_ID} AS user_id", login).distinct())
@@ -40,8 +43,12 @@ def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_creator_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace who created each user, and who created the creator, back to the first account the log explains."""
-    log = DataFolder(spark, data_dir).read("audit_log")
+    """Trace who created each user, and who created the creator, back to the first account the log explains.
+
+    One row per user whose first logged entry is its creation. ``root_id`` and ``depth`` are null where
+    creators form a loop.
+    """
+    log = open_data(spark, data_dir).read("audit_log")
     entries = log.selectExpr(
         *ENTRY_KEY,
         "changed_at",

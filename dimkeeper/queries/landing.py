@@ -16,9 +16,8 @@ from dimkeeper.operators.pages import FAILED, GONE, HTTP_OK, MAX_PAGES_PER_PULL,
 from dimkeeper.operators.shred import shred_change_pages
 from dimkeeper.plans.layouts import capture_layouts
 from dimkeeper.plans.polling import Poller
-from dimkeeper.queries.common import open_lake, publish
+from dimkeeper.queries.common import open_data, open_lake, publish
 from dimkeeper.sources.api import Api
-from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.landed import CHANGES, LIST, REGISTRY
 from dimkeeper.sources.landing import Landing
 from dimkeeper.sources.recorded import RecordedApi
@@ -27,10 +26,14 @@ log = logging.getLogger(__name__)
 
 
 def landed_files_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land all answers as JSON lines by endpoint and day, load them back, and take stock of each folder."""
-    data = DataFolder(spark, data_dir)
+    """Land all answers as JSON lines by endpoint and day, load them back, and take stock of each folder.
+
+    Pages that have landed before aren't written again. Lines that don't fit the schema go to the table
+    ``rejected_line``.
+    """
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir)
-    landing = Landing(spark, f"{lake.root}/_landing")
+    landing = Landing.inside(lake)
     landing.land(data.landed().combined())
 
     lines, counted = checkpoint_measuring(
@@ -60,9 +63,9 @@ def live_api_capture(
 
     Pass an ``HttpApi`` to poll the source. Without one, the folder's recorded pages answer.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, capture_layouts(DEFAULT_TABLES))
-    landing = Landing(spark, f"{lake.root}/_landing")
+    landing = Landing.inside(lake)
     Poller(lake, api or RecordedApi(data.landed()), landing).poll()
     return landing.read().selectExpr(
         "endpoint", "object_type", *PAIR, "request_offset", "status", "bigint(octet_length(body)) AS body_bytes"
@@ -70,8 +73,12 @@ def live_api_capture(
 
 
 def paged_source_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page through each pair's recorded change stream from its saved offset, and say where and why it stops."""
-    data = DataFolder(spark, data_dir)
+    """Page through each pair's recorded change stream from its saved offset, and say where and why it stops.
+
+    One row per pair. It stops as 'caught_up', or at a 'hole' if later pages were recorded but none
+    leads to them. ``RecordedApi.changes`` serves the pages themselves.
+    """
+    data = open_data(spark, data_dir)
     starts = aggregate(
         union(data.read("change_cursors"), data.read("change_pages").select(*PAIR)),
         PAIR,
@@ -90,8 +97,12 @@ def paged_source_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_validation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Judge every landed answer by status, body and paging header, and quarantine the failed ones."""
-    data = DataFolder(spark, data_dir)
+    """Judge every landed answer by status, body and paging header, and quarantine the failed ones.
+
+    One row per page; ``operators.pages`` explains the verdicts. The table ``page_quarantine`` gets the
+    failed pages with their raw bodies.
+    """
+    data = open_data(spark, data_dir)
     cycles = Cycles(data.landed())
     verdicts = _all_pages(cycles)
     failed = join_side(verdicts.where(FAILED).select("endpoint", "page_id", "verdict"))
@@ -101,9 +112,13 @@ def page_validation(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 
 def pull_paging_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each pair's chain of pages in each cycle: how far it got, why it stopped, and where it breaks."""
+    """Check each pair's chain of pages in each cycle: how far it got, why it stopped, and where it breaks.
+
+    One row per cycle and pair, failed cycles included. A break is a request for another offset than the
+    page before it ended at, which points to a lost page.
+    """
     pull = ["cycle_id", *PAIR]
-    pages = shred_change_pages(DataFolder(spark, data_dir).read("change_pages"))
+    pages = shred_change_pages(open_data(spark, data_dir).read("change_pages"))
     ending = f"""CASE
         WHEN {FAILED} THEN 'failed'
         WHEN {GONE} THEN 'gone'
@@ -125,10 +140,14 @@ def pull_paging_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cycles that were voided, with the page at fault, the work lost and the cycle that recovered."""
+    """List the cycles that were voided, with the page at fault, the work lost and the cycle that recovered.
+
+    The fault is the first failed page in the order of polling. A failed list voids only the 'catalogue'
+    phase; any other failure voids the 'stream' phase and with it the cycle.
+    """
     turn = f"array_position(array{ALL_ENDPOINTS}, endpoint)"
     cycles = aggregate(
-        _all_pages(Cycles(DataFolder(spark, data_dir).landed())),
+        _all_pages(Cycles(open_data(spark, data_dir).landed())),
         ["cycle_id"],
         f"min_by(struct(endpoint, page_id, status), array({turn}, page_id)) FILTER (WHERE {FAILED}) AS fault",
         f"bool_or(endpoint = '{REGISTRY}') AS polled",

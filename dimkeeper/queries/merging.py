@@ -18,8 +18,15 @@ from dimkeeper.plans.apply import apply_changes
 from dimkeeper.plans.audit_append import append_audit_rows
 from dimkeeper.plans.layouts import AUDIT, reference_layout
 from dimkeeper.plans.maintenance import IntegrityError, replace_tables
-from dimkeeper.queries.common import STREAM_TABLES, accepted_changes, default_tables, open_lake, publish, stream_cycles
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.queries.common import (
+    STREAM_TABLES,
+    accepted_changes,
+    default_tables,
+    open_data,
+    open_lake,
+    publish,
+    stream_cycles,
+)
 from dimkeeper.sources.lake import Lake, Snapshot
 from dimkeeper.sources.landed import CHANGES
 
@@ -27,8 +34,12 @@ AS_OF = datetime(2026, 3, 16, tzinfo=UTC)
 
 
 def rule_fanout_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Feed both rule tables from one entity type, and show rules that stay live in both after changing type."""
-    data, tables = DataFolder(spark, data_dir), default_tables("llm_access_rule", "mcp_access_rule")
+    """Feed both rule tables from one entity type, and show rules that stay live in both after changing type.
+
+    One row per rule, with its state in each table. The tables merge independently: a rule that changes
+    type is never deleted from its old one.
+    """
+    data, tables = open_data(spark, data_dir), default_tables("llm_access_rule", "mcp_access_rule")
     transaction = open_lake(data, lake_dir).begin()
     replace_tables(transaction, tables, merge(data.stored_rows(tables), accepted_changes(data, tables)))
     transaction.commit()
@@ -42,8 +53,12 @@ def rule_fanout_sync(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def merge_counts_per_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the inserts, updates and deletes that each cycle causes in each stream-fed table."""
-    data = DataFolder(spark, data_dir)
+    """Report the inserts, updates and deletes that each cycle causes in each stream-fed table.
+
+    ``unchanged`` counts the winners that had no effect: upserts equal to a live row, and tombstones of
+    flagged or unknown ones.
+    """
+    data = open_data(spark, data_dir)
     changes = accepted_changes(data).drop("page_id", "tenant_id", "change_id")
     return aggregate(
         effects(data.stored_rows(STREAM_TABLES), changes),
@@ -54,8 +69,12 @@ def merge_counts_per_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish every real change of a reference row, with its values before and after."""
-    data = DataFolder(spark, data_dir)
+    """Publish every real change of a reference row, with its values before and after.
+
+    One row per transition, written to the table ``change_feed``. Applying the rows by cycle and page to
+    the stored tables gives the merged ones.
+    """
+    data = open_data(spark, data_dir)
     feed = transitions(data.stored_rows(STREAM_TABLES), accepted_changes(data)).selectExpr(
         "page_id",
         "dimension",
@@ -73,8 +92,12 @@ def merge_change_feed(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def changed_customer_publish(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish the merged tables, rewriting only files with a changed row, and list the customers affected."""
-    data = DataFolder(spark, data_dir)
+    """Publish the merged tables, rewriting only files with a changed row, and list the customers affected.
+
+    One row per table and customer whose rows differ in the end; a change that a later page undoes
+    doesn't count.
+    """
+    data = open_data(spark, data_dir)
     lake, changes = in_parallel(
         spark, lambda: open_lake(data, lake_dir, map(reference_layout, STREAM_TABLES)), lambda: accepted_changes(data)
     )
@@ -91,8 +114,12 @@ def changed_customer_publish(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def full_replay_convergence(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Apply all pages twice, as after losing the cursors, and show that tables and audit log stay as they were."""
-    data = DataFolder(spark, data_dir)
+    """Apply all pages twice, as after losing the cursors, and show that tables and audit log stay as they were.
+
+    One row per customer and table. The second pass can take a row through its states again, but it
+    inserts nothing and leaves no ``differing_rows``. The job fails if the audit log grows.
+    """
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, [*map(reference_layout, STREAM_TABLES), AUDIT])
     cycles = stream_cycles(data, STREAM_TABLES, IDENTIFYING_FIELDS)
     _apply_ignoring_cursors(lake, cycles)
@@ -116,8 +143,12 @@ def full_replay_convergence(spark: SparkSession, data_dir: str, lake_dir: str |
 def reference_tables_as_of(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, instant: datetime = AS_OF
 ) -> DataFrame:
-    """Read the tables as they were committed at an earlier instant, and mark the rows that changed since."""
-    data = DataFolder(spark, data_dir)
+    """Read the tables as they were committed at an earlier instant, and mark the rows that changed since.
+
+    The earlier commit holds the cycles whose change pages were all fetched before ``instant``. It is
+    read back after the final one.
+    """
+    data = open_data(spark, data_dir)
     late_pages = data.read("change_pages").where(f"fetched_at >= TIMESTAMP '{instant.isoformat()}'")
     changes = checkpoint(accepted_changes(data))
     earlier = changes.join(join_side(late_pages.select("cycle_id").distinct()), "cycle_id", "left_anti")
@@ -132,18 +163,18 @@ def reference_tables_as_of(
 
 
 def stale_after_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List live rows that may have missed a pruned change, because nothing has refreshed them since the gap."""
-    data = DataFolder(spark, data_dir)
+    """List live rows that may have missed a pruned change, because nothing has refreshed them since the gap.
+
+    A customer's last gone page counts, from any of its tenants. Any later upsert or tombstone refreshes
+    a row, even if it changes nothing.
+    """
+    data = open_data(spark, data_dir)
     cycles = stream_cycles(data, STREAM_TABLES)
     gaps = aggregate(cycles.surviving(CHANGES).where(GONE), ["customer_id"], f"max({FETCH_ORDER}) AS last_gap")
-    gaps = join_side(gaps)
-    stored, changes = (
-        rows.join(gaps, "customer_id")
-        for rows in (data.stored_rows(STREAM_TABLES), stream_changes(cycles.accepted_changes()))
-    )
-    rows = merge(stored, changes, "max(ordinal) AS last_seen", "max(last_gap) AS last_gap")
+    changes = stream_changes(cycles.accepted_changes())
+    rows = merge(data.stored_rows(STREAM_TABLES), changes, "max(ordinal) AS last_seen")
     return entity_rows(
-        rows.where("NOT is_deleted AND last_seen < last_gap"),
+        rows.join(join_side(gaps), "customer_id").where("NOT is_deleted AND last_seen < last_gap"),
         "last_gap[1] AS gap_page_id",
         "get(last_seen, 1) AS last_seen_page_id",
     ).drop("is_deleted")

@@ -24,19 +24,26 @@ from dimkeeper.operators.pages import FAILED, GONE, PAGE_SIZE, PAIR, READABLE, p
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS, registry_entries
 from dimkeeper.plans.layouts import CHANGE_CURSOR, REGISTRY_CURSOR, write_single_value
 from dimkeeper.plans.stream_phase import save_cursor_moves
-from dimkeeper.queries.common import STREAM_TABLES, open_lake, publish, stream_cycles
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.queries.common import STREAM_TABLES, open_data, open_lake, publish, stream_cycles
 from dimkeeper.sources.landed import CHANGES, REGISTRY
 
 
 def registry_advanced_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse each cycle's registry entries to one per pair, with its head and its place in the pull order."""
-    return advanced_pairs(parse_registry_pages(DataFolder(spark, data_dir).read("registry_pages")))
+    """Collapse each cycle's registry entries to one per pair, with its head and its place in the pull order.
+
+    The order matters because a customer's tenants share keys, and the pair that is pulled last wins.
+    Failed cycles are included.
+    """
+    return advanced_pairs(parse_registry_pages(open_data(spark, data_dir).read("registry_pages")))
 
 
 def change_pull_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the catch-up: the pairs that are ahead of their cursors, and from where each must be pulled."""
-    data = DataFolder(spark, data_dir)
+    """Plan the catch-up: the pairs that are ahead of their cursors, and from where each must be pulled.
+
+    All registry pages count as one backlog. ``min_pages`` is the number of full pages that the pending
+    ids would take.
+    """
+    data = open_data(spark, data_dir)
     heads = pair_heads(parse_registry_pages(data.read("registry_pages")))
     return plan_pulls(heads, data.read("change_cursors")).selectExpr(
         "*",
@@ -46,8 +53,11 @@ def change_pull_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_cursor_advance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Move each pair's cursor to where its pulls ended, skipping pruned ranges and never moving back."""
-    data = DataFolder(spark, data_dir)
+    """Move each pair's cursor to where its pulls ended, skipping pruned ranges and never moving back.
+
+    One row per pair in the written cursor table, with its offset before and the pulls that moved it.
+    """
+    data = open_data(spark, data_dir)
     transaction = open_lake(data, lake_dir, [CHANGE_CURSOR]).begin()
     stored = transaction.read(CHANGE_CURSOR.name)
     moves = save_cursor_moves(transaction, cursor_moves(pulls(stream_cycles(data)), stored))
@@ -63,8 +73,12 @@ def change_cursor_advance(spark: SparkSession, data_dir: str, lake_dir: str | No
 
 
 def retention_gap_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Record the change ranges that the source pruned before they were pulled, and where each stream resumes."""
-    data, pull = DataFolder(spark, data_dir), ["cycle_id", *PAIR]
+    """Record the change ranges that the source pruned before they were pulled, and where each stream resumes.
+
+    One row per gone page, written to the table ``retention_gap``. Where the cycle's registry doesn't
+    name the pair, the end of the gap is unknown.
+    """
+    data, pull = open_data(spark, data_dir), ["cycle_id", *PAIR]
     cycles = stream_cycles(data)
     pages = cycles.surviving(CHANGES).join(join_side(pulls(cycles).where("has_gap")), pull)
     pages = with_running(pages, pull, "array(page_id)", pages_read=total(READABLE), entries_read=total("items"))
@@ -82,8 +96,12 @@ def retention_gap_report(spark: SparkSession, data_dir: str, lake_dir: str | Non
 
 
 def cycle_commit_decisions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Decide for every cycle whether its stream phase commits, and track the registry cursor that results."""
-    data = DataFolder(spark, data_dir)
+    """Decide for every cycle whether its stream phase commits, and track the registry cursor that results.
+
+    'changed' and 'backlog' commit; 'failed', 'idle' and 'rolled_back' don't. The final registry cursor
+    is written to the lake.
+    """
+    data = open_data(spark, data_dir)
     cycles = stream_cycles(data, STREAM_TABLES, IDENTIFYING_FIELDS)
     changes = stream_changes(cycles.accepted_changes())
     saved, *effects = in_parallel(
@@ -108,8 +126,12 @@ def cycle_commit_decisions(spark: SparkSession, data_dir: str, lake_dir: str | N
 
 
 def cursor_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each pair's capture is behind the source after all landed cycles."""
-    data = DataFolder(spark, data_dir)
+    """Show how far each pair's capture is behind the source after all landed cycles.
+
+    One row per pair that the registry names. ``behind_ids`` is the distance from its cursor to its
+    head.
+    """
+    data = open_data(spark, data_dir)
     cycles = stream_cycles(data)
     facts = union(
         pulls(cycles).select(*PAIR, "pull_end"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.declarations import DELETION_FIELDS
-from dimkeeper.frames import aggregate, join_side, spread, union
+from dimkeeper.frames import aggregate, checkpoint, join_side, spread, union
 from dimkeeper.functions.times import millis_between
 from dimkeeper.functions.values import is_one_of
 from dimkeeper.operators.audit import AUDITABLE, ENTRY_KEY
@@ -15,8 +15,8 @@ from dimkeeper.operators.ordered import latest, with_running
 from dimkeeper.operators.pages import FETCH_ORDER, PAIR, parse_change_pages
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS, entries_with_events
 from dimkeeper.operators.stacking import ROW_KEY
-from dimkeeper.queries.common import STREAM_TABLES, accepted_changes, open_lake, publish, stream_cycles
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.queries.common import STREAM_TABLES, accepted_changes, open_data, open_lake, publish, stream_cycles
+from dimkeeper.session import payload_field
 from dimkeeper.sources.landed import CHANGES
 
 _FAULTS = {
@@ -29,8 +29,12 @@ _FAULTS = {
 
 
 def poison_entry_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Set aside, with its reasons and its raw JSON, every entry that can't be audited or applied."""
-    data = DataFolder(spark, data_dir)
+    """Set aside, with its reasons and its raw JSON, every entry that can't be audited or applied.
+
+    One row per faulty entry of an accepted page, written to the table ``entry_quarantine``. A type that
+    feeds no table is no fault.
+    """
+    data = open_data(spark, data_dir)
     reasons = ", ".join(f"CASE WHEN {applies} THEN '{fault}' END" for fault, applies in _FAULTS.items())
     faulty = (
         entries_with_events(stream_cycles(data, STREAM_TABLES, IDENTIFYING_FIELDS).accepted_changes())
@@ -55,8 +59,12 @@ def poison_entry_quarantine(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def skipped_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per customer and table the events that were staged, that won their page, and that were skipped."""
-    pages = stream_cycles(DataFolder(spark, data_dir), STREAM_TABLES).accepted_changes()
+    """Count per customer and table the events that were staged, that won their page, and that were skipped.
+
+    ``skipped`` is the figure that the capture logs: the poison winners. A page's events without a key
+    count as one key.
+    """
+    pages = stream_cycles(open_data(spark, data_dir), STREAM_TABLES).accepted_changes()
     events = union(
         unnest(pages, "events").selectExpr("customer_id", "dimension", "kind", "false AS as_winner"),
         page_winners(pages).selectExpr("customer_id", "dimension", "kind", "true AS as_winner"),
@@ -72,8 +80,12 @@ def skipped_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which entity types and actions arrive, and how many of their entries reach a table."""
-    pages = stream_cycles(DataFolder(spark, data_dir), STREAM_TABLES, ["entity_type", "action"]).accepted_changes()
+    """Show which entity types and actions arrive, and how many of their entries reach a table.
+
+    One row per type and action as sent, nulls included. Many entries and none ``routed`` suggests a
+    table worth declaring.
+    """
+    pages = stream_cycles(open_data(spark, data_dir), STREAM_TABLES, ["entity_type", "action"]).accepted_changes()
     per_page = aggregate(
         entries_with_events(pages),
         ["entity_type", "action", *PAIR, "page_id"],
@@ -91,15 +103,20 @@ def entity_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a census of payload fields and their JSON types, to notice those that the declarations ignore."""
+    """Take a census of payload fields and their JSON types, to notice those that the declarations ignore.
+
+    One row per entity type, field and JSON type, over all readable pages. ``first_cycle_id`` dates a
+    change at the source.
+    """
+    payload = payload_field(spark)
     pages = parse_change_pages(
-        spread(DataFolder(spark, data_dir).read("change_pages")),
-        "struct<entityType: string, machine: map<string, variant>>",
+        spread(open_data(spark, data_dir).read("change_pages")),
+        f"struct<entityType: string, {payload}: map<string, variant>>",
     )
     fields = (
         unnest(pages, "sent")
         .where("entityType IS NOT NULL")
-        .selectExpr("cycle_id", "customer_id", "entityType AS entity_type", "explode(machine) AS (field, value)")
+        .selectExpr("cycle_id", "customer_id", "entityType AS entity_type", f"explode({payload}) AS (field, value)")
     )
     json_type = """CASE substring_index(coalesce(schema_of_variant(value), 'VOID'), '<', 1)
         WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
@@ -121,8 +138,12 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masked_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find good changes that were never applied because a faulty later event in the same page won."""
-    pages = stream_cycles(DataFolder(spark, data_dir), STREAM_TABLES).accepted_changes()
+    """Find good changes that were never applied because a faulty later event in the same page won.
+
+    One row per page and key. Unless it was ``superseded_later``, the table still lacks the masked
+    change.
+    """
+    pages = stream_cycles(open_data(spark, data_dir), STREAM_TABLES).accepted_changes()
     suspect = pages.where("exists(events, event -> event.has_key AND event.kind IN ('poison', 'inert'))")
     faulty_winners = (
         page_winners(suspect)
@@ -131,9 +152,9 @@ def masked_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     good_events = "filter(events, event -> event.kind IN ('upsert', 'tombstone')) AS events"
     good_winners = page_winners(suspect.selectExpr("* EXCEPT (events)", good_events))
-    masked = good_winners.join(faulty_winners, ["page_id", *ROW_KEY])
-    later_changes = stream_changes(pages).join(join_side(faulty_winners.select(*ROW_KEY).distinct()), ROW_KEY)
-    last_applied = join_side(aggregate(later_changes, ROW_KEY, "max(ordinal) AS last_applied"))
+    masked = checkpoint(good_winners.join(faulty_winners, ["page_id", *ROW_KEY]))
+    last_applied = aggregate(stream_changes(pages), ROW_KEY, "max(ordinal) AS last_applied")
+    last_applied = join_side(last_applied.join(join_side(masked.select(*ROW_KEY).distinct()), ROW_KEY, "left_semi"))
     return masked.join(last_applied, ROW_KEY, "left").selectExpr(
         "page_id",
         "dimension",
@@ -148,8 +169,12 @@ def masked_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_tenant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows that several tenants of one customer write, so that the order of pulls decides them."""
-    writes = accepted_changes(DataFolder(spark, data_dir)).select(*ROW_KEY, "tenant_id", "attrs", "ordinal")
+    """Find rows that several tenants of one customer write, so that the order of pulls decides them.
+
+    A *handover* is a write by another tenant than the one before. It is a *conflict* if it also
+    disagrees with that write.
+    """
+    writes = accepted_changes(open_data(spark, data_dir)).select(*ROW_KEY, "tenant_id", "attrs", "ordinal")
     per_tenant = aggregate(
         with_running(writes, ROW_KEY, "ordinal", previous=latest("struct(tenant_id, attrs)")),
         ["dimension", "customer_id", f"{ENTITY_ID} AS entity_id", "tenant_id"],
@@ -170,8 +195,12 @@ def cross_tenant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each pair how often changes are delivered again through retries, replays and repeats."""
-    data = DataFolder(spark, data_dir)
+    """Measure for each pair how often changes are delivered again through retries, replays and repeats.
+
+    Failed cycles count as ``discarded`` deliveries. Ids that are ``only_discarded`` never came in a
+    good cycle and may be lost.
+    """
+    data = open_data(spark, data_dir)
     cycles = stream_cycles(data, fields=["change_id"])
     failed = cycles.failed_cycles()
     deliveries = unnest(cycles.pages(CHANGES).join(failed, "cycle_id", "left"), "entries", [*PAIR, "cycle_failed"])
@@ -196,8 +225,12 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find source transactions that arrived over several pages, so that readers could see half of one."""
-    pages = stream_cycles(DataFolder(spark, data_dir), fields=["change_id", "txn_id"]).accepted_changes()
+    """Find source transactions that arrived over several pages, so that readers could see half of one.
+
+    Only the first delivery of a change counts, so a page that is sent again splits nothing. ``open_ms``
+    is the time from the first page to the last.
+    """
+    pages = stream_cycles(open_data(spark, data_dir), fields=["change_id", "txn_id"]).accepted_changes()
     first_deliveries = aggregate(
         unnest(pages, "entries", ["cycle_id", "page_id", *PAIR, "fetched_at"]).where("change_id IS NOT NULL"),
         ENTRY_KEY,

@@ -14,25 +14,35 @@ from dimkeeper.operators.shred import (
     shred_list_pages,
     whole_entries,
 )
-from dimkeeper.queries.common import LIST_TABLES, STREAM_TABLES
-from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.queries.common import LIST_TABLES, STREAM_TABLES, open_data
 
 
 def change_entries_shred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn change pages into one typed row per entry; a malformed field becomes null."""
-    entries = whole_entries(DataFolder(spark, data_dir).read("change_pages"))
+    """Turn change pages into one typed row per entry; a malformed field becomes null.
+
+    Repeated and null entries all stay, told apart by ``position``. Both payloads are JSON text.
+    """
+    entries = whole_entries(open_data(spark, data_dir).read("change_pages"))
     return entries.select("page_id", "position", *PAIR, *ENTRY_COLUMNS)
 
 
 def registry_entries_shred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn registry pages into typed rows in sequence order, without the entries that name no pair."""
-    pages = parse_registry_pages(DataFolder(spark, data_dir).read("registry_pages"))
+    """Turn registry pages into typed rows in sequence order, without the entries that name no pair.
+
+    ``position`` is the place in the array as sent, and ``seq_rank`` the place by ``seq``. A missing
+    last change id reads as 0.
+    """
+    pages = parse_registry_pages(open_data(spark, data_dir).read("registry_pages"))
     return registry_entries(pages).select("page_id", "position", "cycle_id", *PAIR, "seq", "last_change_id", "seq_rank")
 
 
 def list_entries_shred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn catalogue and tenant lists, which are JSON maps, into one typed row per member."""
-    lists = shred_list_pages(DataFolder(spark, data_dir).read("list_pages"), LIST_TABLES)
+    """Turn catalogue and tenant lists, which are JSON maps, into one typed row per member.
+
+    The key comes from the member's fields, never from its name in the map. Members that share a key all
+    stay.
+    """
+    lists = shred_list_pages(open_data(spark, data_dir).read("list_pages"), LIST_TABLES)
     return scoped_to_owner(unnest(lists, "events"), LIST_TABLES).selectExpr(
         "page_id",
         "member_name",
@@ -46,16 +56,24 @@ def list_entries_shred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_entity_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route change entries to their tables, reading either payload shape and every form of deletion."""
-    pages = shred_change_pages(DataFolder(spark, data_dir).read("change_pages"), tables=STREAM_TABLES)
+    """Route change entries to their tables, reading either payload shape and every form of deletion.
+
+    One row per event; ``operators.events`` explains the kinds. ``entity_id`` is the payload's key, not
+    the envelope's.
+    """
+    pages = shred_change_pages(open_data(spark, data_dir).read("change_pages"), tables=STREAM_TABLES)
     return unnest(pages, "events").selectExpr(
         "page_id", "position", "dimension", *PAIR, "change_id", f"{ENTITY_ID} AS entity_id", f"{NAME} AS name", "kind"
     )
 
 
 def page_winner_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the last event for each key within each change page."""
-    pages = shred_change_pages(DataFolder(spark, data_dir).read("change_pages"), tables=STREAM_TABLES)
+    """Keep the last event for each key within each change page.
+
+    The greatest change id wins, then the last position. Events of all kinds compete, so poison can win.
+    ``superseded`` counts the losers.
+    """
+    pages = shred_change_pages(open_data(spark, data_dir).read("change_pages"), tables=STREAM_TABLES)
     winners = page_winners(pages).where("has_key")
     return winners.selectExpr(
         "page_id",

@@ -10,7 +10,7 @@ from dimkeeper.operators.audit import ENTRY_KEY
 from dimkeeper.operators.names import entity_rows
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.layouts import AUDIT, capture_layouts
-from dimkeeper.queries.common import ALL_TABLES, open_lake
+from dimkeeper.queries.common import ALL_TABLES, open_data, open_lake
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.streaming import monitors
 from dimkeeper.streaming.activations import ACTIVATION_DELAYS
@@ -28,8 +28,11 @@ _ROW_IDS = {
 
 
 def reference_sync_continuous(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Keep all ten reference tables current from arriving pages, through failed cycles and restarts."""
-    data = DataFolder(spark, data_dir)
+    """Keep all ten reference tables current from arriving pages, through failed cycles and restarts.
+
+    Returns the final tables, which equal those of one run over all pages.
+    """
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, capture_layouts(DEFAULT_TABLES))
     replay = Replay(f"{lake.root}/_replay/capture", lambda pages: start_capture(pages, lake, interval=0))
     replay.by_cycle(data.landed().combined())
@@ -37,8 +40,11 @@ def reference_sync_continuous(spark: SparkSession, data_dir: str, lake_dir: str
 
 
 def stream_audit_append(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Append arriving entries to the audit log exactly once, and count the log per pair and entity type."""
-    data = DataFolder(spark, data_dir)
+    """Append arriving entries to the audit log exactly once, and count the log per pair and entity type.
+
+    ``appended_rows`` counts what this run added to the log that it started from.
+    """
+    data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, [AUDIT])
     before = lake.snapshot()
     replay = Replay(f"{lake.root}/_replay/audit", lambda pages: start_audit_append(pages, lake, interval=0))
@@ -55,43 +61,72 @@ def stream_audit_append(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def stream_registry_heads(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Keep each pair's furthest known advance current as registry pages arrive."""
-    return _kept(monitors.REGISTRY_HEADS, DataFolder(spark, data_dir), "registry_pages", lake_dir)
+    """Keep each pair's furthest known advance current as registry pages arrive.
+
+    One row per pair. A stale entry never lowers ``head``; ``head_since`` is when that head was first
+    reported.
+    """
+    return _kept(monitors.REGISTRY_HEADS, open_data(spark, data_dir), "registry_pages", lake_dir)
 
 
 def stream_entity_latest_state(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Keep each tenant's latest view of every entity from audit rows that come late, twice or out of order."""
-    return _kept(monitors.ENTITY_STATES, DataFolder(spark, data_dir), "audit_log", lake_dir)
+    """Keep each tenant's latest view of every entity from audit rows that come late, twice or out of order.
+
+    One row per pair, table and key with an upsert. Change ids decide, so a tombstone holds against an
+    older upsert that comes after it.
+    """
+    return _kept(monitors.ENTITY_STATES, open_data(spark, data_dir), "audit_log", lake_dir)
 
 
 def stream_poison_monitor(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Watch the share of arriving events that can't be applied, by hour and table."""
-    return _kept(monitors.POISON_SHARES, DataFolder(spark, data_dir), "change_pages", lake_dir)
+    """Watch the share of arriving events that can't be applied, by hour and table.
+
+    One row per UTC hour of arrival and table. A jump in ``bad_share`` usually means that the source
+    changed its payloads.
+    """
+    return _kept(monitors.POISON_SHARES, open_data(spark, data_dir), "change_pages", lake_dir)
 
 
 def stream_change_volume(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Count changes per entity type in sliding one-hour windows of source time."""
-    return _kept(monitors.CHANGE_VOLUME, DataFolder(spark, data_dir), "audit_log", lake_dir)
+    """Count changes per entity type in sliding one-hour windows of source time.
+
+    Windows start every quarter of an hour, so each entry counts in four. Repeats count once, however
+    late.
+    """
+    return _kept(monitors.CHANGE_VOLUME, open_data(spark, data_dir), "audit_log", lake_dir)
 
 
 def stream_mass_delete_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Raise an alert when one actor deletes five or more of a customer's reference rows in ten minutes."""
-    return _kept(monitors.MASS_DELETE_ALERTS, DataFolder(spark, data_dir), "audit_log", lake_dir)
+    """Raise an alert when one actor deletes five or more of a customer's reference rows in ten minutes.
+
+    One row per customer, actor and window, updated as more deletions come in. Those sent as updates
+    count too.
+    """
+    return _kept(monitors.MASS_DELETE_ALERTS, open_data(spark, data_dir), "audit_log", lake_dir)
 
 
 def stream_activation_delay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Match arriving changes with the activation that rolls them out, exposing those left waiting a day."""
-    return _kept(ACTIVATION_DELAYS, DataFolder(spark, data_dir), "audit_log", lake_dir).drop("changed_at")
+    """Match arriving changes with the activation that rolls them out, exposing those left waiting a day.
+
+    One row per change, with the first activation of its rollout within 24 hours after it, or nulls.
+    """
+    return _kept(ACTIVATION_DELAYS, open_data(spark, data_dir), "audit_log", lake_dir).drop("changed_at")
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Group each actor's arriving changes into working sessions separated by half an hour of quiet."""
-    return _kept(ACTOR_SESSIONS, DataFolder(spark, data_dir), "audit_log", lake_dir)
+    """Group each actor's arriving changes into working sessions separated by half an hour of quiet.
+
+    One row per session, across the customer's tenants. A late entry can join two sessions into one.
+    """
+    return _kept(ACTOR_SESSIONS, open_data(spark, data_dir), "audit_log", lake_dir)
 
 
 def stream_call_enrichment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Keep daily usage totals of arriving calls, with the names of their tenants and workspaces."""
-    data = DataFolder(spark, data_dir)
+    """Keep daily usage totals of arriving calls, with the names of their tenants and workspaces.
+
+    One row per pair, workspace and UTC day. Calls whose ids don't resolve still count.
+    """
+    data = open_data(spark, data_dir)
     usage = monitors.named_daily_usage(data.read("stored_entities"), data.read("stored_tenants"))
     return _kept(usage, data, "gateway_calls", lake_dir)
 

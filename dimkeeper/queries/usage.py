@@ -20,7 +20,7 @@ from dimkeeper.operators.names import (
 )
 from dimkeeper.operators.ordered import FIRST, latest, with_running
 from dimkeeper.operators.pages import PAIR
-from dimkeeper.queries.common import default_tables, gated_lists
+from dimkeeper.queries.common import default_tables, gated_lists, open_data
 from dimkeeper.sources.data_folder import DataFolder
 
 TOP_TOOLS = 5
@@ -31,8 +31,12 @@ _USER = ["customer_id", "user_id"]
 
 
 def call_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every id on each call to a name, including model to provider and tool to server."""
-    data = DataFolder(spark, data_dir)
+    """Resolve every id on each call to a name, including model to provider and tool to server.
+
+    One row per call. A call with a model is governed by an LLM access rule, any other by an MCP one.
+    Unknown ids give null names.
+    """
+    data = open_data(spark, data_dir)
     entities, catalogue = data.read("stored_entities"), data.catalogue()
     models = catalogue_with_parents(catalogue, "model").selectExpr(
         "entity_id AS model_id", "name AS model_name", "parent_name AS provider_name"
@@ -52,8 +56,12 @@ def call_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_then_resolve_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the reference tables up to date, and measure how many ids on calls gain a name through it."""
-    data = DataFolder(spark, data_dir)
+    """Bring the reference tables up to date, and measure how many ids on calls gain a name through it.
+
+    One row per customer and table that its calls refer to. ``missing_ids`` counts the distinct ids that
+    still have no row.
+    """
+    data = open_data(spark, data_dir)
     streams, lists = default_tables("user", "workspace"), default_tables("tenant", "model", "mcp_tool")
     cycles = Cycles(data.landed(), stream_tables=streams, list_tables=lists)
     changes = union(list_changes(gated_lists(data, cycles), lists), stream_changes(cycles.accepted_changes()))
@@ -81,8 +89,12 @@ def sync_then_resolve_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total model calls and tokens per customer, day and provider."""
-    data = DataFolder(spark, data_dir)
+    """Total model calls and tokens per customer, day and provider.
+
+    Calls of unknown models count under a null provider. ``retired_model_calls`` shows use of models
+    that the catalogue has withdrawn.
+    """
+    data = open_data(spark, data_dir)
     models = catalogue_with_parents(data.catalogue(), "model").selectExpr(
         "entity_id AS model_id", "parent_id AS provider_id", "parent_name AS provider_name", "is_deleted AS retired"
     )
@@ -99,8 +111,11 @@ def provider_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tools_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each customer's five most called tools, with tool and server names."""
-    data = DataFolder(spark, data_dir)
+    """Rank each customer's five most called tools, with tool and server names.
+
+    Ties go to the smaller id. ``share`` is of all the customer's tool calls, not just of the top five.
+    """
+    data = open_data(spark, data_dir)
     calls = _calls(data, "customer_id", "mcp_tool_id").where("mcp_tool_id IS NOT NULL")
     per_tool = aggregate(calls, ["customer_id", "mcp_tool_id"], "count(*) AS calls")
     # With the filter directly on the rank, Spark keeps the top tools of each task before the shuffle.
@@ -117,8 +132,11 @@ def top_tools_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each live access rule is used, so that unused ones can be retired."""
-    data, rule = DataFolder(spark, data_dir), ["dimension", "customer_id", "rule_id"]
+    """Show how much each live access rule is used, so that unused ones can be retired.
+
+    One row per live rule, used or not.
+    """
+    data, rule = open_data(spark, data_dir), ["dimension", "customer_id", "rule_id"]
     calls = _calls(data, *_USER, _RULE_DIMENSION, "access_rule_id AS rule_id", "called_at")
     used = aggregate(
         calls.where("rule_id IS NOT NULL"),
@@ -132,8 +150,12 @@ def access_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calls_point_in_time_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each call the login that its user had at the time, and say whether it was renamed since."""
-    data = DataFolder(spark, data_dir)
+    """Give each call the login that its user had at the time, and say whether it was renamed since.
+
+    One row per call with a user. The login comes from replaying the audit log up to the call; it is
+    null before the user's first upsert.
+    """
+    data = open_data(spark, data_dir)
     changes = checkpoint(_user_changes(data))
     # The final login leads each user's time line, which spares the calls a second shuffle.
     final = merge(None, changes).selectExpr(
@@ -157,12 +179,16 @@ def calls_point_in_time_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calls_after_user_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find users who kept making calls while the audit log shows them as deleted."""
-    data = DataFolder(spark, data_dir)
+    """Find users who kept making calls while the audit log shows them as deleted.
+
+    One row per such user. A call is suspect if the last logged change of its user before it is a
+    deletion.
+    """
+    data = open_data(spark, data_dir)
     changes = checkpoint(_user_changes(data))
     deleted_once = changes.where("is_deleted").selectExpr("customer_id", f"{ENTITY_ID} AS user_id").distinct()
-    candidates = data.read("gateway_calls").join(join_side(deleted_once), _USER, "left_semi")
-    timeline = _user_timeline(changes, candidates.select("call_id", *_USER, "called_at", "tokens").distinct())
+    candidates = _calls(data, *_USER, "called_at", "tokens").join(join_side(deleted_once), _USER, "left_semi")
+    timeline = _user_timeline(changes, candidates)
     calls = with_running(timeline.drop("login"), _USER, "moment", deleted_then=latest("is_deleted"))
     suspects = aggregate(
         calls.where("call_id IS NOT NULL AND deleted_then"),

@@ -41,6 +41,11 @@ BROADCAST_BYTES = Setting("spark.dimkeeper.broadcastBytes", 64 * 1024 * 1024)
 UNSLICED_ROWS = Setting("spark.dimkeeper.unslicedRows", 200_000)
 
 
+def payload_field(spark: SparkSession) -> str:
+    """The field of a change entry that holds the payload for the tables."""
+    return spark.conf.get("spark.dimkeeper.payloadField", "machine")
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``conf`` adds to them or overrides them."""
     builder = SparkSession.builder.appName("dimkeeper").config(map={**RECOMMENDED_CONF, **(conf or {})})

@@ -22,15 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dimkeeper.frames import no_rows
 from dimkeeper.operators.pages import HTTP_OK, MAX_PAGES_PER_PULL, PAGE_SIZE, PAIR
 
 TIMEOUT_SECONDS = 30
+ANSWER_COLUMNS = {"request_offset": "bigint", "fetched_at": "timestamp", "status": "int", "body": "string"}
 
 Response = tuple[int | None, str | None]
 Transport = Callable[[str], Response]
 Request = Mapping[str, Any]
 
-_ANSWER_SCHEMA = "request_offset bigint, fetched_at timestamp, status int, body string"
 _OFFSET = re.compile(r"\+?[0-9]{1,19}")
 _MAX_OFFSET = 2**63 - 1
 _TRUE_WORDS = {"true", "t", "yes", "y", "1"}
@@ -39,8 +40,8 @@ _TRUE_WORDS = {"true", "t", "yes", "y", "1"}
 class Api(Protocol):
     """A source of pages.
 
-    Each method returns a row per answer, with the columns of its request, ``request_offset``,
-    ``fetched_at``, ``status`` and ``body``. A failure is an answer like any other.
+    Each method returns a row per answer, with the columns of its request and then the
+    ``ANSWER_COLUMNS``. A failure is an answer like any other.
     """
 
     def registry(self, start_offset: int) -> DataFrame:
@@ -91,7 +92,7 @@ class HttpApi:
         return self._answer(requests.repartition(self._connections, "object_type", *PAIR), _list_page)
 
     def _answer(self, requests: DataFrame, fetch: Callable[..., Iterable[Request]]) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_SCHEMA)])
+        schema = StructType([*requests.schema, *no_rows(self._spark, ANSWER_COLUMNS).schema])
         return requests.mapInArrow(partial(_answer_all, partial(fetch, self._get), to_arrow_schema(schema)), schema)
 
 

@@ -38,6 +38,11 @@ EXPORTED_IN = {
 }
 
 
+def columns_of(name: str) -> dict[str, str]:
+    """A table's column names with their types."""
+    return dict(column.split() for column in SCHEMAS[name].split(","))
+
+
 class DataFolder:
     """Reads ``<path>/<table>.parquet``, a file or a folder of files, by the schemas above."""
 
@@ -55,8 +60,7 @@ class DataFolder:
 
     def landed(self, *, lists: bool = True) -> Landed:
         """All landed answers. Without ``lists``, that table isn't opened and counts as empty."""
-        list_columns = dict(column.split() for column in SCHEMAS["list_pages"].split(","))
-        list_pages = self.read("list_pages") if lists else no_rows(self.spark, list_columns)
+        list_pages = self.read("list_pages") if lists else no_rows(self.spark, columns_of("list_pages"))
         return Landed(self.read("registry_pages"), self.read("change_pages"), list_pages)
 
     def mark(self, name: str) -> int | None:

@@ -27,6 +27,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -16,6 +16,7 @@ from dimkeeper.frames import no_rows
 from dimkeeper.functions.documents import fits, parse_sealed, unsealed
 from dimkeeper.functions.times import utc_day
 from dimkeeper.sources.files import Files
+from dimkeeper.sources.lake import Lake
 from dimkeeper.sources.landed import PAGE_COLUMNS, REQUEST_COLUMNS
 
 _LINE_FIELDS = {name: type_name for name, type_name in PAGE_COLUMNS.items() if name != "endpoint"}
@@ -31,6 +32,11 @@ class Landing:
         self.spark = spark
         self.files = Files(spark, root)
 
+    @classmethod
+    def inside(cls, lake: Lake) -> Landing:
+        """The landing folder in its usual place, where the reports look for a lake's pages."""
+        return cls(lake.spark, f"{lake.root}/_landing")
+
     def start_cycle(self, after: int) -> tuple[int, int]:
         """Claim a cycle id beyond ``after`` and all earlier claims, and the first of a block of page ids.
 
@@ -63,7 +69,7 @@ class Landing:
 
     def read_text(self, folder: str) -> DataFrame:
         """The unparsed lines below a folder of the landing, with ``endpoint`` and ``file``."""
-        if not self.files.exists(folder) or not self.files.size(folder):
+        if not self.files.any_match(f"{folder}/*=*"):
             return no_rows(self.spark, {"value": "string", "endpoint": "string", "file": "string"})
         text = self.spark.read.text(f"{self.files.root}/{folder}")
         return text.selectExpr("value", "endpoint", "_metadata.file_path AS file")
@@ -91,7 +97,7 @@ class Delivery:
 
     def publish(self) -> None:
         files = self._landing.files
-        if files.exists(self._draft) and files.size(self._draft):
+        if files.any_match(f"{self._draft}/endpoint=*"):
             files.make_folder("pages")
             files.publish(self._draft, f"pages/delivery=d{self._id}")
 

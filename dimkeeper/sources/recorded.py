@@ -10,10 +10,9 @@ from dimkeeper.operators.cursors import pulls
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.ordered import greatest, upcoming, with_running
 from dimkeeper.operators.pages import FETCH_ORDER, GONE, PAIR
+from dimkeeper.sources.api import ANSWER_COLUMNS
 from dimkeeper.sources.landed import CHANGES, LIST, REGISTRY, Landed
 
-_ANSWER = ["request_offset", "fetched_at", "status", "body"]
-
 
 class RecordedApi:
     """An ``Api`` that answers from the pages of recorded cycles that didn't fail."""
@@ -25,12 +24,12 @@ class RecordedApi:
     def registry(self, start_offset: int) -> DataFrame:
         """The recorded registry pages that reach beyond an offset."""
         wanted = self._cycles.surviving(REGISTRY).where(f"end_offset > {int(start_offset)}")
-        return self._recorded.registry.join(wanted, "page_id", "left_semi").select(*_ANSWER)
+        return self._recorded.registry.join(wanted, "page_id", "left_semi").select(*ANSWER_COLUMNS)
 
     def changes(self, pulls: DataFrame) -> DataFrame:
         """The pages on each pair's ``walk``."""
-        pages = self.walk(pulls).select(*PAIR, "page_id").join(pulls, PAIR)
-        return self._recorded.changes.drop(*PAIR).join(join_side(pages), "page_id").select(*pulls.columns, *_ANSWER)
+        pages = join_side(self.walk(pulls).select(*PAIR, "page_id").join(pulls, PAIR))
+        return self._recorded.changes.drop(*PAIR).join(pages, "page_id").select(*pulls.columns, *ANSWER_COLUMNS)
 
     def lists(self, requests: DataFrame) -> DataFrame:
         """The last recorded answer to each request; one that was never made gets none."""
@@ -39,7 +38,7 @@ class RecordedApi:
         return (
             self._recorded.lists.join(join_side(last.join(requests, request_key)), [*request_key, "page_id"])
             .selectExpr("*", "bigint(NULL) AS request_offset", "started_at AS fetched_at")
-            .select(*requests.columns, *_ANSWER)
+            .select(*requests.columns, *ANSWER_COLUMNS)
         )
 
     def walk(self, starts: DataFrame) -> DataFrame:

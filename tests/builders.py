@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from dimkeeper.sources.data_folder import SCHEMAS
+from dimkeeper.sources.data_folder import SCHEMAS, columns_of
 
 NOON = datetime(2026, 3, 10, 12, tzinfo=UTC)
 PAIR = (1, 2)
@@ -107,7 +107,6 @@ class Recording:
     def write(self, folder: Path) -> str:
         folder.mkdir(parents=True, exist_ok=True)
         for name, rows in self.tables.items():
-            columns = (column.split() for column in SCHEMAS[name].split(","))
-            schema = pa.schema([(column, _ARROW_TYPES[type_name]) for column, type_name in columns])
+            schema = pa.schema([(column, _ARROW_TYPES[type_name]) for column, type_name in columns_of(name).items()])
             pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
         return str(folder)

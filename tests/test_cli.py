@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from dimkeeper.cli import main
+from dimkeeper.declarations import DeclarationError
 from dimkeeper.sources.lake import Lake
 from tests.builders import Recording, entry, rows_of, user
 
@@ -51,3 +52,11 @@ def test_a_bad_declaration_stops_the_start_before_anything_is_written(tmp_path,
         main(["sync", "--lake", f"{tmp_path}/lake", "--data", "nowhere", "--tables", f"{tmp_path}/bad.toml"])
     assert "table 'widget': column 'order' has unknown type 'money'" in capsys.readouterr().err
     assert not (tmp_path / "lake").exists()
+
+
+@pytest.mark.parametrize("mistake", ["{size:int} >", "{size:int} + 1", "{size:int} > weight"])
+def test_a_filter_that_spark_cannot_run_stops_the_start_too(spark, tmp_path, mistake):
+    (tmp_path / "bad.toml").write_text(WIDGETS.replace("{size:int} > 1 AND {colour} LIKE 'r%'", mistake))
+    with pytest.raises(DeclarationError, match="table 'widget': bad filter"):
+        main(["setup", "--lake", f"{tmp_path}/lake", "--tables", f"{tmp_path}/bad.toml"], spark)
+    assert not (tmp_path / "lake").exists()

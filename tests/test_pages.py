@@ -5,7 +5,7 @@ import json
 from dimkeeper.operators.pages import MAX_PAGES_PER_PULL
 from dimkeeper.queries.landing import page_validation, pull_paging_report
 from dimkeeper.queries.quality import poison_entry_quarantine
-from dimkeeper.queries.shredding import change_entries_shred
+from dimkeeper.queries.shredding import change_entries_shred, staged_entity_events
 from dimkeeper.sources.lake import Lake
 from tests.builders import Recording, paged, rows_of, user
 
@@ -71,3 +71,12 @@ def test_a_pull_that_still_has_more_at_the_page_limit_is_reported_as_capped(spar
             recording.page("change_pages", paged([], offset + 1, has_more=True), **request)
     report = pull_paging_report(spark, recording.write(tmp_path))
     assert rows_of(report, "tenant_id", "chain_breaks", "stop_reason") == [(1, 0, "unfinished"), (2, 0, "page_cap")]
+
+
+def test_the_payload_may_have_another_name(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.dimkeeper.payloadField", "data")
+    renamed = user(1, "CREATE", 9, "ignored") | {"data": {"id": 7, "email": "read"}}
+    folder = Recording().changes(1, 2, renamed).write(tmp_path)
+    assert rows_of(staged_entity_events(session, folder), "entity_id", "name") == [(7, "read")]
+    assert rows_of(change_entries_shred(session, folder), "machine_payload") == [('{"id":7,"email":"read"}',)]
