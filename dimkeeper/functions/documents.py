@@ -10,6 +10,8 @@ from __future__ import annotations
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_unfit')"
 )
+# An unquoted number with eight digits on one side of its point, as any too precise for a double has.
+_LONG_DECIMAL = r"\.(\d{8}|(?<=\d{8}\.))\d*[eE\s,}\]]"
 
 
 def parse(text: str, schema: str) -> str:
@@ -53,6 +55,21 @@ def parse_each(texts: str, variants: str, schema: str) -> str:
     )
 
 
-def field_as_json(variant: str, name: str) -> str:
-    """A field of a variant as JSON text; null if it is absent or JSON null."""
-    return f"nullif(to_json(variant_get({variant}, '$.{name}')), 'null')"
+def may_lose_detail(json: str) -> str:
+    """Whether a string in ``json`` could pass for an object, or a number be too precise for a double."""
+    return f"""(contains({json}, '"{{') OR {json} RLIKE r'{_LONG_DECIMAL}')"""
+
+
+def faithful_json(text: str, variant: str) -> str:
+    """One value as compact JSON, from its reading as ``text`` and, where that was made, as a ``variant``.
+
+    The text keeps the order of fields, so the variant is used only where the text has lost something.
+    """
+    exact = f"nullif(to_json({variant}), 'null')"
+    return rf"IF({exact} RLIKE r'\A[^{{]|{_LONG_DECIMAL}', {exact}, {_unescaped_emoji(text)})"
+
+
+def _unescaped_emoji(json: str) -> str:
+    """Undo Spark's escaping of characters beyond U+FFFF: quote the text, but not those escapes, and read it."""
+    quoted = rf"regexp_replace(to_json(array({json})), r'(\\{{4}})|\\(\\uD[89A-F])', '$1$2')"
+    return rf"IF(contains({json}, r'\uD'), {parse(quoted, 'array<string>')}[0], {json})"

@@ -95,9 +95,10 @@ def cursor_moves(pulls: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def final_cursors(pulls: DataFrame, stored: DataFrame, *aggregates: str) -> DataFrame:
-    """``old_offset`` and ``next_change_offset`` of each pair whose cursor was stored or has moved.
+    """``old_offset`` and ``next_change_offset`` of each pair, and whether it now ``has_cursor``.
 
-    ``aggregates`` add columns computed over the pair's pulls.
+    Only the end matters here, so this is a plain aggregation. ``pulls`` may be mixed with other rows
+    of the pairs, over which ``aggregates`` compute further columns.
     """
     return aggregate(
         union(pulls, stored.selectExpr(*PAIR, "next_change_offset AS saved")),
@@ -105,7 +106,7 @@ def final_cursors(pulls: DataFrame, stored: DataFrame, *aggregates: str) -> Data
         "max(saved) AS old_offset",
         f"greatest(coalesce(max(saved), {FIRST_OFFSET}), max(pull_end)) AS next_change_offset",
         *aggregates,
-    ).where(f"old_offset IS NOT NULL OR next_change_offset > {FIRST_OFFSET}")
+    ).selectExpr("*", f"old_offset IS NOT NULL OR next_change_offset > {FIRST_OFFSET} AS has_cursor")
 
 
 def commit_decisions(cycles: Cycles, *effects: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from dimkeeper.declarations import ListTable, StreamTable
 from dimkeeper.frames import spread
-from dimkeeper.functions.documents import field_as_json, parse
+from dimkeeper.functions.documents import faithful_json, may_lose_detail, parse
 from dimkeeper.functions.values import as_integer, as_time
 from dimkeeper.operators.events import change_page_events, list_page_events, unnest
 from dimkeeper.operators.pages import PAIR, parse_change_pages, parse_list_pages
@@ -29,9 +29,6 @@ _ENVELOPE: dict[str, tuple[str, Callable[[str], str]]] = {
 ENTRY_COLUMNS = (*_ENVELOPE, "machine_payload", "human_payload")
 IDENTIFYING_FIELDS = ("change_id", "entity_type", "action")
 
-# A decimal point with eight digits on one side; any number too precise for a double has that.
-_LONG_DECIMAL = r"\.(\d{8}|(?<=\d{8}\.))"
-
 
 def shred_change_pages(
     pages: DataFrame, fields: Sequence[str] = (), tables: Stack[StreamTable] | None = None
@@ -63,7 +60,7 @@ def whole_entries(pages: DataFrame) -> DataFrame:
     payloads = {"machine_payload": payload_field(pages.sparkSession), "human_payload": "human"}
     shapes = dict.fromkeys([*(json_name for json_name, _ in _ENVELOPE.values()), *payloads.values()], "string")
     no_object = " OR ".join(f"NOT startswith(entry.{json_name}, '{{')" for json_name in payloads.values())
-    delicate = f"""exists(sent, entry -> {no_object}) OR contains(raw, '"{{') OR raw RLIKE r'{_LONG_DECIMAL}'"""
+    delicate = f"exists(sent, entry -> {no_object}) OR {may_lose_detail('raw')}"
     variants = f"IF(items > 0 AND ({delicate}), {parse('raw', 'entries array<variant>')}.entries, NULL)"
     page = ["page_id", "cycle_id", *PAIR]
     return (
@@ -76,7 +73,7 @@ def whole_entries(pages: DataFrame) -> DataFrame:
             "position",
             *(f"{_typed(name)} AS {name}" for name in _ENVELOPE),
             *(
-                f"IF(exact IS NULL, entry.{json_name}, {field_as_json('exact', json_name)}) AS {name}"
+                faithful_json(f"entry.{json_name}", f"variant_get(exact, '$.{json_name}')") + f" AS {name}"
                 for name, json_name in payloads.items()
             ),
         )

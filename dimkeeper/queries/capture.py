@@ -157,12 +157,13 @@ def first_contact_bootstrap(spark: SparkSession, data_dir: str, lake_dir: str |
     cycles, known = stream_cycles(data, STREAM_TABLES), data.read("change_cursors")
     history = stream_changes(cycles.accepted_changes().join(known, PAIR, "left_anti"))
     merged = merge(None, history, "min(cycle_id) FILTER (WHERE attrs IS NOT NULL) AS first_cycle_id")
+    started = final_cursors(pulls(cycles), known).where("has_cursor AND old_offset IS NULL")
 
     transaction = open_lake(data, lake_dir, [CHANGE_CURSOR]).begin()
     rows, _ = in_parallel(
         spark,
         lambda: replace_tables(transaction, STREAM_TABLES, merged),
-        lambda: transaction.upsert(CHANGE_CURSOR.name, final_cursors(pulls(cycles), known).where("old_offset IS NULL")),
+        lambda: transaction.upsert(CHANGE_CURSOR.name, started),
     )
     transaction.commit()
     return entity_rows(rows, "first_cycle_id")

@@ -9,7 +9,7 @@ from dimkeeper.operators.cursors import FIRST_OFFSET, final_cursors, final_list_
 from dimkeeper.operators.cycles import STREAM_ENDPOINTS, Cycles
 from dimkeeper.operators.events import list_changes
 from dimkeeper.operators.merge import TRANSITION_COUNTS, merge, transitions
-from dimkeeper.operators.names import PARENT_DIMENSION, catalogue_with_parents, entity_rows
+from dimkeeper.operators.names import ENTITY_ID, NAME, PARENT_DIMENSION, PARENT_ID, catalogue_with_parents, entity_rows
 from dimkeeper.operators.ordered import total, with_running
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.layouts import CATALOGUE_CURSOR, CATALOGUE_REVISION, write_single_value
@@ -80,6 +80,30 @@ def catalogue_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalogue_change_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish every real change of a list-fed row, such as a model that moves to another provider.
+
+    One row per transition, written to the table ``catalogue_feed``. Lists aren't audited, so this is
+    the only history that the lookups and tenants have.
+    """
+    data = open_data(spark, data_dir)
+    changes = list_changes(gated_lists(data, Cycles(data.landed(), list_tables=LIST_TABLES)), LIST_TABLES)
+    feed = transitions(data.stored_rows(LIST_TABLES), changes).selectExpr(
+        "cycle_id",
+        "page_id",
+        "dimension",
+        "customer_id",
+        f"{ENTITY_ID} AS entity_id",
+        "transition",
+        f"old_{NAME} AS old_name",
+        f"old_{PARENT_ID} AS old_parent_id",
+        "was_deleted",
+        f"{NAME} AS new_name",
+        f"{PARENT_ID} AS new_parent_id",
+    )
+    return publish(open_lake(data, lake_dir), "catalogue_feed", feed, ["cycle_id", "page_id"])
+
+
 def catalogue_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the capture, find live models and tools whose provider or server is missing or retired.
 
@@ -107,13 +131,14 @@ def tenant_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     data = open_data(spark, data_dir)
     cycles = Cycles(data.landed(), list_tables=LIST_TABLES)
     answers = cycles.accepted_lists().selectExpr(*PAIR, "cycle_id AS answered_in")
-    known = final_cursors(
+    pairs = final_cursors(
         union(pulls(cycles), answers),
         data.read("change_cursors"),
         f"min(cycle_id) FILTER (WHERE pull_end > {FIRST_OFFSET}) AS first_move",
         "count(answered_in) AS answers",
         "max(answered_in) AS last_answer_cycle_id",
-    ).selectExpr("*", "IF(old_offset IS NULL, first_move, NULL) AS cycle_id")
+    )
+    known = pairs.where("has_cursor").selectExpr("*", "IF(old_offset IS NULL, first_move, NULL) AS cycle_id")
     # On one time line with the good cycles, a pair is due a request for each cycle that lies ahead of it.
     good_cycles = cycles.summaries(STREAM_ENDPOINTS).where("polled AND NOT stream_failed")
     timeline = union(known, good_cycles.selectExpr("cycle_id", "1 AS due"))

@@ -20,7 +20,7 @@ HOT_SHARE = 0.001
 # 2**14 registers give a standard error of 0.8 %.
 _DISTINCT_SKETCH_BITS = 14
 # A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 1000
 # A frequent-items sketch of this size miscounts by less than 0.02 % of all rows.
 _TRACKED_ENTITIES = 20_000
 _SKETCH_GROUPS = 256

@@ -8,10 +8,10 @@ from dimkeeper.frames import aggregate, checkpoint_measuring, in_parallel, join_
 from dimkeeper.operators.audit import NewAuditRows, offered_ranges
 from dimkeeper.operators.cursors import (
     COMMITS,
-    FIRST_OFFSET,
     advanced_pairs,
     commit_decisions,
     cursor_moves,
+    final_cursors,
     pair_heads,
     plan_pulls,
     pulls,
@@ -138,13 +138,11 @@ def cursor_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
         registry_entries(cycles.pages(REGISTRY)).select(*PAIR, "last_change_id"),
         cycles.accepted_changes().select(*PAIR, "fetched_at"),
         cycles.pages(CHANGES).where(FAILED).select(*PAIR, "verdict"),
-        data.read("change_cursors"),
     )
-    pairs = aggregate(
+    pairs = final_cursors(
         facts,
-        PAIR,
+        data.read("change_cursors"),
         "max(last_change_id) AS head",
-        f"greatest(coalesce(max(next_change_offset), {FIRST_OFFSET}), max(pull_end)) AS next_change_offset",
         "max(fetched_at) AS last_pulled_at",
         "count(verdict) AS failed_pages",
     )

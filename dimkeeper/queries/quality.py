@@ -11,7 +11,7 @@ from dimkeeper.functions.values import is_one_of
 from dimkeeper.operators.audit import AUDITABLE, ENTRY_KEY
 from dimkeeper.operators.events import page_winners, stream_changes, unnest
 from dimkeeper.operators.names import ENTITY_ID, NAME
-from dimkeeper.operators.ordered import latest, with_running
+from dimkeeper.operators.ordered import greatest, latest, upcoming, with_running
 from dimkeeper.operators.pages import FETCH_ORDER, PAIR, parse_change_pages
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS, entries_with_events
 from dimkeeper.operators.stacking import ROW_KEY
@@ -194,6 +194,28 @@ def cross_tenant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("tenants > 1")
 
 
+def reapplied_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find old changes that were applied again or late, since a later page wins whatever its ids.
+
+    One row per winner whose tenant had already written the key with that id or a greater one. If it
+    ``undoes_write`` and wasn't ``overwritten_later``, the table is left with an outdated state.
+    """
+    changes = accepted_changes(open_data(spark, data_dir))
+    writes = with_running(changes, ROW_KEY, "ordinal", previous=latest("struct(attrs)"), later=upcoming("page_id"))
+    # Change ids count per pair, so they can't be compared with those of another tenant.
+    writes = with_running(writes, [*ROW_KEY, "tenant_id"], "ordinal", newest_change_id=greatest("change_id"))
+    return writes.where("change_id <= newest_change_id").selectExpr(
+        "page_id",
+        "dimension",
+        f"{ENTITY_ID} AS entity_id",
+        *PAIR,
+        "change_id",
+        "newest_change_id",
+        "NOT (attrs <=> previous.attrs) AS undoes_write",
+        "later IS NOT NULL AS overwritten_later",
+    )
+
+
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each pair how often changes are delivered again through retries, replays and repeats.
 

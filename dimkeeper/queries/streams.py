@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with a data folder's tables in several batches and restarted between them."""
+"""The streaming jobs, fed with a data folder's tables in several batches."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.declarations import DEFAULT_TABLES
 from dimkeeper.frames import aggregate, union
-from dimkeeper.operators.audit import ENTRY_KEY
 from dimkeeper.operators.names import entity_rows
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.layouts import AUDIT, capture_layouts
@@ -15,17 +14,10 @@ from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.streaming import monitors
 from dimkeeper.streaming.activations import ACTIVATION_DELAYS
 from dimkeeper.streaming.capture import start_audit_append, start_capture
-from dimkeeper.streaming.replay import Replay
+from dimkeeper.streaming.replay import BATCHES, Replay
 from dimkeeper.streaming.runner import LiveTable
 from dimkeeper.streaming.sessions import ACTOR_SESSIONS
 
-_ROW_IDS = {
-    "registry_pages": "page_id",
-    "change_pages": "page_id",
-    "audit_log": ", ".join(ENTRY_KEY),
-    "gateway_calls": "call_id",
-}
-
 
 def reference_sync_continuous(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep all ten reference tables current from arriving pages, through failed cycles and restarts.
@@ -66,7 +58,7 @@ def stream_registry_heads(spark: SparkSession, data_dir: str, lake_dir: str | No
     One row per pair. A stale entry never lowers ``head``; ``head_since`` is when that head was first
     reported.
     """
-    return _kept(monitors.REGISTRY_HEADS, open_data(spark, data_dir), "registry_pages", lake_dir)
+    return _kept(monitors.REGISTRY_HEADS, open_data(spark, data_dir), lake_dir)
 
 
 def stream_entity_latest_state(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -75,7 +67,7 @@ def stream_entity_latest_state(spark: SparkSession, data_dir: str, lake_dir: str
     One row per pair, table and key with an upsert. Change ids decide, so a tombstone holds against an
     older upsert that comes after it.
     """
-    return _kept(monitors.ENTITY_STATES, open_data(spark, data_dir), "audit_log", lake_dir)
+    return _kept(monitors.ENTITY_STATES, open_data(spark, data_dir), lake_dir)
 
 
 def stream_poison_monitor(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -84,7 +76,7 @@ def stream_poison_monitor(spark: SparkSession, data_dir: str, lake_dir: str | No
     One row per UTC hour of arrival and table. A jump in ``bad_share`` usually means that the source
     changed its payloads.
     """
-    return _kept(monitors.POISON_SHARES, open_data(spark, data_dir), "change_pages", lake_dir)
+    return _kept(monitors.POISON_SHARES, open_data(spark, data_dir), lake_dir)
 
 
 def stream_change_volume(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -93,7 +85,7 @@ def stream_change_volume(spark: SparkSession, data_dir: str, lake_dir: str | Non
     Windows start every quarter of an hour, so each entry counts in four. Repeats count once, however
     late.
     """
-    return _kept(monitors.CHANGE_VOLUME, open_data(spark, data_dir), "audit_log", lake_dir)
+    return _kept(monitors.CHANGE_VOLUME, open_data(spark, data_dir), lake_dir)
 
 
 def stream_mass_delete_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -102,7 +94,7 @@ def stream_mass_delete_alerts(spark: SparkSession, data_dir: str, lake_dir: str
     One row per customer, actor and window, updated as more deletions come in. Those sent as updates
     count too.
     """
-    return _kept(monitors.MASS_DELETE_ALERTS, open_data(spark, data_dir), "audit_log", lake_dir)
+    return _kept(monitors.MASS_DELETE_ALERTS, open_data(spark, data_dir), lake_dir)
 
 
 def stream_activation_delay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -110,7 +102,7 @@ def stream_activation_delay(spark: SparkSession, data_dir: str, lake_dir: str |
 
     One row per change, with the first activation of its rollout within 24 hours after it, or nulls.
     """
-    return _kept(ACTIVATION_DELAYS, open_data(spark, data_dir), "audit_log", lake_dir).drop("changed_at")
+    return _kept(ACTIVATION_DELAYS, open_data(spark, data_dir), lake_dir).drop("changed_at")
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -118,7 +110,7 @@ def stream_actor_sessions(spark: SparkSession, data_dir: str, lake_dir: str | No
 
     One row per session, across the customer's tenants. A late entry can join two sessions into one.
     """
-    return _kept(ACTOR_SESSIONS, open_data(spark, data_dir), "audit_log", lake_dir)
+    return _kept(ACTOR_SESSIONS, open_data(spark, data_dir), lake_dir)
 
 
 def stream_call_enrichment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -128,12 +120,18 @@ def stream_call_enrichment(spark: SparkSession, data_dir: str, lake_dir: str | N
     """
     data = open_data(spark, data_dir)
     usage = monitors.named_daily_usage(data.read("stored_entities"), data.read("stored_tenants"))
-    return _kept(usage, data, "gateway_calls", lake_dir)
+    return _kept(usage, data, lake_dir)
+
 
+def _kept(table: LiveTable, data: DataFolder, lake_dir: str | None) -> DataFrame:
+    """The live table after all rows of its source have arrived.
 
-def _kept(table: LiveTable, data: DataFolder, source: str, lake_dir: str | None) -> DataFrame:
-    """The live table after all rows of ``source`` have arrived."""
+    A large source is streamed from where it lies. Only one with too few files is copied into batches.
+    """
     lake = open_lake(data, lake_dir)
-    replay = Replay(f"{lake.root}/_replay/{table.name}", lambda rows: table.start(rows, lake))
-    replay.in_any_order(data.read(source), _ROW_IDS[source])
+    if (in_place := data.read_stream(table.source, BATCHES)) is not None:
+        table.start(in_place, lake).awaitTermination()
+    else:
+        replay = Replay(f"{lake.root}/_replay/{table.name}", lambda rows: table.start(rows, lake))
+        replay.in_any_order(data.read(table.source).select(*table.reads))
     return lake.read(table.name)

@@ -53,6 +53,16 @@ class DataFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def read_stream(self, name: str, batches: int) -> DataFrame | None:
+        """A table's own files as a stream of at least so many ``batches``; None if it has too few of them."""
+        if not Files(self.spark, self.path).exists(f"{name}.parquet"):
+            return None
+        files_per_batch = len(self.read(name).inputFiles()) // batches
+        if not files_per_batch:
+            return None
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{self.path}/{name}.parquet")
+
     def size(self, name: str) -> int:
         """The bytes that a table takes; 0 if it isn't there."""
         files = Files(self.spark, self.path)

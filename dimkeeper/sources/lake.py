@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +89,7 @@ class Snapshot:
         """SQL for the bucket that holds a row's ``customer_id``."""
         return f"int(pmod(xxhash64(bigint(customer_id)), {self.buckets}))"
 
-    def read(self, name: str, buckets: Iterable[int] | None = None) -> DataFrame:
+    def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
         """A table. If it is laid out by customer, ``buckets`` limits which folders are scanned."""
         return self._scan(name, self._paths[name], buckets).select(*self.layouts[name].columns)
 
@@ -106,18 +106,17 @@ class Snapshot:
         added = sorted(set(self._paths[name]).difference(since._paths.get(name, ())))
         return self._scan(name, added).select(*self.layouts[name].columns)
 
-    def _scan(self, name: str, paths: Sequence[str], buckets: Iterable[int] | None = None) -> DataFrame:
+    def _scan(self, name: str, paths: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
         layout, folder = self.layouts[name], f"{self.lake.root}/{name}"
         columns = {**layout.columns, "write_id": "string", **({"customer_bucket": "int"} if layout.by_customer else {})}
-        if not paths:
+        buckets = buckets if layout.by_customer else None
+        if not paths or (buckets is not None and not buckets):
             return no_rows(self.lake.spark, {**columns, "_file": "string", "_file_size": "bigint"})
         schema = ", ".join(f"`{column}` {type_name}" for column, type_name in columns.items())
         reader = self.lake.spark.read.schema(schema).option("basePath", folder)
         rows = reader.parquet(*(f"{folder}/{path}" for path in paths))
         rows = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_size AS _file_size")
-        if buckets is None or not layout.by_customer:
-            return rows
-        return rows.where(f"customer_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.where(f"customer_bucket IN ({', '.join(map(str, buckets))})") if buckets else rows
 
 
 class Transaction(Snapshot):

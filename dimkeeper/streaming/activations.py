@@ -61,4 +61,11 @@ def match_activations(entries: DataFrame) -> DataFrame:
     )
 
 
-ACTIVATION_DELAYS = LiveTable("activation_delay", ENTRY_KEY, _new_entries, _match_batch)
+ACTIVATION_DELAYS = LiveTable(
+    "activation_delay",
+    key=ENTRY_KEY,
+    source="audit_log",
+    reads=[*ENTRY_KEY, "entity_type", "activation_id", "changed_at"],
+    updates=_new_entries,
+    fold=_match_batch,
+)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from dimkeeper.declarations import DEFAULT_TABLES
 from dimkeeper.frames import aggregate
 from dimkeeper.functions.times import utc_day
-from dimkeeper.operators.audit import distinct_entries, logged_events
+from dimkeeper.operators.audit import ENTRY_KEY, distinct_entries, logged_events
 from dimkeeper.operators.events import APPLICABLE, unnest
 from dimkeeper.operators.names import ENTITY_ID, NAME, with_entity_name, with_tenant_name
 from dimkeeper.operators.pages import PAIR, parse_registry_pages
@@ -108,11 +108,38 @@ def named_daily_usage(entities: DataFrame, tenants: DataFrame) -> LiveTable:
         columns = [*table.key, "tenant_name", "workspace_name", "calls", "tokens"]
         upsert_result(transaction, table.name, named.select(*columns), table.key)
 
-    return LiveTable("daily_usage", _USAGE_KEY, _daily_usage, name_and_upsert)
+    return LiveTable(
+        "daily_usage",
+        key=_USAGE_KEY,
+        source="gateway_calls",
+        reads=["call_id", "called_at", *PAIR, "workspace_id", "tokens"],
+        updates=_daily_usage,
+        fold=name_and_upsert,
+    )
 
 
-REGISTRY_HEADS = LiveTable("registry_head", PAIR, _registry_heads)
-ENTITY_STATES = LiveTable("entity_state", [*PAIR, "dimension", "entity_id"], _entity_states)
-POISON_SHARES = LiveTable("poison_share", ["hour_start", "dimension"], _poison_shares)
-CHANGE_VOLUME = LiveTable("change_volume", ["window_start", "entity_type"], _change_volume)
-MASS_DELETE_ALERTS = LiveTable("mass_delete_alert", ["customer_id", "changed_by", "window_start"], _mass_deletes)
+REGISTRY_HEADS = LiveTable("registry_head", key=PAIR, source="registry_pages", reads=["*"], updates=_registry_heads)
+POISON_SHARES = LiveTable(
+    "poison_share", key=["hour_start", "dimension"], source="change_pages", reads=["*"], updates=_poison_shares
+)
+ENTITY_STATES = LiveTable(
+    "entity_state",
+    key=[*PAIR, "dimension", "entity_id"],
+    source="audit_log",
+    reads=[*ENTRY_KEY, "entity_type", "action", "machine_payload"],
+    updates=_entity_states,
+)
+CHANGE_VOLUME = LiveTable(
+    "change_volume",
+    key=["window_start", "entity_type"],
+    source="audit_log",
+    reads=[*ENTRY_KEY, "entity_type", "action", "changed_at"],
+    updates=_change_volume,
+)
+MASS_DELETE_ALERTS = LiveTable(
+    "mass_delete_alert",
+    key=["customer_id", "changed_by", "window_start"],
+    source="audit_log",
+    reads=[*ENTRY_KEY, "entity_type", "action", "changed_at", "changed_by", "machine_payload"],
+    updates=_mass_deletes,
+)

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimkeeper.sources.files import Files
 
+BATCHES = 3
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -23,11 +25,11 @@ class Replay:
 
     folder: str
     start: Callable[[DataFrame], StreamingQuery]
-    batches: int = 3
+    batches: int = BATCHES
 
-    def in_any_order(self, rows: DataFrame, key: str) -> None:
-        """Scatter the rows over the batches by a hash of the SQL ``key``, so that many arrive late."""
-        self.in_batches(rows, f"pmod(xxhash64({key}), {self.batches})")
+    def in_any_order(self, rows: DataFrame) -> None:
+        """Scatter the rows over the batches by a hash, so that many arrive late."""
+        self.in_batches(rows, f"pmod(xxhash64(*), {self.batches})")
 
     def by_cycle(self, pages: DataFrame) -> None:
         """Deliver pages as whole cycles, in rising order."""

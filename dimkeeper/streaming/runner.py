@@ -58,22 +58,24 @@ def upsert_result(
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table with one current row per ``key``, kept from a stream.
+    """A table with one current row per ``key``, kept from a stream of ``source`` rows.
 
-    ``updates`` turns the input into a stream of changed rows. They replace the stored rows of their
-    keys, unless ``fold`` is given to work them into the lake in another way.
+    ``updates`` turns the columns in ``reads`` into a stream of changed rows. They replace the stored
+    rows of their keys, unless ``fold`` is given to work them into the lake in another way.
     """
 
     name: str
     key: Sequence[str]
+    source: str
+    reads: Sequence[str]
     updates: Callable[[DataFrame], DataFrame]
     fold: Callable[[LiveTable, Transaction, DataFrame], None] | None = None
 
-    def start(self, source: DataFrame, lake: Lake, interval: float = 0) -> StreamingQuery:
+    def start(self, rows: DataFrame, lake: Lake, interval: float = 0) -> StreamingQuery:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             self.commit_batch(lake, batch, batch_id)
 
-        return start_stream(self.updates(source), lake, self.name, on_batch, interval)
+        return start_stream(self.updates(rows.select(*self.reads)), lake, self.name, on_batch, interval)
 
     def commit_batch(self, lake: Lake, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch exactly once: its id is committed with its rows, and a repeat is ignored."""

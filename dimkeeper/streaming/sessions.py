@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from dimkeeper.frames import aggregate, union
 from dimkeeper.functions.times import MINUTE, floor_div
-from dimkeeper.operators.audit import distinct_entries
+from dimkeeper.operators.audit import ENTRY_KEY, distinct_entries
 from dimkeeper.sources.lake import Transaction
 from dimkeeper.streaming.runner import LiveTable, upsert_result
 
@@ -58,4 +58,11 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     ).drop("session")
 
 
-ACTOR_SESSIONS = LiveTable("actor_session", [*_ACTOR, "started_at"], _new_entries, _extend_sessions)
+ACTOR_SESSIONS = LiveTable(
+    "actor_session",
+    key=[*_ACTOR, "started_at"],
+    source="audit_log",
+    reads=[*ENTRY_KEY, "action", "changed_at", "changed_by"],
+    updates=_new_entries,
+    fold=_extend_sessions,
+)

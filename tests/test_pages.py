@@ -45,6 +45,7 @@ def test_bodies_are_judged_strictly_and_failed_ones_quarantined(spark, tmp_path)
 
 def test_payloads_keep_their_value_whatever_their_type(spark, tmp_path):
     payloads = ['"text"', '"{\\"a\\":1}"', "5", "[1,null]", '{"a":"é😀","n":12345678901234567890.123456789}']
+    payloads += ['{"z":"{","a":1}', r'{"z":"😀\\😀\"\\uD83D\n"}']
     body = '{"entries":[' + ",".join(f'{{"machine": {payload}, "human": null}}' for payload in payloads) + "]}"
     entries = change_entries_shred(spark, Recording().page("change_pages", body, **REQUEST).write(tmp_path))
     assert rows_of(entries, "position", "machine_payload", "human_payload") == [

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from dimkeeper.declarations import DEFAULT_TABLES
 from dimkeeper.plans.layouts import capture_layouts
 from dimkeeper.plans.setup import set_up
+from dimkeeper.queries.streams import stream_registry_heads
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake, Transaction
 from dimkeeper.sources.landing import Landing
@@ -20,6 +21,7 @@ from dimkeeper.streaming.monitors import CHANGE_VOLUME, ENTITY_STATES, MASS_DELE
 from dimkeeper.streaming.replay import Replay
 from dimkeeper.streaming.sessions import ACTOR_SESSIONS
 from tests.builders import NOON, Recording, rows_of, user
+from tests.comparison import assert_matches_sql
 
 
 def streamed(spark, folder, table, recording):
@@ -122,3 +124,14 @@ def test_a_running_capture_follows_the_landing_folder_past_a_failed_cycle(spark,
     finally:
         stream.stop()
     assert seen == [(2, [("first",)]), (2, [("first",)]), (3, [("second",)])]
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, sample_data, tmp_path):
+    DataFolder(spark, sample_data).read("registry_pages").repartition(6).write.parquet(
+        f"{tmp_path}/registry_pages.parquet"
+    )
+    for _ in range(2):
+        heads = stream_registry_heads(spark, str(tmp_path), f"{tmp_path}/lake")
+        assert_matches_sql(heads, "stream_registry_heads", sample_data)
+    assert Lake(spark, f"{tmp_path}/lake").latest_version() == 3
+    assert not (tmp_path / "lake/_replay").exists()
