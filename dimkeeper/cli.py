@@ -169,5 +169,5 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_query, "--out")
     command.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="data folder or lake to read")
-    command.add_argument("--lake", help="lake for a job that writes (default: a new one in the shared folder)")
+    command.add_argument("--lake", help="lake of its own for a job that writes (default: a new one)")
     return parser

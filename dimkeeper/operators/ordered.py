@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row
 
@@ -90,7 +90,7 @@ def _choose_cuts(placed: DataFrame, row_count: int) -> list[Row]:
     return [
         cut
         for _, members in groupby(in_order, key=lambda row: row["_group"])
-        for cut in list(members)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+        for cut in islice(members, _SAMPLES_PER_SLICE, None, _SAMPLES_PER_SLICE)
     ]
 
 

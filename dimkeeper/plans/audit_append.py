@@ -19,11 +19,13 @@ from dimkeeper.operators.pages import PAIR
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS
 from dimkeeper.plans.apply import PhaseReport
 from dimkeeper.plans.layouts import AUDIT, AUDIT_HEAD
-from dimkeeper.sources.lake import Lake, Transaction
+from dimkeeper.sources.lake import Lake, Snapshot, Transaction
 from dimkeeper.sources.landed import Landed
 
 log = logging.getLogger(__name__)
 
+_RESENT = "lowest_id <= last_change_id"
+
 
 def append_to_audit_log(lake: Lake, landed: Landed) -> PhaseReport:
     """Commit the entries that the audit log lacks, all or none, and touch no reference table or cursor."""
@@ -37,37 +39,33 @@ def append_to_audit_log(lake: Lake, landed: Landed) -> PhaseReport:
 
 def append_audit_rows(transaction: Transaction, cycles: Cycles) -> tuple[DataFrame, Counter[str]]:
     """Write the new audit rows. Returns the cycles that gave any, and the ``inserted`` and ``skipped`` counts."""
-    has_heads = AUDIT_HEAD.name in transaction.layouts
-    heads = transaction.read(AUDIT_HEAD.name) if has_heads else audit_heads(transaction.read(AUDIT.name))
-    resent = "lowest_id <= last_change_id"
-    pairs, seen = checkpoint_measuring(
-        offered_ranges(cycles).join(heads, PAIR, "left" if has_heads else "full"),
-        buckets=f"collect_set(IF({resent}, {transaction.bucket_of_customer}, NULL))",
-        advancing="count_if(highest_id > last_change_id OR last_change_id IS NULL)",
+    pairs, resent = checkpoint_measuring(
+        _with_heads(transaction, offered_ranges(cycles)),
+        buckets=f"collect_set(IF({_RESENT}, {transaction.bucket_of_customer}, NULL))",
     )
-    new_rows = NewAuditRows(cycles, transaction.read(AUDIT.name, seen["buckets"]), pairs.where(resent))
-
-    def count() -> tuple[DataFrame, dict[str, int]]:
-        totals = {"inserted": "coalesce(sum(appended), 0)", "skipped": "coalesce(sum(unauditable), 0)"}
-        return checkpoint_measuring(new_rows.per_cycle(), **totals)
-
-    def write() -> None:
+    new_rows = NewAuditRows(cycles, transaction.read(AUDIT.name, resent["buckets"]), pairs.where(_RESENT))
+    per_cycle, counts = checkpoint_measuring(
+        new_rows.per_cycle(), inserted="coalesce(sum(appended), 0)", skipped="coalesce(sum(unauditable), 0)"
+    )
+    if counts["skipped"]:
+        log.warning("%d entries lack an id, a type or an action and can't be audited", counts["skipped"])
+    if counts["inserted"]:
         transaction.create(AUDIT_HEAD)
-        raised = pairs.selectExpr(*PAIR, "greatest(last_change_id, highest_id) AS last_change_id")
+        heads = pairs.selectExpr(*PAIR, "greatest(last_change_id, highest_id) AS last_change_id")
         in_parallel(
             cycles.spark,
             lambda: transaction.append(AUDIT.name, new_rows.rows()),
-            lambda: transaction.upsert(AUDIT_HEAD.name, raised),
+            lambda: transaction.upsert(AUDIT_HEAD.name, heads),
         )
-
-    # If no pair got beyond its head, only the count tells whether a hole in the log is being filled.
-    (per_cycle, counts), *_ = in_parallel(cycles.spark, count, *([write] if seen["advancing"] else []))
-    if counts["inserted"] and not seen["advancing"]:
-        write()
-    if counts["skipped"]:
-        log.warning("%d entries lack an id, a type or an action and can't be audited", counts["skipped"])
     return per_cycle.where("appended > 0"), Counter(counts)
 
 
 def audit_heads(audit_log: DataFrame) -> DataFrame:
     return aggregate(audit_log, PAIR, "max(change_id) AS last_change_id")
+
+
+def _with_heads(snapshot: Snapshot, ranges: DataFrame) -> DataFrame:
+    """Add ``last_change_id``. The first time, it comes from the log itself, and for all pairs there."""
+    if AUDIT_HEAD.name in snapshot.layouts:
+        return ranges.join(snapshot.read(AUDIT_HEAD.name), PAIR, "left")
+    return ranges.join(audit_heads(snapshot.read(AUDIT.name)), PAIR, "full")

@@ -33,7 +33,7 @@ def run_catalogue_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
     cycles.log_trouble([LIST])
 
     tables = cycles.list_tables
-    gate, _ = in_parallel(cycles.spark, lambda: cycles.gate(revision), lambda: cycles.surviving(LIST))
+    gate, _ = in_parallel(cycles.spark, lambda: cycles.gate(revision), lambda: cycles.failed_cycles(ALL_ENDPOINTS))
     accepted = checkpoint(cycles.accepted_lists(gate))
     global_lists = accepted.where(has_type(table for table in tables if not table.per_tenant))
     cursors = final_list_cursors(global_lists, transaction.read(CATALOGUE_CURSOR.name))

@@ -12,7 +12,7 @@ from threading import Event
 from pyspark.sql import DataFrame
 
 from dimkeeper.declarations import DEFAULT_TABLES, DeclarationError, Declarations
-from dimkeeper.frames import checkpoint, no_rows, union
+from dimkeeper.frames import checkpoint, join_side, no_rows, union
 from dimkeeper.functions.times import iso_text
 from dimkeeper.operators.cursors import advanced_pairs, plan_pulls, registry_start, saved_list_cursors
 from dimkeeper.operators.cycles import STREAM_ENDPOINTS, Cycles
@@ -131,7 +131,10 @@ def _land(
     delivery: Delivery, cycle_id: int, first_page_id: int, cycle: Cycles, endpoint: str, answers: DataFrame, order: str
 ) -> Cycles:
     """Number answers in the order in which they must be applied, write them, and add them to the cycle."""
-    pages = with_running(answers, [], order, earlier=total("1")).selectExpr(
+    # The checkpoint makes every request just once. Only the small columns are ranked, never the bodies.
+    answers = checkpoint(answers.selectExpr("*", "monotonically_increasing_id() AS answer_id"))
+    ranks = with_running(answers.drop("body"), [], order, earlier=total("1")).select("answer_id", "earlier")
+    pages = answers.join(join_side(ranks), "answer_id").selectExpr(
         "*",
         f"'{endpoint}' AS endpoint",
         f"{cycle_id}L AS cycle_id",

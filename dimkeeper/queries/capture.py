@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.declarations import DEFAULT_TABLES, Declarations
@@ -80,9 +81,8 @@ def reference_sync_once(spark: SparkSession, data_dir: str, lake_dir: str | None
     lake = open_lake(data, lake_dir, capture_layouts(DEFAULT_TABLES))
     report = sync(lake, data.landed())
     names, effects = [*(table.name for table in ALL_TABLES), AUDIT.name], ["inserted", "updated", "deleted"]
-    counts = {name: report.stream.counts[name] + report.catalogue.counts[name] for name in names}
-    values = ", ".join(f"('{name}', {', '.join(f'{counts[name][effect]}L' for effect in effects)})" for name in names)
-    received = spark.sql(f"SELECT * FROM VALUES {values} AS received(table_name, {', '.join(effects)})")
+    counts = report.stream.counts | report.catalogue.counts
+    received = _per_table(spark, effects, {name: [counts[name][effect] for effect in effects] for name in names})
     return _table_sizes(lake.snapshot(), names).fillna(0).join(received, "table_name")
 
 
@@ -172,12 +172,18 @@ def first_contact_bootstrap(spark: SparkSession, data_dir: str, lake_dir: str |
 def _table_sizes(snapshot: Snapshot, names: list[str]) -> DataFrame:
     """``row_count`` of each table, empty ones included, and ``flagged_rows`` where it has a flag."""
     flagged = {name: "is_deleted" in snapshot.layouts[name].columns for name in names}
-    zeros = ", ".join(f"('{name}', 0, int({0 if flagged[name] else 'NULL'}))" for name in names)
     rows = [
         snapshot.read(name).selectExpr(
             f"'{name}' AS table_name", "1 AS held", f"int({'is_deleted' if flagged[name] else 'NULL'}) AS flagged"
         )
         for name in names
     ]
-    rows.append(snapshot.lake.spark.sql(f"SELECT * FROM VALUES {zeros} AS zeros(table_name, held, flagged)"))
+    zeros = {name: [0, 0 if flagged[name] else None] for name in names}
+    rows.append(_per_table(snapshot.lake.spark, ["held", "flagged"], zeros))
     return aggregate(union(*rows), ["table_name"], "sum(held) AS row_count", "sum(flagged) AS flagged_rows")
+
+
+def _per_table(spark: SparkSession, columns: list[str], numbers: dict[str, list[int | None]]) -> DataFrame:
+    """A frame of ``table_name`` and some numbers for each table."""
+    rows = [dict(zip(["table_name", *columns], [name, *values], strict=True)) for name, values in numbers.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

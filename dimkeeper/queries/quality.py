@@ -36,7 +36,7 @@ def poison_entry_quarantine(spark: SparkSession, data_dir: str, lake_dir: str |
     """
     data = open_data(spark, data_dir)
     reasons = ", ".join(f"CASE WHEN {applies} THEN '{fault}' END" for fault, applies in _FAULTS.items())
-    faulty = (
+    faulty = join_side(
         entries_with_events(stream_cycles(data, STREAM_TABLES, IDENTIFYING_FIELDS).accepted_changes())
         .where(" OR ".join(_FAULTS.values()))
         .selectExpr(
@@ -50,9 +50,9 @@ def poison_entry_quarantine(spark: SparkSession, data_dir: str, lake_dir: str |
         )
     )
     # Only the pages with a fault are parsed again for their raw entries.
-    at_fault = data.read("change_pages").join(join_side(faulty.select("page_id").distinct()), "page_id", "left_semi")
+    at_fault = data.read("change_pages").join(faulty, "page_id", "left_semi")
     raw = parse_change_pages(at_fault, "variant").selectExpr("page_id", "posexplode(sent) AS (position, sent_entry)")
-    quarantined = faulty.join(raw, ["page_id", "position"], "left").selectExpr(
+    quarantined = raw.join(faulty, ["page_id", "position"]).selectExpr(
         *faulty.columns, "coalesce(to_json(sent_entry), 'null') AS entry"
     )
     return publish(open_lake(data, lake_dir), "entry_quarantine", quarantined, ["page_id", "position"]).drop("entry")

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -42,10 +43,18 @@ def start_stream(
     If the interval isn't positive, the stream takes what has arrived and stops. Its checkpoint lies
     in the lake, so starting it again goes on where it left off.
     """
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        # Every use of a batch would run the stream's whole plan again, with no columns pruned and
+        # without adaptive execution. Written out once, it is an ordinary table of the lake's session.
+        with scratch_folder(lake.spark) as folder:
+            batch.write.parquet(folder)
+            on_batch(lake.spark.read.schema(batch.schema).parquet(folder), batch_id)
+
     trigger = {"processingTime": f"{int(interval * 1000)} milliseconds"} if interval > 0 else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{lake.root}/_streams/{name}")
     with _state_settings(rows.sparkSession, _STATE_CONF | (_LOCAL_DISK_CONF if lake.files.on_local_disk else {})):
-        return writer.foreachBatch(on_batch).trigger(**trigger).start()
+        return writer.foreachBatch(hand_over).trigger(**trigger).start()
 
 
 def upsert_result(
@@ -72,27 +81,20 @@ class LiveTable:
     fold: Callable[[LiveTable, Transaction, DataFrame], None] | None = None
 
     def start(self, rows: DataFrame, lake: Lake, interval: float = 0) -> StreamingQuery:
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.commit_batch(lake, batch, batch_id)
+        updates = self.updates(rows.select(*self.reads))
+        return start_stream(updates, lake, self.name, partial(self.commit_batch, lake), interval)
 
-        return start_stream(self.updates(rows.select(*self.reads)), lake, self.name, on_batch, interval)
-
-    def commit_batch(self, lake: Lake, batch: DataFrame, batch_id: int) -> None:
+    def commit_batch(self, lake: Lake, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch exactly once: its id is committed with its rows, and a repeat is ignored."""
-        # Writing the batch out runs its stateful plan once, as Spark requires even of a repeat, and
-        # takes the rest of the work out of the stream's session, where adaptive execution is off.
-        with scratch_folder(lake.spark) as folder:
-            batch.write.parquet(folder)
-            transaction, mark = lake.begin(), f"{self.name}_batch"
-            if batch_id <= transaction.marks.get(mark, -1):
-                return
-            rows = lake.spark.read.schema(batch.schema).parquet(folder)
-            if self.fold is None:
-                upsert_result(transaction, self.name, rows, self.key)
-            else:
-                self.fold(self, transaction, rows)
-            transaction.marks[mark] = batch_id
-            transaction.commit()
+        transaction, mark = lake.begin(), f"{self.name}_batch"
+        if batch_id <= transaction.marks.get(mark, -1):
+            return
+        if self.fold is None:
+            upsert_result(transaction, self.name, rows, self.key)
+        else:
+            self.fold(self, transaction, rows)
+        transaction.marks[mark] = batch_id
+        transaction.commit()
 
 
 @contextmanager

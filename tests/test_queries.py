@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -47,3 +49,8 @@ def test_only_estimates_and_the_poll_lack_sql():
         "live_api_capture",
         "unusual_actor_model",
     }
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)
