@@ -1,10 +1,10 @@
-"""Merge changes into the lake's reference tables, and report what a phase did."""
+"""Merge changes into the lake's reference tables."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,26 +22,6 @@ _KEY_HASH = f"xxhash64({', '.join(ROW_KEY)})"
 _KEY_HASH_BYTES = 32
 
 
-@dataclass
-class PhaseReport:
-    """Rows ``inserted``, ``updated``, ``deleted`` and ``skipped`` per table, and whether they were committed."""
-
-    counts: dict[str, Counter[str]] = field(default_factory=lambda: defaultdict(Counter))
-    committed: bool = False
-
-    def add(self, counts: Mapping[str, Mapping[str, int]]) -> None:
-        for table, counted in counts.items():
-            self.counts[table].update(counted)
-
-    def __str__(self) -> str:
-        tables = [
-            f"{table} " + " ".join(f"{what}={number}" for what, number in counted.items() if number)
-            for table, counted in self.counts.items()
-            if counted.total()
-        ]
-        return f"{'committed' if self.committed else 'nothing to commit'}{''.join(f'; {line}' for line in tables)}"
-
-
 @dataclass(frozen=True)
 class Applied:
     """A merge's ``transitions``, the ``changed_rows`` they amount to, and their ``counts`` per table."""

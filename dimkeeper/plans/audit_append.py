@@ -7,7 +7,6 @@ sent ids again is the log looked into, and then only in that pair's bucket.
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -17,24 +16,19 @@ from dimkeeper.operators.audit import NewAuditRows, offered_ranges
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS
-from dimkeeper.plans.apply import PhaseReport
 from dimkeeper.plans.layouts import AUDIT, AUDIT_HEAD
+from dimkeeper.plans.report import PhaseReport
 from dimkeeper.sources.lake import Lake, Snapshot, Transaction
 from dimkeeper.sources.landed import Landed
 
-log = logging.getLogger(__name__)
-
 _RESENT = "lowest_id <= last_change_id"
 
 
 def append_to_audit_log(lake: Lake, landed: Landed) -> PhaseReport:
     """Commit the entries that the audit log lacks, all or none, and touch no reference table or cursor."""
-    transaction, report = lake.begin(), PhaseReport()
+    transaction = lake.begin()
     _, counts = append_audit_rows(transaction, Cycles(landed, entry_fields=IDENTIFYING_FIELDS))
-    report.add({AUDIT.name: counts})
-    report.committed = transaction.commit()
-    log.info("audit append: %s", report)
-    return report
+    return PhaseReport({AUDIT.name: counts}).commit(transaction, "audit append")
 
 
 def append_audit_rows(transaction: Transaction, cycles: Cycles) -> tuple[DataFrame, Counter[str]]:
@@ -47,8 +41,6 @@ def append_audit_rows(transaction: Transaction, cycles: Cycles) -> tuple[DataFra
     per_cycle, counts = checkpoint_measuring(
         new_rows.per_cycle(), inserted="coalesce(sum(appended), 0)", skipped="coalesce(sum(unauditable), 0)"
     )
-    if counts["skipped"]:
-        log.warning("%d entries lack an id, a type or an action and can't be audited", counts["skipped"])
     if counts["inserted"]:
         transaction.create(AUDIT_HEAD)
         heads = pairs.selectExpr(*PAIR, "greatest(last_change_id, highest_id) AS last_change_id")

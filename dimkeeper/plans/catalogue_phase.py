@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from dimkeeper.frames import checkpoint, in_parallel
 from dimkeeper.operators.cursors import final_list_cursors
 from dimkeeper.operators.cycles import ALL_ENDPOINTS, Cycles, has_type
 from dimkeeper.operators.events import list_changes, unnest
-from dimkeeper.plans.apply import PhaseReport, apply_changes, count_poison, unread_cycles
+from dimkeeper.plans.apply import apply_changes, count_poison, unread_cycles
 from dimkeeper.plans.layouts import CATALOGUE_CURSOR, CATALOGUE_REVISION, read_single_value, write_single_value
+from dimkeeper.plans.report import PhaseReport
 from dimkeeper.sources.lake import Lake, Transaction
 from dimkeeper.sources.landed import LIST
 
-log = logging.getLogger(__name__)
-
 CATALOGUE_MARK = "catalogue_cycle"
 
 
@@ -25,7 +22,7 @@ def run_catalogue_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
 
     Snapshots and deltas merge alike: only a tombstone deletes, never absence from a list.
     """
-    transaction, report = lake.begin(), PhaseReport()
+    transaction = lake.begin()
     cycles = cycles.where(unread_cycles(transaction, CATALOGUE_MARK))
     _, revision = in_parallel(
         cycles.spark, lambda: cycles.tallies(ALL_ENDPOINTS), lambda: read_single_value(transaction, CATALOGUE_REVISION)
@@ -44,14 +41,10 @@ def run_catalogue_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
         lambda: transaction.upsert(CATALOGUE_CURSOR.name, cursors.where("has_moved")),
         lambda: save_revision(transaction, gate, revision),
     )
-    report.add(applied.counts)
-    report.add(skipped)
 
     if applied.any or transaction.has_changes:
         transaction.marks[CATALOGUE_MARK] = cycles.last_cycle_id(ALL_ENDPOINTS)
-    report.committed = transaction.commit()
-    log.info("catalogue phase: %s", report)
-    return report
+    return PhaseReport(applied.counts, skipped).commit(transaction, "catalogue phase")
 
 
 def save_revision(transaction: Transaction, gate: DataFrame, saved: int | None) -> None:

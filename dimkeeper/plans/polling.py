@@ -18,7 +18,6 @@ from dimkeeper.operators.cursors import advanced_pairs, plan_pulls, registry_sta
 from dimkeeper.operators.cycles import STREAM_ENDPOINTS, Cycles
 from dimkeeper.operators.ordered import total, with_running
 from dimkeeper.operators.pages import PAIR
-from dimkeeper.plans.apply import PhaseReport
 from dimkeeper.plans.catalogue_phase import run_catalogue_phase
 from dimkeeper.plans.layouts import (
     CATALOGUE_CURSOR,
@@ -27,8 +26,9 @@ from dimkeeper.plans.layouts import (
     REGISTRY_CURSOR,
     read_single_value,
 )
+from dimkeeper.plans.report import PhaseReport, SyncReport
 from dimkeeper.plans.stream_phase import run_stream_phase
-from dimkeeper.plans.sync import SyncReport, cycles_for
+from dimkeeper.plans.sync import cycles_for
 from dimkeeper.sources.api import Api
 from dimkeeper.sources.lake import Lake, Snapshot
 from dimkeeper.sources.landed import CHANGES, LIST, PAGE_COLUMNS, REGISTRY, Landed

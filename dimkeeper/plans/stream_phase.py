@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from dimkeeper.frames import aggregate, checkpoint, in_parallel
@@ -11,33 +9,28 @@ from dimkeeper.operators.cursors import COMMITS, commit_decisions, cursor_moves,
 from dimkeeper.operators.cycles import STREAM_ENDPOINTS, Cycles
 from dimkeeper.operators.events import page_winners, stream_changes
 from dimkeeper.operators.pages import PAIR
-from dimkeeper.plans.apply import PhaseReport, apply_changes, count_poison, unread_cycles
+from dimkeeper.plans.apply import apply_changes, count_poison, unread_cycles
 from dimkeeper.plans.audit_append import append_audit_rows
 from dimkeeper.plans.layouts import AUDIT, CHANGE_CURSOR, REGISTRY_CURSOR, write_single_value
+from dimkeeper.plans.report import PhaseReport
 from dimkeeper.sources.lake import Lake, Transaction
 
-log = logging.getLogger(__name__)
-
 STREAM_MARK = "stream_cycle"
 
 
 def run_stream_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
     """Capture the cycles that the lake hasn't seen, and commit if that changed anything."""
     transaction = lake.begin()
-    report = stage_stream_phase(transaction, cycles)
-    report.committed = transaction.commit()
-    log.info("stream phase: %s", report)
-    return report
+    return stage_stream_phase(transaction, cycles).commit(transaction, "stream phase")
 
 
 def stage_stream_phase(transaction: Transaction, cycles: Cycles) -> PhaseReport:
     """Do all writes of the phase, short of committing them."""
-    report = PhaseReport()
     cycles = cycles.where(unread_cycles(transaction, STREAM_MARK))
     registry, changes = cycles.tallies(STREAM_ENDPOINTS)
     cycles.log_trouble(STREAM_ENDPOINTS)
     if not registry.items and not changes.pages:
-        return report
+        return PhaseReport()
 
     accepted, tables = cycles.accepted_changes(), cycles.stream_tables
     applied, skipped, (audited, audit_counts), moves = in_parallel(
@@ -47,15 +40,13 @@ def stage_stream_phase(transaction: Transaction, cycles: Cycles) -> PhaseReport:
         lambda: append_audit_rows(transaction, cycles),
         lambda: save_cursor_moves(transaction, cursor_moves(pulls(cycles), transaction.read(CHANGE_CURSOR.name))),
     )
-    for counts in (applied.counts, skipped, {AUDIT.name: audit_counts}):
-        report.add(counts)
 
     committing = commit_decisions(cycles, applied.transitions, audited, moves).where(COMMITS)
     if last := committing.orderBy("cycle_id", ascending=False).first():
         write_single_value(transaction, REGISTRY_CURSOR, last["registry_end"])
     if applied.any or transaction.has_changes:
         transaction.marks[STREAM_MARK] = cycles.last_cycle_id(STREAM_ENDPOINTS)
-    return report
+    return PhaseReport(applied.counts, skipped, {AUDIT.name: audit_counts})
 
 
 def save_cursor_moves(transaction: Transaction, moves: DataFrame) -> DataFrame:

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from dimkeeper.declarations import DEFAULT_TABLES, Declarations
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS
 from dimkeeper.operators.stacking import Stack
-from dimkeeper.plans.apply import PhaseReport, unread_cycles
+from dimkeeper.plans.apply import unread_cycles
 from dimkeeper.plans.catalogue_phase import CATALOGUE_MARK, run_catalogue_phase
+from dimkeeper.plans.report import PhaseReport, SyncReport
 from dimkeeper.plans.stream_phase import STREAM_MARK, run_stream_phase
 from dimkeeper.sources.lake import Lake
 from dimkeeper.sources.landed import Landed
 
 
-@dataclass(frozen=True)
-class SyncReport:
-    stream: PhaseReport
-    catalogue: PhaseReport
-
-
 def cycles_for(landed: Landed, declarations: Declarations) -> Cycles:
     """Landed pages, set to be parsed with everything that the two phases need."""
     return Cycles(

@@ -79,9 +79,8 @@ def reference_sync_once(spark: SparkSession, data_dir: str, lake_dir: str | None
     """
     data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, capture_layouts(DEFAULT_TABLES))
-    report = sync(lake, data.landed())
+    counts = sync(lake, data.landed()).counts
     names, effects = [*(table.name for table in ALL_TABLES), AUDIT.name], ["inserted", "updated", "deleted"]
-    counts = report.stream.counts | report.catalogue.counts
     received = _per_table(spark, effects, {name: [counts[name][effect] for effect in effects] for name in names})
     return _table_sizes(lake.snapshot(), names).fillna(0).join(received, "table_name")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,14 @@ from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.events import list_changes, stream_changes, unnest
 from dimkeeper.operators.merge import merge, with_update_counts
 from dimkeeper.operators.stacking import ROW_KEY, Stack
-from dimkeeper.plans.apply import PhaseReport, apply_changes, count_poison
+from dimkeeper.plans.apply import apply_changes, count_poison
 from dimkeeper.plans.layouts import reference_layout
 from dimkeeper.plans.maintenance import rebuild
+from dimkeeper.plans.report import PhaseReport
 from dimkeeper.queries.common import accepted_changes, default_tables, gated_lists, open_data, open_lake, stream_cycles
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake
 
-log = logging.getLogger(__name__)
-
 DECLARED = parse_declarations(files(__package__).joinpath("declared_tables.toml").read_text(encoding="utf-8"))
 
 
@@ -107,7 +105,7 @@ def _capture_stream_table(data: DataFolder, lake_dir: str | None, name: str) ->
 
 def _capture(lake: Lake, tables: Stack, pages: DataFrame, changes: DataFrame) -> DataFrame:
     """Create the tables if need be, commit the changes of ``pages`` to them, and return the transitions."""
-    transaction, report = lake.begin(), PhaseReport()
+    transaction = lake.begin()
     for table in tables:
         transaction.create(reference_layout(table))
     applied, poison = in_parallel(
@@ -115,8 +113,5 @@ def _capture(lake: Lake, tables: Stack, pages: DataFrame, changes: DataFrame) ->
         lambda: apply_changes(transaction, tables, changes),
         lambda: count_poison(unnest(pages, "events")),
     )
-    report.add(applied.counts)
-    report.add(poison)
-    report.committed = transaction.commit()
-    log.info("declared tables: %s", report)
+    PhaseReport(applied.counts, poison).commit(transaction, "declared tables")
     return applied.transitions

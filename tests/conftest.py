@@ -20,7 +20,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     }
-    session = build_session("local[*]", conf)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

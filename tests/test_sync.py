@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 
+from dimkeeper.declarations import DEFAULT_TABLES
+from dimkeeper.plans.layouts import capture_layouts
+from dimkeeper.plans.setup import set_up
+from dimkeeper.plans.sync import sync
 from dimkeeper.queries import equivalent_sql
 from dimkeeper.queries.capture import catalogue_list_sync, lake_tables_setup, reference_sync_once
 from dimkeeper.queries.streams import reference_sync_continuous
+from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake
+from dimkeeper.sources.landed import Landed
 from tests.builders import Recording, rows_of
 from tests.comparison import run_sql
 from tests.messy import messy_recording
@@ -32,6 +39,24 @@ def test_batches_with_restarts_leave_every_table_as_one_run_does(spark, tmp_path
     assert contents(Lake(spark, str(tmp_path))) == contents(lake)
 
 
+def test_tasks_that_die_halfway_change_neither_tables_nor_counts(spark, tmp_path, synced_once):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    folder, unharmed = synced_once
+    data, lake = DataFolder(spark, folder), Lake(spark, str(tmp_path))
+    set_up(lake, capture_layouts(DEFAULT_TABLES), data)
+    pages = data.landed().combined().repartition(spark.sparkContext.defaultParallelism, "page_id")
+    report = sync(lake, Landed.split(pages.mapInArrow(die_on_first_attempt, pages.schema)))
+
+    assert contents(lake) == contents(unharmed)
+    for expected in run_sql(equivalent_sql("reference_sync_once"), folder).to_pylist():
+        for effect in ("inserted", "updated", "deleted"):
+            assert report.counts[expected["table_name"]][effect] == expected[effect]
+
+
 def test_the_phases_commit_separately_and_a_second_run_adds_nothing(spark, synced_once):
     data, lake = synced_once
     assert [sorted(lake.snapshot(version).marks) for version in (1, 2, 3)] == [
