@@ -64,7 +64,13 @@ def _poll(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Poll the API, land its answers and capture them."""
     lake, api = _prepared_lake(spark, arguments), HttpApi(spark, arguments.api, connections=arguments.connections)
     landing = Landing(spark, arguments.landing) if arguments.landing else Landing.inside(lake)
-    repeat(Poller(lake, api, landing, arguments.tables, tuple(arguments.global_pair)).poll, arguments.interval)
+    poller = Poller(lake, api, landing, arguments.tables, tuple(arguments.global_pair))
+
+    def cycle() -> None:
+        if poller.poll().voided:
+            raise ConnectionError(f"{arguments.api} gave a failed answer; it is kept in {landing.files.root}")
+
+    repeat(cycle, arguments.interval)
 
 
 def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -99,6 +99,9 @@ class Cycles:
         in_parallel(self.spark, *(partial(self._parse, name) for name in endpoints if name not in self._parsed))
         return [self._parsed[name][1] for name in endpoints]
 
+    def any_failed(self, endpoints: Sequence[str]) -> bool:
+        return any(tally.failed for tally in self.tallies(endpoints))
+
     def log_trouble(self, endpoints: Sequence[str]) -> None:
         """Warn of the failed and the gone pages at the endpoints."""
         for endpoint, tally in zip(endpoints, self.tallies(endpoints), strict=True):
@@ -121,7 +124,7 @@ class Cycles:
 
     def without_failed(self, rows: DataFrame, endpoints: Sequence[str] = STREAM_ENDPOINTS) -> DataFrame:
         """Drop the rows of the ``failed_cycles``."""
-        if not any(tally.failed for tally in self.tallies(endpoints)):
+        if not self.any_failed(endpoints):
             return rows
         return rows.join(self.failed_cycles(endpoints), "cycle_id", "left_anti")
 

@@ -79,13 +79,13 @@ class Poller:
             pulls = checkpoint(plan_pulls(heads, before.read(CHANGE_CURSOR.name)))
             cycle = land(cycle, CHANGES, self.api.changes(pulls), "array(pull_rank, request_offset)")
         stream_report = run_stream_phase(self.lake, cycle)
-        if not self.declarations.lists or any(tally.failed for tally in cycle.tallies(STREAM_ENDPOINTS)):
-            return SyncReport(stream_report, PhaseReport())
+        if (voided := cycle.any_failed(STREAM_ENDPOINTS)) or not self.declarations.lists:
+            return SyncReport(stream_report, PhaseReport(), voided)
 
         started_at = f"TIMESTAMP '{self.clock().isoformat()}' AS fetched_at"
         lists = self.api.lists(self._list_requests(self.lake.snapshot(), cycle))
         cycle = land(cycle, LIST, lists.selectExpr("* EXCEPT (fetched_at)", started_at), f"array({', '.join(PAIR)})")
-        return SyncReport(stream_report, run_catalogue_phase(self.lake, cycle))
+        return SyncReport(stream_report, run_catalogue_phase(self.lake, cycle), cycle.any_failed([LIST]))
 
     def _list_requests(self, snapshot: Snapshot, cycle: Cycles) -> DataFrame:
         """A snapshot of each per-tenant type for every known pair, and the global types if the gate is open."""

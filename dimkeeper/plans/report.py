@@ -47,8 +47,11 @@ class PhaseReport:
 
 @dataclass(frozen=True)
 class SyncReport:
+    """Both phases. For a poll, ``voided`` says that a failed answer cost it at least one of them."""
+
     stream: PhaseReport
     catalogue: PhaseReport
+    voided: bool = False
 
     @property
     def counts(self) -> dict[str, Counter[str]]:

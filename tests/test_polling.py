@@ -6,10 +6,12 @@ import io
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
+from functools import partial
 from threading import Event
 
 import pytest
 
+from dimkeeper import cli
 from dimkeeper.declarations import DEFAULT_TABLES
 from dimkeeper.operators.pages import MAX_PAGES_PER_PULL
 from dimkeeper.plans.layouts import capture_layouts
@@ -174,6 +176,13 @@ def test_without_a_positive_interval_one_cycle_runs_and_its_failure_surfaces(int
         repeat(lambda: 1 / 0, interval)
 
 
+def test_a_single_poll_fails_loudly_when_the_source_is_down(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpApi", partial(HttpApi, transport=Answers({registry_url(1): 503})))
+    with pytest.raises(ConnectionError, match="failed answer"):
+        cli.main(["poll", "--lake", str(tmp_path), "--api", BASE, "--interval", "0"], spark)
+    assert rows_of(Landing.inside(Lake(spark, str(tmp_path))).read(), "status") == [(503,)]
+
+
 def test_repeating_goes_on_after_a_failure():
     stop, outcomes = Event(), [OSError("source down"), None]
 
