@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame
 from dimkeeper.functions.documents import fits, is_json, parse, parse_each, parse_sealed, unsealed
 from dimkeeper.functions.values import as_flag, as_integer
 
-# Limits of the API's paging: entries asked for per page, and pages read in one pull.
+# The most entries that the API puts on a page.
 PAGE_SIZE = 1000
-MAX_PAGES_PER_PULL = 10_000
 
 HTTP_OK = 200
 HTTP_GONE = 410

@@ -12,7 +12,7 @@ from dimkeeper.functions.times import utc_day
 from dimkeeper.operators.cursors import FIRST_OFFSET
 from dimkeeper.operators.cycles import ALL_ENDPOINTS, Cycles
 from dimkeeper.operators.ordered import latest, upcoming, with_running
-from dimkeeper.operators.pages import FAILED, GONE, HTTP_OK, MAX_PAGES_PER_PULL, PAGE_SIZE, PAIR
+from dimkeeper.operators.pages import FAILED, GONE, HTTP_OK, PAGE_SIZE, PAIR
 from dimkeeper.operators.shred import shred_change_pages
 from dimkeeper.plans.layouts import capture_layouts
 from dimkeeper.plans.polling import Poller
@@ -24,6 +24,9 @@ from dimkeeper.sources.recorded import RecordedApi
 
 log = logging.getLogger(__name__)
 
+# Pages may have been landed by a poller that ends a pull after this many. This library's doesn't.
+_COMMON_PAGE_CAP = 10_000
+
 
 def landed_files_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land all answers as JSON lines by endpoint and day, load them back, and take stock of each folder.
@@ -134,7 +137,7 @@ def pull_paging_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_by(request_offset, page_id) AS first_offset",
         "count_if(request_offset != previous.end_offset) AS chain_breaks",
         f"""coalesce(
-            max_by({ending}, page_id), IF(count(*) >= {MAX_PAGES_PER_PULL}, 'page_cap', 'unfinished')
+            max_by({ending}, page_id), IF(count(*) >= {_COMMON_PAGE_CAP}, 'page_cap', 'unfinished')
         ) AS stop_reason""",
     )
 

@@ -13,7 +13,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
-from functools import partial
+from functools import cache, partial
 from typing import Any, Protocol
 from urllib.parse import urlencode
 
@@ -23,9 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dimkeeper.frames import no_rows
-from dimkeeper.operators.pages import HTTP_OK, MAX_PAGES_PER_PULL, PAGE_SIZE, PAIR
+from dimkeeper.operators.pages import HTTP_OK, PAGE_SIZE, PAIR
 
-TIMEOUT_SECONDS = 30
+CONNECT_TIMEOUT_SECONDS = 10
+READ_TIMEOUT_SECONDS = 30
 ANSWER_COLUMNS = {"request_offset": "bigint", "fetched_at": "timestamp", "status": "int", "body": "string"}
 
 Response = tuple[int | None, str | None]
@@ -48,18 +49,47 @@ class Api(Protocol):
         """All registry pages from an offset on."""
 
     def changes(self, pulls: DataFrame) -> DataFrame:
-        """All change pages of each pair in ``pulls``, from its ``from_offset`` on."""
+        """All change pages of each pair in ``pulls``, from its ``from_offset`` until its ``head`` is passed."""
 
     def lists(self, requests: DataFrame) -> DataFrame:
         """The list for each ``object_type`` and pair; a delta where ``updated_since`` isn't null."""
 
 
+class _ReadTimeout:
+    """Gives a connection longer to answer than it had to connect."""
+
+    def connect(self) -> None:
+        super().connect()
+        self.sock.settimeout(READ_TIMEOUT_SECONDS)
+
+
+class _PlainConnection(_ReadTimeout, http.client.HTTPConnection):
+    pass
+
+
+class _SecureConnection(_ReadTimeout, http.client.HTTPSConnection):
+    pass
+
+
+class _Handler(urllib.request.HTTPSHandler, urllib.request.HTTPHandler):
+    def http_open(self, request: urllib.request.Request) -> http.client.HTTPResponse:
+        return self.do_open(_PlainConnection, request)
+
+    def https_open(self, request: urllib.request.Request) -> http.client.HTTPResponse:
+        return self.do_open(_SecureConnection, request)
+
+
+@cache
+def _opener() -> urllib.request.OpenerDirector:
+    return urllib.request.build_opener(_Handler)
+
+
 def http_get(url: str) -> Response:
     """Status and body of a GET request; both are None if no usable response came."""
     request = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
         try:
-            response = urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS)
+            response = _opener().open(request, timeout=CONNECT_TIMEOUT_SECONDS)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
@@ -118,7 +148,7 @@ def _registry_pages(get: Callable[..., Request], request: Request) -> Iterator[R
 
 def _change_pages(get: Callable[..., Request], request: Request) -> Iterator[Request]:
     pair = {"customerId": request["customer_id"], "tenantId": request["tenant_id"]}
-    return walk_pages(partial(get, "changes", **pair, view="BOTH"), request["from_offset"])
+    return walk_pages(partial(get, "changes", **pair, view="BOTH"), request["from_offset"], request["head"])
 
 
 def _list_page(get: Callable[..., Request], request: Request) -> Iterator[Request]:
@@ -126,17 +156,17 @@ def _list_page(get: Callable[..., Request], request: Request) -> Iterator[Reques
     yield get(f"{request['object_type']}/list", **pair, updatedSince=request["updated_since"])
 
 
-def walk_pages(get: Callable[..., Request], offset: int) -> Iterator[Request]:
-    """The answers from ``offset`` on, while each promises more and moves forward.
+def walk_pages(get: Callable[..., Request], offset: int, head: int = _MAX_OFFSET) -> Iterator[Request]:
+    """The answers from ``offset`` on, while each promises more, moves forward and hasn't passed ``head``.
 
-    The page limit ends a pull of a source that never stops. The cursor is saved where the pull got
-    to, and the next cycle reads on from there.
+    The head ends the pull of a stream that never stops. That loses nothing, since the registry names
+    a pair again for every change beyond the head that it reported.
     """
-    for _ in range(MAX_PAGES_PER_PULL):
+    while True:
         answer = get(startOffset=offset, limit=PAGE_SIZE)
         yield {**answer, "request_offset": offset}
         following = _following_offset(answer)
-        if following is None or not offset < following <= _MAX_OFFSET:
+        if following is None or not offset < following <= head:
             return
         offset = following
 

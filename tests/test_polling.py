@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import io
+import socket
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
 from functools import partial
 from threading import Event
+from unittest.mock import Mock
+from urllib.parse import parse_qs, urlparse
 
 import pytest
 
 from dimkeeper import cli
 from dimkeeper.declarations import DEFAULT_TABLES
-from dimkeeper.operators.pages import MAX_PAGES_PER_PULL
 from dimkeeper.plans.layouts import capture_layouts
 from dimkeeper.plans.polling import Poller, repeat
 from dimkeeper.plans.setup import set_up
@@ -142,14 +144,14 @@ def test_a_poll_of_recorded_answers_asks_only_for_what_is_unread(spark, tmp_path
     [
         (200, lambda offset: paged([], offset + 1, has_more=offset < 3), 3),
         (200, lambda offset: paged([], offset, has_more=True), 1),
-        (200, lambda offset: paged([], offset + 1, has_more=True), MAX_PAGES_PER_PULL),
+        (200, lambda offset: paged([], offset + 1, has_more=True), 12_000),
         (200, lambda offset: paged([], 2**63, has_more=True), 1),
         (500, lambda offset: paged([], offset + 1, has_more=True), 1),
         *((200, lambda _, body=body: body, 1) for body in (None, "", "[]", "<html>", '{"hasMore":true}')),
     ],
 )
 def test_paging_stops(status, body_at, pages):
-    answers = walk_pages(lambda **query: {"status": status, "body": body_at(query["startOffset"])}, 1)
+    answers = walk_pages(lambda **query: {"status": status, "body": body_at(query["startOffset"])}, 1, head=12_000)
     assert [answer["request_offset"] for answer in answers] == list(range(1, pages + 1))
 
 
@@ -162,14 +164,39 @@ def test_paging_stops(status, body_at, pages):
     ],
 )
 def test_a_failed_request_is_an_answer_too(monkeypatch, error, answer):
-    def urlopen(request, timeout):
-        assert (request.get_header("Accept"), timeout) == ("application/json", 30)
+    def refuse(opener, request, timeout):
+        assert request.get_header("Accept") == "application/json"
         raise error
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(urllib.request.OpenerDirector, "open", refuse)
     assert http_get(BASE) == answer
 
 
+def test_connecting_has_ten_seconds_and_answering_thirty(monkeypatch):
+    connect = Mock()
+    connect.return_value.makefile.return_value = io.BytesIO(b"HTTP/1.1 200 OK\r\n\r\n{}")
+    monkeypatch.setattr(socket, "create_connection", connect)
+    assert http_get("http://source.example/api") == (200, "{}")
+    assert connect.call_args.args[1] == 10
+    connect.return_value.settimeout.assert_called_once_with(30)
+
+
+def endless_stream(url):
+    """One change on every page, and always a further page. The registry has seen 10,005 of them."""
+    offset = int(parse_qs(urlparse(url).query)["startOffset"][0])
+    if "/cursors" in url:
+        return 200, registry_body([(1, 2, 10_005)], 2)
+    return 200, paged([user(offset, "CREATE", offset, "someone")], offset + 1, has_more=True)
+
+
+def test_a_pull_of_any_length_is_captured_up_to_its_head(spark, tmp_path):
+    lake, tables = Lake(spark, str(tmp_path)), DEFAULT_TABLES.only("user")
+    set_up(lake, capture_layouts(tables))
+    Poller(lake, HttpApi(spark, BASE, endless_stream), Landing.inside(lake), tables).poll()
+    assert lake.read("user").count() == lake.read("audit").count() == 10_005
+    assert rows_of(lake.read("change_cursor")) == [(1, 2, 10_006)]
+
+
 @pytest.mark.parametrize("interval", [0, -1])
 def test_without_a_positive_interval_one_cycle_runs_and_its_failure_surfaces(interval):
     with pytest.raises(ZeroDivisionError):
