@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeeper.declarations import DEFAULT_TABLES
 from dimkeeper.frames import aggregate, checkpoint_measuring, join_side, union
 from dimkeeper.functions.times import utc_day
 from dimkeeper.operators.cursors import FIRST_OFFSET
@@ -14,10 +13,7 @@ from dimkeeper.operators.cycles import ALL_ENDPOINTS, Cycles
 from dimkeeper.operators.ordered import latest, upcoming, with_running
 from dimkeeper.operators.pages import FAILED, GONE, HTTP_OK, PAGE_SIZE, PAIR
 from dimkeeper.operators.shred import shred_change_pages
-from dimkeeper.plans.layouts import capture_layouts
-from dimkeeper.plans.polling import Poller
 from dimkeeper.queries.common import open_data, open_lake, publish
-from dimkeeper.sources.api import Api
 from dimkeeper.sources.landed import CHANGES, LIST, REGISTRY
 from dimkeeper.sources.landing import Landing
 from dimkeeper.sources.recorded import RecordedApi
@@ -59,22 +55,6 @@ def landed_files_load(spark: SparkSession, data_dir: str, lake_dir: str | None =
     )
 
 
-def live_api_capture(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, api: Api | None = None
-) -> DataFrame:
-    """Poll once from the saved cursors, capture the cycle, and list the answers that it landed.
-
-    Pass an ``HttpApi`` to poll the source. Without one, the folder's recorded pages answer.
-    """
-    data = open_data(spark, data_dir)
-    lake = open_lake(data, lake_dir, capture_layouts(DEFAULT_TABLES))
-    landing = Landing.inside(lake)
-    Poller(lake, api or RecordedApi(data.landed()), landing).poll()
-    return landing.read().selectExpr(
-        "endpoint", "object_type", *PAIR, "request_offset", "status", "bigint(octet_length(body)) AS body_bytes"
-    )
-
-
 def paged_source_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page through each pair's recorded change stream from its saved offset, and say where and why it stops.
 

@@ -1,46 +1,31 @@
-"""Landed answers standing in for the API, to catch up or to rehearse a poll without the source."""
+"""Page through landed change pages, to catch up from a cursor without asking the source again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dimkeeper.frames import aggregate, checkpoint, join_side, union
+from dimkeeper.frames import checkpoint, join_side, union
 from dimkeeper.operators.chains import visited_nodes
 from dimkeeper.operators.cursors import pulls
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.ordered import greatest, upcoming, with_running
-from dimkeeper.operators.pages import FETCH_ORDER, GONE, PAIR
+from dimkeeper.operators.pages import GONE, PAIR
 from dimkeeper.sources.api import ANSWER_COLUMNS
-from dimkeeper.sources.landed import CHANGES, LIST, REGISTRY, Landed
+from dimkeeper.sources.landed import CHANGES, Landed
 
 
 class RecordedApi:
-    """An ``Api`` that answers from the pages of recorded cycles that didn't fail."""
+    """The change streams, as far as they are in the pages of recorded cycles that didn't fail."""
 
     def __init__(self, recorded: Landed) -> None:
         self._recorded = recorded
         self._cycles = Cycles(recorded)
 
-    def registry(self, start_offset: int) -> DataFrame:
-        """The recorded registry pages that reach beyond an offset."""
-        wanted = self._cycles.surviving(REGISTRY).where(f"end_offset > {int(start_offset)}")
-        return self._recorded.registry.join(wanted, "page_id", "left_semi").select(*ANSWER_COLUMNS)
-
     def changes(self, pulls: DataFrame) -> DataFrame:
         """The pages on each pair's ``walk``."""
         pages = join_side(self.walk(pulls).select(*PAIR, "page_id").join(pulls, PAIR))
         return self._recorded.changes.drop(*PAIR).join(pages, "page_id").select(*pulls.columns, *ANSWER_COLUMNS)
 
-    def lists(self, requests: DataFrame) -> DataFrame:
-        """The last recorded answer to each request; one that was never made gets none."""
-        request_key = ["object_type", *PAIR]
-        last = aggregate(self._cycles.surviving(LIST), request_key, f"max_by(page_id, {FETCH_ORDER}) AS page_id")
-        return (
-            self._recorded.lists.join(join_side(last.join(requests, request_key)), [*request_key, "page_id"])
-            .selectExpr("*", "bigint(NULL) AS request_offset", "started_at AS fetched_at")
-            .select(*requests.columns, *ANSWER_COLUMNS)
-        )
-
     def walk(self, starts: DataFrame) -> DataFrame:
         """Page through each pair's stream from its ``from_offset`` until no answer leads further.
 

@@ -21,11 +21,12 @@ from dimkeeper.plans.polling import Poller, repeat
 from dimkeeper.plans.setup import set_up
 from dimkeeper.plans.sync import sync
 from dimkeeper.plans.views import register_views
-from dimkeeper.queries.landing import live_api_capture
 from dimkeeper.sources.api import HttpApi, http_get, walk_pages
+from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake
 from dimkeeper.sources.landed import Landed
 from dimkeeper.sources.landing import Landing
+from dimkeeper.sources.recorded import RecordedApi
 from tests.builders import NOON, Recording, list_body, paged, registry_body, rows_of, user
 
 BASE = "https://source.example/api"
@@ -128,15 +129,12 @@ def test_replaying_the_landing_folder_gives_the_same_lake(spark, tmp_path, polle
     }
 
 
-def test_a_poll_of_recorded_answers_asks_only_for_what_is_unread(spark, tmp_path):
-    recording = Recording().add("change_cursors", customer_id=1, tenant_id=2, next_change_offset=2)
-    recording.cycle((1, 2, 1), next_seq=2).changes(1, 2, user(1, "CREATE", 9, "read before"))
-    recording.cycle((1, 2, 2), next_seq=3).changes(2, 3, user(2, "CREATE", 10, "unread"))
-    recording.listing("tenant", {"tenantId": 2, "name": "east"}, pair=(1, 2)).add("sync_marks", next_seq_offset=2)
-
-    landed = live_api_capture(spark, recording.write(tmp_path), f"{tmp_path}/lake")
-    assert rows_of(landed, "endpoint", "request_offset") == [("changes", 2), ("list", None), ("registry", 1)]
-    assert rows_of(Lake(spark, f"{tmp_path}/lake").read("user"), "name") == [("unread",)]
+def test_recorded_pages_are_served_from_the_cursor_on(spark, tmp_path):
+    recording = Recording().cycle((1, 2, 1)).changes(1, 2, user(1, "CREATE", 9, "read before"))
+    recording.cycle((1, 2, 2)).changes(2, 3, user(2, "CREATE", 10, "unread"))
+    recorded = RecordedApi(DataFolder(spark, recording.write(tmp_path)).landed())
+    pages = recorded.changes(spark.sql("SELECT 1L AS customer_id, 2L AS tenant_id, 2L AS from_offset"))
+    assert rows_of(pages, "request_offset", "body") == [(2, paged([user(2, "CREATE", 10, "unread")], 3))]
 
 
 @pytest.mark.parametrize(

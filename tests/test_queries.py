@@ -40,13 +40,12 @@ def test_query_equals_its_sql(comparisons, name, data):
     comparisons[name, data].result()
 
 
-def test_only_estimates_and_the_poll_lack_sql():
+def test_only_estimates_lack_sql():
     assert set(QUERIES) - set(EXACT) == {
         "approx_capture_lag",
         "approx_changed_entities",
         "approx_hot_entities",
         "change_volume_forecast",
-        "live_api_capture",
         "unusual_actor_model",
     }
 
