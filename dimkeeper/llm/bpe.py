@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import base64
 import heapq
-import struct
-from collections.abc import Mapping
+from array import array
+from collections.abc import Callable, Mapping, Sized
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -32,10 +33,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _LEAF_BYTES = 8
 _LEAF_IDS = 1024
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 300_000
+_REMEMBERED_WINDOWS = 150_000
 _LONGEST_REMEMBERED = 64
 
 Ranks = Mapping[bytes, int]
+Tokens = tuple[bytes, ...]
+Merge = Callable[[bytes], Tokens]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -58,7 +62,7 @@ class Tokenizer:
         tokens = {rank: token for token, rank in ranks.items()}
         by_id = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._pattern = regex.compile(pattern)
-        # The last part is each worker's own memo of encoded pieces, which lives as long as the vocabulary.
+        # In the last part, each worker keeps its own memo of encoded pieces for as long as the vocabulary.
         self._shared = spark.sparkContext.broadcast((dict(ranks), by_id, {}))
 
     def encode(self, text: Column | str) -> Column:
@@ -91,37 +95,51 @@ class Tokenizer:
         return text_function(both_ways, "ids binary, decoded binary")(text)
 
     def _packed_ids(self, text: bytes) -> bytes:
-        ranks, _, memo = self._shared.value
-
-        def learn(piece: str) -> bytes:
-            data = piece.encode()
-            tokens = [data] if data in ranks else encode_piece(data, ranks)
-            packed = struct.pack(f"<{len(tokens)}I", *map(ranks.get, tokens))
-            if len(memo) >= _REMEMBERED_PIECES:
-                memo.clear()
-            if len(data) <= _LONGEST_REMEMBERED:
-                memo[piece] = packed
-            return packed
-
+        ranks, _, worker = self._shared.value
+        if not worker:
+            merged = _Memo(partial(merge_bytes, ranks=ranks), _REMEMBERED_WINDOWS)
+            worker["ids"] = _Memo(partial(_piece_ids, ranks, merged.__getitem__), _REMEMBERED_PIECES)
         pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-        return b"".join([memo.get(piece) or learn(piece) for piece in pieces])
+        return b"".join(map(worker["ids"].__getitem__, pieces))
+
+
+class _Memo(dict):
+    """Remembers a function's results for short arguments, and starts over when it holds ``size`` of them."""
+
+    def __init__(self, compute: Callable, size: int) -> None:
+        self._compute, self._size = compute, size
+
+    def __missing__(self, key: Sized) -> object:
+        value = self._compute(key)
+        if len(self) >= self._size:
+            self.clear()
+        if len(key) <= _LONGEST_REMEMBERED:
+            self[key] = value
+        return value
+
+
+def _piece_ids(ranks: Ranks, merge: Merge, piece: str) -> bytes:
+    """A piece that is a token needs no merging."""
+    data = piece.encode()
+    tokens = (data,) if data in ranks else encode_piece(data, merge)
+    return array("I", map(ranks.get, tokens)).tobytes()
 
 
-def encode_piece(data: bytes, ranks: Ranks, leaf_bytes: int = _LEAF_BYTES) -> list[bytes]:
-    """The tokens of one piece: the product of its halves' tokens."""
+def encode_piece(data: bytes, merge: Merge, leaf_bytes: int = _LEAF_BYTES) -> Tokens:
+    """The tokens of one piece: the product of its halves' tokens. ``merge`` encodes leaves and windows."""
     if len(data) <= leaf_bytes:
-        return merge_bytes(data, ranks)
+        return merge(data)
     middle = len(data) // 2
-    return join(encode_piece(data[:middle], ranks, leaf_bytes), encode_piece(data[middle:], ranks, leaf_bytes), ranks)
+    return join(encode_piece(data[:middle], merge, leaf_bytes), encode_piece(data[middle:], merge, leaf_bytes), merge)
 
 
-def join(left: list[bytes], right: list[bytes], ranks: Ranks) -> list[bytes]:
+def join(left: Tokens, right: Tokens, merge: Merge) -> Tokens:
     """The product of two encodings."""
     if not left or not right:
         return left or right
     back = ahead = 1
     while True:
-        window = merge_bytes(b"".join(left[-back:] + right[:ahead]), ranks)
+        window = merge(b"".join(left[-back:] + right[:ahead]))
         left_stable = back >= len(left) or window[0] == left[-back]
         right_stable = ahead >= len(right) or window[-1] == right[ahead - 1]
         if left_stable and right_stable:
@@ -130,7 +148,7 @@ def join(left: list[bytes], right: list[bytes], ranks: Ranks) -> list[bytes]:
         ahead *= 1 if right_stable else 2
 
 
-def merge_bytes(data: bytes, ranks: Ranks) -> list[bytes]:
+def merge_bytes(data: bytes, ranks: Ranks) -> Tokens:
     """Encode a leaf or a window: keep merging the two neighbours whose union has the lowest rank."""
     size = len(data)
     end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
@@ -145,7 +163,7 @@ def merge_bytes(data: bytes, ranks: Ranks) -> list[bytes]:
         for low, high in (start_before[start], end), (start, end_of[end]):
             if low >= 0 and high <= size and (rank := ranks.get(data[low:high])) is not None:
                 heapq.heappush(merges, (rank, low, high))
-    return [data[start:end] for start, end in enumerate(end_of[:size]) if end]
+    return tuple(data[start:end] for start, end in enumerate(end_of[:size]) if end)
 
 
 def decode_ids(ids: pa.Array, by_id: pa.Array) -> bytes:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+from functools import partial
 from itertools import product
 
 import pytest
@@ -24,25 +25,26 @@ def library() -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def merge_one_by_one(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+def merge_one_by_one(data: bytes, ranks: dict[bytes, int]) -> tuple[bytes, ...]:
     parts = [bytes([byte]) for byte in data]
     while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         at = min(merges)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts
+    return tuple(parts)
 
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.permutations(MERGES), st.integers(0, len(MERGES)), st.text("ab", max_size=60), st.integers(1, 8))
 def test_the_tree_equals_plain_merging_under_any_ranks(merges, kept, text, leaf_bytes):
     ranks = BYTES | {token: 256 + rank for rank, token in enumerate(merges[:kept])}
-    assert bpe.encode_piece(text.encode(), ranks, leaf_bytes) == merge_one_by_one(text.encode(), ranks)
+    merge = partial(bpe.merge_bytes, ranks=ranks)
+    assert bpe.encode_piece(text.encode(), merge, leaf_bytes) == merge_one_by_one(text.encode(), ranks)
 
 
 def test_a_window_grows_until_the_shift_ends():
-    ranks = BYTES | {b"aa": 256}
-    assert bpe.join([b"a"], [b"aa"] * 20 + [b"b", b"aa"], ranks) == [b"aa"] * 20 + [b"a", b"b", b"aa"]
-    assert bpe.join([], [b"a"], ranks) == bpe.join([b"a"], [], ranks) == [b"a"]
+    merge = partial(bpe.merge_bytes, ranks=BYTES | {b"aa": 256})
+    assert bpe.join((b"a",), (b"aa",) * 20 + (b"b", b"aa"), merge) == (b"aa",) * 20 + (b"a", b"b", b"aa")
+    assert bpe.join((), (b"a",), merge) == bpe.join((b"a",), (), merge) == (b"a",)
 
 
 def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, library):
