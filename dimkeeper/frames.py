@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from dimkeeper.session import BROADCAST_BYTES, new_folder, shared_folder
+from dimkeeper.session import BROADCAST_BYTES, UNSLICED_ROWS, new_folder, shared_folder
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+# Rows are few if this many times as many would still go unsliced.
+_GATHERED_SHARE = 8
 
 
 def aggregate(rows: DataFrame, by: Iterable[str], *aggregates: str) -> DataFrame:
@@ -87,6 +89,17 @@ def _field_bytes(field: StructField) -> str:
     return f"{_FIELD_BYTES} + coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
 
 
+def gathered_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Put rows that are known to be few in one partition, where grouping and ordering them needs no shuffle."""
+    return rows.coalesce(1) if count * _GATHERED_SHARE < UNSLICED_ROWS.of(rows.sparkSession) else rows
+
+
+def checkpoint_gathering(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint_measuring`` for narrow rows: counts them as ``rows``, and gathers them if they are few."""
+    rows, measured = checkpoint_measuring(rows, rows="count(*)", **metrics)
+    return gathered_if_few(rows, measured["rows"]), measured
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to split but costly to parse."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

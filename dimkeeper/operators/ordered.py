@@ -14,7 +14,7 @@ from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row
 
-from dimkeeper.frames import aggregate, checkpoint_measuring, union
+from dimkeeper.frames import aggregate, checkpoint, checkpoint_gathering, gathered_if_few, union
 from dimkeeper.session import UNSLICED_ROWS
 
 # An order that comes before every other: the place of a stored row among the changes to it.
@@ -52,22 +52,34 @@ def total(value: str, *, ahead: bool = False) -> Running:
     return Running("sum", f"bigint({value})", ahead)
 
 
-def with_running(rows: DataFrame, by: Sequence[str], order: str, **columns: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: str,
+    *,
+    keys: DataFrame | None = None,
+    at_most: int | None = None,
+    **columns: Running,
+) -> DataFrame:
     """Add columns that aggregate the other rows on one side of each row in its group.
 
     ``order`` is SQL for an ``array<bigint>``; arrays compare element by element, nulls first. Rows of
     equal order follow each other in no particular way. A column is null where no row on that side
     has a value. With nothing in ``by``, all rows form one group.
+
+    Hot groups are found in a sample, so rows that are costly to compute are checkpointed first. That is
+    spared if they are known to be ``at_most`` a few. It is also spared if ``keys`` is a plain scan with
+    about their groups and order: then only its key columns are sampled, and only hot groups are stored.
     """
-    placed = rows.selectExpr(
-        "*",
-        f"xxhash64({', '.join(by) or 0}) AS _group",
-        # The serial number lets a cut fall between copies of a row. The checkpoint makes it stable.
-        f"named_struct('rank', CAST({order} AS array<bigint>), 'serial', monotonically_increasing_id()) AS _place",
-    )
-    placed, size = checkpoint_measuring(placed, rows="count(*)")
-    group = ["_group", *by]
-    if cuts := _choose_cuts(placed, size["rows"]):
+    placed, cuts, group = _placed(rows, by, order), [], ["_group", *by]
+    if at_most is not None and at_most <= UNSLICED_ROWS.of(rows.sparkSession):
+        placed = gathered_if_few(placed, at_most)
+    elif keys is None:
+        placed, size = checkpoint_gathering(placed)
+        cuts = _choose_cuts(placed, size["rows"])
+    elif cuts := _choose_cuts(_placed(keys, by, order), keys.count()):
+        placed = union(placed.where(f"NOT {_is_hot(cuts)}"), checkpoint(placed.where(_is_hot(cuts))))
+    if cuts:
         placed = _slice_hot_groups(placed, group, cuts, columns)
         group.append("_slice")
         columns = {
@@ -78,6 +90,19 @@ def with_running(rows: DataFrame, by: Sequence[str], order: str, **columns: Runn
     return placed.selectExpr("*", *results).where("_place IS NOT NULL").selectExpr(*rows.columns, *columns)
 
 
+def _placed(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        f"xxhash64({', '.join(by) or 0}) AS _group",
+        # The serial number lets a cut fall between copies of a row. A checkpoint makes it stable.
+        f"named_struct('rank', CAST({order} AS array<bigint>), 'serial', monotonically_increasing_id()) AS _place",
+    )
+
+
+def _is_hot(cuts: Sequence[Row]) -> str:
+    return f"_group IN ({', '.join(sorted({_bigint(cut['_group']) for cut in cuts}))})"
+
+
 def _choose_cuts(placed: DataFrame, row_count: int) -> list[Row]:
     """Places at which to cut the groups that exceed one task's share, from a sample of bounded size."""
     spark = placed.sparkSession
@@ -98,7 +123,7 @@ def _slice_hot_groups(
     placed: DataFrame, group: Sequence[str], cuts: Sequence[Row], columns: Mapping[str, Running]
 ) -> DataFrame:
     """Number the slices of the hot groups, and give each a row that stands for all the others."""
-    is_hot = f"_group IN ({', '.join(sorted({_bigint(cut['_group']) for cut in cuts}))})"
+    is_hot = _is_hot(cuts)
     sliced = placed.selectExpr("*", f"CASE WHEN {is_hot} THEN {_cuts_passed(cuts)} END AS _slice")
     reduced = (f"{_reduced(running)} AS _total_{name}" for name, running in columns.items())
     carried = (

@@ -165,6 +165,7 @@ def calls_point_in_time_user(spark: SparkSession, data_dir: str) -> DataFrame:
         union(_user_timeline(changes, _calls(data, *_USER, "called_at")).drop("called_at"), final),
         _USER,
         "moment",
+        keys=_user_timeline(changes, data.read("gateway_calls").select("call_id", *_USER, "called_at")),
         login_then=latest("login"),
         flag_then=latest("is_deleted"),
         login_now=latest("final_login"),
