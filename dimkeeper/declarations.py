@@ -18,6 +18,8 @@ from pathlib import Path
 from string import Formatter
 from typing import Any
 
+from dimkeeper.functions.documents import as_written
+from dimkeeper.functions.envelope import ENVELOPE, envelope_value
 from dimkeeper.functions.values import as_type, canonical_type, element_type
 
 _FIELD_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -26,7 +28,18 @@ _ENTITY_TYPE = re.compile(r"[A-Z][A-Z0-9_]*")
 _OBJECT_TYPE = re.compile(r"[a-z][a-z0-9]*")
 
 _RESERVED_COLUMNS = {"customer_id", "is_deleted", "customer_bucket", "write_id"}
-_RESERVED_TABLES = {"audit", "audit_head", "change_cursor", "registry_cursor", "catalogue_cursor", "catalogue_revision"}
+_RESERVED_TABLES = {
+    "audit",
+    "audit_head",
+    "captured_page",
+    "catalogue_cursor",
+    "catalogue_revision",
+    "change_cursor",
+    "change_gap",
+    "registry_cursor",
+}
+_TYPES_WITH_FRACTIONS = ("string", "double", "decimal")
+_ENVELOPE_PLACEHOLDERS = {f"entry.{field}": column for column, (field, _) in ENVELOPE.items()}
 
 # Payload fields by which the API marks a deletion; they are read for every table.
 DELETION_FIELDS = ("isDeleted", "op")
@@ -58,8 +71,12 @@ class Column:
 
     def read_from(self, payload: str) -> str:
         """SQL for this column's value in ``payload``, a struct shaped by ``payload_schema``."""
-        texts = ", ".join(f"{payload}.`{field}`" for field in self.fields)
-        return as_type(f"coalesce({texts})", self.type)
+        text = "coalesce({})".format(", ".join(f"{payload}.`{field}`" for field in self.fields))
+        if element_type(self.type):
+            text = f"transform({text}, written -> {as_written('written')})"
+        elif self.type.startswith(_TYPES_WITH_FRACTIONS):
+            text = as_written(text)
+        return as_type(text, self.type)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -107,8 +124,11 @@ class Table(ABC):
     def source_type(self) -> str:
         """The API's name for the entries or lists that feed the table."""
 
-    def filter_on(self, payload: str) -> str:
-        """SQL for whether a ``payload`` of the table's type is meant for it."""
+    def filter_on(self, payload: str, entry: str | None = None) -> str:
+        """SQL for whether a ``payload`` of the table's type is meant for it.
+
+        The envelope is read from the struct ``entry``, or without one from the audit log's columns.
+        """
         return "true"
 
 
@@ -118,6 +138,7 @@ class StreamTable(Table):
 
     ``filter`` is a Spark SQL predicate that splits one type over several tables. In it, ``{field}``
     stands for a payload field as text and ``{field:type}`` for the field converted to a type.
+    ``{entry.action}``, ``{entry.changedBy}`` and so on stand for the envelope, typed as in the audit log.
     """
 
     entity_type: str
@@ -126,7 +147,7 @@ class StreamTable(Table):
     def _check(self) -> None:
         super()._check()
         _require_shape("entity type", self.entity_type, _ENTITY_TYPE)
-        if self.filter is not None and (not self._filter_inputs() or ";" in self.filter):
+        if self.filter is not None and (not (self._filter_inputs() or self.envelope_inputs) or ";" in self.filter):
             raise DeclarationError("a filter must be one predicate over at least one {field}")
 
     @property
@@ -137,16 +158,30 @@ class StreamTable(Table):
     def source_type(self) -> str:
         return self.entity_type
 
-    def filter_on(self, payload: str) -> str:
-        parts = [text + (f"({column.read_from(payload)})" if column else "") for text, column in self._filter_parts()]
+    @property
+    def envelope_inputs(self) -> list[str]:
+        """The columns of the envelope that the filter reads."""
+        return [source for _, source in self._filter_parts() if isinstance(source, str)]
+
+    def filter_on(self, payload: str, entry: str | None = None) -> str:
+        def value(source: Column | str) -> str:
+            if isinstance(source, Column):
+                return source.read_from(payload)
+            return envelope_value(entry, source) if entry else source
+
+        parts = [text + (f"({value(source)})" if source else "") for text, source in self._filter_parts()]
         return f"({''.join(parts)})" if parts else "true"
 
     def _filter_inputs(self) -> list[Column]:
-        return [column for _, column in self._filter_parts() if column]
+        return [source for _, source in self._filter_parts() if isinstance(source, Column)]
 
-    def _filter_parts(self) -> Iterator[tuple[str, Column | None]]:
+    def _filter_parts(self) -> Iterator[tuple[str, Column | str | None]]:
+        """Each piece of the filter's text, with the payload field or the envelope column that follows it."""
         for text, field, type_name, _ in Formatter().parse(self.filter or ""):
-            yield text, None if field is None else Column("filtered", [field], type_name or "string")
+            if field in _ENVELOPE_PLACEHOLDERS and not type_name:
+                yield text, _ENVELOPE_PLACEHOLDERS[field]
+            else:
+                yield text, None if field is None else Column("filtered", [field], type_name or "string")
 
 
 @dataclass(frozen=True, kw_only=True)

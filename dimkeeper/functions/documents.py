@@ -7,11 +7,15 @@ the second only makes some fields null.
 
 from __future__ import annotations
 
+import secrets
+
+# A word that no input can hold, because it is drawn anew in every process.
+_SECRET = f"s{secrets.token_hex(12)}_"
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_unfit')"
 )
-# An unquoted number with eight digits on one side of its point, as any too precise for a double has.
-_LONG_DECIMAL = r"\.(\d{8}|(?<=\d{8}\.))\d*[eE\s,}\]]"
+# From its point on, an unquoted number that a double could round or would spell with an exponent.
+_LONG_DECIMAL = r"\.(?:\d{8}|(?<=\d{8}\.)|(?<=0\.)000)\d*[eE\s,}\]]"
 
 
 def parse(text: str, schema: str) -> str:
@@ -20,22 +24,63 @@ def parse(text: str, schema: str) -> str:
 
 
 def parse_sealed(text: str, schema: str) -> str:
-    """Read ``text`` inside an envelope that ends in a seal, so the parser has to get past all of it.
+    """Read ``text`` as the first element of an array whose second is a seal, so the parser has to get past it.
 
-    Look at the result with ``fits`` and ``unsealed``.
+    The seal and the array's name are secret, so a text can't close the array and fake the rest. A
+    struct gains the field ``_seal``. Look at the result with ``fits`` and ``unsealed``.
     """
-    enveloped = f"""concat('{{"content":[', {text}, '],"seal":true}}')"""
-    return parse(enveloped, f"content array<{schema}>, seal boolean, _unfit string")
+    if schema.startswith("struct"):
+        seal, is_seal = f'{{"_seal":"{_SECRET}"}}', f"get(parsed.{_SECRET}, 1)._seal = '{_SECRET}'"
+    elif schema.startswith("map"):
+        seal, is_seal = f'{{"{_SECRET}":null}}', f"map_contains_key(get(parsed.{_SECRET}, 1), '{_SECRET}')"
+    else:
+        seal, is_seal = f'"{_SECRET}"', f"get(parsed.{_SECRET}, 1) = '{_SECRET}'"
+    enveloped = f"""concat('{{"{_SECRET}":[', {text}, ',{seal}]}}')"""
+    parsed = parse(enveloped, f"{_SECRET} array<{sealable(schema)}>, _unfit string")
+    intact = f"coalesce(parsed._unfit IS NULL AND array_size(parsed.{_SECRET}) = 2 AND {is_seal}, false)"
+    return f"transform(array({parsed}), parsed -> named_struct('fits', {intact}, 'value', get(parsed.{_SECRET}, 0)))[0]"
+
+
+def sealable(schema: str) -> str:
+    """The type of what ``parse_sealed`` reads by a schema."""
+    if not schema.startswith("struct<"):
+        return schema
+    return f"struct<_seal: string{'' if schema == 'struct<>' else ', '}{schema.removeprefix('struct<')}"
 
 
 def fits(sealed: str) -> str:
     """Whether the text was exactly one JSON value, shaped as the schema says. Never null."""
-    return f"coalesce({sealed}.seal AND {sealed}._unfit IS NULL AND array_size({sealed}.content) = 1, false)"
+    return f"{sealed}.fits"
 
 
 def unsealed(sealed: str) -> str:
     """The parsed value; it is meaningful only where the text ``fits``."""
-    return f"get({sealed}.content, 0)"
+    return f"{sealed}.value"
+
+
+def keeping_digits(json: str) -> str:
+    """Turn the numbers that a double would round or spell with an exponent into marked strings.
+
+    ``from_json`` passes every fraction through a double, even to read it as text. Whatever is read as
+    text from the result must go through ``as_written``.
+    """
+    delicate = rf"(?=-?\d++{_LONG_DECIMAL})-?(?:0|[1-9]\d*+)\.\d++(?:[eE][+-]?\d++)?(?=\s*+[,}}\]])"
+    passed_over = rf'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{delicate})[\d.eE+-]++'
+    marked = rf"""regexp_replace({json}, r'\G((?:{passed_over})*+)({delicate})', '$1"{_SECRET}$2"')"""
+    return f"IF({json} RLIKE r'{_LONG_DECIMAL}', {marked}, {json})"
+
+
+def as_written(text: str) -> str:
+    """A text that was read from ``keeping_digits``, with its numbers as the source wrote them."""
+    unmarked = rf"""regexp_replace({text}, r'\A{_SECRET}|"{_SECRET}([^"]*)"', '$1')"""
+    return f"IF(contains({text}, '{_SECRET}'), {unmarked}, {text})"
+
+
+def member_texts(members: str, json: str) -> str:
+    """An object's ``members``, read as a map of texts from ``keeping_digits(json)``, as the source wrote them."""
+    is_nested = f"schema_of_variant({parse(json, 'map<string, variant>')}[name]) != 'STRING'"
+    text = rf"IF(contains(text, r'\uD') AND {is_nested}, {_unescaped_emoji('text')}, text)"
+    return f"transform_values(transform_values({members}, (name, text) -> {text}), (_, text) -> {as_written('text')})"
 
 
 def is_json(text: str) -> str:

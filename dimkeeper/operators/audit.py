@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from dimkeeper.declarations import StreamTable
 from dimkeeper.frames import aggregate, join_side, union
-from dimkeeper.functions.documents import fits, is_json, parse, parse_sealed, unsealed
+from dimkeeper.functions.documents import fits, is_json, keeping_digits, parse, parse_sealed, sealable, unsealed
 from dimkeeper.functions.values import is_one_of
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.events import as_changes, entry_intent, event_fields, routes, unnest
@@ -48,22 +48,20 @@ class NewAuditRows:
     """The auditable entries of accepted pages that neither ``log`` nor an earlier page holds.
 
     Copies within the page that first brings an id all count. The comparison runs on ids alone and
-    yields the few that repeat, so the payloads go from the landed pages to the writer unshuffled.
+    yields the few that repeat, so the payloads are shuffled only once, by the writer.
 
     ``cycles`` must have been parsed with the ``IDENTIFYING_FIELDS``. Of the ever-growing log, only the
     pairs in ``ranges`` are compared, each from its ``lowest_id`` on.
     """
 
-    def __init__(self, cycles: Cycles, log: DataFrame, ranges: DataFrame) -> None:
+    def __init__(self, cycles: Cycles, log: DataFrame, ranges: DataFrame | None) -> None:
         self._cycles = cycles
         self._entries = unnest(cycles.accepted_changes(), "entries")
-        offered = self._entries.where(AUDITABLE).selectExpr(*ENTRY_KEY, f"{FETCH_ORDER} AS ordinal")
-        logged = (
-            log.join(join_side(ranges.select(*PAIR, "lowest_id")), PAIR)
-            .where("change_id >= lowest_id")
-            .selectExpr(*ENTRY_KEY, f"{FIRST} AS ordinal")
-        )
-        sources = aggregate(union(offered, logged), ENTRY_KEY, "min(ordinal) AS earliest", "count(*) AS copies")
+        ids = self._entries.where(AUDITABLE).selectExpr(*ENTRY_KEY, f"{FETCH_ORDER} AS ordinal")
+        if ranges is not None:
+            logged = log.join(join_side(ranges.select(*PAIR, "lowest_id")), PAIR).where("change_id >= lowest_id")
+            ids = union(ids, logged.selectExpr(*ENTRY_KEY, f"{FIRST} AS ordinal"))
+        sources = aggregate(ids, ENTRY_KEY, "min(ordinal) AS earliest", "count(*) AS copies")
         self._repeats = join_side(
             sources.where("copies > 1").selectExpr(*ENTRY_KEY, "copies", "get(earliest, 1) AS first_page_id")
         )
@@ -98,7 +96,7 @@ def with_payload(log: DataFrame, schema: str, text: str = "machine_payload") ->
         *log.columns,
         f"""CASE
             WHEN {fits("sealed")} THEN {unsealed("sealed")}
-            WHEN {is_json(text)} THEN {parse(text, schema)}
+            WHEN {is_json(text)} THEN {parse(text, sealable(schema))}
         END AS payload""",
     )
 
@@ -110,7 +108,7 @@ def with_dimension(log: DataFrame, tables: Stack[StreamTable]) -> DataFrame:
         f"WHEN entity_type = '{table.entity_type}' AND {table.filter_on('payload')} THEN '{table.name}'"
         for table in tables
     )
-    parsed = with_payload(log, filtered.payload_schema, f"IF({_has_type(filtered)}, machine_payload, NULL)")
+    parsed = with_payload(log, filtered.payload_schema, _payload_for(filtered))
     return parsed.selectExpr(*log.columns, f"CASE {cases} END AS dimension")
 
 
@@ -138,7 +136,7 @@ def replayed_changes(log: DataFrame, tables: Stack[StreamTable]) -> DataFrame:
 
 def _entries_as_events(log: DataFrame, tables: Stack[StreamTable], keep: Sequence[str]) -> DataFrame:
     """One row per event, and at least one per entry: a row that isn't an event has no dimension and no key."""
-    parsed = with_payload(log, tables.payload_schema, f"IF({_has_type(tables)}, machine_payload, NULL)")
+    parsed = with_payload(log, tables.payload_schema, _payload_for(tables))
     fields = event_fields(tables, "route", entry_intent("action", "payload"))
     candidates = ", ".join(routes(tables, "entity_type", "payload"))
     return (
@@ -148,5 +146,9 @@ def _entries_as_events(log: DataFrame, tables: Stack[StreamTable], keep: Sequenc
     )
 
 
+def _payload_for(tables: Stack[StreamTable]) -> str:
+    return f"IF({_has_type(tables)}, {keeping_digits('machine_payload')}, NULL)"
+
+
 def _has_type(tables: Stack[StreamTable]) -> str:
     return is_one_of("entity_type", (table.entity_type for table in tables))

@@ -39,7 +39,7 @@ def entry_intent(action: str, payload: str) -> str:
     return f"CASE WHEN {is_deletion(action, payload)} THEN 'tombstone' WHEN {action} IS NULL THEN 'inert' END"
 
 
-def routes(tables: Stack, source_type: str, payload: str, **more: str) -> list[str]:
+def routes(tables: Stack, source_type: str, payload: str, entry: str | None = None, **more: str) -> list[str]:
     """SQL for the tables that a payload feeds: structs of ``dimension``, ``key``, ``attrs`` and ``more``, or nulls.
 
     Tables of different types exclude each other and share an expression, so the list is only as long
@@ -53,7 +53,7 @@ def routes(tables: Stack, source_type: str, payload: str, **more: str) -> list[s
             "attrs": tables.attrs_of(table, lambda column: column.read_from(payload)),
             **more,
         }
-        feeds = f"{source_type} = '{table.source_type}' AND {table.filter_on(payload)}"
+        feeds = f"{source_type} = '{table.source_type}' AND {table.filter_on(payload, entry)}"
         branches[table.source_type].append(f"WHEN {feeds} THEN {_struct(fields)} ")
     return [f"CASE {''.join(layer)}END" for layer in zip_longest(*branches.values(), fillvalue="")]
 
@@ -79,7 +79,8 @@ def change_page_events(tables: Stack[StreamTable], entries: str, payload_field:
     entry = f"{entries}[route.place]"
     intent = entry_intent(f"{entry}.action", f"{entry}.{payload_field}")
     fields = event_fields(tables, "route", intent, change_id=as_integer(f"{entry}.id"), position="route.place")
-    return _sorted_events(entries, routes(tables, "item.entityType", f"item.{payload_field}", place="place"), fields)
+    routed = routes(tables, "item.entityType", f"item.{payload_field}", "item", place="place")
+    return _sorted_events(entries, routed, fields)
 
 
 def list_page_events(tables: Stack[ListTable], members: str) -> str:

@@ -2,31 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from dimkeeper.declarations import ListTable, StreamTable
 from dimkeeper.frames import spread
-from dimkeeper.functions.documents import faithful_json, may_lose_detail, parse
-from dimkeeper.functions.values import as_integer, as_time
+from dimkeeper.functions.documents import faithful_json, keeping_digits, may_lose_detail, parse
+from dimkeeper.functions.envelope import ENVELOPE, envelope_value
 from dimkeeper.operators.events import change_page_events, list_page_events, unnest
 from dimkeeper.operators.pages import PAIR, parse_change_pages, parse_list_pages
 from dimkeeper.operators.stacking import Stack
 from dimkeeper.session import payload_field
 
-_ENVELOPE: dict[str, tuple[str, Callable[[str], str]]] = {
-    "change_id": ("id", as_integer),
-    "entity_type": ("entityType", str),
-    "entity_id": ("entityId", as_integer),
-    "action": ("action", str),
-    "activation_id": ("activationId", as_integer),
-    "txn_id": ("txnId", as_integer),
-    "changed_at": ("changedAt", as_time),
-    "changed_by": ("changedBy", as_integer),
-}
-
-ENTRY_COLUMNS = (*_ENVELOPE, "machine_payload", "human_payload")
+ENTRY_COLUMNS = (*ENVELOPE, "machine_payload", "human_payload")
 IDENTIFYING_FIELDS = ("change_id", "entity_type", "action")
 
 
@@ -38,16 +27,18 @@ def shred_change_pages(
     An entry is a struct of ``position`` and the chosen fields of its envelope, each null if it is
     missing or malformed.
     """
-    shapes = {_ENVELOPE[name][0]: "string" for name in fields}
-    added = []
+    shapes = {ENVELOPE[name][0]: "string" for name in fields}
+    pages, added = spread(pages), []
     if fields:
-        typed = "".join(f", '{name}', {_typed(name)}" for name in fields)
+        typed = "".join(f", '{name}', {envelope_value('entry', name)}" for name in fields)
         added.append(f"transform(sent, (entry, place) -> named_struct('position', place{typed})) AS entries")
     if tables:
         payload = payload_field(pages.sparkSession)
-        shapes |= {"id": "string", "entityType": "string", "action": "string", payload: tables.payload_schema}
+        routing = [*IDENTIFYING_FIELDS, *(name for table in tables for name in table.envelope_inputs)]
+        shapes |= {ENVELOPE[name][0]: "string" for name in routing} | {payload: tables.payload_schema}
+        pages = _keeping_digits(pages)
         added.append(f"{change_page_events(tables, 'sent', payload)} AS events")
-    return parse_change_pages(spread(pages), _schema(shapes)).selectExpr("* EXCEPT (sent)", *added)
+    return parse_change_pages(pages, _schema(shapes)).selectExpr("* EXCEPT (sent)", *added)
 
 
 def whole_entries(pages: DataFrame) -> DataFrame:
@@ -58,7 +49,7 @@ def whole_entries(pages: DataFrame) -> DataFrame:
     are also read as variants.
     """
     payloads = {"machine_payload": payload_field(pages.sparkSession), "human_payload": "human"}
-    shapes = dict.fromkeys([*(json_name for json_name, _ in _ENVELOPE.values()), *payloads.values()], "string")
+    shapes = dict.fromkeys([*(json_name for json_name, _ in ENVELOPE.values()), *payloads.values()], "string")
     no_object = " OR ".join(f"NOT startswith(entry.{json_name}, '{{')" for json_name in payloads.values())
     delicate = f"exists(sent, entry -> {no_object}) OR {may_lose_detail('raw')}"
     variants = f"IF(items > 0 AND ({delicate}), {parse('raw', 'entries array<variant>')}.entries, NULL)"
@@ -71,7 +62,7 @@ def whole_entries(pages: DataFrame) -> DataFrame:
         .selectExpr(
             *page,
             "position",
-            *(f"{_typed(name)} AS {name}" for name in _ENVELOPE),
+            *(f"{envelope_value('entry', name)} AS {name}" for name in ENVELOPE),
             *(
                 faithful_json(f"entry.{json_name}", f"variant_get(exact, '$.{json_name}')") + f" AS {name}"
                 for name, json_name in payloads.items()
@@ -85,7 +76,8 @@ def shred_list_pages(pages: DataFrame, tables: Stack[ListTable] | None = None) -
     if not tables:
         return parse_list_pages(pages).drop("sent")
     events = list_page_events(tables, "sent")
-    return parse_list_pages(pages, tables.payload_schema).selectExpr("* EXCEPT (sent)", f"{events} AS events")
+    parsed = parse_list_pages(_keeping_digits(pages), tables.payload_schema)
+    return parsed.selectExpr("* EXCEPT (sent)", f"{events} AS events")
 
 
 def entries_with_events(pages: DataFrame) -> DataFrame:
@@ -109,9 +101,8 @@ def registry_entries(registry: DataFrame) -> DataFrame:
     )
 
 
-def _typed(field: str) -> str:
-    json_name, convert = _ENVELOPE[field]
-    return convert(f"entry.{json_name}")
+def _keeping_digits(pages: DataFrame) -> DataFrame:
+    return pages.selectExpr("* EXCEPT (body)", f"{keeping_digits('body')} AS body")
 
 
 def _schema(shapes: dict[str, str]) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.declarations import payload_schema
 from dimkeeper.frames import aggregate, union
+from dimkeeper.functions.documents import keeping_digits, member_texts
 from dimkeeper.functions.times import utc_day
 from dimkeeper.functions.values import as_flag
 from dimkeeper.operators.audit import ENTRY_KEY, distinct_entries, with_payload
@@ -82,12 +83,13 @@ def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entity = ["entity_type", "entity_id"]
     log = open_data(spark, data_dir).read("audit_log").where("entity_id IS NOT NULL")
-    views = with_payload(log, "map<string, string>", "human_payload").where("cardinality(payload) > 0")
+    views = with_payload(log, "map<string, string>", keeping_digits("human_payload")).where("cardinality(payload) > 0")
     # A repeated row is compared with its own copy, which finds no difference.
     paired = with_running(
-        views.select(*ENTRY_KEY, *entity, "payload"),
+        views.selectExpr(*ENTRY_KEY, *entity, f"{member_texts('payload', 'human_payload')} AS payload"),
         [*PAIR, *entity],
         "array(change_id)",
+        keys=log,
         previous=latest("struct(change_id, payload)"),
     )
     both = "map_zip_with(previous.payload, payload, (field, old, new) -> struct(old, new))"
@@ -143,10 +145,12 @@ def audit_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     passed by the cursor but never logged.
     """
     data = open_data(spark, data_dir)
+    ids = union(data.read("audit_log").select(*ENTRY_KEY, "changed_at"), data.read("change_cursors"))
     entries = with_running(
-        union(data.read("audit_log").select(*ENTRY_KEY, "changed_at"), data.read("change_cursors")),
+        ids,
         PAIR,
         "array(change_id)",
+        keys=ids,
         saved=latest("next_change_offset"),
         above=upcoming("struct(change_id, changed_at)"),
     )

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import json
 
-from dimkeeper.operators.pages import MAX_PAGES_PER_PULL
 from dimkeeper.queries.landing import page_validation, pull_paging_report
 from dimkeeper.queries.quality import poison_entry_quarantine
 from dimkeeper.queries.shredding import change_entries_shred, staged_entity_events
@@ -26,6 +25,7 @@ BODIES = {
         [
             *('{"entries":[', "{} x", "{}{}", "{},{}", "{}]", "{}]}", '{"a":1},"b":2', '{"id":1}],"nextOffset":9}'),
             *("{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\t"}', "{a:1}", "/**/{}", "<html>"),
+            *('{}],"x":[1', '{}],"seal":true} <html>', '{},{"_seal":"x"}],"x":[1', "{},null]} x", '{"entries":[1'),
         ],
         ("bad_json", None, None, None),
     ),
@@ -66,7 +66,7 @@ def test_quarantine_keeps_the_raw_entry(spark, tmp_path):
 
 def test_a_pull_that_still_has_more_at_the_page_limit_is_reported_as_capped(spark, tmp_path):
     recording = Recording()
-    for tenant_id, pages in ((1, MAX_PAGES_PER_PULL - 1), (2, MAX_PAGES_PER_PULL)):
+    for tenant_id, pages in ((1, 10_000 - 1), (2, 10_000)):
         for offset in range(pages):
             request = {"customer_id": 1, "tenant_id": tenant_id, "request_offset": offset}
             recording.page("change_pages", paged([], offset + 1, has_more=True), **request)
