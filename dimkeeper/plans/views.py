@@ -12,7 +12,7 @@ from dimkeeper.plans.layouts import AUDIT, CATALOGUE_REVISION, EXPORTED_AS_IS, R
 from dimkeeper.sources.data_folder import EXPORTED_IN, DataFolder, columns_of
 from dimkeeper.sources.lake import Snapshot
 from dimkeeper.sources.landed import Landed
-from dimkeeper.sources.landing import Landing
+from dimkeeper.sources.landing import LANDING_IN_LAKE, Landing
 
 AUDIT_VIEW = "audit_named"
 
@@ -30,6 +30,17 @@ class LakeData(DataFolder):
     def read(self, name: str) -> DataFrame:
         return self._rows(name).select(*columns_of(name))
 
+    def read_stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+        """Pages arrive by deliveries. Audit rows come again when their files are merged, as repeats."""
+        if name.endswith("_pages"):
+            return _pages_named(name, Landing.inside(self._snapshot.lake).read_stream())
+        return super().read_stream(name, batch_bytes)
+
+    def _place_of(self, name: str) -> str:
+        if name.endswith("_pages"):
+            return f"{LANDING_IN_LAKE}/pages"
+        return AUDIT.name if name == "audit_log" else super()._place_of(name)
+
     def _rows(self, name: str) -> DataFrame:
         read = self._snapshot.read
         if tables := Stack(table for table in DEFAULT_TABLES.tables if EXPORTED_IN[table.name] == name):
@@ -39,8 +50,7 @@ class LakeData(DataFolder):
         if name == "sync_marks":
             return union(read(REGISTRY_CURSOR.name), read(CATALOGUE_REVISION.name))
         if name.endswith("_pages"):
-            landed = Landed.split(Landing.inside(self._snapshot.lake).read())
-            return {"registry_pages": landed.registry, "change_pages": landed.changes, "list_pages": landed.lists}[name]
+            return _pages_named(name, Landing.inside(self._snapshot.lake).read())
         return super().read(name)
 
 
@@ -57,3 +67,8 @@ def register_views(snapshot: Snapshot) -> None:
         snapshot.read(name).createOrReplaceTempView(name)
     if {AUDIT.name, "tenant", *(table.name for table in DEFAULT_TABLES.streams)} <= set(snapshot.layouts):
         create_audit_view(LakeData(snapshot))
+
+
+def _pages_named(name: str, pages: DataFrame) -> DataFrame:
+    landed = Landed.split(pages)
+    return {"registry_pages": landed.registry, "change_pages": landed.changes, "list_pages": landed.lists}[name]

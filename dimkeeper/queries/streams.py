@@ -1,20 +1,23 @@
-"""The streaming jobs, fed with a data folder's tables in several batches."""
+"""The streaming jobs, fed with a data folder's tables. Run into the same lake again, they take what is new."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.declarations import DEFAULT_TABLES
 from dimkeeper.frames import aggregate, union
 from dimkeeper.operators.names import entity_rows
 from dimkeeper.operators.pages import PAIR
+from dimkeeper.plans.audit_append import append_to_audit_log
 from dimkeeper.plans.layouts import AUDIT, capture_layouts
+from dimkeeper.plans.sync import sync
 from dimkeeper.queries.common import ALL_TABLES, open_data, open_lake
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.streaming import monitors
 from dimkeeper.streaming.activations import ACTIVATION_DELAYS
-from dimkeeper.streaming.capture import start_audit_append, start_capture
-from dimkeeper.streaming.replay import BATCHES, Replay
+from dimkeeper.streaming.replay import catch_up, catch_up_by_cycle
 from dimkeeper.streaming.runner import LiveTable
 from dimkeeper.streaming.sessions import ACTOR_SESSIONS
 
@@ -26,8 +29,7 @@ def reference_sync_continuous(spark: SparkSession, data_dir: str, lake_dir: str
     """
     data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, capture_layouts(DEFAULT_TABLES))
-    replay = Replay(f"{lake.root}/_replay/capture", lambda pages: start_capture(pages, lake, interval=0))
-    replay.by_cycle(data.landed().combined())
+    catch_up_by_cycle(partial(sync, lake), "capture_tables", data, lake)
     return entity_rows(ALL_TABLES.stack(lake.snapshot().read))
 
 
@@ -39,8 +41,7 @@ def stream_audit_append(spark: SparkSession, data_dir: str, lake_dir: str | None
     data = open_data(spark, data_dir)
     lake = open_lake(data, lake_dir, [AUDIT])
     before = lake.snapshot()
-    replay = Replay(f"{lake.root}/_replay/audit", lambda pages: start_audit_append(pages, lake, interval=0))
-    replay.by_cycle(data.landed(lists=False).combined())
+    catch_up_by_cycle(partial(append_to_audit_log, lake), "audit_tables", data, lake, lists=False)
     appended = lake.snapshot().read_added(AUDIT.name, since=before).selectExpr("*", "true AS appended")
     return aggregate(
         union(before.read(AUDIT.name), appended),
@@ -124,14 +125,7 @@ def stream_call_enrichment(spark: SparkSession, data_dir: str, lake_dir: str | N
 
 
 def _kept(table: LiveTable, data: DataFolder, lake_dir: str | None) -> DataFrame:
-    """The live table after all rows of its source have arrived.
-
-    A large source is streamed from where it lies. Only one with too few files is copied into batches.
-    """
+    """The live table after all rows of its source have arrived."""
     lake = open_lake(data, lake_dir)
-    if (in_place := data.read_stream(table.source, BATCHES)) is not None:
-        table.start(in_place, lake).awaitTermination()
-    else:
-        replay = Replay(f"{lake.root}/_replay/{table.name}", lambda rows: table.start(rows, lake))
-        replay.in_any_order(data.read(table.source).select(*table.reads))
+    catch_up(table, data, lake)
     return lake.read(table.name)

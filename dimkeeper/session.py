@@ -38,6 +38,7 @@ class Setting:
 
 
 BROADCAST_BYTES = Setting("spark.dimkeeper.broadcastBytes", 64 * 1024 * 1024)
+BATCH_BYTES = Setting("spark.dimkeeper.batchBytes", 64 * 1024**3)
 UNSLICED_ROWS = Setting("spark.dimkeeper.unslicedRows", 200_000)
 
 

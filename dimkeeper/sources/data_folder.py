@@ -8,7 +8,7 @@ from dimkeeper.declarations import DEFAULT_TABLES, Column
 from dimkeeper.frames import aggregate, no_rows, union
 from dimkeeper.functions.values import is_one_of
 from dimkeeper.operators.stacking import Stack
-from dimkeeper.sources.files import Files
+from dimkeeper.sources.files import Files, file_stream
 from dimkeeper.sources.landed import Landed
 
 SCHEMAS = {
@@ -53,20 +53,24 @@ class DataFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
-    def read_stream(self, name: str, batches: int) -> DataFrame | None:
-        """A table's own files as a stream of at least so many ``batches``; None if it has too few of them."""
-        if not Files(self.spark, self.path).exists(f"{name}.parquet"):
-            return None
-        files_per_batch = len(self.read(name).inputFiles()) // batches
-        if not files_per_batch:
-            return None
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.path}/{name}.parquet")
+    def read_stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+        """A table's own files as a stream. A batch takes at least one, and more up to ``batch_bytes``."""
+        reader = file_stream(self.spark).schema(SCHEMAS[name])
+        reader = reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+        # As a pattern, the path may name a single file as well as a folder.
+        return reader.parquet(f"{self.path}/{{{self._place_of(name)}}}")
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path`` and ``length`` of each of a table's files."""
+        if not self.size(name):
+            return no_rows(self.spark, {"path": "string", "length": "bigint"})
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return reader.load(f"{self.path}/{self._place_of(name)}").select("path", "length")
 
     def size(self, name: str) -> int:
         """The bytes that a table takes; 0 if it isn't there."""
-        files = Files(self.spark, self.path)
-        return files.size(f"{name}.parquet") if files.exists(f"{name}.parquet") else 0
+        files, place = Files(self.spark, self.path), self._place_of(name)
+        return files.size(place) if files.exists(place) else 0
 
     def landed(self, *, lists: bool = True) -> Landed:
         """All landed answers. Without ``lists``, that table isn't opened and counts as empty."""
@@ -104,6 +108,9 @@ class DataFolder:
             )
         return union(*parts)
 
+    def _place_of(self, name: str) -> str:
+        return f"{name}.parquet"
+
     def _export(self, name: str, keep_repeats: bool) -> DataFrame:
         if name == "stored_tenants":
             return self.read(name).selectExpr("*", "'tenant' AS dimension", "tenant_id AS entity_id")

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from dimkeeper.session import new_folder
 
@@ -30,6 +31,11 @@ class Files:
     def any_match(self, pattern: str) -> bool:
         return bool(self._system.globStatus(self._path(pattern)))
 
+    def children(self, path: str) -> list[str]:
+        """The names in a folder, without those that Spark's readers pass over."""
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path(path)))
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -74,6 +80,11 @@ class Files:
         return self._new_path(f"{self.root}/{path}")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of all files below a folder. By default Spark would skip those a week older than the newest."""
+    return spark.readStream.options(recursiveFileLookup="true", maxFileAge="365000d")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new path in the shared folder. What the block writes there is removed when it ends."""

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeeper.frames import no_rows
 from dimkeeper.functions.documents import fits, parse_sealed, unsealed
 from dimkeeper.functions.times import utc_day
-from dimkeeper.sources.files import Files
+from dimkeeper.sources.files import Files, file_stream
 from dimkeeper.sources.lake import Lake
 from dimkeeper.sources.landed import PAGE_COLUMNS, REQUEST_COLUMNS
 
+LANDING_IN_LAKE = "_landing"
+
 _LINE_FIELDS = {name: type_name for name, type_name in PAGE_COLUMNS.items() if name != "endpoint"}
 _LINE_SCHEMA = f"struct<{', '.join(f'{name}: {type_name}' for name, type_name in _LINE_FIELDS.items())}>"
 _PAGE_IDS_PER_CYCLE = 10**10
@@ -35,7 +37,7 @@ class Landing:
     @classmethod
     def inside(cls, lake: Lake) -> Landing:
         """The landing folder in its usual place, where the reports look for a lake's pages."""
-        return cls(lake.spark, f"{lake.root}/_landing")
+        return cls(lake.spark, f"{lake.root}/{LANDING_IN_LAKE}")
 
     def start_cycle(self, after: int) -> tuple[int, int]:
         """Claim a cycle id beyond ``after`` and all earlier claims, and the first of a block of page ids.
@@ -63,7 +65,7 @@ class Landing:
     def read_stream(self) -> DataFrame:
         """The pages as a stream. Batches aren't limited in files, since that could split a delivery."""
         self.files.make_folder("pages")
-        text = self.spark.readStream.option("recursiveFileLookup", "true").text(f"{self.files.root}/pages")
+        text = file_stream(self.spark).text(f"{self.files.root}/pages")
         endpoint = "regexp_extract(_metadata.file_path, '/endpoint=([a-z]+)/day=[^/]+/[^/]+$') AS endpoint"
         return pages_of(_parse_lines(text.selectExpr("value", endpoint, "_metadata.file_path AS file")))
 
@@ -83,12 +85,12 @@ class Delivery:
         self._id = uuid.uuid4().hex
         self._draft = f"drafts/{self._id}"
 
-    def add(self, pages: DataFrame) -> DataFrame:
-        """Write pages, and return all pages of this delivery as they were written."""
+    def add(self, pages: DataFrame, *, rebalance: bool = True) -> DataFrame:
+        """Write pages, by default into files of even size, and return all pages of this delivery as written."""
+        pages = pages.selectExpr(*PAGE_COLUMNS, f"{utc_day('fetched_at')} AS day")
+        pages = pages.hint("rebalance", "endpoint", "day") if rebalance else pages
         (
-            pages.selectExpr(*PAGE_COLUMNS, f"{utc_day('fetched_at')} AS day")
-            .hint("rebalance", "endpoint", "day")
-            .write.mode("append")
+            pages.write.mode("append")
             .partitionBy("endpoint", "day")
             .options(timestampFormat=_TIME_FORMAT, timeZone="UTC")
             .json(f"{self._landing.files.root}/{self._draft}")

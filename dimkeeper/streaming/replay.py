@@ -1,54 +1,84 @@
-"""Feed a stored table to a streaming job, to backfill it or to try it out."""
+"""Feed a data folder's tables to streaming jobs, from where the tables lie.
+
+Every table is followed as a stream of its files, whatever their number and age. A job that is
+started again takes just the files that have been added, so it ends as one run over all of them would.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from dimkeeper.sources.files import Files
+from dimkeeper.frames import aggregate, checkpoint_measuring, union
+from dimkeeper.session import BATCH_BYTES
+from dimkeeper.sources.data_folder import DataFolder
+from dimkeeper.sources.lake import Lake
+from dimkeeper.sources.landed import Landed
+from dimkeeper.streaming.runner import LiveTable, start_stream
+
+_FEWEST_BATCHES = 3
+
+
+class RewrittenInputError(RuntimeError):
+    """A file changed after a stream had read it. Streams notice only new files."""
+
+
+def catch_up(table: LiveTable, data: DataFolder, lake: Lake) -> None:
+    """Bring a live table up to date with the files of its source."""
 
-BATCHES = 3
+    def refuse() -> None:
+        raise RewrittenInputError(f"a file of {table.source} was rewritten; add new files, or start a new lake")
 
+    _watch_for_rewrites(data, [table.source], lake, table.name, refuse)
+    table.start(data.read_stream(table.source, _batch_bytes(data, [table.source])), lake).awaitTermination()
 
-@dataclass(frozen=True)
-class Replay:
-    """Lets rows arrive below ``folder`` in several ``batches``, for the job that ``start`` starts.
 
-    The job must stop when it has caught up. It is started anew for every batch, so each but the
-    first is a resume from its checkpoint. A replay that is run again with the same folder goes on
-    with the batches that hadn't arrived.
+def catch_up_by_cycle(
+    job: Callable[[Landed], object], name: str, data: DataFolder, lake: Lake, *, lists: bool = True
+) -> None:
+    """Hand ``job`` the cycles that have new pages, in batches of whole cycles in rising order.
+
+    The streams carry only cycle ids, and a batch reads its range of them in place. After a crash or
+    a rewritten file, cycles come again, so the job must not mind repeats.
     """
+    tables = ["registry_pages", "change_pages", *(["list_pages"] if lists else [])]
+
+    def hand_over(arrived: DataFrame) -> None:
+        landed = data.landed(lists=lists)
+        first, last, pages = arrived.selectExpr("min(cycle_id)", "max(cycle_id)", "count(*)").first()
+        if not pages:
+            return
+        size = sum(map(data.size, tables)) * pages / landed.combined().count()
+        batches = math.ceil(size / _batch_bytes(data, tables))
+        cuts = arrived.approxQuantile("cycle_id", [part / batches for part in range(1, batches)], 0.01 / batches)
+        for after, through in pairwise(sorted({first - 1, *map(int, cuts), last})):
+            job(landed.where(f"cycle_id > {after} AND cycle_id <= {through}"))
+
+    _watch_for_rewrites(data, tables, lake, name, lambda: hand_over(data.landed(lists=lists).combined()))
+    arrivals = union(*(data.read_stream(table).select("cycle_id") for table in tables))
+    start_stream(arrivals, lake, name, lambda arrived, _: hand_over(arrived), interval=0).awaitTermination()
+
+
+def _batch_bytes(data: DataFolder, tables: Sequence[str]) -> int:
+    return max(min(BATCH_BYTES.of(data.spark), math.ceil(sum(map(data.size, tables)) / _FEWEST_BATCHES)), 1)
+
 
-    folder: str
-    start: Callable[[DataFrame], StreamingQuery]
-    batches: int = BATCHES
-
-    def in_any_order(self, rows: DataFrame) -> None:
-        """Scatter the rows over the batches by a hash, so that many arrive late."""
-        self.in_batches(rows, f"pmod(xxhash64(*), {self.batches})")
-
-    def by_cycle(self, pages: DataFrame) -> None:
-        """Deliver pages as whole cycles, in rising order."""
-        first, last = pages.selectExpr("coalesce(min(cycle_id), 0)", "coalesce(max(cycle_id), 0)").first()
-        ends = (first + (last - first) * number // self.batches for number in range(1, self.batches))
-        self.in_batches(pages, " + ".join(["0", *(f"int(cycle_id > {end})" for end in ends)]))
-
-    def in_batches(self, rows: DataFrame, batch_of: str) -> None:
-        """Deliver each row in the batch, counted from 0, that the SQL ``batch_of`` gives."""
-        files = Files(rows.sparkSession, self.folder)
-        if not files.exists("waiting"):
-            draft = f"draft-{uuid.uuid4().hex}"
-            rows.selectExpr("*", f"{batch_of} AS batch").write.partitionBy("batch").parquet(f"{files.root}/{draft}")
-            files.publish(draft, "waiting")
-        files.make_folder("arrived")
-        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        for batch in range(self.batches):
-            if files.exists(f"waiting/batch={batch}"):
-                files.publish(f"waiting/batch={batch}", f"arrived/{batch}")
-            elif not files.exists(f"arrived/{batch}"):
-                rows.limit(0).write.parquet(f"{files.root}/arrived/{batch}")
-            self.start(reader.parquet(f"{files.root}/arrived")).awaitTermination()
+def _watch_for_rewrites(
+    data: DataFolder, tables: Sequence[str], lake: Lake, name: str, on_rewrite: Callable[[], object]
+) -> None:
+    """Keep the sizes of the input files beside a stream's checkpoint, and call ``on_rewrite`` if one has changed."""
+    folder = f"_streams/{name}-files"
+    new = union(*map(data.files, tables))
+    if lake.files.exists(folder):
+        known = lake.spark.read.schema(new.schema).parquet(f"{lake.root}/{folder}")
+        sizes = aggregate(known, ["path"], "collect_set(length) AS lengths")
+        new, found = checkpoint_measuring(
+            new.join(sizes, "path", "left").where("lengths IS NULL OR NOT array_contains(lengths, length)"),
+            rewritten="count(lengths)",
+        )
+        if found["rewritten"]:
+            on_rewrite()
+    new.select("path", "length").write.mode("append").parquet(f"{lake.root}/{folder}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dimkeeper.session import is_local
 from dimkeeper.sources.files import scratch_folder
 from dimkeeper.sources.lake import Lake, Layout, Transaction
 
@@ -22,15 +21,6 @@ _STATE_CONF = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A local disk renames atomically and Hadoop keeps checksums there itself. Spark's own means for
-# both start a dozen processes per state file, which outlasts the work of a small batch.
-_LOCAL_DISK_CONF = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _settings_lock = threading.Lock()
 
@@ -53,7 +43,7 @@ def start_stream(
 
     trigger = {"processingTime": f"{int(interval * 1000)} milliseconds"} if interval > 0 else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{lake.root}/_streams/{name}")
-    with _state_settings(rows.sparkSession, _STATE_CONF | (_LOCAL_DISK_CONF if lake.files.on_local_disk else {})):
+    with _state_settings(rows.sparkSession):
         return writer.foreachBatch(hand_over).trigger(**trigger).start()
 
 
@@ -98,25 +88,14 @@ class LiveTable:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Set the options for a stream's state, for just as long as a starting stream needs to copy them."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set the options for a stream's state that are unset, for as long as a starting stream needs to copy them."""
     with _settings_lock:
-        conf = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        cores = spark.sparkContext.defaultParallelism
-        # Every state partition is a store that each batch commits; one machine gains nothing from hundreds.
-        if is_local(spark) and int(spark.conf.get(_PARTITIONS)) > cores:
-            conf[_PARTITIONS] = str(cores)
-        before = {key: spark.conf.get(key, None) for key in conf}
+        unset = [key for key in _STATE_CONF if spark.conf.get(key, None) is None]
         try:
-            _configure(spark, conf)
+            for key in unset:
+                spark.conf.set(key, _STATE_CONF[key])
             yield
         finally:
-            _configure(spark, before)
-
-
-def _configure(spark: SparkSession, conf: Mapping[str, str | None]) -> None:
-    for key, value in conf.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+            for key in unset:
+                spark.conf.unset(key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -105,8 +106,21 @@ class Recording:
         return self.add("audit_log", change_id=change_id, customer_id=pair[0], tenant_id=pair[1], **row)
 
     def write(self, folder: Path) -> str:
+        """Write each table as one file."""
         folder.mkdir(parents=True, exist_ok=True)
         for name, rows in self.tables.items():
-            schema = pa.schema([(column, _ARROW_TYPES[type_name]) for column, type_name in columns_of(name).items()])
-            pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+            _write_table(name, rows, folder / f"{name}.parquet")
         return str(folder)
+
+    def write_part(self, folder: Path, part: int, part_of: Callable[[str, dict[str, Any]], int]) -> str:
+        """Add a file to each table's folder, with the rows for whose table and content ``part_of`` gives ``part``."""
+        for name, rows in self.tables.items():
+            (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            chosen = [row for row in rows if part_of(name, row) == part]
+            _write_table(name, chosen, folder / f"{name}.parquet/{part}.parquet")
+        return str(folder)
+
+
+def _write_table(name: str, rows: list[dict[str, Any]], path: Path) -> None:
+    schema = pa.schema([(column, _ARROW_TYPES[type_name]) for column, type_name in columns_of(name).items()])
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)

@@ -18,6 +18,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk, Spark's own checksums and renames of stream state outlast the work of a small batch.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     }
     # A task gets a second attempt, as it would on a cluster.

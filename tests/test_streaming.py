@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+import zlib
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -11,24 +15,26 @@ from pyspark.errors import StreamingQueryException
 from dimkeeper.declarations import DEFAULT_TABLES
 from dimkeeper.plans.layouts import capture_layouts
 from dimkeeper.plans.setup import set_up
-from dimkeeper.queries.streams import stream_registry_heads
+from dimkeeper.queries import QUERIES, equivalent_sql
+from dimkeeper.queries.streams import stream_audit_append, stream_registry_heads
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake, Transaction
 from dimkeeper.sources.landing import Landing
 from dimkeeper.streaming.activations import ACTIVATION_DELAYS
 from dimkeeper.streaming.capture import start_capture
 from dimkeeper.streaming.monitors import CHANGE_VOLUME, ENTITY_STATES, MASS_DELETE_ALERTS
-from dimkeeper.streaming.replay import Replay
+from dimkeeper.streaming.replay import RewrittenInputError, catch_up
 from dimkeeper.streaming.sessions import ACTOR_SESSIONS
 from tests.builders import NOON, Recording, rows_of, user
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
+from tests.messy import messy_recording
 
 
 def streamed(spark, folder, table, recording):
     """The live table after the audit rows arrived, each in the batch that its ``txn_id`` gives."""
     lake = Lake(spark, f"{folder}/lake")
-    rows = DataFolder(spark, recording.write(folder)).read("audit_log")
-    Replay(f"{folder}/replay", lambda arriving: table.start(arriving, lake), batches=2).in_batches(rows, "txn_id")
+    for part in range(2):
+        catch_up(table, DataFolder(spark, recording.write_part(folder, part, lambda _, row: row["txn_id"])), lake)
     return lake.read(table.name)
 
 
@@ -130,8 +136,68 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, sample_
     DataFolder(spark, sample_data).read("registry_pages").repartition(6).write.parquet(
         f"{tmp_path}/registry_pages.parquet"
     )
+    versions = []
     for _ in range(2):
         heads = stream_registry_heads(spark, str(tmp_path), f"{tmp_path}/lake")
         assert_matches_sql(heads, "stream_registry_heads", sample_data)
-    assert Lake(spark, f"{tmp_path}/lake").latest_version() == 3
-    assert not (tmp_path / "lake/_replay").exists()
+        versions.append(Lake(spark, f"{tmp_path}/lake").latest_version())
+    assert versions[0] == versions[1] >= 3
+
+
+STREAMS = [name for name, query in QUERIES.items() if query.__module__ == stream_registry_heads.__module__]
+
+
+@pytest.fixture(scope="module")
+def resumed_runs(request, cluster_like, tmp_path_factory):
+    """The selected streams, each run on one file per table and again on three, a few streams at a time."""
+    recording = messy_recording(seed=2)
+    whole = recording.write(tmp_path_factory.mktemp("whole"))
+    last_cycle = max(page["cycle_id"] for page in recording.tables["registry_pages"])
+
+    def run_twice(name, folder):
+        # The two jobs that append to an audit log start from the whole of it.
+        growing = () if name in ("reference_sync_continuous", "stream_audit_append") else ("audit_log", "gateway_calls")
+
+        def part_of(table, row):
+            if "cycle_id" in row:
+                return min(3 * row["cycle_id"] // last_cycle, 2)
+            return zlib.crc32(str(row).encode()) % 3 if table in growing else 0
+
+        QUERIES[name](cluster_like, recording.write_part(folder, 0, part_of), f"{folder}/lake")
+        for part in (1, 2):
+            recording.write_part(folder, part, part_of)
+        for file in folder.glob("*.parquet/1.parquet"):
+            os.utime(file, (1, 1))
+        return QUERIES[name](cluster_like, str(folder), f"{folder}/lake"), run_sql(equivalent_sql(name), whole)
+
+    chosen = [item.callspec.params["name"] for item in request.session.items if "resumed_runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run_twice, name, tmp_path_factory.mktemp(name)) for name in chosen}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_resumed_stream_takes_new_files_however_old_and_ends_as_one_run_does(resumed_runs, name):
+    result, expected = resumed_runs[name].result()
+    # That column counts what the latest run added.
+    columns = [column for column in result.columns if column != "appended_rows"]
+    assert Counter(rows_of(result, *columns)) == Counter(zip(*expected.select(columns).to_pydict().values()))
+
+
+def test_a_rewritten_file_is_read_again_by_a_capture_and_refused_by_a_live_table(cluster_like, tmp_path):
+    recording = Recording().cycle((1, 2, 1)).changes(1, 2, user(1, "CREATE", 1, "first"))
+    for query in stream_audit_append, stream_registry_heads:
+        query(cluster_like, recording.write(tmp_path), f"{tmp_path}/lake")
+    data = recording.cycle((1, 2, 2)).changes(2, 3, user(2, "CREATE", 2, "second")).write(tmp_path)
+    assert rows_of(stream_audit_append(cluster_like, data, f"{tmp_path}/lake"), "audit_rows") == [(2,)]
+    with pytest.raises(RewrittenInputError, match="registry_pages"):
+        stream_registry_heads(cluster_like, data, f"{tmp_path}/lake")
+
+
+def test_a_lake_and_its_landing_folder_can_be_streamed_in_place(cluster_like, tmp_path):
+    data = DataFolder(cluster_like, Recording().cycle((1, 2, 7)).audit(1).write(tmp_path))
+    lake = Lake(cluster_like, f"{tmp_path}/lake")
+    set_up(lake, capture_layouts(DEFAULT_TABLES.only("user")), data)
+    Landing.inside(lake).land(data.landed().combined())
+    assert rows_of(stream_registry_heads(cluster_like, lake.root), "head") == [(7,)]
+    assert rows_of(QUERIES["stream_change_volume"](cluster_like, lake.root), "changes") == [(1,)] * 4
