@@ -51,11 +51,13 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake = _prepared_lake(spark, arguments)
 
     def from_tables() -> None:
-        sync(lake, DataFolder(spark, arguments.data).landed(lists=bool(arguments.tables.lists)), arguments.tables)
+        landed = DataFolder(spark, arguments.data).landed(lists=bool(arguments.tables.lists))
+        sync(lake, landed, arguments.tables, skip_late=arguments.skip_late)
 
     def from_landing() -> None:
         pages = Landing(spark, arguments.landing).read_stream()
-        start_capture(pages, lake, arguments.tables, arguments.interval).awaitTermination()
+        stream = start_capture(pages, lake, arguments.tables, arguments.interval, skip_late=arguments.skip_late)
+        stream.awaitTermination()
 
     repeat(from_tables if arguments.data else from_landing, arguments.interval)
 
@@ -150,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--load", metavar="DATA", help="data folder with the stored rows to start from")
     command.add_argument("--buckets", type=_positive, help="number of customer buckets of a new lake")
 
-    source = add(_sync, "--lake", "--tables", "--interval").add_mutually_exclusive_group(required=True)
+    command = add(_sync, "--lake", "--tables", "--interval")
+    command.add_argument("--skip-late", action="store_true", help="give up pages of captured cycles instead of failing")
+    source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="data folder with the three page tables")
     source.add_argument("--landing", help="landing folder to follow as a stream")
 

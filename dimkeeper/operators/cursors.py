@@ -81,6 +81,18 @@ def pulls(cycles: Cycles) -> DataFrame:
     )
 
 
+def pruned_ranges(cycles: Cycles) -> DataFrame:
+    """Per pull with a gone page, the ids that are lost for good. The last is null if the cycle has no head."""
+    gone = cycles.surviving(CHANGES).where(GONE).select(*PAIR, "cycle_id", "request_offset")
+    mentions = registry_entries(cycles.pages(REGISTRY)).select(*PAIR, "cycle_id", "last_change_id")
+    return aggregate(
+        union(gone, mentions),
+        [*PAIR, "cycle_id"],
+        "min(request_offset) AS first_change_id",
+        "max(last_change_id) AS last_change_id",
+    ).where("first_change_id IS NOT NULL")
+
+
 def cursor_moves(pulls: DataFrame, stored: DataFrame) -> DataFrame:
     """The pulls that take their pair's cursor further than it was; a cursor never moves back."""
     steps = union(

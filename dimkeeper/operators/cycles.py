@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from dimkeeper.declarations import ListTable, StreamTable
-from dimkeeper.frames import aggregate, checkpoint_measuring, in_parallel, join_side, union
+from dimkeeper.frames import aggregate, checkpoint_measuring, gathered_if_few, in_parallel, join_side, union
 from dimkeeper.functions.values import is_one_of
 from dimkeeper.operators.ordered import latest, with_running
 from dimkeeper.operators.pages import FAILED, GONE, READABLE, parse_registry_pages
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 STREAM_ENDPOINTS = (REGISTRY, CHANGES)
 ALL_ENDPOINTS = (REGISTRY, CHANGES, LIST)
 
+_LISTED_FAILURES = 1000
 _FAILURE = "format_string('cycle %d, page %d: %s, status %s', cycle_id, page_id, verdict, status)"
 
 
@@ -38,10 +39,14 @@ def has_type(tables: Iterable[ListTable]) -> str:
 
 @dataclass(frozen=True)
 class PageTally:
-    """What was counted while one endpoint's pages were parsed."""
+    """What was counted while one endpoint's pages were parsed.
+
+    ``failed_in`` counts the failed pages by cycle, in a sketch that is exact below ``_LISTED_FAILURES`` of them.
+    """
 
     pages: int
     failed: int
+    failed_in: list[tuple[int | None, int]]
     gone: int
     items: int
     last_cycle_id: int | None
@@ -99,16 +104,18 @@ class Cycles:
         in_parallel(self.spark, *(partial(self._parse, name) for name in endpoints if name not in self._parsed))
         return [self._parsed[name][1] for name in endpoints]
 
+    def page_count(self, endpoints: Sequence[str]) -> int:
+        """At least as many as the pages at the endpoints, and so as their cycles."""
+        return sum(tally.pages for tally in self.tallies(endpoints))
+
     def any_failed(self, endpoints: Sequence[str]) -> bool:
         return any(tally.failed for tally in self.tallies(endpoints))
 
     def log_trouble(self, endpoints: Sequence[str]) -> None:
-        """Warn of the failed and the gone pages at the endpoints."""
+        """Warn of the failed pages at the endpoints."""
         for endpoint, tally in zip(endpoints, self.tallies(endpoints), strict=True):
             if tally.failed:
                 log.warning("%d failed %s pages void their cycles; last %s", tally.failed, endpoint, tally.last_failure)
-            if tally.gone:
-                log.warning("%d requests met pruned offsets; those changes are lost for good", tally.gone)
 
     def last_cycle_id(self, endpoints: Sequence[str]) -> int | None:
         """The greatest cycle that was parsed for the endpoints."""
@@ -124,9 +131,11 @@ class Cycles:
 
     def without_failed(self, rows: DataFrame, endpoints: Sequence[str] = STREAM_ENDPOINTS) -> DataFrame:
         """Drop the rows of the ``failed_cycles``."""
-        if not self.any_failed(endpoints):
-            return rows
-        return rows.join(self.failed_cycles(endpoints), "cycle_id", "left_anti")
+        tallies = self.tallies(endpoints)
+        if any(tally.failed >= _LISTED_FAILURES for tally in tallies):
+            return rows.join(self.failed_cycles(endpoints), "cycle_id", "left_anti")
+        failed = {f"{cycle}L" for tally in tallies for cycle, _ in tally.failed_in if cycle is not None}
+        return rows.where(f"cycle_id NOT IN ({', '.join(sorted(failed))})") if failed else rows
 
     def surviving(self, endpoint: str) -> DataFrame:
         """The pages of an endpoint whose cycle wasn't voided: the accepted ones and the gone ones."""
@@ -183,7 +192,8 @@ class Cycles:
         cycles = self.summaries().where("polled AND NOT stream_failed")
         cycles = cycles.selectExpr("cycle_id", "revision", "IF(list_failed, NULL, revision) AS saves")
         initial = f"bigint({'NULL' if saved_revision is None else saved_revision})"
-        return with_running(cycles, [], "array(cycle_id)", saved_earlier=latest("saves")).selectExpr(
+        count = self.page_count([REGISTRY])
+        return with_running(cycles, [], "array(cycle_id)", at_most=count, saved_earlier=latest("saves")).selectExpr(
             "cycle_id",
             "revision",
             f"coalesce(saved_earlier, {initial}) AS saved_before",
@@ -201,9 +211,11 @@ class Cycles:
             parsers[endpoint](),
             pages="count(*)",
             failed=f"count_if({FAILED})",
+            failed_in=f"approx_top_k(IF({FAILED}, cycle_id, NULL), {_LISTED_FAILURES}, {_LISTED_FAILURES})",
             gone=f"count_if({GONE})",
             items="coalesce(sum(items), 0)",
             last_cycle_id="max(cycle_id)",
             last_failure=f"max_by({_FAILURE}, IF({FAILED}, cycle_id, NULL))",
         )
+        pages = gathered_if_few(pages, counted["pages"] + counted["items"])
         self._parsed[endpoint] = pages, PageTally(**counted)

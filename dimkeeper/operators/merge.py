@@ -41,16 +41,15 @@ def merge(stored: DataFrame | None, changes: DataFrame, *aggregates: str) -> Dat
     ).where("attrs IS NOT NULL")
 
 
-def effects(stored: DataFrame | None, changes: DataFrame, **more: Running) -> DataFrame:
+def effects(stored: DataFrame | None, changes: DataFrame, at_most: int | None = None, **more: Running) -> DataFrame:
     """Every change with what it did to its row.
 
     ``transition`` is insert, update, delete, or null if nothing changed. ``old_attrs`` and
     ``was_deleted`` describe the row just before, and ``attrs`` now holds its values just after.
-    ``more`` adds running aggregates over the row's history.
+    ``more`` adds running aggregates over the row's history. ``at_most`` bounds the rows of both inputs.
     """
-    with_before = with_running(
-        _history(stored, changes), ROW_KEY, "ordinal", old_attrs=latest("attrs"), old_flag=latest("is_deleted"), **more
-    )
+    before = {"old_attrs": latest("attrs"), "old_flag": latest("is_deleted"), **more}
+    with_before = with_running(_history(stored, changes), ROW_KEY, "ordinal", at_most=at_most, **before)
     return with_before.where(IS_CHANGE).selectExpr(
         "* EXCEPT (attrs, old_flag)",
         "IF(old_attrs IS NULL, NULL, old_flag) AS was_deleted",
@@ -68,7 +67,7 @@ def transitions(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     return effects(stored, changes).where("transition IS NOT NULL")
 
 
-def outcomes(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+def outcomes(stored: DataFrame | None, changes: DataFrame, at_most: int | None = None, **more: Running) -> DataFrame:
     """The ``effects`` that a writer needs: the transitions, and those marked ``is_result``.
 
     The latter hold the final state of the rows that end up different, so a change that a later one
@@ -76,7 +75,7 @@ def outcomes(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     """
     stored_row = latest(f"IF({IS_CHANGE}, NULL, struct(attrs, is_deleted))")
     return (
-        effects(stored, changes, stored_row=stored_row, followed=upcoming("is_deleted"))
+        effects(stored, changes, at_most, stored_row=stored_row, followed=upcoming("is_deleted"), **more)
         .selectExpr(
             "* EXCEPT (stored_row, followed)",
             "followed IS NULL AND attrs IS NOT NULL AND NOT (struct(attrs, is_deleted) <=> stored_row) AS is_result",

@@ -67,8 +67,8 @@ class Stack(Generic[TableT]):
         """SQL for whether no value column is null in ``row``, a struct with the stacked columns."""
         return self._all_present(row, "attrs", lambda table: table.values)
 
-    def stack(self, read: Callable[[str], DataFrame], only: Container[str] | None = None) -> DataFrame:
-        """The stacked rows of all tables, or ``only`` some; ``read`` gives a table's own rows by its name."""
+    def stack(self, read: Callable[[str], DataFrame], only: Container[str] | None = None, *more: str) -> DataFrame:
+        """The stacked rows of all tables or ``only`` some, and ``more`` columns; ``read`` gives a table by name."""
         return union(
             *(
                 read(table.name).selectExpr(
@@ -77,6 +77,7 @@ class Stack(Generic[TableT]):
                     f"{self.key_of(table, _quoted_name)} AS key",
                     f"{self.attrs_of(table, _quoted_name)} AS attrs",
                     "is_deleted",
+                    *more,
                 )
                 for table in self
                 if only is None or table.name in only

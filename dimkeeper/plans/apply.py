@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.declarations import Table
-from dimkeeper.frames import aggregate, checkpoint_measuring, in_parallel
+from dimkeeper.frames import aggregate, checkpoint_gathering, in_parallel, observed
 from dimkeeper.operators.merge import outcomes
+from dimkeeper.operators.ordered import latest
 from dimkeeper.operators.stacking import ROW_KEY, Stack
-from dimkeeper.session import BROADCAST_BYTES
-from dimkeeper.sources.lake import Snapshot, Transaction
+from dimkeeper.session import BROADCAST_BYTES, UNSLICED_ROWS
+from dimkeeper.sources.lake import File, Scope, Snapshot, Transaction
 
 _TALLIES = {"inserted": "insert", "updated": "update", "deleted": "delete"}
 _KEY_HASH = f"xxhash64({', '.join(ROW_KEY)})"
@@ -35,39 +36,54 @@ class Applied:
         return any(counted.total() for counted in self.counts.values())
 
 
-@dataclass(frozen=True)
-class _Reach:
-    """How many changes there are, and the tables and customer buckets that they fall in."""
-
-    rows: int
-    tables: list[str]
-    buckets: list[int]
-
-
 def apply_changes(transaction: Transaction, tables: Stack, changes: DataFrame) -> Applied:
     """Merge ``changes`` into the tables and write the rows that end up different.
 
     All tables are merged in one plan. They are then written in the order of their declaration,
     parents before children; a table without changed rows isn't touched.
     """
-    changes, seen = checkpoint_measuring(
-        changes,
-        rows="count(*)",
-        tables="collect_set(dimension)",
-        buckets=f"collect_set({transaction.bucket_of_customer})",
-    )
-    reach = _Reach(**seen)
-    stored = _stored_rows(transaction, tables, changes, reach) if reach.rows else None
-    applied, changed_tables = _counted(outcomes(stored, changes), [t.name for t in tables if t.name in reach.tables])
-
-    rows = {name: tables.unstack(applied.changed_rows, name) for name in changed_tables}
-    outdated = transaction.files_holding(rows, reach.buckets)
-    for names in _write_order(tables[name] for name in changed_tables):
-        writes = (partial(transaction.replace_rows, name, rows[name], outdated[name]) for name in names)
-        in_parallel(transaction.lake.spark, *writes)
+    bounds = {f"range of {table.name}": _key_range(table) for table in tables}
+    changes, scope, seen = transaction.checkpoint_scoped(changes, tables="collect_set(dimension)", **bounds)
+    if not seen["rows"]:
+        nothing = outcomes(None, changes.limit(0), at_most=0)
+        return Applied(nothing, nothing, {})
+    scopes = {
+        table.name: scope.within(table.keys[0].name, *seen[f"range of {table.name}"])
+        for table in tables
+        if table.name in seen["tables"]
+    }
+    stored = stored_rows(transaction, tables, scopes, changes, seen["rows"])
+    applied, outdated = _counted(outcomes(stored, changes, 2 * seen["rows"], file=latest("_file")), list(scopes))
+
+    def write(name: str) -> None:
+        rows = tables.unstack(applied.changed_rows, name)
+        transaction.replace_rows(name, rows, applied.counts[name].total(), outdated[name])
+
+    for names in _write_order(tables[name] for name in outdated):
+        in_parallel(transaction.lake.spark, *(partial(write, name) for name in names))
     return applied
 
 
+def stored_rows(
+    snapshot: Snapshot, tables: Stack, scopes: Mapping[str, Scope], changes: DataFrame, count: int
+) -> DataFrame:
+    """The stored rows that ``count`` changes can affect, each with its ``_file``.
+
+    A poll touches few keys of very large tables. Only its tables are scanned, once and within their
+    ``scopes``, and while its keys fit a broadcast, only their rows go any further.
+    """
+    stored = tables.stack(lambda name: snapshot.read(name, scopes[name], located=True), scopes, "_file")
+    keys = changes.selectExpr(f"{_KEY_HASH} AS key_hash")
+    if count * _KEY_HASH_BYTES <= BROADCAST_BYTES.of(changes.sparkSession):
+        stored = stored.join(F.broadcast(keys), F.expr(f"{_KEY_HASH} = key_hash"), "left_semi")
+    elif 2 * count <= UNSLICED_ROWS.of(changes.sparkSession):
+        stored = stored.join(keys, F.expr(f"{_KEY_HASH} = key_hash"), "left_semi")
+    if all(tables[name].per_customer for name in scopes):
+        return stored
+    # A catalogue that was loaded as it is can repeat a key; its greatest row is the stored one.
+    return aggregate(stored, ROW_KEY, "max(struct(attrs, is_deleted, _file)) AS kept").select(*ROW_KEY, "kept.*")
+
+
 def count_poison(events: DataFrame) -> dict[str, Counter[str]]:
     """The poison among ``events`` as ``skipped`` counts, one per declared table at most."""
     per_table = events.where("kind = 'poison'").groupBy("dimension").count()
@@ -91,30 +107,25 @@ def _write_order(tables: Iterable[Table]) -> list[list[str]]:
     return [[table.name for table in run] for run in runs]
 
 
-def _counted(merged: DataFrame, names: Sequence[str]) -> tuple[Applied, list[str]]:
-    """Compute a merge's outcomes once, counting on the way. Also returns the tables that have changed rows."""
-    tallies = {
-        f"{name}/{what}": f"count_if(dimension = '{name}' AND transition = '{transition}')"
-        for name in names
-        for what, transition in _TALLIES.items()
-    }
-    merged, counted = checkpoint_measuring(merged, changed="collect_set(IF(is_result, dimension, NULL))", **tallies)
-    counts = {name: Counter({what: counted[f"{name}/{what}"] for what in _TALLIES}) for name in names}
-    applied = Applied(merged.where("transition IS NOT NULL"), merged.where("is_result"), counts)
-    return applied, [name for name in names if name in counted["changed"]]
+def _key_range(table: Table) -> str:
+    """SQL for the least and the greatest first key among a table's changes; nulls unless that is a bigint."""
+    key = f"IF(dimension = '{table.name}', key.bigint_0, NULL)" if table.keys[0].type == "bigint" else "bigint(NULL)"
+    return f"array(min({key}), max({key}))"
 
 
-def _stored_rows(snapshot: Snapshot, tables: Stack, changes: DataFrame, reach: _Reach) -> DataFrame:
-    """The stored rows that the changes can affect.
+def _counted(merged: DataFrame, names: Sequence[str]) -> tuple[Applied, dict[str, list[File]]]:
+    """Compute a merge's outcomes once, counting on the way.
 
-    A poll touches few keys of very large tables. Only its tables and the buckets of its customers
-    are scanned, and while its keys fit a broadcast, only their rows enter the shuffle.
+    Also returns the tables that have changed rows, each with the files that hold those rows now.
     """
-    stored = tables.stack(partial(snapshot.read, buckets=reach.buckets), only=reach.tables)
-    if reach.rows * _KEY_HASH_BYTES <= BROADCAST_BYTES.of(changes.sparkSession):
-        keys = F.broadcast(changes.selectExpr(f"{_KEY_HASH} AS key_hash"))
-        stored = stored.join(keys, F.expr(f"{_KEY_HASH} = key_hash"), "left_semi")
-    if all(tables[name].per_customer for name in reach.tables):
-        return stored
-    # A catalogue that was loaded as it is can repeat a key; its greatest row is the stored one.
-    return aggregate(stored, ROW_KEY, "max(struct(attrs, is_deleted)) AS kept").select(*ROW_KEY, "kept.*")
+    metrics = {"changed": "collect_set(IF(is_result, dimension, NULL))"}
+    for name in names:
+        metrics[f"{name}/files"] = f"collect_set(IF(dimension = '{name}' AND is_result, file, NULL))"
+        for what, transition in _TALLIES.items():
+            metrics[f"{name}/{what}"] = f"count_if(dimension = '{name}' AND transition = '{transition}')"
+    merged, observation = observed(merged, **metrics)
+    merged, _ = checkpoint_gathering(merged.drop("file", "_file"))
+    counted = observation.get
+    counts = {name: Counter({what: counted[f"{name}/{what}"] for what in _TALLIES}) for name in names}
+    applied = Applied(merged.where("transition IS NOT NULL"), merged.where("is_result"), counts)
+    return applied, {name: counted[f"{name}/files"] for name in names if name in counted["changed"]}

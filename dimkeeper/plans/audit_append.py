@@ -2,7 +2,7 @@
 
 The log is by far the largest table, and a poll must not scan it. So the greatest logged id of each
 pair is kept beside it, in the same commits. Ids above that are new for certain. Only where a pair is
-sent ids again is the log looked into, and then only in that pair's bucket.
+sent ids again is the log looked into, and then only in that customer's rows and that range of ids.
 """
 
 from __future__ import annotations
@@ -33,11 +33,7 @@ def append_to_audit_log(lake: Lake, landed: Landed) -> PhaseReport:
 
 def append_audit_rows(transaction: Transaction, cycles: Cycles) -> tuple[DataFrame, Counter[str]]:
     """Write the new audit rows. Returns the cycles that gave any, and the ``inserted`` and ``skipped`` counts."""
-    pairs, resent = checkpoint_measuring(
-        _with_heads(transaction, offered_ranges(cycles)),
-        buckets=f"collect_set(IF({_RESENT}, {transaction.bucket_of_customer}, NULL))",
-    )
-    new_rows = NewAuditRows(cycles, transaction.read(AUDIT.name, resent["buckets"]), pairs.where(_RESENT))
+    pairs, new_rows = new_audit_rows(transaction, cycles)
     per_cycle, counts = checkpoint_measuring(
         new_rows.per_cycle(), inserted="coalesce(sum(appended), 0)", skipped="coalesce(sum(unauditable), 0)"
     )
@@ -52,6 +48,17 @@ def append_audit_rows(transaction: Transaction, cycles: Cycles) -> tuple[DataFra
     return per_cycle.where("appended > 0"), Counter(counts)
 
 
+def new_audit_rows(snapshot: Snapshot, cycles: Cycles) -> tuple[DataFrame, NewAuditRows]:
+    """The range of ids that each pair is offered, with its ``last_change_id``, and the rows that the log lacks."""
+    pairs, scope, seen = snapshot.checkpoint_scoped(
+        _with_heads(snapshot, offered_ranges(cycles)),
+        counting=_RESENT,
+        ids=f"array(min(IF({_RESENT}, lowest_id, NULL)), max(IF({_RESENT}, highest_id, NULL)))",
+    )
+    logged = snapshot.read(AUDIT.name, scope.within("change_id", *seen["ids"]))
+    return pairs, NewAuditRows(cycles, logged, pairs.where(_RESENT) if scope.buckets else None)
+
+
 def audit_heads(audit_log: DataFrame) -> DataFrame:
     return aggregate(audit_log, PAIR, "max(change_id) AS last_change_id")
 

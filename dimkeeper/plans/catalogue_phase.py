@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from dimkeeper.frames import checkpoint, in_parallel
+from dimkeeper.frames import checkpoint_measuring, gathered_if_few, in_parallel
+from dimkeeper.functions.values import as_time
 from dimkeeper.operators.cursors import final_list_cursors
 from dimkeeper.operators.cycles import ALL_ENDPOINTS, Cycles, has_type
 from dimkeeper.operators.events import list_changes, unnest
 from dimkeeper.plans.apply import apply_changes, count_poison, unread_cycles
-from dimkeeper.plans.layouts import CATALOGUE_CURSOR, CATALOGUE_REVISION, read_single_value, write_single_value
+from dimkeeper.plans.late_pages import advance_mark
+from dimkeeper.plans.layouts import (
+    CATALOGUE_CURSOR,
+    CATALOGUE_MARK,
+    CATALOGUE_REVISION,
+    read_single_value,
+    write_single_value,
+)
 from dimkeeper.plans.report import PhaseReport
 from dimkeeper.sources.lake import Lake, Transaction
 from dimkeeper.sources.landed import LIST
 
-CATALOGUE_MARK = "catalogue_cycle"
+log = logging.getLogger(__name__)
 
 
 def run_catalogue_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
@@ -30,23 +40,36 @@ def run_catalogue_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
     cycles.log_trouble([LIST])
 
     tables = cycles.list_tables
-    gate, _ = in_parallel(cycles.spark, lambda: cycles.gate(revision), lambda: cycles.failed_cycles(ALL_ENDPOINTS))
-    accepted = checkpoint(cycles.accepted_lists(gate))
-    global_lists = accepted.where(has_type(table for table in tables if not table.per_tenant))
-    cursors = final_list_cursors(global_lists, transaction.read(CATALOGUE_CURSOR.name))
+    gate = cycles.gate(revision)
+    is_global = has_type(table for table in tables if not table.per_tenant)
+    accepted, found = checkpoint_measuring(
+        cycles.accepted_lists(gate),
+        rows="count(*) + coalesce(sum(items), 0)",
+        global_lists=f"count_if({is_global})",
+        poisoned="count_if(array_contains(events.kind, 'poison'))",
+    )
+    accepted = gathered_if_few(accepted, found["rows"])
     applied, skipped, *_ = in_parallel(
         cycles.spark,
         lambda: apply_changes(transaction, tables, list_changes(accepted, tables)),
-        lambda: count_poison(unnest(accepted, "events")),
-        lambda: transaction.upsert(CATALOGUE_CURSOR.name, cursors.where("has_moved")),
+        lambda: count_poison(unnest(accepted, "events")) if found["poisoned"] else {},
+        lambda: found["global_lists"] and save_list_cursors(transaction, accepted.where(is_global)),
         lambda: save_revision(transaction, gate, revision),
     )
 
     if applied.any or transaction.has_changes:
-        transaction.marks[CATALOGUE_MARK] = cycles.last_cycle_id(ALL_ENDPOINTS)
+        advance_mark(transaction, CATALOGUE_MARK, cycles, cycles.last_cycle_id(ALL_ENDPOINTS))
     return PhaseReport(applied.counts, skipped).commit(transaction, "catalogue phase")
 
 
+def save_list_cursors(transaction: Transaction, global_lists: DataFrame) -> None:
+    """Move the cursors of the types that had lists. The table has one row per type, so it is small."""
+    stored = transaction.read(CATALOGUE_CURSOR.name).coalesce(1)
+    for malformed in stored.dropna().where(f"{as_time('next_updated_since')} IS NULL").collect():
+        log.warning("the cursor of %s lists is malformed (%r), which asks for a full snapshot", *malformed)
+    transaction.upsert(CATALOGUE_CURSOR.name, final_list_cursors(global_lists, stored).where("has_moved"))
+
+
 def save_revision(transaction: Transaction, gate: DataFrame, saved: int | None) -> None:
     """Store the revision at which the gate ends, even if all its lists were empty, unless it is ``saved``."""
     last = gate.orderBy("cycle_id", ascending=False).first()

@@ -29,6 +29,18 @@ CATALOGUE_CURSOR = Layout(
     required=["object_type"],
 )
 CATALOGUE_REVISION = Layout("catalogue_revision", {"schema_revision": "bigint"}, required=["schema_revision"])
+# The pages that committed phases have read, and the ranges of change ids that the source had pruned when
+# they were asked for. Both tables appear with their first row.
+CAPTURED_PAGE = Layout("captured_page", {"cycle_id": "bigint", "endpoint": "string", "page_id": "bigint"}, ["cycle_id"])
+CHANGE_GAP = Layout(
+    "change_gap",
+    dict.fromkeys([*PAIR, "cycle_id", "first_change_id", "last_change_id"], "bigint"),
+    key=[*PAIR, "cycle_id"],
+    required=[*PAIR, "cycle_id", "first_change_id"],
+)
+
+# The marks that hold the last cycle that each phase has committed.
+STREAM_MARK, CATALOGUE_MARK = "stream_cycle", "catalogue_cycle"
 
 # The tables that a data folder holds with the same columns, and their names there.
 EXPORTED_AS_IS = {
@@ -58,10 +70,10 @@ def capture_layouts(declarations: Declarations) -> list[Layout]:
 def read_single_value(snapshot: Snapshot, layout: Layout) -> int | None:
     """The value in a table of one column and normally one row; of several, the greatest."""
     (column,) = layout.columns
-    return snapshot.read(layout.name).selectExpr(f"max({column})").first()[0]
+    return snapshot.read(layout.name).coalesce(1).selectExpr(f"max({column})").first()[0]
 
 
 def write_single_value(transaction: Transaction, layout: Layout, value: int) -> None:
     (column,) = layout.columns
     transaction.create(layout)
-    transaction.overwrite(layout.name, transaction.lake.spark.sql(f"SELECT {int(value)}L AS {column}"))
+    transaction.overwrite(layout.name, transaction.lake.spark.sql(f"SELECT {int(value)}L AS {column}"), size=0)

@@ -20,6 +20,20 @@ class IntegrityError(RuntimeError):
     """A job's own check of its output failed, and nothing was published."""
 
 
+class OccupiedLakeError(RuntimeError):
+    """A job that builds its tables from nothing was given a lake in which they hold another job's rows."""
+
+
+def claim_tables(transaction: Transaction, tables: Stack, job: str) -> None:
+    """Let ``job`` replace tables only if they are empty, or if nothing was committed since it last did."""
+    mark = f"{job}_version"
+    if transaction.marks.get(mark) != transaction.version:
+        for name in (table.name for table in tables if table.name in transaction.layouts):
+            if not transaction.read(name).isEmpty():
+                raise OccupiedLakeError(f"{job} would replace the rows of table {name!r}; give it a lake of its own")
+    transaction.marks[mark] = transaction.version + 1
+
+
 def replace_tables(transaction: Transaction, tables: Stack, rows: DataFrame) -> DataFrame:
     """Write stacked rows as the whole content of their tables, created if missing, and return them, computed."""
     rows = checkpoint(rows)
@@ -52,7 +66,7 @@ def compact_audit_log(lake: Lake, audit_log: DataFrame | None = None) -> None:
     transaction = lake.begin()
     transaction.create(AUDIT)
     original = transaction.read(AUDIT.name) if audit_log is None else audit_log
-    transaction.overwrite(AUDIT.name, original.select(*AUDIT_COLUMNS).distinct(), in_key_ranges=True)
+    transaction.overwrite(AUDIT.name, original, distinct=True)
     check_same_entries(original, transaction.read(AUDIT.name))
     if AUDIT_HEAD.name in transaction.layouts:
         transaction.overwrite(AUDIT_HEAD.name, audit_heads(transaction.read(AUDIT.name)))

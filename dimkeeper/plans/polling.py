@@ -12,7 +12,7 @@ from threading import Event
 from pyspark.sql import DataFrame
 
 from dimkeeper.declarations import DEFAULT_TABLES, DeclarationError, Declarations
-from dimkeeper.frames import checkpoint, join_side, no_rows, union
+from dimkeeper.frames import checkpoint, checkpoint_measuring, join_side, no_rows, union
 from dimkeeper.functions.times import iso_text
 from dimkeeper.operators.cursors import advanced_pairs, plan_pulls, registry_start, saved_list_cursors
 from dimkeeper.operators.cycles import STREAM_ENDPOINTS, Cycles
@@ -21,11 +21,14 @@ from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.catalogue_phase import run_catalogue_phase
 from dimkeeper.plans.layouts import (
     CATALOGUE_CURSOR,
+    CATALOGUE_MARK,
     CATALOGUE_REVISION,
     CHANGE_CURSOR,
     REGISTRY_CURSOR,
+    STREAM_MARK,
     read_single_value,
 )
+from dimkeeper.plans.maintenance import merge_small_files
 from dimkeeper.plans.report import PhaseReport, SyncReport
 from dimkeeper.plans.stream_phase import run_stream_phase
 from dimkeeper.plans.sync import cycles_for
@@ -38,13 +41,16 @@ log = logging.getLogger(__name__)
 
 POLL_INTERVAL_SECONDS = 30
 
+# Beyond this size, bodies stay out of the window that numbers their pages.
+_LIGHT_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Poller:
     """Captures from ``api`` into a lake that has been set up.
 
     The list endpoint demands a customer and a tenant even for global types; ``global_pair`` is what
-    is sent then.
+    is sent then. Every ``merge_every`` commits, the small files that they have left are merged.
     """
 
     lake: Lake
@@ -53,6 +59,7 @@ class Poller:
     declarations: Declarations = DEFAULT_TABLES
     global_pair: tuple[int, int] = (1, 1)
     clock: Callable[[], datetime] = partial(datetime.now, UTC)
+    merge_every: int = 100
 
     def __post_init__(self) -> None:
         if not self.declarations.streams:
@@ -60,15 +67,18 @@ class Poller:
 
     def poll(self) -> SyncReport:
         """Run one cycle. A failed answer is landed too, and voids its phase: the next cycle asks again."""
-        delivery = Delivery(self.landing)
+        before, delivery = self.lake.snapshot(), Delivery(self.landing)
         try:
-            return self._poll_into(delivery)
+            report = self._poll_into(delivery, before)
         finally:
             delivery.publish()
+        if self.lake.latest_version() // self.merge_every > before.version // self.merge_every:
+            merge_small_files(self.lake)
+        return report
 
-    def _poll_into(self, delivery: Delivery) -> SyncReport:
-        before = self.lake.snapshot()
-        land = partial(_land, delivery, *self.landing.start_cycle(after=max(before.marks.values(), default=0)))
+    def _poll_into(self, delivery: Delivery, before: Snapshot) -> SyncReport:
+        captured = max(before.marks.get(mark, 0) for mark in (STREAM_MARK, CATALOGUE_MARK))
+        land = partial(_land, delivery, *self.landing.start_cycle(after=captured))
         cycle = cycles_for(Landed.nothing(self.lake.spark), self.declarations)
 
         start = registry_start(read_single_value(before, REGISTRY_CURSOR))
@@ -131,13 +141,22 @@ def _land(
     delivery: Delivery, cycle_id: int, first_page_id: int, cycle: Cycles, endpoint: str, answers: DataFrame, order: str
 ) -> Cycles:
     """Number answers in the order in which they must be applied, write them, and add them to the cycle."""
-    # The checkpoint makes every request just once. Only the small columns are ranked, never the bodies.
-    answers = checkpoint(answers.selectExpr("*", "monotonically_increasing_id() AS answer_id"))
-    ranks = with_running(answers.drop("body"), [], order, earlier=total("1")).select("answer_id", "earlier")
-    pages = answers.join(join_side(ranks), "answer_id").selectExpr(
+    # The checkpoint makes every request just once.
+    answers, size = checkpoint_measuring(
+        answers.selectExpr("*", "monotonically_increasing_id() AS answer_id"),
+        rows="count(*)",
+        bytes="coalesce(sum(octet_length(body)), 0)",
+    )
+    ranked = partial(with_running, by=[], order=order, at_most=size["rows"], earlier=total("1"))
+    if is_light := size["bytes"] <= _LIGHT_BYTES:
+        answers = ranked(answers)
+    else:
+        answers = answers.join(join_side(ranked(answers.drop("body")).select("answer_id", "earlier")), "answer_id")
+    pages = answers.selectExpr(
         "*",
         f"'{endpoint}' AS endpoint",
         f"{cycle_id}L AS cycle_id",
         f"{first_page_id}L + coalesce(earlier, 0) AS page_id",
     )
-    return cycle.with_pages(endpoint, delivery.add(union(no_rows(cycle.spark, PAGE_COLUMNS), pages)))
+    pages = union(no_rows(cycle.spark, PAGE_COLUMNS), pages)
+    return cycle.with_pages(endpoint, delivery.add(pages, rebalance=not is_light))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeeper.declarations import DEFAULT_TABLES, DeclarationError, Declarations, payload_schema
 from dimkeeper.frames import in_parallel, no_rows
 from dimkeeper.operators.stacking import Stack
-from dimkeeper.plans.layouts import CATALOGUE_REVISION, EXPORTED_AS_IS, REGISTRY_CURSOR
+from dimkeeper.plans.layouts import AUDIT, CATALOGUE_REVISION, EXPORTED_AS_IS, REGISTRY_CURSOR
 from dimkeeper.sources.data_folder import EXPORTED_IN, DataFolder
 from dimkeeper.sources.lake import DEFAULT_BUCKETS, Lake, Layout
 
@@ -23,15 +23,16 @@ _MAX_BUCKETS = 1024
 
 
 def buckets_for(export: DataFolder) -> int:
-    """A number of customer buckets that gives the reference tables files of a useful size."""
-    return min(max(export.size("stored_entities") // _BUCKET_BYTES, DEFAULT_BUCKETS), _MAX_BUCKETS)
+    """A number of customer buckets that gives the largest table files of a useful size."""
+    largest = max(export.size("stored_entities"), export.size("audit_log"))
+    return min(max(largest // _BUCKET_BYTES, DEFAULT_BUCKETS), _MAX_BUCKETS)
 
 
 def check_filters(spark: SparkSession, declarations: Declarations) -> None:
     """Have Spark analyse the declared filters, the one part of a declaration that can't check itself."""
     for table in declarations.streams:
         try:
-            no_rows(spark, {"payload": payload_schema([table])}).where(table.filter_on("payload"))
+            no_rows(spark, {**AUDIT.columns, "payload": payload_schema([table])}).where(table.filter_on("payload"))
         except AnalysisException as error:
             raise DeclarationError(f"table {table.name!r}: bad filter: {error.getMessage()}") from error
 
@@ -50,7 +51,8 @@ def set_up(
 
     def load(layout: Layout) -> None:
         if (rows := _exported_rows(export, layout, keep_repeats)) is not None:
-            transaction.append(layout.name, rows)
+            source = (EXPORTED_IN | EXPORTED_AS_IS).get(layout.name, "sync_marks")
+            transaction.append(layout.name, rows, size=export.size(source) or None)
 
     if export is not None:
         in_parallel(lake.spark, *(partial(load, layout) for layout in created))
@@ -68,5 +70,5 @@ def _exported_rows(export: DataFolder, layout: Layout, keep_repeats: bool) -> Da
         return export.read(EXPORTED_AS_IS[layout.name])
     if layout in (REGISTRY_CURSOR, CATALOGUE_REVISION):
         (column,) = layout.columns
-        return export.read("sync_marks").selectExpr(f"max({column}) AS {column}").where(f"{column} IS NOT NULL")
+        return export.read("sync_marks").coalesce(1).selectExpr(f"max({column}) AS {column}").dropna()
     return None

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from dimkeeper.frames import aggregate, checkpoint, in_parallel
-from dimkeeper.operators.cursors import COMMITS, commit_decisions, cursor_moves, pulls
+from dimkeeper.frames import aggregate, checkpoint_gathering, in_parallel
+from dimkeeper.operators.cursors import COMMITS, commit_decisions, cursor_moves, pruned_ranges, pulls
 from dimkeeper.operators.cycles import STREAM_ENDPOINTS, Cycles
 from dimkeeper.operators.events import page_winners, stream_changes
 from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.apply import apply_changes, count_poison, unread_cycles
 from dimkeeper.plans.audit_append import append_audit_rows
-from dimkeeper.plans.layouts import AUDIT, CHANGE_CURSOR, REGISTRY_CURSOR, write_single_value
+from dimkeeper.plans.late_pages import advance_mark
+from dimkeeper.plans.layouts import AUDIT, CHANGE_CURSOR, CHANGE_GAP, REGISTRY_CURSOR, STREAM_MARK, write_single_value
 from dimkeeper.plans.report import PhaseReport
 from dimkeeper.sources.lake import Lake, Transaction
 
-STREAM_MARK = "stream_cycle"
+log = logging.getLogger(__name__)
+
+_GAPS_LOGGED = 20
 
 
 def run_stream_phase(lake: Lake, cycles: Cycles) -> PhaseReport:
@@ -33,24 +38,37 @@ def stage_stream_phase(transaction: Transaction, cycles: Cycles) -> PhaseReport:
         return PhaseReport()
 
     accepted, tables = cycles.accepted_changes(), cycles.stream_tables
-    applied, skipped, (audited, audit_counts), moves = in_parallel(
+    applied, skipped, (audited, audit_counts), moves, _ = in_parallel(
         cycles.spark,
         lambda: apply_changes(transaction, tables, stream_changes(accepted)),
         lambda: count_poison(page_winners(accepted)),
         lambda: append_audit_rows(transaction, cycles),
         lambda: save_cursor_moves(transaction, cursor_moves(pulls(cycles), transaction.read(CHANGE_CURSOR.name))),
+        lambda: changes.gone and save_gaps(transaction, pruned_ranges(cycles)),
     )
 
     committing = commit_decisions(cycles, applied.transitions, audited, moves).where(COMMITS)
     if last := committing.orderBy("cycle_id", ascending=False).first():
         write_single_value(transaction, REGISTRY_CURSOR, last["registry_end"])
     if applied.any or transaction.has_changes:
-        transaction.marks[STREAM_MARK] = cycles.last_cycle_id(STREAM_ENDPOINTS)
+        advance_mark(transaction, STREAM_MARK, cycles, cycles.last_cycle_id(STREAM_ENDPOINTS))
     return PhaseReport(applied.counts, skipped, {AUDIT.name: audit_counts})
 
 
 def save_cursor_moves(transaction: Transaction, moves: DataFrame) -> DataFrame:
     """Replace the cursors that moved and keep the others. Returns the moves, computed."""
-    moves = checkpoint(moves)
+    moves, _ = checkpoint_gathering(moves)
     transaction.upsert(CHANGE_CURSOR.name, aggregate(moves, PAIR, "max(pull_end) AS next_change_offset"))
     return moves
+
+
+def save_gaps(transaction: Transaction, gaps: DataFrame) -> None:
+    """Record every pruned range with the cursor that skips it, and warn of the latest ones by name."""
+    gaps, found = checkpoint_gathering(gaps)
+    if not found["rows"]:
+        return
+    transaction.create(CHANGE_GAP)
+    transaction.append(CHANGE_GAP.name, gaps, size=8 * len(gaps.columns) * found["rows"])
+    log.warning("%d pulls met pruned offsets; table %s lists them", found["rows"], CHANGE_GAP.name)
+    for gap in gaps.orderBy("cycle_id", ascending=False).select(*CHANGE_GAP.columns).take(_GAPS_LOGGED):
+        log.warning("customer %d, tenant %d, cycle %d: changes %d to %s are lost for good", *gap)

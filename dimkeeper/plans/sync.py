@@ -7,9 +7,11 @@ from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS
 from dimkeeper.operators.stacking import Stack
 from dimkeeper.plans.apply import unread_cycles
-from dimkeeper.plans.catalogue_phase import CATALOGUE_MARK, run_catalogue_phase
+from dimkeeper.plans.catalogue_phase import run_catalogue_phase
+from dimkeeper.plans.late_pages import check_late_pages
+from dimkeeper.plans.layouts import CATALOGUE_MARK, STREAM_MARK
 from dimkeeper.plans.report import PhaseReport, SyncReport
-from dimkeeper.plans.stream_phase import STREAM_MARK, run_stream_phase
+from dimkeeper.plans.stream_phase import run_stream_phase
 from dimkeeper.sources.lake import Lake
 from dimkeeper.sources.landed import Landed
 
@@ -24,15 +26,21 @@ def cycles_for(landed: Landed, declarations: Declarations) -> Cycles:
     )
 
 
-def sync(lake: Lake, landed: Landed, declarations: Declarations = DEFAULT_TABLES) -> SyncReport:
+def sync(
+    lake: Lake, landed: Landed, declarations: Declarations = DEFAULT_TABLES, *, skip_late: bool = False
+) -> SyncReport:
     """Run the stream phase and then the catalogue phase over whole cycles.
 
     The phases commit separately, so a failure in the second keeps what the first captured. Each
     commit records its last cycle, and cycles up to there aren't read again: handing over the same
-    pages twice, or again after a crash, is safe. Cycles must arrive in rising order.
+    pages twice, or again after a crash, is safe. Cycles must arrive whole and in rising order. A page
+    that comes too late for that raises ``LatePageError``, unless ``skip_late`` gives it up.
     """
     phases = {STREAM_MARK: declarations.streams, CATALOGUE_MARK: declarations.lists}
-    unread = unread_cycles(lake.snapshot(), *(mark for mark, tables in phases.items() if tables))
+    marks = [mark for mark, tables in phases.items() if tables]
+    for mark in marks:
+        check_late_pages(lake, landed, mark, skip=skip_late)
+    unread = unread_cycles(lake.snapshot(), *marks)
     cycles = cycles_for(landed.where(unread), declarations)
     return SyncReport(
         run_stream_phase(lake, cycles) if declarations.streams else PhaseReport(),

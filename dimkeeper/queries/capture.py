@@ -16,7 +16,7 @@ from dimkeeper.operators.pages import PAIR
 from dimkeeper.plans.apply import apply_changes
 from dimkeeper.plans.audit_append import append_to_audit_log
 from dimkeeper.plans.layouts import AUDIT, CHANGE_CURSOR, capture_layouts, reference_layout
-from dimkeeper.plans.maintenance import IntegrityError, replace_tables
+from dimkeeper.plans.maintenance import IntegrityError, claim_tables, replace_tables
 from dimkeeper.plans.setup import set_up
 from dimkeeper.plans.stream_phase import stage_stream_phase
 from dimkeeper.plans.sync import cycles_for, sync
@@ -150,7 +150,7 @@ def first_contact_bootstrap(spark: SparkSession, data_dir: str, lake_dir: str |
     """Build the reference rows of tenants that have no cursor from their history alone, and start their cursors.
 
     The tables start empty and get only the new pairs' pages; existing cursors are kept.
-    ``first_cycle_id`` is the cycle that inserted a row.
+    ``first_cycle_id`` is the cycle that inserted a row. A lake with another job's rows is refused.
     """
     data = open_data(spark, data_dir)
     cycles, known = stream_cycles(data, STREAM_TABLES), data.read("change_cursors")
@@ -159,6 +159,7 @@ def first_contact_bootstrap(spark: SparkSession, data_dir: str, lake_dir: str |
     started = final_cursors(pulls(cycles), known).where("has_cursor AND old_offset IS NULL")
 
     transaction = open_lake(data, lake_dir, [CHANGE_CURSOR]).begin()
+    claim_tables(transaction, STREAM_TABLES, "first_contact_bootstrap")
     rows, _ = in_parallel(
         spark,
         lambda: replace_tables(transaction, STREAM_TABLES, merged),

@@ -17,7 +17,7 @@ from dimkeeper.operators.stacking import ROW_KEY
 from dimkeeper.plans.apply import apply_changes
 from dimkeeper.plans.audit_append import append_audit_rows
 from dimkeeper.plans.layouts import AUDIT, reference_layout
-from dimkeeper.plans.maintenance import IntegrityError, replace_tables
+from dimkeeper.plans.maintenance import IntegrityError, claim_tables, replace_tables
 from dimkeeper.queries.common import (
     STREAM_TABLES,
     accepted_changes,
@@ -41,6 +41,7 @@ def rule_fanout_sync(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """
     data, tables = open_data(spark, data_dir), default_tables("llm_access_rule", "mcp_access_rule")
     transaction = open_lake(data, lake_dir).begin()
+    claim_tables(transaction, tables, "rule_fanout_sync")
     replace_tables(transaction, tables, merge(data.stored_rows(tables), accepted_changes(data, tables)))
     transaction.commit()
     model_rules, tool_rules = (
@@ -156,6 +157,7 @@ def reference_tables_as_of(
     lake, versions = open_lake(data, lake_dir), []
     for applied in (earlier, changes):
         transaction = lake.begin()
+        claim_tables(transaction, STREAM_TABLES, "reference_tables_as_of")
         replace_tables(transaction, STREAM_TABLES, merge(data.stored_rows(STREAM_TABLES), applied))
         transaction.commit()
         versions.append(transaction.version)

@@ -18,16 +18,24 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from pathlib import PurePosixPath
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.frames import checkpoint_measuring, no_rows, union
+from dimkeeper.frames import checkpoint_gathering, no_rows, observed, union
+from dimkeeper.session import UNSLICED_ROWS
 from dimkeeper.sources.files import Files
 
 DEFAULT_BUCKETS = 4
 
 _SMALL_FILE_BYTES = 16 * 1024 * 1024
+_LISTED_CUSTOMERS = 2000
+_ROW_BYTES = 64
+
+# The path and the size of a data file.
+File = tuple[str, int]
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -48,6 +56,19 @@ class Layout:
         return "customer_id" in self.key
 
 
+@dataclass(frozen=True)
+class Scope:
+    """A part of a table that is laid out by customer: its folders, and a predicate by which Parquet skips rows."""
+
+    buckets: list[int]
+    predicate: str = "true"
+
+    def within(self, column: str, lowest: int | None, highest: int | None) -> Scope:
+        """Narrowed to a range of an integer column, if the range is known."""
+        bounds = f" AND `{column}` >= {lowest}L AND `{column}` <= {highest}L"
+        return self if lowest is None else Scope(self.buckets, self.predicate + bounds)
+
+
 class Lake:
     """The tables under ``root``. ``buckets`` counts only for a lake that has no commit yet."""
 
@@ -89,9 +110,35 @@ class Snapshot:
         """SQL for the bucket that holds a row's ``customer_id``."""
         return f"int(pmod(xxhash64(bigint(customer_id)), {self.buckets}))"
 
-    def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
-        """A table. If it is laid out by customer, ``buckets`` limits which folders are scanned."""
-        return self._scan(name, self._paths[name], buckets).select(*self.layouts[name].columns)
+    def read(self, name: str, scope: Scope | None = None, *, located: bool = False) -> DataFrame:
+        """A table, or at least its rows within ``scope``. ``located`` adds each row's ``_file``."""
+        rows = self._scan(name, self._paths[name], scope)
+        return rows.select(*self.layouts[name].columns, *(["_file"] if located else []))
+
+    def checkpoint_scoped(
+        self, rows: DataFrame, /, *, counting: str = "true", **metrics: str
+    ) -> tuple[DataFrame, Scope, dict[str, Any]]:
+        """``checkpoint_gathering``, with the scope of the customers in the rows for which ``counting`` holds."""
+        customer = f"IF({counting}, customer_id, NULL)" if "customer_id" in rows.columns else "bigint(NULL)"
+        bucket = self.bucket_of_customer if "customer_id" in rows.columns else "0"
+        rows, seen = checkpoint_gathering(
+            rows,
+            buckets=f"collect_set(IF({counting}, {bucket}, NULL))",
+            owned=f"count({customer})",
+            ownerless=f"count_if(({counting}) AND {customer} IS NULL)",
+            bounds=f"array(min({customer}), max({customer}))",
+            listed=f"approx_top_k({customer}, {_LISTED_CUSTOMERS}, {_LISTED_CUSTOMERS})",
+            **metrics,
+        )
+        if seen["ownerless"] or not seen["owned"]:
+            predicate = "true"
+        elif seen["owned"] < _LISTED_CUSTOMERS:
+            # The sketch has a bounded size, and is exact while it has seen fewer values than it holds.
+            listed = sorted(value for value, _ in seen["listed"] if value is not None)
+            predicate = f"customer_id IN ({', '.join(f'{value}L' for value in listed)})"
+        else:
+            predicate = "customer_id >= {}L AND customer_id <= {}L".format(*seen["bounds"])
+        return rows, Scope(seen["buckets"], predicate), seen
 
     def read_customer(self, name: str, customer_id: int) -> DataFrame:
         """One customer's rows, from its bucket alone and there from the row groups that hold it."""
@@ -106,17 +153,17 @@ class Snapshot:
         added = sorted(set(self._paths[name]).difference(since._paths.get(name, ())))
         return self._scan(name, added).select(*self.layouts[name].columns)
 
-    def _scan(self, name: str, paths: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+    def _scan(self, name: str, paths: Sequence[str], scope: Scope | None = None) -> DataFrame:
         layout, folder = self.layouts[name], f"{self.lake.root}/{name}"
         columns = {**layout.columns, "write_id": "string", **({"customer_bucket": "int"} if layout.by_customer else {})}
-        buckets = buckets if layout.by_customer else None
-        if not paths or (buckets is not None and not buckets):
-            return no_rows(self.lake.spark, {**columns, "_file": "string", "_file_size": "bigint"})
+        scope = scope if layout.by_customer else None
+        if not paths or (scope and not scope.buckets):
+            return no_rows(self.lake.spark, {**columns, "_file": "struct<file_path: string, file_size: bigint>"})
         schema = ", ".join(f"`{column}` {type_name}" for column, type_name in columns.items())
         reader = self.lake.spark.read.schema(schema).option("basePath", folder)
         rows = reader.parquet(*(f"{folder}/{path}" for path in paths))
-        rows = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_size AS _file_size")
-        return rows.where(f"customer_bucket IN ({', '.join(map(str, buckets))})") if buckets else rows
+        rows = rows.selectExpr("*", "struct(_metadata.file_path, _metadata.file_size) AS _file")
+        return rows.where(F.col("customer_bucket").isin(scope.buckets)).where(scope.predicate) if scope else rows
 
 
 class Transaction(Snapshot):
@@ -142,12 +189,13 @@ class Transaction(Snapshot):
             raise ValueError(f"table {layout.name!r} exists with other columns: {existing.columns}")
         return existing is None
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._paths[name] = [*self._paths[name], self._write(name, rows)]
+    def append(self, name: str, rows: DataFrame, *, size: int | None = None) -> None:
+        """Add rows. Give their rough ``size`` in bytes if they are cheap to read twice; see ``_write``."""
+        self._paths[name] = [*self._paths[name], self._write(name, rows, size)]
 
-    def overwrite(self, name: str, rows: DataFrame, *, in_key_ranges: bool = False) -> None:
-        """Replace a table. ``in_key_ranges`` gives each file a key range of its own, for a sampling pass."""
-        self._paths[name] = [self._write(name, rows, in_key_ranges)]
+    def overwrite(self, name: str, rows: DataFrame, *, size: int | None = None, distinct: bool = False) -> None:
+        """Replace a table. ``distinct`` drops repeated rows in the shuffle that the write needs anyway."""
+        self._paths[name] = [self._write(name, rows, size, distinct)]
 
     def upsert(self, name: str, rows: DataFrame, on: Sequence[str] | None = None) -> None:
         """Put ``rows`` in place of the stored rows that equal one of them ``on`` the key.
@@ -155,45 +203,33 @@ class Transaction(Snapshot):
         Only the files that hold such a row are rewritten.
         """
         layout = self.layouts[name]
-        bucket = self.bucket_of_customer if layout.by_customer else "0"
-        rows, seen = checkpoint_measuring(rows.select(*layout.columns), buckets=f"collect_set({bucket})")
-        if seen["buckets"]:
-            outdated = self.files_holding({name: rows}, seen["buckets"], on)
-            self.replace_rows(name, rows, outdated[name], on)
-
-    def files_holding(
-        self, rows: Mapping[str, DataFrame], buckets: Sequence[int], on: Sequence[str] | None = None
-    ) -> dict[str, list[str]]:
-        """The first half of an upsert, for several tables in one pass: the files with a key among ``rows``."""
-
-        def key_hash(name: str) -> str:
-            layout = self.layouts[name]
-            key = (f"CAST(`{column}` AS {layout.columns[column]})" for column in on or layout.key)
-            return f"xxhash64('{name}', {', '.join(key)}) AS key_hash"
-
-        found: dict[str, list[str]] = {name: [] for name in rows}
-        if names := [name for name in rows if self._paths[name]]:
-            wanted = union(*(rows[name].selectExpr(key_hash(name)) for name in names))
-            scans = {name: self._scan(name, self._paths[name], buckets) for name in names}
-            stored = union(*(scans[name].selectExpr(f"'{name}' AS name", "_file", key_hash(name)) for name in names))
-            for name, file in stored.join(wanted, "key_hash", "left_semi").drop("key_hash").distinct().collect():
-                found[name].append(_relative(file))
-        return found
-
-    def replace_rows(self, name: str, rows: DataFrame, files: Sequence[str], on: Sequence[str] | None = None) -> None:
-        """The second half of an upsert: rewrite ``files`` with ``rows`` in place of those with the same key."""
-        layout = self.layouts[name]
+        rows, scope, seen = self.checkpoint_scoped(rows.select(*layout.columns))
+        if not seen["rows"]:
+            return
+        key = ", ".join(f"CAST(`{column}` AS {layout.columns[column]})" for column in on or layout.key)
+        stored = self.read(name, scope, located=True).selectExpr("_file", f"xxhash64({key}) AS key_hash")
+        holding = stored.join(rows.selectExpr(f"xxhash64({key}) AS key_hash"), "key_hash", "left_semi")
+        self.replace_rows(name, rows, seen["rows"], _files_of(holding) if self._paths[name] else [], on)
+
+    def replace_rows(
+        self, name: str, rows: DataFrame, count: int, files: Sequence[File], on: Sequence[str] | None = None
+    ) -> None:
+        """Rewrite ``files`` with ``rows``, at most ``count`` of them, in place of those with the same key."""
+        layout, outdated = self.layouts[name], [_relative(path) for path, _ in files]
+        size = count * _ROW_BYTES + sum(size for _, size in files)
         if files:
-            old, same_key = self._scan(name, files).alias("old"), _same_key(layout, on or layout.key)
-            rows = union(old.join(rows.alias("new"), same_key, "left_anti"), rows)
-        self._rewrite(name, files, rows)
+            old, new = self._scan(name, outdated), rows
+            if self._fits_one_task(size):
+                old, new = old.coalesce(1), new.coalesce(1).hint("shuffle_hash")
+            rows = union(old.alias("old").join(new.alias("new"), _same_key(layout, on or layout.key), "anti"), rows)
+        self._rewrite(name, outdated, rows, size)
 
     def merge_small_files(self, name: str) -> None:
-        """Rewrite the small files that many commits leave as one per bucket, and leave large ones alone."""
-        rows = self._scan(name, self._paths[name]).where(f"_file_size < {_SMALL_FILE_BYTES}")
-        small = [_relative(file) for (file,) in rows.select("_file").distinct().collect()]
-        if len(small) > (self.buckets if self.layouts[name].by_customer else 1):
-            self._rewrite(name, small, self._scan(name, small))
+        """Rewrite the small files that many commits leave as few, and leave large ones alone."""
+        files = _files_of(self._scan(name, self._paths[name]).where(f"_file.file_size < {_SMALL_FILE_BYTES}"))
+        if len(files) > (self.buckets if self.layouts[name].by_customer else 1):
+            small = [_relative(path) for path, _ in files]
+            self._rewrite(name, small, self._scan(name, small), sum(size for _, size in files))
 
     def commit(self) -> bool:
         """Publish all writes and marks at once. Returns False, and publishes nothing, if there are none."""
@@ -207,14 +243,25 @@ class Transaction(Snapshot):
         self.version, self._committed = self.version + 1, record
         return True
 
-    def _rewrite(self, name: str, outdated: Sequence[str], rows: DataFrame) -> None:
-        """Put ``rows`` in place of some of a table's files."""
-        paths = self._paths[name]
-        if outdated:
-            paths = sorted(set(map(_relative, self._scan(name, paths).inputFiles())).difference(outdated))
-        self._paths[name] = [*paths, self._write(name, rows)]
+    def _rewrite(self, name: str, outdated: Sequence[str], rows: DataFrame, size: int) -> None:
+        """Put ``rows`` in place of some of a table's files. Only folders that lose a file are listed by their parts."""
+        opened = {str(folder) for file in outdated for folder in PurePosixPath(file).parents}
 
-    def _write(self, name: str, rows: DataFrame, in_key_ranges: bool = False) -> str:
+        def parts(path: str) -> list[str]:
+            if path not in opened:
+                return [path]
+            return [part for child in self.lake.files.children(f"{name}/{path}") for part in parts(f"{path}/{child}")]
+
+        kept = {part for path in self._paths[name] for part in parts(path)}.difference(outdated)
+        self._paths[name] = [*sorted(kept), self._write(name, rows, size)]
+
+    def _write(self, name: str, rows: DataFrame, size: int | None, distinct: bool = False) -> str:
+        """Write sorted files to a new folder.
+
+        Rows of a known ``size`` get files with key ranges of their own, so that a lookup or a later change
+        finds a key in one of them. Others are not read twice to sample the ranges, and are only spread
+        evenly. Either way, a bucket with a very large customer is split over several tasks and files.
+        """
         layout = self.layouts[name]
         folders = ["customer_bucket"] if layout.by_customer else []
         order = [*folders, *layout.key]
@@ -222,13 +269,21 @@ class Transaction(Snapshot):
             *(_checked(layout, column) for column in layout.columns),
             *(f"{self.bucket_of_customer} AS {folder}" for folder in folders),
         )
-        # Either way, a bucket with a very large customer is split over several tasks and files.
-        rows = rows.repartitionByRange(*order) if in_key_ranges and order else rows.hint("rebalance", *folders)
+        if size is not None and (not order or self._fits_one_task(size)):
+            rows = rows.coalesce(1)
+        elif order and (size is not None or distinct):
+            rows = rows.repartitionByRange(*order)
+        else:
+            rows = rows.hint("rebalance", *folders)
+        rows = rows.distinct() if distinct else rows
         path = f"write_id={uuid.uuid4().hex}"
         rows = rows.sortWithinPartitions(*order) if order else rows
         rows.write.partitionBy(*folders).parquet(f"{self.lake.root}/{name}/{path}")
         return path
 
+    def _fits_one_task(self, size: int) -> bool:
+        return size < _ROW_BYTES * UNSLICED_ROWS.of(self.lake.spark)
+
     def _record(self) -> str:
         layouts = [asdict(layout) for layout in self.layouts.values()]
         return json.dumps({"buckets": self.buckets, "marks": self.marks, "layouts": layouts, "paths": self._paths})
@@ -238,6 +293,12 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:012d}.json"
 
 
+def _files_of(rows: DataFrame) -> list[File]:
+    files, found = observed(rows.select("_file"), files="collect_set(_file)")
+    files.write.format("noop").mode("append").save()
+    return found.get["files"]
+
+
 def _relative(file: str) -> str:
     return file[file.rindex("/write_id=") + 1 :]
 

@@ -19,12 +19,19 @@ from dimkeeper.streaming.runner import start_stream
 
 
 def start_capture(
-    pages: DataFrame, lake: Lake, declarations: Declarations = DEFAULT_TABLES, interval: float = POLL_INTERVAL_SECONDS
+    pages: DataFrame,
+    lake: Lake,
+    declarations: Declarations = DEFAULT_TABLES,
+    interval: float = POLL_INTERVAL_SECONDS,
+    *,
+    skip_late: bool = False,
 ) -> StreamingQuery:
     """Keep all declared tables current. A batch that is delivered again finds its cycles committed."""
-    return start_stream(
-        pages, lake, "capture", lambda batch, _: sync(lake, Landed.split(batch), declarations), interval
-    )
+
+    def capture(batch: DataFrame, _: int) -> None:
+        sync(lake, Landed.split(batch), declarations, skip_late=skip_late)
+
+    return start_stream(pages, lake, "capture", capture, interval)
 
 
 def start_audit_append(pages: DataFrame, lake: Lake, interval: float = POLL_INTERVAL_SECONDS) -> StreamingQuery:

@@ -195,6 +195,19 @@ def test_a_pull_of_any_length_is_captured_up_to_its_head(spark, tmp_path):
     assert rows_of(lake.read("change_cursor")) == [(1, 2, 10_006)]
 
 
+def test_the_poller_merges_the_small_files_that_its_commits_leave(spark, tmp_path):
+    lake, tables = Lake(spark, str(tmp_path), buckets=1), DEFAULT_TABLES.only("user")
+    set_up(lake, capture_layouts(tables))
+    for offset in (1, 2):
+        answers = {
+            registry_url(offset): registry_body([(1, 2, offset)], offset + 1),
+            changes_url(2, offset): paged([user(offset, "CREATE", offset, "someone")], offset + 1),
+        }
+        Poller(lake, HttpApi(spark, BASE, Answers(answers)), Landing.inside(lake), tables, merge_every=3).poll()
+    assert [len(lake.snapshot(version).read("audit").inputFiles()) for version in (3, 4)] == [2, 1]
+    assert rows_of(lake.read("audit"), "change_id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("interval", [0, -1])
 def test_without_a_positive_interval_one_cycle_runs_and_its_failure_surfaces(interval):
     with pytest.raises(ZeroDivisionError):

@@ -6,9 +6,11 @@ import json
 
 import pytest
 
-from dimkeeper.declarations import DEFAULT_TABLES, Declarations
+from dimkeeper.declarations import DEFAULT_TABLES, Declarations, parse_declarations
+from dimkeeper.operators.stacking import Stack
 from dimkeeper.plans.layouts import capture_layouts
-from dimkeeper.plans.setup import set_up
+from dimkeeper.plans.maintenance import rebuild
+from dimkeeper.plans.setup import check_filters, set_up
 from dimkeeper.plans.sync import sync
 from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake, Transaction
@@ -165,3 +167,23 @@ def test_a_failing_write_commits_nothing_and_the_next_run_recovers(spark, tmp_pa
     sync(lake, landed, STREAMS)
     assert rows_of(lake.read("user")) == [(1, 1, "new", False)]
     assert (lake.read("audit").count(), rows_of(lake.read("change_cursor"))) == (1, [(1, 2, 44)])
+
+
+def test_a_filter_can_test_the_envelope_in_a_capture_and_in_a_rebuild(spark, tmp_path):
+    tables = parse_declarations("""
+        [[stream]]
+        table = "invited_user"
+        entity_type = "USER"
+        filter = "{entry.action} = 'CREATE' AND {entry.changedBy} != {userId:bigint}"
+        keys = [{ name = "user_id", fields = ["userId"], type = "bigint" }]
+    """)
+    actions = [(1, "CREATE"), (2, "UPDATE"), (7, "CREATE")]
+    entries = [entry(number, action, userId=number, action="CREATE") | {"changedBy": "7"} for number, action in actions]
+    data = DataFolder(spark, Recording().cycle().changes(1, 8, *entries).write(tmp_path))
+    lake = Lake(spark, f"{tmp_path}/lake")
+    check_filters(spark, tables)
+    set_up(lake, capture_layouts(tables))
+    sync(lake, data.landed(), tables)
+    assert rows_of(lake.read("invited_user")) == [(1, 1, False)]
+    rebuild(lake, Stack(tables.streams))
+    assert rows_of(lake.read("invited_user")) == [(1, 1, False)]

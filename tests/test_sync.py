@@ -39,6 +39,13 @@ def test_batches_with_restarts_leave_every_table_as_one_run_does(spark, tmp_path
     assert contents(Lake(spark, str(tmp_path))) == contents(lake)
 
 
+def test_failed_cycles_that_are_too_many_to_list_are_dropped_alike(spark, tmp_path, synced_once, monkeypatch):
+    monkeypatch.setattr("dimkeeper.operators.cycles._LISTED_FAILURES", 1)
+    data, lake = synced_once
+    reference_sync_once(spark, data, str(tmp_path))
+    assert contents(Lake(spark, str(tmp_path))) == contents(lake)
+
+
 def test_tasks_that_die_halfway_change_neither_tables_nor_counts(spark, tmp_path, synced_once):
     def die_on_first_attempt(batches):
         yield from batches
