@@ -29,11 +29,12 @@ TEMPLATES = [
     ("phone", ["", "mobile ", "Telefon "], ["+!# ## ########", "0! ## ## ## ##", "0!##/#######", "+!#/###/######"]),
     ("phone", ["phone: ", "call me at ", "fax ", "tel. "], ["!#########", "!##-####", "!## ### ###", "0!########"]),
     ("id", ["", "ssn ", "social security number "], ["!##-##-####"]),
-    ("id", ["", "IBAN ", "account: "], ["^^## #### #### #### #### ##", "^^####################", "GB## ^^^^ #### #### ##"]),
+    ("id", ["", "IBAN ", "account: "], ["^^## #### #### #### #### ##", "^^" + "#" * 20, "GB## ^^^^ #### #### ##"]),
     ("id", ["passport ", "ssn: ", "tax id ", "account number "], ["^########", "!########", "!## ## ####"]),
     (None, ["", "on ", "date: "], ["20##-0!-1#", "1#.0!.19##", "0!/2#/20##", "19##-20##", "20##-0!-2# 1#:3#:0#"]),
-    (None, ["", "order ", "invoice #", "ref. "], ["!#######", "!#########", "####-######", "INV-20##-#####", "^^#######"]),
-    (None, ["", "tracking ", "serial no. "], ["!###########", "!###############", "!#################", "!##-#######-#######"]),
+    (None, ["", "order ", "invoice #", "ref. "], ["!#######", "!#########", "####-######", "INV-20##-#####"]),
+    (None, ["", "tracking ", "serial no. "], ["!" + "#" * 11, "!" + "#" * 15, "!" + "#" * 17, "!##-#######-#######"]),
+    (None, ["", "sku ", "checksum "], ["^^#######", "#^##^^#^###^#^##", "##^#^^###^" * 4]),
     (None, ["", "ISBN "], ["978-#-###-#####-#", "979##########", "#-###-#####-#"]),
     (None, ["version ", "release ", "section ", "v"], ["!.#.#.#", "!.#.##.###"]),
     (None, ["", "version ", "build "], ["!.##.#", "!#.#.####.###", "1#:3#:5#", "!##.9##.###.###"]),

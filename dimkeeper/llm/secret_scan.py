@@ -1,8 +1,8 @@
 """Find secrets in texts: by fixed rules, and by how much more a string looks random than ordinary.
 
 Two Markov models predict each character from the two before it. One is trained on secrets, the other
-on words and identifiers. Every long run of key characters is a candidate, and is reported if the log
-of its likelihood under the first model over that under the second passes a threshold.
+on words and identifiers. Every long run of key characters but a plain number is a candidate. It is
+reported if the log of its likelihood under the first model over that under the second passes a threshold.
 """
 
 from __future__ import annotations
@@ -92,6 +92,7 @@ class SecretModel:
                 for text in texts
             ]
             proposed = [(row, match) for row, text in enumerate(texts) for match in candidate.finditer(text)]
+            proposed = [(row, match) for row, match in proposed if not match[1].isdigit()]
             ratios = self.log_ratios([match[1] for _, match in proposed])
             for index in np.flatnonzero(ratios >= threshold):
                 row, match = proposed[index]

@@ -30,8 +30,8 @@ def assign_shards(
     the one nearest to an even share is taken. With too few groups some shards stay empty, and an empty
     table gives no rows. Other columns pass through, unless they have one of the two names.
 
-    A large group is spread over many tasks. Each fetch brings at most ``groups_per_fetch`` offsets to the
-    driver process; that number affects only how many fetches it takes.
+    A large group is spread over many tasks. Each fetch collects the offsets of at most
+    ``groups_per_fetch`` groups; that number affects only how many fetches it takes.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

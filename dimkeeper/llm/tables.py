@@ -65,7 +65,7 @@ class Workspace:
         """Add each row's ``number``, from 0 in ``order``, and count the rows.
 
         With the name of a ``weight``, also add ``offset``, the weight of all earlier rows. The rows are
-        sorted in ranges, and only one total per range reaches the driver process.
+        sorted in ranges, and only one total per range is collected.
         """
         in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         placed = self.save(in_order.withColumn("number", F.monotonically_increasing_id()))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "\x00", "Ünï ÇÖDE 😀    İK 漢字", "x" * 70_000, "a b\x0bc\x1cd\x85e"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "\x00", "Ünï ÇÖDE 😀 \u00a0\u2028 İK 漢字", "x" * 70_000, "a b\x0bc\x1cd\x85e"]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], partitions: int = 3) -> DataFrame:

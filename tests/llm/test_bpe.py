@@ -49,7 +49,7 @@ def test_a_window_grows_until_the_shift_ends():
 
 def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, library):
     draw = random.Random(0)
-    signs = " \n\t\x1c\x1f\x85 　'sdtAz09½é漢😀́-_<|>"
+    signs = " \n\t\x1c\x1f\x85\u00a0\u3000'sdtAz09½é漢😀\u0301-_<|>"
     texts = [*ODD_TEXTS, "<|endoftext|>", "same", "same", " " * 999 + "." * 3001, "it's  WE'LL 12345\r\n"]
     texts += ["".join(draw.choices(signs, k=80)) for _ in range(200)]
     tokenizer = queries.load_tokenizer(spark)

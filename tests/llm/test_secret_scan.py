@@ -37,8 +37,9 @@ def model(spark) -> secret_scan.SecretModel:
 
 def test_the_rules_on_odd_texts(spark, model):
     draw = random.Random(0)
-    parts = ["Token", "api_KEY", "passwd", "toKen", "ſecret", "AKIA", "=", ": ", '"', " ", "😀", "0123abcd", "QWERTY7", "é"]
-    texts = [*ODD_TEXTS, "token=token=12345", "AKIA" + "A" * 13, "AKIA" + "A" * 14, "f" * 15, "f" * 200_000, "f" * 200_000]
+    parts = ["Token", "api_KEY", "passwd", "toKen", "ſecret", "AKIA"]
+    parts += ["=", ": ", '"', " ", "😀", "0123abcd", "QWERTY7", "é"]
+    texts = [*ODD_TEXTS, "token=token=12345", "AKIA" + "A" * 13, "AKIA" + "A" * 14, "f" * 15, *["f" * 200_000] * 2]
     texts += ["".join(draw.choices(parts, k=60)) for _ in range(300)]
     docs = with_clashing_columns(documents(spark, enumerate(texts)), "spans", "kind")
     rows = docs.select("text", model.find("text")).collect()
@@ -73,10 +74,14 @@ def test_empty_tables_and_unlabelled_samples(spark):
     assert none.select(secret_scan.train(secret_scan.label_samples(none, words=100)).find("text")).collect() == []
 
 
-def test_the_job_keeps_the_ruled_spans_and_leaves_clean_documents_alone(spark, sample_data):
+def test_the_job_keeps_the_ruled_spans_and_leaves_clean_documents_alone(spark, sample_data, tmp_path):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample_data, "documents")}
-    rows = queries.secret_findings(spark, sample_data).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(texts) and any("random" in row.spans for row in rows)
+    texts |= {-1: f'token = "{sha256("made up")[:40]}"', -2: "order 8203917465028374"}
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    with_keys = {key for key, text in texts.items() if re.search("(?i)[0-9a-f]{40}", text)}
+    assert {row.doc_id for row in rows if "random" in row.spans} == with_keys
     for row in rows:
         spans = ruled_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
