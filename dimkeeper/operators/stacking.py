@@ -59,6 +59,10 @@ class Stack(Generic[TableT]):
         """SQL for the ``attrs`` struct of one table, given SQL for each of its columns."""
         return _struct(self._attr_types, table.values, value_of)
 
+    def first_key(self, table: Table) -> str:
+        """SQL for a table's first key column in its stacked rows, and null in those of other tables."""
+        return f"IF(dimension = '{table.name}', key.{next(iter(_slots(table.keys)))}, NULL)"
+
     def has_key(self, row: str) -> str:
         """SQL for whether no key column is null in ``row``, a struct with the stacked columns."""
         return self._all_present(row, "key", lambda table: table.keys)

@@ -42,7 +42,7 @@ def apply_changes(transaction: Transaction, tables: Stack, changes: DataFrame) -
     All tables are merged in one plan. They are then written in the order of their declaration,
     parents before children; a table without changed rows isn't touched.
     """
-    bounds = {f"range of {table.name}": _key_range(table) for table in tables}
+    bounds = {f"range of {table.name}": _key_range(tables, table) for table in tables}
     changes, scope, seen = transaction.checkpoint_scoped(changes, tables="collect_set(dimension)", **bounds)
     if not seen["rows"]:
         nothing = outcomes(None, changes.limit(0), at_most=0)
@@ -70,7 +70,7 @@ def stored_rows(
     """The stored rows that ``count`` changes can affect, each with its ``_file``.
 
     A poll touches few keys of very large tables. Only its tables are scanned, once and within their
-    ``scopes``, and while its keys fit a broadcast, only their rows go any further.
+    ``scopes``, and unless its keys are many, only their rows go any further.
     """
     stored = tables.stack(lambda name: snapshot.read(name, scopes[name], located=True), scopes, "_file")
     keys = changes.selectExpr(f"{_KEY_HASH} AS key_hash")
@@ -107,9 +107,9 @@ def _write_order(tables: Iterable[Table]) -> list[list[str]]:
     return [[table.name for table in run] for run in runs]
 
 
-def _key_range(table: Table) -> str:
+def _key_range(tables: Stack, table: Table) -> str:
     """SQL for the least and the greatest first key among a table's changes; nulls unless that is a bigint."""
-    key = f"IF(dimension = '{table.name}', key.bigint_0, NULL)" if table.keys[0].type == "bigint" else "bigint(NULL)"
+    key = tables.first_key(table) if table.keys[0].type == "bigint" else "bigint(NULL)"
     return f"array(min({key}), max({key}))"
 
 

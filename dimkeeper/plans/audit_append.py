@@ -11,7 +11,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from dimkeeper.frames import aggregate, checkpoint_measuring, in_parallel
+from dimkeeper.frames import aggregate, checkpoint_gathering, in_parallel, union
 from dimkeeper.operators.audit import NewAuditRows, offered_ranges
 from dimkeeper.operators.cycles import Cycles
 from dimkeeper.operators.pages import PAIR
@@ -34,7 +34,7 @@ def append_to_audit_log(lake: Lake, landed: Landed) -> PhaseReport:
 def append_audit_rows(transaction: Transaction, cycles: Cycles) -> tuple[DataFrame, Counter[str]]:
     """Write the new audit rows. Returns the cycles that gave any, and the ``inserted`` and ``skipped`` counts."""
     pairs, new_rows = new_audit_rows(transaction, cycles)
-    per_cycle, counts = checkpoint_measuring(
+    per_cycle, counts = checkpoint_gathering(
         new_rows.per_cycle(), inserted="coalesce(sum(appended), 0)", skipped="coalesce(sum(unauditable), 0)"
     )
     if counts["inserted"]:
@@ -45,7 +45,7 @@ def append_audit_rows(transaction: Transaction, cycles: Cycles) -> tuple[DataFra
             lambda: transaction.append(AUDIT.name, new_rows.rows()),
             lambda: transaction.upsert(AUDIT_HEAD.name, heads),
         )
-    return per_cycle.where("appended > 0"), Counter(counts)
+    return per_cycle.where("appended > 0"), Counter(inserted=counts["inserted"], skipped=counts["skipped"])
 
 
 def new_audit_rows(snapshot: Snapshot, cycles: Cycles) -> tuple[DataFrame, NewAuditRows]:
@@ -67,4 +67,5 @@ def _with_heads(snapshot: Snapshot, ranges: DataFrame) -> DataFrame:
     """Add ``last_change_id``. The first time, it comes from the log itself, and for all pairs there."""
     if AUDIT_HEAD.name in snapshot.layouts:
         return ranges.join(snapshot.read(AUDIT_HEAD.name), PAIR, "left")
-    return ranges.join(audit_heads(snapshot.read(AUDIT.name)), PAIR, "full")
+    both = union(ranges, snapshot.read(AUDIT.name).selectExpr(*PAIR, "change_id AS last_change_id"))
+    return aggregate(both, PAIR, *(f"max({name}) AS {name}" for name in both.drop(*PAIR).columns))

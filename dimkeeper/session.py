@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -61,7 +63,7 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     with _checkpoint_dir_lock:
@@ -71,6 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="dimkeeper-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if current is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -21,7 +21,7 @@ from dataclasses import asdict, dataclass
 from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkeeper.frames import checkpoint_gathering, no_rows, observed, union
@@ -217,11 +217,12 @@ class Transaction(Snapshot):
         """Rewrite ``files`` with ``rows``, at most ``count`` of them, in place of those with the same key."""
         layout, outdated = self.layouts[name], [_relative(path) for path, _ in files]
         size = count * _ROW_BYTES + sum(size for _, size in files)
-        if files:
-            old, new = self._scan(name, outdated), rows
-            if self._fits_one_task(size):
-                old, new = old.coalesce(1), new.coalesce(1).hint("shuffle_hash")
-            rows = union(old.alias("old").join(new.alias("new"), _same_key(layout, on or layout.key), "anti"), rows)
+        old, on = self._scan(name, outdated).select(*layout.columns), on or layout.key
+        if files and self._fits_one_task(size):
+            both = union(old.withColumn("_age", F.lit(1)), rows.withColumn("_age", F.lit(0))).coalesce(1)
+            rows = both.withColumn("_least", F.min("_age").over(Window.partitionBy(*on))).where("_age = _least")
+        elif files:
+            rows = union(old.alias("old").join(rows.alias("new"), _same_key(layout, on), "left_anti"), rows)
         self._rewrite(name, outdated, rows, size)
 
     def merge_small_files(self, name: str) -> None:
