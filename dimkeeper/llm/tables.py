@@ -79,8 +79,13 @@ class Workspace:
             return F.get(longs(list(accumulate(sizes, initial=0))), part)
 
         if weight:
-            so_far = Window.partitionBy(part).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-            placed = placed.withColumn("offset", before(weights) + F.sum(weight).over(so_far) - F.col(weight))
+            so_far = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+            placed = (
+                placed.withColumn("part", part)
+                .repartitionById(len(counts), "part")
+                .withColumn("offset", before(weights) + F.sum(weight).over(so_far) - F.col(weight))
+                .drop("part")
+            )
         return placed.withColumn("number", before(counts) + F.col("number") % (1 << _ROW_BITS)), sum(counts)
 
 
