@@ -31,6 +31,7 @@ from dimkeeper.llm.batches import (
     text_function,
     utf8,
 )
+from dimkeeper.llm.tables import drawn_by_text
 
 _FEATURE_BITS = 18
 FEATURES = 1 << _FEATURE_BITS
@@ -46,7 +47,6 @@ _CHARACTER_KINDS[ord("A") : ord("Z") + 1] = ord("A")
 _CHARACTER_KINDS[ord("0") : ord("9") + 1] = ord("0")
 # A text on the margin of the hinge loss scores about 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
-_DRAWS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -88,8 +88,8 @@ def train(
     drawn by a hash of the text: at most ``sample_rows`` rows, and about ``sample_bytes`` of text at most.
     ``cost`` weighs the hinge loss against the size of the weights.
 
-    A null text counts as empty, a repeated row counts each time, and no other column is read.
-    Without any labelled row, every text scores 0.5.
+    A null text counts as empty. A repeated row counts each time in the ratios and once in the sample.
+    No other column is read. Without any labelled row, every text scores 0.5.
     """
     context = labelled.sparkSession.sparkContext
     examples = labelled.select(utf8(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
@@ -101,8 +101,7 @@ def train(
     share = min(1, sample_rows / count, sample_bytes / size)
     features = text_function(lambda texts: lists(*reversed(indicators(texts))), "array<int>")
     sample = (
-        examples.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        .where(F.col("draw") < share * _DRAWS)
+        drawn_by_text(examples, share)
         .select("draw", "label", features("text").alias("features"))
         .orderBy("draw", "label")
         .limit(sample_rows)

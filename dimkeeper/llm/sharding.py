@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from dimkeeper.frames import aggregate, checkpoint
 from dimkeeper.llm.tables import longs, unwrapped, workspace
 
+_CANDIDATES_PER_FETCHED = 16
+
 
 def assign_shards(
     rows: DataFrame, shards: int, *, size: Column, group: Column, order: Column, groups_per_fetch: int = 8192
@@ -51,8 +53,9 @@ def assign_shards(
             .where("end > start")
             .drop("group"),
             total="coalesce(max(end), 0)",
+            count="count(*)",
         )
-        first_rows = _first_rows(groups, line["total"], shards, groups_per_fetch)
+        first_rows = _first_rows(groups, line["count"], line["total"], shards, groups_per_fetch)
         placed = placed.withColumn("shard", _count_at_most(first_rows, F.col("number")) - 1)
         slot = F.col("number") - F.get(longs(first_rows), "shard")
         return checkpoint(unwrapped(placed, shard=F.col("shard"), slot=slot))
@@ -90,17 +93,23 @@ class _Line:
         return place, place
 
 
-def _first_rows(groups: DataFrame, total: int, shards: int, per_fetch: int) -> list[int]:
+def _first_rows(groups: DataFrame, count: int, total: int, shards: int, per_fetch: int) -> list[int]:
     """The number of the first row of each shard, up to the last shard that has rows."""
     line = _Line(total)
-    line.learn(groups.orderBy(F.col("start") - F.col("end"), "start").limit(per_fetch))
+
+    def fetch(priority: Column, at_most: float) -> None:
+        # The filter keeps every partition from sending a full batch of its own.
+        line.learn(groups.where(priority <= at_most).orderBy(priority, "start").limit(per_fetch))
+
+    # The largest groups come first, since they move the cuts most.
+    fetch(F.col("start") - F.col("end"), -total / (_CANDIDATES_PER_FETCHED * per_fetch))
     while True:
         capacity = bisect_left(range(total), True, key=lambda capacity: _fits(line, shards, capacity))
         line.guessed.clear()
         cuts = _cuts(line, shards, capacity)
         if not line.guessed:
             return [0, *(line.first_rows[cut] for cut in cuts if cut < total)]
-        line.learn(groups.orderBy(_distance_to(sorted(line.guessed)), "start").limit(per_fetch))
+        fetch(_distance_to(sorted(line.guessed)), total / count * per_fetch / len(line.guessed))
 
 
 def _fits(line: _Line, shards: int, capacity: int) -> bool:

@@ -17,6 +17,7 @@ from dimkeeper.sources.files import scratch_folder
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row's number in it below.
 _ROW_BITS = 33
+_DRAWS = 1 << 40
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -96,8 +97,13 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(folder)
 
 
+def drawn_by_text(rows: DataFrame, share: float) -> DataFrame:
+    """About a ``share`` of the distinct rows, each with its ``draw``: a hash of its ``text``, so the same anywhere."""
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    return drawn.where(F.col("draw") < share * _DRAWS).distinct()
+
+
 def sample_texts(docs: DataFrame, text_column: str, count: int) -> DataFrame:
-    """At most ``count`` texts to learn from, drawn by their hash, so the same on any cluster."""
-    texts = docs.select(F.col(text_column).alias("text")).where("text IS NOT NULL")
-    drawn = texts.withColumn("draw", F.xxhash64("text")).orderBy("draw").limit(count)
-    return drawn.select("text").distinct()
+    """At most ``count`` different texts to learn from."""
+    texts = docs.select(F.col(text_column).alias("text"))
+    return drawn_by_text(texts.dropna(), count / max(texts.count(), 1)).orderBy("draw").limit(count).drop("draw")
