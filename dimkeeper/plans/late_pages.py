@@ -10,7 +10,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from dimkeeper.frames import checkpoint_measuring, join_side, union
+from dimkeeper.frames import aggregate, checkpoint, checkpoint_gathering, checkpoint_measuring, join_side, union
+from dimkeeper.functions.values import is_one_of
 from dimkeeper.operators.cycles import STREAM_ENDPOINTS, Cycles
 from dimkeeper.operators.shred import IDENTIFYING_FIELDS
 from dimkeeper.plans.audit_append import new_audit_rows
@@ -46,12 +47,18 @@ def check_late_pages(lake: Lake, landed: Landed, mark: str, *, skip: bool = Fals
     transaction = lake.begin()
     if mark not in transaction.marks or CAPTURED_PAGE.name not in transaction.layouts:
         return
-    columns, captured = list(CAPTURED_PAGE.columns), transaction.read(CAPTURED_PAGE.name)
-    passed = landed.where(f"cycle_id <= {transaction.marks[mark]}").combined()
-    passed = passed.where(passed["endpoint"].isin(*_ENDPOINTS[mark]))
-    unlisted, found = checkpoint_measuring(passed.select(*columns).join(captured, columns, "left_anti"), any="count(*)")
-    if not found["any"]:
+    columns, in_phase = list(CAPTURED_PAGE.columns), is_one_of("endpoint", _ENDPOINTS[mark])
+    passed = landed.where(f"cycle_id <= {transaction.marks[mark]}").combined().where(in_phase)
+    cycles, found = checkpoint_gathering(_digests(passed), first="min(cycle_id)")
+    if not found["rows"]:
         return
+    # Pages are compared only in the cycles whose digests differ, and as a rule there are none.
+    captured = transaction.read(CAPTURED_PAGE.name).where(f"cycle_id >= {found['first']}")
+    differing = cycles.join(_digests(captured.where(in_phase)), cycles.columns, "left_anti").select("cycle_id")
+    if (differing := join_side(differing)).isEmpty():
+        return
+    passed, captured = (pages.join(differing, "cycle_id", "semi") for pages in (passed, captured))
+    unlisted = checkpoint(passed.select(*columns).join(captured, columns, "left_anti"))
     spoilt = captured.select("cycle_id")
     if mark == STREAM_MARK:
         spoilt = spoilt.union(_cycles_with_new_entries(transaction, passed.join(join_side(unlisted), columns, "semi")))
@@ -69,6 +76,10 @@ def check_late_pages(lake: Lake, landed: Landed, mark: str, *, skip: bool = Fals
     transaction.commit()
 
 
+def _digests(pages: DataFrame) -> DataFrame:
+    return aggregate(pages, ["cycle_id"], "count(*) AS pages", "bit_xor(xxhash64(endpoint, page_id)) AS digest")
+
+
 def _cycles_with_new_entries(snapshot: Snapshot, pages: DataFrame) -> DataFrame:
     _, new_rows = new_audit_rows(snapshot, Cycles(Landed.split(pages), entry_fields=IDENTIFYING_FIELDS))
     return new_rows.per_cycle().where("appended > 0").select("cycle_id")

@@ -18,8 +18,8 @@ def skewed_rows(spark):
     )
 
 
-@pytest.mark.parametrize("by", [["k"], []])
-def test_sliced_aggregates_equal_plain_windows(cluster_like, by):
+@pytest.mark.parametrize(("by", "from_keys"), [(["k"], False), (["k"], True), ([], False)])
+def test_sliced_aggregates_equal_plain_windows(cluster_like, by, from_keys):
     rows = skewed_rows(cluster_like)
     columns = {"a": latest("v"), "b": upcoming("v"), "c": greatest("v"), "d": total("1"), "e": total("v", ahead=True)}
     window = f"{'PARTITION BY k' if by else ''} ORDER BY major, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -32,16 +32,18 @@ def test_sliced_aggregates_equal_plain_windows(cluster_like, by):
         f"sum(1) OVER ({window}) AS d",
         f"sum(v) OVER ({backwards}) AS e",
     )
-    assert rows_of(with_running(rows, by, "array(major, id)", **columns)) == rows_of(expected)
+    keys = rows.drop("v") if from_keys else None
+    assert rows_of(with_running(rows, by, "array(major, id)", keys=keys, **columns)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("order", ["array(id)", "array(0)"])
-def test_a_hot_group_is_spread_over_tasks_even_if_its_rows_tie(cluster_like, order):
+@pytest.mark.parametrize(("order", "from_keys"), [("array(id)", False), ("array(0)", False), ("array(id)", True)])
+def test_a_hot_group_is_spread_over_tasks_even_if_its_rows_tie(cluster_like, order, from_keys):
     session = cluster_like.newSession()
     session.conf.set("spark.dimkeeper.unslicedRows", "0")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = with_running(skewed_rows(session), ["k"], order, earlier=total("1")).where("k = 0")
+    keys = skewed_rows(session) if from_keys else None
+    numbered = with_running(skewed_rows(session), ["k"], order, keys=keys, earlier=total("1")).where("k = 0")
 
     per_task = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in rows_of(per_task)) < ROWS // 2 // 4

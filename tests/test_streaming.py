@@ -21,7 +21,7 @@ from dimkeeper.sources.data_folder import DataFolder
 from dimkeeper.sources.lake import Lake, Transaction
 from dimkeeper.sources.landing import Landing
 from dimkeeper.streaming.activations import ACTIVATION_DELAYS
-from dimkeeper.streaming.capture import start_capture
+from dimkeeper.streaming.capture import start_audit_append, start_capture
 from dimkeeper.streaming.monitors import CHANGE_VOLUME, ENTITY_STATES, MASS_DELETE_ALERTS
 from dimkeeper.streaming.replay import RewrittenInputError, catch_up
 from dimkeeper.streaming.sessions import ACTOR_SESSIONS
@@ -132,6 +132,19 @@ def test_a_running_capture_follows_the_landing_folder_past_a_failed_cycle(spark,
     assert seen == [(2, [("first",)]), (2, [("first",)]), (3, [("second",)])]
 
 
+def test_an_audit_stream_takes_a_delivery_however_old_its_files_are(spark, tmp_path):
+    recording = Recording().cycle().changes(1, 2, user(1, "CREATE", 1)).cycle().changes(2, 3, user(2, "DELETE", 1))
+    pages = DataFolder(spark, recording.write(tmp_path)).landed().combined()
+    lake, landing = Lake(spark, f"{tmp_path}/lake"), Landing(spark, f"{tmp_path}/landing")
+    set_up(lake, capture_layouts(DEFAULT_TABLES.only("user")))
+    for cycle_id in (1, 2):
+        landing.land(pages.where(f"cycle_id = {cycle_id}"))
+        for file in tmp_path.glob("landing/pages/**/*.json") if cycle_id == 2 else ():
+            os.utime(file, (1, 1))
+        start_audit_append(landing.read_stream(), lake, interval=0).awaitTermination()
+    assert rows_of(lake.read("audit"), "change_id") == [(1,), (2,)]
+
+
 def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, sample_data, tmp_path):
     DataFolder(spark, sample_data).read("registry_pages").repartition(6).write.parquet(
         f"{tmp_path}/registry_pages.parquet"
