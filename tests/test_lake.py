@@ -108,3 +108,11 @@ def test_small_files_are_merged_once(lake):
 
     transaction.merge_small_files("thing")
     assert not transaction.has_changes
+
+
+@pytest.mark.parametrize(("count", "kind"), [(1999, "customer_id IN"), (5000, "customer_id >=")])
+def test_a_scope_covers_every_customer_however_many(lake, count, kind):
+    rows = lake.spark.range(0, count, 1, 7).selectExpr("xxhash64(id) AS customer_id")
+    _, scope, _ = lake.snapshot().checkpoint_scoped(rows)
+    assert scope.predicate.startswith(kind)
+    assert rows.where(scope.predicate).count() == count
