@@ -84,7 +84,9 @@ class Words:
 
 def chained(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """64-bit hashes of sequences that have ``hashes`` so far and are extended by one element each."""
-    mixed = (hashes ^ (hashes >> np.uint64(29))) * _ODD_MULTIPLIER
+    mixed = hashes >> np.uint64(29)
+    mixed ^= hashes
+    mixed *= _ODD_MULTIPLIER
     mixed ^= mixed >> np.uint64(32)
     mixed += following
     mixed *= _ODD_MULTIPLIER
@@ -100,6 +102,20 @@ def gram_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned 64-bit keys that differ mostly in their high bits, and several times faster.
+
+    Positions take the place of the low bits in a plain sort, which leaves next to nothing to put right.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """The positions at which a value differs from the one before it, and position 0."""
     changes = np.ones(len(ordered), bool)

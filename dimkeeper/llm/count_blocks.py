@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dimkeeper.llm.batches import run_starts
-from dimkeeper.llm.hash_arrays import row_hashes
+from dimkeeper.llm.batches import run_starts, sorting_order
+from dimkeeper.llm.hash_arrays import order_by_shard, row_hashes
 
 BLOCK_SCHEMA = "shard int, width int, size int, data binary"
 
 _BLOCK_FIELDS = pa.schema({"shard": pa.int32(), "width": pa.int32(), "size": pa.int32(), "data": pa.binary()})
-_MERGE_EVERY = 1 << 20
+_MERGE_EVERY = 2_500_000
 
 
 @dataclass(frozen=True)
@@ -35,14 +35,14 @@ class Counts:
     def of(cls, columns: np.ndarray, counts: np.ndarray | None = None) -> Counts:
         """Add up equal tuples. The result is in the order of their ``row_hashes``."""
         hashes = row_hashes(columns)
-        order = np.argsort(hashes)
+        order = sorting_order(hashes)
         firsts = run_starts(hashes[order])
         totals = np.diff(firsts, append=len(order)) if counts is None else np.add.reduceat(counts[order], firsts)
         return cls(columns.take(order[firsts], axis=1), totals)
 
     def blocks(self, shards: np.ndarray) -> pa.RecordBatch:
         """One row of ``BLOCK_SCHEMA`` for each shard that the tuples go to."""
-        order = np.argsort(shards.astype(np.int64) << 32 | self.columns[0])
+        order = order_by_shard(shards, self.columns[0].astype(np.uint64) << np.uint64(32))
         shards, counts = shards[order], self.counts[order]
         halves = counts.astype(np.uint32), (counts >> 32).astype(np.uint32)
         words = np.vstack([self.columns.take(order, axis=1), *halves])
@@ -50,8 +50,8 @@ class Counts:
         for start, stop in pairwise([*run_starts(shards), len(shards)]):
             block = words[:, start:stop].copy()
             block[0, 1:] = np.diff(block[0])
-            planes = block.view(np.uint8).reshape(len(block), -1, 4).transpose(0, 2, 1).tobytes()
-            data = pa.compress(planes, "zstd", asbytes=True)
+            planes = np.ascontiguousarray(block.view(np.uint8).reshape(len(block), -1, 4).transpose(0, 2, 1))
+            data = pa.compress(planes.tobytes(), "zstd", asbytes=True)
             rows.append({"shard": shards[start], "width": len(block), "size": stop - start, "data": data})
         return pa.RecordBatch.from_pylist(rows, _BLOCK_FIELDS)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import glob
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -19,20 +20,28 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from dimkeeper.llm.batches import chained, run_starts
+from dimkeeper.llm.batches import chained, run_starts, sorting_order
 from dimkeeper.session import new_folder
 from dimkeeper.sources.files import Files
 
 _BUCKET_ENTRIES = 8
+_CACHED_ROWS = 8192
 _HALF = np.uint64(32)
 
 
 def row_hashes(columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of integers that are given column by column."""
     hashes = np.ones(columns.shape[1], np.uint64)
-    for column in columns:
-        hashes = chained(hashes, column.astype(np.uint64))
-    return chained(hashes, np.uint64(0))
+    for start in range(0, len(hashes), _CACHED_ROWS):
+        rows = slice(start, start + _CACHED_ROWS)
+        hashes[rows] = chained(reduce(chained, columns[:, rows].astype(np.uint64), hashes[rows]), np.uint64(0))
+    return hashes
+
+
+def order_by_shard(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The order by shard, and within a shard by the high bits of 64-bit keys."""
+    bits = int(shards.max(initial=1)).bit_length()
+    return sorting_order(shards.astype(np.uint64) << np.uint64(64 - bits) | keys >> np.uint64(bits))
 
 
 def shard_bytes(hashes: np.ndarray, values: np.ndarray, remainder: type = np.uint32) -> bytes:
@@ -95,15 +104,19 @@ class MappedTable:
 
     def get(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The values of the hashes in the given shards, column by column; zeros for those that aren't there."""
-        found = np.zeros((self._width, len(hashes)), np.int64)
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-        for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
-            asked = order[start:stop]
-            if arrays := self._mapped(int(shards[asked[0]])):
-                directory, remainders, codes, values = arrays
-                places, present = _search(directory, remainders, hashes[asked])
-                found[:, asked[present]] = values.reshape(self._width, -1).take(codes[places[present]], axis=1)
-        return found
+        order = order_by_shard(shards, hashes)
+        shards, hashes = shards[order], hashes[order]
+        # Column 0 of the values is for the hashes that aren't found.
+        columns, values = np.zeros(len(hashes), np.int64), [np.zeros((self._width, 1), np.int64)]
+        taken = 1
+        for start, stop in pairwise([*run_starts(shards), len(shards)]):
+            if arrays := self._mapped(int(shards[start])):
+                directory, remainders, codes, distinct = arrays
+                places, present = _search(directory, remainders, hashes[start:stop])
+                columns[order[start:stop]] = present * (codes.take(places, mode="clip") + np.int64(taken))
+                values.append(distinct.reshape(self._width, -1))
+                taken += values[-1].shape[1]
+        return np.hstack(values, dtype=np.int64).take(columns, axis=1)
 
     def _mapped(self, shard: int) -> list[np.ndarray]:
         if shard not in self._shards:

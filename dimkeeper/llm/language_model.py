@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dimkeeper.frames import observed, union
-from dimkeeper.llm.batches import Words, chunk_ranges, places_in_runs, run_starts, structs, text_function, utf8
+from dimkeeper.llm.batches import (
+    Words,
+    chunk_ranges,
+    places_in_runs,
+    run_starts,
+    sorting_order,
+    structs,
+    text_function,
+    utf8,
+)
 from dimkeeper.llm.count_blocks import BLOCK_SCHEMA, Counts, gathered, per_shard
 from dimkeeper.llm.hash_arrays import StoredTables, row_hashes, shard_bytes, store_tables
 
@@ -37,14 +46,16 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The stored id and count of every training token, and the rule by which n-grams are sharded."""
+    """The stored id and count of every training token, and the rule by which n-grams are sharded.
+
+    ``salts_by_id`` covers the frequent words, whose ids are small; its last element stands for all others.
+    """
 
     stored: StoredTables
     shards: int
     size: int
     tokens: int
-    frequent_ids: np.ndarray
-    frequent_salts: np.ndarray
+    salts_by_id: np.ndarray
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The ids and the counts of tokens; both are 0 for an unknown one."""
@@ -52,20 +63,18 @@ class Vocabulary:
 
     def salts(self, contexts: np.ndarray) -> np.ndarray:
         """Over how many shards each context is spread. It can't occur more often than its rarest word."""
-        salts = np.full(contexts.shape[1], self.shards)
-        for ids in contexts:
-            place = np.searchsorted(self.frequent_ids, ids).clip(max=len(self.frequent_ids) - 1)
-            salts = np.minimum(salts, np.where(self.frequent_ids[place] == ids, self.frequent_salts[place], 1))
-        return salts
+        return self.salts_by_id.take(contexts, mode="clip").min(axis=0, initial=self.shards)
 
     def shard_of(self, context_hashes: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
         return (_home_shard(context_hashes, self.shards) + salt) % self.shards
 
+    def shards_of_grams(self, grams: np.ndarray) -> np.ndarray:
+        return self.shard_of(row_hashes(grams[:-1]), grams[-1] % self.salts(grams[:-1]))
+
     def blocks(self, grams: np.ndarray) -> pa.RecordBatch:
         """Count n-grams and address them to their shards."""
         counted = Counts.of(grams)
-        contexts, last = counted.columns[:-1], counted.columns[-1]
-        return counted.blocks(self.shard_of(row_hashes(contexts), last % self.salts(contexts)))
+        return counted.blocks(self.shards_of_grams(counted.columns))
 
 
 @dataclass(frozen=True)
@@ -90,11 +99,16 @@ class LanguageModel:
         vocabulary = self.vocabulary
         hashes, codes, offsets = _tokens(texts)
         ids, counts = vocabulary.look_up(hashes)
-        grams = _grams(ids[codes], offsets, len(self.discounts))
-        uniform = np.full(len(ids), 1 / (vocabulary.size + 1))
-        probability = self._interpolated(ids[None], uniform)[codes]
-        for order in range(2, len(grams) + 1):
-            probability = self._interpolated(grams[-order:], probability)
+        # Whatever depends on one word alone is looked up once per distinct word.
+        words = np.append(ids, _START_ID).astype(np.uint32)[None]
+        coded = _grams(codes, offsets, len(self.discounts), start=len(ids))
+        uniform = np.full(words.size, 1 / (vocabulary.size + 1))
+        overall = np.broadcast_to(self._weights(words[:0, :1]), (2, words.size))
+        probability = self._interpolated(words, overall, uniform)[codes]
+        for order in range(2, len(coded) + 1):
+            grams = words[0].take(coded[-order:])
+            weights = self._weights(words).take(coded[-2], axis=1) if order == 2 else self._weights(grams[:-1])
+            probability = self._interpolated(grams, weights, probability)
         base = np.log10((counts + 1) / (vocabulary.tokens + vocabulary.size + 1))
         score = np.add.reduceat(np.log10(probability), offsets[:-1])
         return structs(
@@ -105,28 +119,31 @@ class LanguageModel:
             perplexity=10 ** (-score / np.diff(offsets)),
         )
 
-    def _interpolated(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last token, given that under the next ``lower`` order."""
-        order, vocabulary = len(grams), self.vocabulary
-        contexts, salts = row_hashes(grams[:-1]), vocabulary.salts(grams[:-1])
+    def _interpolated(self, grams: np.ndarray, weights: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's last token, from its context's ``weights`` and the ``lower`` order's."""
+        table = self.stored.open(f"grams{len(grams)}", 1)
+        (count,) = table.get(self.vocabulary.shards_of_grams(grams), row_hashes(grams))
+        discounts = np.array([0, *self.discounts[len(grams) - 1]])
+        return (count - discounts.take(count, mode="clip")) * weights[0] + lower * weights[1]
+
+    def _weights(self, words: np.ndarray) -> np.ndarray:
+        """Per context, the weight of a discounted count and that of the lower order; 0 and 1 if it was never seen."""
+        order, vocabulary = len(words) + 1, self.vocabulary
+        contexts, salts = row_hashes(words), vocabulary.salts(words)
         table = self.stored.open(f"contexts{order}", 4)
         totals = table.get(vocabulary.shard_of(contexts, 0), contexts)
         if len(salted := np.flatnonzero(salts > 1)):
-            hot, example, which = np.unique(contexts[salted], return_index=True, return_inverse=True)
-            parts = salts[salted[example]]
+            coded = pa.array(contexts[salted]).dictionary_encode()
+            hot, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            parts = np.zeros(len(hot), np.int64)
+            parts[which] = salts[salted]
             each = np.repeat(hot, parts)
             partial_totals = table.get(vocabulary.shard_of(each, places_in_runs(parts)), each)
             totals[:, salted] = np.add.reduceat(partial_totals, np.cumsum(parts) - parts, axis=1)[:, which]
-
-        seen = np.flatnonzero(totals[0])
-        grams, (total, *followers) = grams.take(seen, axis=1), totals.take(seen, axis=1)
-        shards = vocabulary.shard_of(contexts[seen], grams[-1] % salts[seen])
-        (count,) = self.stored.open(f"grams{order}", 1).get(shards, row_hashes(grams))
-        discounts = np.array([0, *self.discounts[order - 1]])
-        freed = sum(discount * number for discount, number in zip(discounts[1:], followers))
-        probability = lower.copy()
-        probability[seen] = (count - discounts[count.clip(max=3)] + freed * lower[seen]) / total
-        return probability
+        total, *followers = totals
+        share = (total > 0) / np.maximum(total, 1)
+        freed = sum(discount * number for discount, number in zip(self.discounts[order - 1], followers))
+        return np.vstack([share, freed * share + (total == 0)])
 
 
 def train(docs: DataFrame, *, order: int = 3, text_column: str = "text", shard_tokens: int = 1 << 21) -> LanguageModel:
@@ -196,9 +213,10 @@ def _count_words(texts: DataFrame, shards: int, shard_tokens: int) -> Vocabulary
     )
     stored = store_tables(words)
     # Only a few words per shard can be this frequent. A start marker leads every text.
-    salts = {word: min(math.ceil(count / salt_tokens), shards) for word, count in found.get["frequent"]}
-    ids, salts = np.array(sorted((salts | {_START_ID: shards}).items())).T
-    return Vocabulary(stored, shards, found.get["size"], found.get["tokens"], ids.astype(np.uint32), salts)
+    ids, counts = np.array([(_START_ID, shards * salt_tokens), *found.get["frequent"]]).T
+    salts = np.ones(ids.max() + 2, np.uint32)
+    salts[ids] = np.minimum(np.ceil(counts / salt_tokens), shards)
+    return Vocabulary(stored, shards, found.get["size"], found.get["tokens"], salts)
 
 
 def _longest_grams(vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +229,7 @@ def _level_shards(shard: int, grams: Counts) -> pa.RecordBatch:
     """One shard of an order's two tables: counts by n-gram, and by context its total and followers by count."""
     order, counts = len(grams.columns), grams.counts
     contexts = row_hashes(grams.columns[:-1])
-    by_context = np.argsort(contexts)
+    by_context = sorting_order(contexts)
     contexts, ordered = contexts[by_context], counts[by_context]
     firsts = run_starts(contexts)
     parts = ordered, ordered == 1, ordered == 2, ordered > 2
@@ -237,16 +255,16 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(words.vocabulary_hashes(), _END_HASH), codes, words.offsets + np.arange(len(words.offsets))
 
 
-def _grams(ids: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+def _grams(ids: np.ndarray, offsets: np.ndarray, order: int, start: int = _START_ID) -> np.ndarray:
     """Column by column, the n-gram that ends in each token."""
     grams = np.empty((order, len(ids)), np.uint32)
     grams[-1] = ids
     for column in reversed(range(order - 1)):
         grams[column, 1:] = grams[column + 1, :-1]
-        grams[column, offsets[:-1]] = _START_ID
+        grams[column, offsets[:-1]] = start
     return grams
 
 
 def _home_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     """A shard by the low bits of a hash; its high bits pick the bucket within that shard."""
-    return (hashes.astype(np.uint32) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    return (hashes.astype(np.uint32) * np.uint64(shards) >> np.uint64(32)).astype(np.uint32)
