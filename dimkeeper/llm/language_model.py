@@ -90,7 +90,8 @@ class LanguageModel:
 
         ``base_score`` is the log10 probability under add-one unigrams, for comparison. A null or empty
         text is just the end token. All unknown words count as one more word of the vocabulary. Texts
-        of any length are scored whole and on their own, so repeated rows score alike.
+        of any length are scored whole and on their own, so repeated rows score alike, other columns
+        don't matter and an empty table stays empty.
         """
         fields = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
         return text_function(self._score_chunk, fields, _CHUNK_BYTES)(text)

@@ -65,7 +65,7 @@ class PersonalDataModel:
         Positions are code points. The spans of the ``RULES`` are always there. A selected candidate is
         added unless it lies within another span; of two equal ones the likelier stays, then the earlier
         kind. A null or empty text has none. Only the text is read, whole, so repeated rows get equal
-        results. ``spans.redact`` blanks the result out.
+        results and an empty table stays empty. ``spans.redact`` blanks the result out.
         """
 
         def judged(candidate: Column) -> Column:

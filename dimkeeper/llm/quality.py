@@ -59,7 +59,8 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least 0.5 for a text that the model takes for good.
 
-        Only the text is read, whole, so repeated rows score alike. A null text scores as an empty one.
+        Only the text is read, whole, so repeated rows score alike. A null text scores as an empty one,
+        and an empty table stays empty.
         """
 
         def score_all(texts: pa.Array) -> pa.Array:

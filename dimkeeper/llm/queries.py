@@ -145,7 +145,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityMo
         "min(quality) AS label",
         "max(quality) AS highest",
     ).where("label = highest")
-    return quality.train(docs.select("doc_id", "text").join(join_side(agreed.drop("highest")), "doc_id"))
+    texts = docs.select("doc_id", "text").where(~_quality_held_out())
+    return quality.train(texts.join(join_side(agreed.drop("highest")), "doc_id"))
 
 
 def load_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:

@@ -75,7 +75,8 @@ class SecretModel:
 
         The spans of the ``RULES`` are always there. The model adds those of kind ``random``, with their
         ``log_ratio``, if that is at least ``threshold``. Spans of different kinds may overlap. A null or
-        empty text has none. Only the text is read, whole, so repeated rows get equal results.
+        empty text has none. Only the text is read, whole, so repeated rows get equal results
+        and an empty table stays empty.
         """
         rules = {kind: re.compile(pattern, re.ASCII) for kind, pattern in RULES.items()}
         candidate = re.compile(f"(?<![A-Za-z0-9+/_-])({_CANDIDATE})={{0,2}}")
