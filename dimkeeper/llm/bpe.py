@@ -1,23 +1,9 @@
-"""Byte-level byte-pair encoding as a tree reduction.
-
-Encodings form a monoid: the product of two is the encoding of their bytes put together, and the
-empty encoding is the identity. A piece of text is halved until the parts are short, and the parts'
-encodings are multiplied back up the tree.
-
-A product need not start over. A token sequence is the encoding of its bytes exactly if every two
-neighbours are the encoding of theirs: the first merge across a seam would also happen between those
-two alone. So only a window around the seam is encoded again. If that gives back the window's own
-first and last token, every pair outside it is as it was, and the result is final. Otherwise the
-window doubles on the side that changed.
-"""
+"""Byte-level byte-pair encoding and decoding of texts. ``merge_tree`` encodes the pieces of a text."""
 
 from __future__ import annotations
 
 import base64
-import heapq
-from array import array
-from collections.abc import Callable, Mapping, Sized
-from functools import partial
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -26,20 +12,15 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.llm.batches import lists, structs, text_function
+from dimkeeper.llm.batches import bytes_and_offsets, lists, structs, text_function
+from dimkeeper.llm.merge_tree import NONE, MergeTree, merge_tables
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LEAF_BYTES = 8
+_CHUNK_BYTES = 8 << 20
+_PIECES_AT_ONCE = 8192
 _LEAF_IDS = 1024
-_REMEMBERED_PIECES = 300_000
-_REMEMBERED_WINDOWS = 150_000
-_LONGEST_REMEMBERED = 64
-
-Ranks = Mapping[bytes, int]
-Tokens = tuple[bytes, ...]
-Merge = Callable[[bytes], Tokens]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,23 +37,17 @@ class Tokenizer:
     encoded whole. Of two merges with equal rank, the left one is made first.
     """
 
-    def __init__(self, spark: SparkSession, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         tokens = {rank: token for token, rank in ranks.items()}
         by_id = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._pattern = regex.compile(pattern)
-        # In the last part, each worker keeps its own memo of encoded pieces for as long as the vocabulary.
-        self._shared = spark.sparkContext.broadcast((dict(ranks), by_id, {}))
+        self._shared = spark.sparkContext.broadcast((dict(ranks), by_id, merge_tables(ranks)))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
-
-        def encode_all(texts: pa.Array) -> pa.Array:
-            ids = [np.frombuffer(self._packed_ids(text), "<i4") for text in texts.to_pylist()]
-            return lists(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
-
-        return text_function(encode_all, "array<int>")(text)
+        return text_function(self._encode_all, "array<int>", _CHUNK_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. An id that is null or not in the vocabulary fails the job."""
@@ -87,83 +62,34 @@ class Tokenizer:
         """In one pass, a text's ``ids`` as little-endian 32-bit integers, and the bytes ``decoded`` from them."""
 
         def both_ways(texts: pa.Array) -> pa.Array:
-            by_id = self._shared.value[1]
-            packed = [self._packed_ids(text) for text in texts.to_pylist()]
-            decoded = [decode_ids(pa.array(np.frombuffer(ids, "<u4")), by_id) for ids in packed]
-            return structs(ids=pa.array(packed, pa.binary()), decoded=pa.array(decoded, pa.binary()))
-
-        return text_function(both_ways, "ids binary, decoded binary")(text)
-
-    def _packed_ids(self, text: bytes) -> bytes:
-        ranks, _, worker = self._shared.value
-        if not worker:
-            merged = _Memo(partial(merge_bytes, ranks=ranks), _REMEMBERED_WINDOWS)
-            worker["ids"] = _Memo(partial(_piece_ids, ranks, merged.__getitem__), _REMEMBERED_PIECES)
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-        return b"".join(map(worker["ids"].__getitem__, pieces))
-
-
-class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts over when it holds ``size`` of them."""
-
-    def __init__(self, compute: Callable, size: int) -> None:
-        self._compute, self._size = compute, size
-
-    def __missing__(self, key: Sized) -> object:
-        value = self._compute(key)
-        if len(self) >= self._size:
-            self.clear()
-        if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = value
-        return value
-
-
-def _piece_ids(ranks: Ranks, merge: Merge, piece: str) -> bytes:
-    """A piece that is a token needs no merging."""
-    data = piece.encode()
-    tokens = (data,) if data in ranks else encode_piece(data, merge)
-    return array("I", map(ranks.get, tokens)).tobytes()
-
-
-def encode_piece(data: bytes, merge: Merge, leaf_bytes: int = _LEAF_BYTES) -> Tokens:
-    """The tokens of one piece: the product of its halves' tokens. ``merge`` encodes leaves and windows."""
-    if len(data) <= leaf_bytes:
-        return merge(data)
-    middle = len(data) // 2
-    return join(encode_piece(data[:middle], merge, leaf_bytes), encode_piece(data[middle:], merge, leaf_bytes), merge)
-
-
-def join(left: Tokens, right: Tokens, merge: Merge) -> Tokens:
-    """The product of two encodings."""
-    if not left or not right:
-        return left or right
-    back = ahead = 1
-    while True:
-        window = merge(b"".join(left[-back:] + right[:ahead]))
-        left_stable = back >= len(left) or window[0] == left[-back]
-        right_stable = ahead >= len(right) or window[-1] == right[ahead - 1]
-        if left_stable and right_stable:
-            return left[:-back] + window + right[ahead:]
-        back *= 1 if left_stable else 2
-        ahead *= 1 if right_stable else 2
-
-
-def merge_bytes(data: bytes, ranks: Ranks) -> Tokens:
-    """Encode a leaf or a window: keep merging the two neighbours whose union has the lowest rank."""
-    size = len(data)
-    end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    merges = [(rank, at, at + 2) for at in range(size - 1) if (rank := ranks.get(data[at : at + 2])) is not None]
-    heapq.heapify(merges)
-    while merges:
-        _, start, end = heapq.heappop(merges)
-        seam = end_of[start]
-        if not seam or end_of[seam] != end:
-            continue
-        end_of[start], end_of[seam], start_before[end] = end, 0, start
-        for low, high in (start_before[start], end), (start, end_of[end]):
-            if low >= 0 and high <= size and (rank := ranks.get(data[low:high])) is not None:
-                heapq.heappush(merges, (rank, low, high))
-    return tuple(data[start:end] for start, end in enumerate(end_of[:size]) if end)
+            rows, by_id = [row.values for row in self._encode_all(texts)], self._shared.value[1]
+            packed = pa.array((ids.to_numpy().astype("<u4").tobytes() for ids in rows), pa.binary())
+            return structs(ids=packed, decoded=pa.array((decode_ids(ids, by_id) for ids in rows), pa.binary()))
+
+        return text_function(both_ways, "ids binary, decoded binary", _CHUNK_BYTES)(text)
+
+    def _encode_all(self, texts: pa.Array) -> pa.Array:
+        """Split texts into pieces, encode each distinct piece once, and put the texts together again."""
+        split = (self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist())
+        per_text = [pa.array(pieces, pa.large_string(), from_pandas=False) for pieces in split]
+        pieces = pa.concat_arrays(per_text).dictionary_encode()
+        batches = range(0, max(len(pieces.dictionary), 1), _PIECES_AT_ONCE)
+        known = pa.concat_arrays([self._encode_pieces(pieces.dictionary[at : at + _PIECES_AT_ONCE]) for at in batches])
+        ids = known.take(pieces.indices)
+        return lists(ids.offsets.to_numpy()[np.cumsum([0, *map(len, per_text)])], ids.values)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A piece that is a token needs no merging."""
+        ranks, _, tables = self._shared.value
+        data, bounds = bytes_and_offsets(pieces)
+        spelt = pieces.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        whole = np.array([ranks.get(piece, NONE) for piece in spelt], np.int32)
+        tree, is_token = MergeTree(data, ranks, tables), whole != NONE
+        tree.encode(bounds[:-1][~is_token], bounds[1:][~is_token])
+        tree.tokens[np.repeat(is_token, np.diff(bounds))] = NONE
+        tree.tokens[bounds[:-1][is_token]] = whole[is_token]
+        cuts = np.flatnonzero(tree.tokens != NONE)
+        return lists(np.searchsorted(cuts, bounds), tree.tokens[cuts])
 
 
 def decode_ids(ids: pa.Array, by_id: pa.Array) -> bytes:

@@ -3,9 +3,9 @@ from __future__ import annotations
 import os
 import random
 import struct
-from functools import partial
 from itertools import product
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from dimkeeper.llm import bpe, queries
+from dimkeeper.llm.merge_tree import NONE, MergeTree, merge_tables
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, sha256, table_rows, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -25,26 +26,39 @@ def library() -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def merge_one_by_one(data: bytes, ranks: dict[bytes, int]) -> tuple[bytes, ...]:
+def merge_one_by_one(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [bytes([byte]) for byte in data]
     while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         at = min(merges)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return tuple(parts)
+    return [ranks[part] for part in parts]
+
+
+def by_tree(pieces: list[bytes], ranks: dict[bytes, int], leaf_bytes: int) -> list[int]:
+    tree = MergeTree(np.frombuffer(b"".join(pieces), np.uint8), ranks, merge_tables(ranks))
+    bounds = np.cumsum([0, *map(len, pieces)])
+    tree.encode(bounds[:-1], bounds[1:], leaf_bytes)
+    return tree.tokens[tree.tokens != NONE].tolist()
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.permutations(MERGES), st.integers(0, len(MERGES)), st.text("ab", max_size=60), st.integers(1, 8))
-def test_the_tree_equals_plain_merging_under_any_ranks(merges, kept, text, leaf_bytes):
+@given(
+    st.permutations(MERGES),
+    st.integers(0, len(MERGES)),
+    st.lists(st.text("ab", min_size=1, max_size=60).map(str.encode), max_size=4),
+    st.integers(1, 8),
+)
+def test_the_tree_equals_plain_merging_under_any_ranks(merges, kept, pieces, leaf_bytes):
     ranks = BYTES | {token: 256 + rank for rank, token in enumerate(merges[:kept])}
-    merge = partial(bpe.merge_bytes, ranks=ranks)
-    assert bpe.encode_piece(text.encode(), merge, leaf_bytes) == merge_one_by_one(text.encode(), ranks)
+    assert by_tree(pieces, ranks, leaf_bytes) == [rank for piece in pieces for rank in merge_one_by_one(piece, ranks)]
 
 
-def test_a_window_grows_until_the_shift_ends():
-    merge = partial(bpe.merge_bytes, ranks=BYTES | {b"aa": 256})
-    assert bpe.join((b"a",), (b"aa",) * 20 + (b"b", b"aa"), merge) == (b"aa",) * 20 + (b"a", b"b", b"aa")
-    assert bpe.join((), (b"a",), merge) == bpe.join((b"a",), (), merge) == (b"a",)
+@pytest.mark.parametrize("leaf_bytes", [1, 8, 500])
+def test_windows_grow_as_far_as_a_shift_reaches(leaf_bytes):
+    draw = random.Random(1)
+    ranks = BYTES | {token: 256 + rank for rank, token in enumerate([b"aa", b"ab", b"ba", b"aaaa", b"abab", b"bab"])}
+    pieces = [b"a" * 203 + b"baa", b"ab" * 101, bytes(draw.choices(b"ab", k=300))]
+    assert by_tree(pieces, ranks, leaf_bytes) == [rank for piece in pieces for rank in merge_one_by_one(piece, ranks)]
 
 
 def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, library):
