@@ -18,7 +18,7 @@ from dimkeeper.llm.merge_tree import NONE, MergeTree, merge_tables
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20
 _PIECES_AT_ONCE = 8192
 _LEAF_IDS = 1024
 
@@ -34,7 +34,7 @@ class Tokenizer:
 
     They work row by row, so they shuffle nothing, repeated rows get equal results and no other
     column is read. A null text or a null list of ids counts as empty. Texts of any length are
-    encoded whole. Of two merges with equal rank, the left one is made first.
+    encoded whole. Of two merges with equal rank, the left one is made first. An empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
