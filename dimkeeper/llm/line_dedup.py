@@ -1,8 +1,12 @@
 """Delete later copies of repeated runs of lines, found with a suffix array over line ids.
 
 Lines end at line feeds and are compared exactly, by a 128-bit digest. Documents are in order of
-their ids. A line that occurs once can't be part of a repeat, so it only separates the sequences
-that go into the suffix array. Everything runs as DataFrame operations.
+their ids. Everything runs as DataFrame operations.
+
+The sequences are thinned before they go into the suffix array, which changes no result. A line that
+occurs once can't be part of a repeat, so it only separates *stretches* of recurring lines. Equal
+stretches enter the array once: whatever a later one holds, the earliest holds before it. So a group
+of copies, however large, adds the suffixes of one document.
 """
 
 from __future__ import annotations
@@ -10,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimkeeper.frames import aggregate, checkpoint, join_side
+from dimkeeper.frames import aggregate, checkpoint, gathered_if_few, join_side, union
 from dimkeeper.llm.suffix_array import longest_earlier_matches
 from dimkeeper.llm.tables import Workspace, document_key, unwrapped, workspace, wrapped
 
 MIN_CHARS = 50
 
+# Once copies are set aside, many lines occur just once, so a second thinning pays.
+_THINNINGS = 2
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -71,16 +78,14 @@ def repeated_runs(
     one document. Texts of any length are read whole; an empty table gives no rows.
     """
     with workspace(docs.sparkSession) as work:
-        lines, found = work.save_measuring(_recurring_lines(docs, id_column, text_column, work), longest="max(length)")
-        matches = longest_earlier_matches(lines, found["longest"] or 0, work)
-        maximal = aggregate(matches, ["position + shared - 1 AS last"], "min(position) AS position")
-        ends = lines.selectExpr("position AS last", "line + 1 AS end", "chars_ahead - chars AS chars_beyond")
-        return checkpoint(
-            maximal.join(ends, "last")
-            .join(lines, "position")
-            .where(f"end - line >= {min_lines} AND chars_ahead - chars_beyond >= {min_chars}")
-            .selectExpr("key", "line AS start", "end")
-        )
+        lines, copies = work.save(_digested_lines(docs, id_column, text_column)), []
+        for _ in range(_THINNINGS):
+            stretches = work.save(_recurring_stretches(lines, work))
+            originals = _earliest_of_equals(stretches, work)
+            copies.append(stretches.join(originals, ["key", "start"], "left_anti").drop("symbols", "widths"))
+            lines = _lines_of(originals)
+        runs = union(_maximal_runs(lines, work), *copies)
+        return checkpoint(runs.where(f"end - start >= {min_lines} AND chars >= {min_chars}").drop("chars"))
 
 
 def _with_kept_lines(docs: DataFrame, min_lines: int, min_chars: int, id_column: str, text_column: str) -> DataFrame:
@@ -99,27 +104,70 @@ def _with_kept_lines(docs: DataFrame, min_lines: int, min_chars: int, id_column:
     )
 
 
-def _recurring_lines(docs: DataFrame, id_column: str, text_column: str, work: Workspace) -> DataFrame:
-    """The lines that occur more than once, as the symbols of one sequence per unbroken stretch of them."""
-    lines = work.save(
-        docs.select(document_key(id_column, text_column).alias("key"), F.split(text_column, "\n").alias("lines"))
-        .selectExpr("key", "posexplode(lines) AS (line, content)")
-        .selectExpr("key", "line", "unhex(md5(content)) AS digest", "length(content) AS chars")
+def _digested_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Every ``line`` of every ``key``, with its digest as its ``symbol`` and its ``width`` in characters."""
+    return (
+        docs.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
+        .select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        .selectExpr("key", "line", "unhex(md5(content)) AS symbol", "length(content) AS width")
     )
-    ids = lines.groupBy("digest").count().where("count > 1").select("digest")
-    ids = work.save(ids.withColumn("symbol", F.monotonically_increasing_id()))
-    backwards = Window.partitionBy("key").orderBy(F.desc("line"))
-    stretch = Window.partitionBy("key", "stretch")
+
+
+def _recurring_stretches(lines: DataFrame, work: Workspace) -> DataFrame:
+    """One row per unbroken stretch of lines that occur more than once, with short ids as their ``symbols``."""
+    recurring = lines.groupBy("symbol").count().where("count > 1")
+    ids, _ = work.save_gathering(recurring.select("symbol", F.monotonically_increasing_id().alias("id")))
+    breaks = "filter(sequence(0, size(found)), i -> NOT get(found, i).line <=> get(found, i - 1).line + 1)"
+    parts = "transform(slice(breaks, 2, size(breaks)), (stop, n) -> slice(found, breaks[n] + 1, stop - breaks[n]))"
     return (
-        lines.join(ids, "digest")
-        .drop("digest")
-        .distinct()
-        .repartitionByRange("key")
-        .withColumn("stretch", F.col("line") + F.row_number().over(backwards))
-        .withColumn("chars_ahead", F.sum("chars").over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("remaining", F.max("line").over(stretch) - F.col("line") + 1)
-        .withColumn("length", F.count("*").over(stretch))
-        .drop("stretch")
+        aggregate(lines.join(ids, "symbol"), ["key"], "sort_array(collect_set(struct(line, id, width))) AS found")
+        .selectExpr("key", "found", f"{breaks} AS breaks")
+        .selectExpr("key", f"explode({parts}) AS stretch")
+        .selectExpr(
+            "key",
+            "stretch[0].line AS start",
+            "stretch[0].line + size(stretch) AS end",
+            "aggregate(stretch.width, 0L, (total, width) -> total + width) AS chars",
+            "stretch.id AS symbols",
+            "stretch.width AS widths",
+        )
+    )
+
+
+def _earliest_of_equals(stretches: DataFrame, work: Workspace) -> DataFrame:
+    earliest = aggregate(stretches, ["symbols", "widths"], "min(struct(key, start, end)) AS place")
+    earliest, size = work.save_measuring(
+        earliest.select("place.*", "symbols", "widths"), lines="coalesce(sum(end - start), 0)"
+    )
+    return gathered_if_few(earliest, size["lines"])
+
+
+def _lines_of(stretches: DataFrame) -> DataFrame:
+    members = stretches.selectExpr("key", "start", "end", "posexplode(arrays_zip(symbols, widths)) AS (n, member)")
+    return members.selectExpr(
+        "key",
+        "start + n AS line",
+        "member.symbols AS symbol",
+        "member.widths AS width",
+        "end - start - n AS remaining",
+        "end - start AS length",
+    )
+
+
+def _maximal_runs(lines: DataFrame, work: Workspace) -> DataFrame:
+    """Of the matches with earlier lines that end in the same place, the longest, with its number of ``chars``."""
+    so_far = Window.partitionBy("key").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lines, found = work.save_gathering(
+        lines.repartitionByRange("key")
+        .withColumn("chars_so_far", F.sum("width").over(so_far))
         .sortWithinPartitions("key", "line")
-        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("position", F.monotonically_increasing_id()),
+        longest="coalesce(max(length), 0)",
+    )
+    matches = longest_earlier_matches(lines, found["longest"], work)
+    return (
+        aggregate(matches, ["position + shared - 1 AS last"], "min(position) AS position")
+        .join(lines.selectExpr("position AS last", "line + 1 AS end", "chars_so_far AS chars_to_end"), "last")
+        .join(lines, "position")
+        .selectExpr("key", "line AS start", "end", "chars_to_end - chars_so_far + width AS chars")
     )

@@ -4,16 +4,17 @@ Every symbol is a row with its ``position``, its ``symbol`` and the number of sy
 its sequence, itself included, out of the sequence's ``length``. Positions are consecutive within a
 sequence, and a smaller position is earlier. No match reaches past the end of a sequence.
 
-Each loop takes a logarithmic number of passes. Equal suffixes are never gathered in one task: they
-meet only in aggregations that combine before the shuffle, and in joins that Spark can split.
+Each loop takes a logarithmic number of passes. Equal suffixes meet only in aggregations that combine
+before the shuffle, and in joins that Spark can split. A pass whose rows were counted and are few runs
+the same steps in one partition, without shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimkeeper.frames import aggregate, union
+from dimkeeper.frames import aggregate, gathered_if_few, union
 from dimkeeper.llm.tables import Workspace
 
 _FAN_BITS = 6
@@ -27,7 +28,8 @@ def longest_earlier_matches(symbols: DataFrame, longest: int, work: Workspace) -
     """
     suffixes = rank_suffixes(symbols, longest, work)
     array, slots = work.numbered(suffixes, ["ranks", "position"])
-    return _widen_intervals(neighbour_prefixes(array, work), slots, work)
+    prefixes = neighbour_prefixes(gathered_if_few(array, slots), work)
+    return _widen_intervals(gathered_if_few(prefixes, slots), slots, work)
 
 
 def rank_suffixes(symbols: DataFrame, longest: int, work: Workspace) -> DataFrame:
@@ -37,21 +39,16 @@ def rank_suffixes(symbols: DataFrame, longest: int, work: Workspace) -> DataFram
     leaves the loop as soon as it is covered.
     """
     pending = symbols.selectExpr("position", "remaining", "length", "array(symbol) AS ranks")
+    own_sequence = Window.partitionBy(F.expr("position + remaining")).orderBy("position")
     covered, reach = [], 1
     while reach < longest:
         covered.append(pending.where(f"length <= {reach}"))
         pending = pending.where(f"length > {reach}")
-        second_halves = pending.selectExpr(f"position - {reach} AS position", "ranks AS then")
-        halves = pending.where(f"remaining > {reach}").join(second_halves, "position")
-        ranked = (
-            halves.select("ranks", "then")
-            .distinct()
-            .repartitionByRange("ranks", "then")
-            .sortWithinPartitions("ranks", "then")
-            .withColumn("rank", F.monotonically_increasing_id())
-        )
+        halves = pending.withColumn("then", F.lead("ranks", reach).over(own_sequence)).where(f"remaining > {reach}")
+        ranked = halves.select("ranks", "then").distinct().orderBy("ranks", "then")
+        ranked = ranked.withColumn("rank", F.monotonically_increasing_id())
         doubled = halves.join(ranked, ["ranks", "then"]).withColumn("ranks", F.array_append("ranks", F.col("rank")))
-        pending = work.save(union(doubled.select(*pending.columns), pending.where(f"remaining <= {reach}")))
+        pending, _ = work.save_gathering(union(pending.where(f"remaining <= {reach}"), doubled.drop("then", "rank")))
         reach *= 2
     return union(pending, *covered).drop("length")
 
@@ -73,17 +70,15 @@ def neighbour_prefixes(array: DataFrame, work: Workspace) -> DataFrame:
         advanced = pairs.selectExpr("*", f"{levels} AS levels").selectExpr(
             *kept, "room", "levels", "int(least(shared + shiftleft(1L, levels) DIV 2, room)) AS shared"
         )
-        advanced, counted = work.save_measuring(
+        advanced, counted = work.save_gathering(
             advanced.selectExpr("* EXCEPT (levels)", "levels > 1 AND shared < room AS open"), open="count_if(open)"
         )
         measured.append(advanced.where("NOT open").select(*kept, "shared"))
         if not counted["open"]:
             return union(*measured)
-        pairs = (
-            advanced.where("open")
-            .join(array.selectExpr("position AS here", "ranks"), F.expr("here = position + shared"))
-            .join(array.selectExpr("position AS there", "ranks AS other"), F.expr("there = previous + shared"))
-        )
+        onward = advanced.where("open").selectExpr("*", "explode(array(position + shared, previous + shared)) AS rest")
+        rests = onward.join(array.selectExpr("position AS rest", "ranks"), "rest")
+        pairs = aggregate(rests, [*kept, "room", "shared"], "max(ranks) AS ranks", "min(ranks) AS other")
 
 
 def _widen_intervals(prefixes: DataFrame, slots: int, work: Workspace) -> DataFrame:
@@ -99,13 +94,13 @@ def _widen_intervals(prefixes: DataFrame, slots: int, work: Workspace) -> DataFr
             AS (side, index, position, reached)""",
         "shared",
     )
-    blocks = work.save(_block_minima(steps, slots))
+    blocks = gathered_if_few(work.save(_block_minima(steps, slots)), slots)
     # Equal suffixes are in order of position, so all but the first are matched in full by their neighbour.
     copies = prefixes.where("shared = remaining").select("position", "shared")
     walkers = steps.where("shared > 0").join(copies, "position", "left_anti")
     walkers, matches = walkers.selectExpr("position", "side", "0 AS level", "index", "shared"), [copies]
     while True:
-        walkers, counted = work.save_measuring(_walk_one_block(walkers, blocks), walking="count_if(level >= 0)")
+        walkers, counted = work.save_gathering(_walk_one_block(walkers, blocks), walking="count_if(level >= 0)")
         matches.append(walkers.where("level < 0").select("position", "shared"))
         if not counted["walking"]:
             return aggregate(union(*matches), ["position"], "max(shared) AS shared")

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimkeeper.frames import observed
+from dimkeeper.frames import gathered_if_few, observed
 from dimkeeper.sources.files import scratch_folder
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row's number in it below.
@@ -62,6 +62,11 @@ class Workspace:
         rows, observation = observed(rows, **metrics)
         return self.save(rows), observation.get
 
+    def save_gathering(self, rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """``save_measuring`` for narrow rows, which are gathered if they are few, as in a loop's last passes."""
+        rows, measured = self.save_measuring(rows, rows="count(*)", **metrics)
+        return gathered_if_few(rows, measured["rows"]), measured
+
     def numbered(self, rows: DataFrame, order: Sequence[str], weight: str | None = None) -> tuple[DataFrame, int]:
         """Add each row's ``number``, from 0 in ``order``, and count the rows.
 

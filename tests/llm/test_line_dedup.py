@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from os.path import commonprefix
 
+import pytest
+
 from dimkeeper.llm import queries
-from dimkeeper.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+from dimkeeper.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, repeated_runs
 from dimkeeper.llm.suffix_array import longest_earlier_matches
 from dimkeeper.llm.tables import workspace
 from tests.llm.corpus import ODD_TEXTS, documents, table_rows, with_clashing_columns
@@ -49,6 +51,22 @@ def test_longest_earlier_matches_equal_brute_force(cluster_like):
     assert found == expected | {100 * n: 1 for n in range(45, len(sequences))}
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_thinning_keeps_every_maximal_run_among_copies_and_edited_copies(request, session):
+    draw, sequences = random.Random(3), []
+    for number in range(120):
+        fresh = [draw.choice(["", "common", f"{number}/{line}"]) for line in range(draw.randint(1, 8))]
+        lines = list(draw.choice(sequences)) if number % 4 else fresh
+        if draw.random() < 0.5:
+            lines[draw.randrange(len(lines))] = draw.choice(fresh)
+        sequences.append(lines)
+    draw.shuffle(sequences)
+    matches = earlier_matches(sequences)
+    expected = [(n, i, i + shared) for (n, i), shared in matches.items() if matches.get((n, i - 1), 0) <= shared]
+    docs = documents(request.getfixturevalue(session), enumerate(map("\n".join, sequences)))
+    assert sorted(repeated_runs(docs, min_chars=0).select("key.id", "start", "end").collect()) == expected
+
+
 def test_runs_must_pass_both_thresholds(spark):
     draw = random.Random(2)
     texts = ["\n".join(draw.choices(["", "a", "bb", "cccc", f"only {n}"], k=draw.randint(1, 8))) for n in range(60)]
