@@ -117,9 +117,12 @@ def logged_events(log: DataFrame, tables: Stack[StreamTable], keep: Sequence[str
     return _entries_as_events(log.where(_has_type(tables)), tables, keep).where("dimension IS NOT NULL")
 
 
-def with_log_time(entries: DataFrame) -> DataFrame:
-    """Add ``log_time``: the pair's latest ``changed_at`` so far, which unlike that never runs backwards."""
-    return with_running(entries, PAIR, "array(change_id)", earlier_time=greatest("changed_at")).selectExpr(
+def with_log_time(entries: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``log_time``: the pair's latest ``changed_at`` so far, which unlike that never runs backwards.
+
+    Busy pairs are found in the key columns of the ``log`` that the entries come from.
+    """
+    return with_running(entries, PAIR, "array(change_id)", keys=log, earlier_time=greatest("changed_at")).selectExpr(
         *entries.columns, "greatest(earlier_time, changed_at) AS log_time"
     )
 
@@ -130,7 +133,7 @@ def replayed_changes(log: DataFrame, tables: Stack[StreamTable]) -> DataFrame:
     Repeated rows stay in: a copy directly follows its original and changes nothing, so removing
     them would cost a shuffle for no effect on a merge.
     """
-    entries = with_log_time(_entries_as_events(log, tables, ["changed_at"]))
+    entries = with_log_time(_entries_as_events(log, tables, ["changed_at"]), log)
     return as_changes(entries.drop("changed_at"), AUDIT_ORDER)
 
 

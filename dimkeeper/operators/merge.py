@@ -41,15 +41,23 @@ def merge(stored: DataFrame | None, changes: DataFrame, *aggregates: str) -> Dat
     ).where("attrs IS NOT NULL")
 
 
-def effects(stored: DataFrame | None, changes: DataFrame, at_most: int | None = None, **more: Running) -> DataFrame:
+def effects(
+    stored: DataFrame | None,
+    changes: DataFrame,
+    at_most: int | None = None,
+    *,
+    keys: DataFrame | None = None,
+    **more: Running,
+) -> DataFrame:
     """Every change with what it did to its row.
 
     ``transition`` is insert, update, delete, or null if nothing changed. ``old_attrs`` and
     ``was_deleted`` describe the row just before, and ``attrs`` now holds its values just after.
-    ``more`` adds running aggregates over the row's history. ``at_most`` bounds the rows of both inputs.
+    ``more`` adds running aggregates over the row's history. ``at_most`` bounds the rows of both inputs,
+    and ``keys`` is a cheap scan in which to find the busiest rows; see ``with_running``.
     """
     before = {"old_attrs": latest("attrs"), "old_flag": latest("is_deleted"), **more}
-    with_before = with_running(_history(stored, changes), ROW_KEY, "ordinal", at_most=at_most, **before)
+    with_before = with_running(_history(stored, changes), ROW_KEY, "ordinal", keys=keys, at_most=at_most, **before)
     return with_before.where(IS_CHANGE).selectExpr(
         "* EXCEPT (attrs, old_flag)",
         "IF(old_attrs IS NULL, NULL, old_flag) AS was_deleted",
@@ -62,9 +70,9 @@ def effects(stored: DataFrame | None, changes: DataFrame, at_most: int | None =
     )
 
 
-def transitions(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+def transitions(stored: DataFrame | None, changes: DataFrame, *, keys: DataFrame | None = None) -> DataFrame:
     """The ``effects`` of those changes that really changed a row."""
-    return effects(stored, changes).where("transition IS NOT NULL")
+    return effects(stored, changes, keys=keys).where("transition IS NOT NULL")
 
 
 def outcomes(stored: DataFrame | None, changes: DataFrame, at_most: int | None = None, **more: Running) -> DataFrame:

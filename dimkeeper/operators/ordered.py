@@ -71,16 +71,17 @@ def with_running(
     spared if they are known to be ``at_most`` a few. It is also spared if ``keys`` is a plain scan with
     about their groups and order: then only its key columns are sampled, and only hot groups are stored.
     """
-    placed, cuts, group = _placed(rows, by, order), [], ["_group", *by]
+    placed, others, cuts, group = _placed(rows, by, order), [], [], ["_group", *by]
     if at_most is not None and at_most <= UNSLICED_ROWS.of(rows.sparkSession):
         placed = gathered_if_few(placed, at_most)
     elif keys is None:
         placed, size = checkpoint_gathering(placed)
         cuts = _choose_cuts(placed, size["rows"])
     elif cuts := _choose_cuts(_placed(keys, by, order), keys.count()):
-        placed = union(placed.where(f"NOT {_is_hot(cuts)}"), checkpoint(placed.where(_is_hot(cuts))))
+        placed = checkpoint(_placed(rows, by, order, _is_hot(cuts)))
+        others = [_placed(rows, by, order, f"NOT {_is_hot(cuts)}")]
     if cuts:
-        placed = _slice_hot_groups(placed, group, cuts, columns)
+        placed = union(_slice_hot_groups(placed, group, cuts, columns), *others)
         group.append("_slice")
         columns = {
             name: replace(running, value=f"IF(_place IS NULL, _total_{name}, {running.value})")
@@ -90,10 +91,11 @@ def with_running(
     return placed.selectExpr("*", *results).where("_place IS NOT NULL").selectExpr(*rows.columns, *columns)
 
 
-def _placed(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    return rows.selectExpr(
+def _placed(rows: DataFrame, by: Sequence[str], order: str, groups: str = "true") -> DataFrame:
+    # Spark pushes no filter below a serial number, so the groups are chosen first and no others are computed.
+    chosen = rows.selectExpr("*", f"xxhash64({', '.join(by) or 0}) AS _group").where(groups)
+    return chosen.selectExpr(
         "*",
-        f"xxhash64({', '.join(by) or 0}) AS _group",
         # The serial number lets a cut fall between copies of a row. A checkpoint makes it stable.
         f"named_struct('rank', CAST({order} AS array<bigint>), 'serial', monotonically_increasing_id()) AS _place",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeeper.frames import aggregate
+from dimkeeper.frames import aggregate, checkpoint
 from dimkeeper.functions.times import utc_day
 from dimkeeper.operators.audit import replayed_changes
 from dimkeeper.operators.merge import merge, transitions
@@ -25,9 +25,11 @@ def entity_version_history(spark: SparkSession, data_dir: str, lake_dir: str | N
     Periods are in log time and can be empty.
     """
     data = open_data(spark, data_dir)
-    steps = _replayed_transitions(data).drop("old_attrs", "was_deleted", "transition")
+    changes = checkpoint(_logged_changes(data))
+    steps = transitions(None, changes, keys=changes).drop("old_attrs", "was_deleted", "transition")
+    neighbours = {"earlier": total("1"), "successor": upcoming("struct(log_time)")}
     versions = entity_rows(
-        with_running(steps, ROW_KEY, "ordinal", earlier=total("1"), successor=upcoming("struct(log_time)")),
+        with_running(steps, ROW_KEY, "ordinal", keys=changes, **neighbours),
         "tenant_id",
         "change_id",
         "log_time AS valid_from",
@@ -57,7 +59,7 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     exactly.
     """
     data = open_data(spark, data_dir)
-    replayed = entity_rows(merge(None, replayed_changes(data.read("audit_log"), STREAM_TABLES)))
+    replayed = entity_rows(merge(None, _logged_changes(data)))
     stored = entity_rows(data.stored_rows(STREAM_TABLES)).toDF(*_ENTITY, "stored_name", "stored_deleted")
     finding = """CASE
         WHEN audit_name IS NULL THEN 'not_in_audit'
@@ -79,7 +81,7 @@ def live_entities_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     is the number at the end of the day.
     """
     days = aggregate(
-        _replayed_transitions(open_data(spark, data_dir)),
+        transitions(None, _logged_changes(open_data(spark, data_dir))),
         ["dimension", "customer_id", f"{utc_day('log_time')} AS day"],
         "count_if(transition = 'insert' OR was_deleted) AS added",
         "count_if(transition = 'delete') AS removed",
@@ -89,5 +91,5 @@ def live_entities_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.selectExpr("*", "sum(added - removed) OVER (PARTITION BY dimension, customer_id ORDER BY day) AS live")
 
 
-def _replayed_transitions(data: DataFolder) -> DataFrame:
-    return transitions(None, replayed_changes(data.read("audit_log"), STREAM_TABLES))
+def _logged_changes(data: DataFolder) -> DataFrame:
+    return replayed_changes(data.read("audit_log"), STREAM_TABLES)

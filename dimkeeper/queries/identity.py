@@ -57,7 +57,7 @@ def user_creator_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         "action = 'CREATE' AS creates",
     )
     first_entries = aggregate(
-        with_log_time(entries).where("node IS NOT NULL"),
+        with_log_time(entries, log).where("node IS NOT NULL"),
         ["customer_id", "node"],
         f"min_by(struct(creates, changed_by), {AUDIT_ORDER}) AS entry",
     )

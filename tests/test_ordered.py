@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from dimkeeper.frames import checkpoint
+from dimkeeper.operators import ordered
 from dimkeeper.operators.ordered import greatest, latest, total, upcoming, with_running
 from tests.builders import rows_of
 
@@ -48,3 +51,22 @@ def test_a_hot_group_is_spread_over_tasks_even_if_its_rows_tie(cluster_like, ord
     per_task = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in rows_of(per_task)) < ROWS // 2 // 4
     assert rows_of(numbered, "earlier") == [(None,), *((number,) for number in range(1, ROWS // 2))]
+
+
+def test_with_keys_each_row_is_computed_once_and_only_hot_groups_are_stored(cluster_like, monkeypatch):
+    computed, stored = cluster_like.sparkContext.accumulator(0), []
+
+    def costly(value):
+        computed.add(1)
+        return value
+
+    def noted(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(ordered, "checkpoint", noted)
+    keys = skewed_rows(cluster_like)
+    rows = keys.withColumn("v", F.udf(costly, "int")("v"))
+    assert len(with_running(rows, ["k"], "array(id)", keys=keys, a=latest("v")).collect()) == ROWS
+    assert computed.value == ROWS
+    assert ROWS // 2 <= sum(part.count() for part in stored) <= ROWS * 6 // 10
