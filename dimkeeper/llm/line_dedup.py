@@ -18,7 +18,8 @@ from dimkeeper.frames import aggregate, checkpoint, gathered_if_few, join_side,
 from dimkeeper.llm.suffix_array import longest_earlier_matches
 from dimkeeper.llm.tables import Workspace, document_key, unwrapped, workspace, wrapped
 
-MIN_CHARS = 50
+# Any run with content is a repeat. Blank lines alone are layout, such as the breaks between paragraphs.
+MIN_CHARS = 1
 
 # Once copies are set aside, many lines occur just once, so a second thinning pays.
 _THINNINGS = 2
@@ -72,7 +73,7 @@ def repeated_runs(
 
     Gives the document's ``key`` and the lines from ``start`` up to ``end``, counted from 0. Runs may
     overlap each other and their own earlier copy. A run counts if it has ``min_lines`` lines and
-    ``min_chars`` characters, so a short line that recurs by chance stays unless its neighbours recur too.
+    ``min_chars`` characters in lines that aren't blank. By default that is every run but a wholly blank one.
 
     Null ids come last, and equal ids are ordered by a hash of the text. Rows equal in id and text are
     one document. Texts of any length are read whole; an empty table gives no rows.
@@ -105,11 +106,12 @@ def _with_kept_lines(docs: DataFrame, min_lines: int, min_chars: int, id_column:
 
 
 def _digested_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Every ``line`` of every ``key``, with its digest as its ``symbol`` and its ``width`` in characters."""
+    """Every ``line`` of every ``key``, with its digest as its ``symbol`` and its ``width``, which is 0 if blank."""
+    width = F.when(F.col("content").rlike(r"(?U)\S"), F.length("content")).otherwise(0)
     return (
         docs.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
         .select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .selectExpr("key", "line", "unhex(md5(content)) AS symbol", "length(content) AS width")
+        .select("key", "line", F.unhex(F.md5("content")).alias("symbol"), width.alias("width"))
     )
 
 

@@ -31,7 +31,8 @@ def deduplicated(texts: list[str], min_lines: int, min_chars: int) -> list[str]:
     gone = {
         (number, line)
         for (number, start), shared in earlier_matches(sequences).items()
-        if shared >= min_lines and sum(map(len, sequences[number][start : start + shared])) >= min_chars
+        if shared >= min_lines
+        if sum(map(len, filter(str.strip, sequences[number][start : start + shared]))) >= min_chars
         for line in range(start, start + shared)
     }
     return ["\n".join(x for i, x in enumerate(lines) if (n, i) not in gone) for n, lines in enumerate(sequences)]
@@ -74,6 +75,16 @@ def test_runs_must_pass_both_thresholds(spark):
     assert [row.text for row in rows.collect()] == deduplicated(texts, 3, 6)
 
 
+def test_a_short_line_of_many_different_documents_stays_once_and_blank_lines_stay(spark):
+    def page(n: int, *shared: str) -> str:
+        return "\n".join([f"title {n}", "", f"body {n}", " \u00a0\r", f"more {n}", *shared, f"end {n}"])
+
+    notices = ["All rights reserved."] * 200 + ["x"] * 2
+    kept = drop_repeated_lines(documents(spark, [(n, page(n, notice)) for n, notice in enumerate(notices)]))
+    expected = [page(n, notice) if n == notices.index(notice) else page(n) for n, notice in enumerate(notices)]
+    assert [text for _, text in sorted(kept.collect())] == expected
+
+
 def test_odd_rows(spark):
     rows = [(100 + n, text) for n, text in enumerate(ODD_TEXTS)]
     rows += [(None, f"{LONG}\nunnamed"), (1, f"{LONG}\nok"), (1, f"{LONG}\nok"), (2, f"{LONG}\nok"), (3, "ok\nok")]
@@ -84,7 +95,7 @@ def test_odd_rows(spark):
     assert sorted(row.n_removed for row in result if row.doc_id == 4) == [0, 1]
     assert Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in result if row.doc_id != 4) == Counter(
         [(100 + n, text, 0 if text is None else text.count("\n") + 1, 0) for n, text in enumerate(ODD_TEXTS)]
-        + [(None, "unnamed", 2, 1), (2, "", 2, 2), (3, "ok\nok", 2, 0), (200, "", 2, 1)]
+        + [(None, "unnamed", 2, 1), (2, "", 2, 2), (3, "", 2, 2), (200, "", 2, 1)]
         + [(1, f"{LONG}\nok", 2, 0)] * 2
     )
 
@@ -102,4 +113,6 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_equals_brute_force(spark, sample_data):
     texts = [doc["text"] for doc in sorted(table_rows(sample_data, "documents"), key=lambda doc: doc["doc_id"])]
     rows = queries.deduplicated_lines(spark, sample_data).orderBy("doc_id").collect()
-    assert [row.text for row in rows] == deduplicated(texts, 1, 50) != texts
+    assert [row.text for row in rows] == deduplicated(texts, 1, 1) != texts
+    kept = [line for row in rows for line in row.text.split("\n") if line.strip()]
+    assert kept == list(dict.fromkeys(line for text in texts for line in text.split("\n") if line.strip()))
