@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.llm.boosting import BoostedTrees, best_threshold
-from dimkeeper.llm.spans import let, matches, with_reach
+from dimkeeper.llm.boosting import BoostedTrees, Split, best_threshold
+from dimkeeper.llm.spans import CONTEXT_CHARS, let, matches, running, with_reach
 
 # The patterns of the fixed rules. Lookbehinds and possessive repeats keep them linear on long runs.
 RULES = {
@@ -36,6 +36,10 @@ GENERATORS = {
 }
 KINDS = list(GENERATORS)
 
+# Numbers side by side match as one run, so its parts with as many digits as a kind has are proposed too.
+_PART_DIGITS = {"card": (12, 19), "phone": (7, 15), "id": (7, 32)}
+_GROUP_START = r"(?<=[ )./-])(?=[(0-9A-Z])|(?<=[0-9])(?=\()"
+
 # Words that announce each kind of personal data, and last those that announce a harmless number or name.
 _CUES = (
     "e-?mail|mail|contact|write|courriel|correo",
@@ -49,6 +53,8 @@ _CUES = (
 _ANY_SIGN = r"[0-9@]|[\[(]at[\])]|[.:][a-fA-F]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LARGEST_FEATURE = 63
+# The place of the feature that tells whether another number stands directly beside a candidate.
+_BESIDE_NUMBER = len(KINDS)
 _CALIBRATION_FOLDS = 3
 
 
@@ -71,10 +77,12 @@ class PersonalDataModel:
         def judged(candidate: Column) -> Column:
             return _span(candidate.kind, candidate.match, False, let(_features(candidate), self.trees.probability))
 
-        def found_in(text: Column) -> Column:
+        def selected(candidates: Column) -> Column:
             thresholds = F.lit(list(self.thresholds))
-            selected = F.filter(F.transform(_candidates(text), judged), lambda s: s.probability >= thresholds[s.kind])
-            steps = with_reach(F.sort_array(F.concat(_ruled(text), selected)))
+            return F.filter(F.transform(candidates, judged), lambda s: s.probability >= thresholds[s.kind])
+
+        def found_in(text: Column) -> Column:
+            steps = with_reach(F.sort_array(F.concat(_ruled(text), _candidates(text, selected))))
             kept = F.filter(steps, lambda step: step.span.by_rule | (step.span.end > step.reached)).span
             return F.transform(
                 F.sort_array(F.transform(kept, lambda span: span.dropFields("precedence"))),
@@ -126,7 +134,10 @@ def train(
         return table[chosen, 3:], table[chosen, 1], table[chosen, 2]
 
     held_out = table[:, 0] == 1
-    boosted = BoostedTrees.fit(*part(~held_out), trees=trees, depth=depth).calibrated(*part(held_out))
+    # The parts of runs far outnumber the values that stand alone, and would take all splits of shared trees.
+    alone = table[:, 3 + _BESIDE_NUMBER] == 0
+    sides = [BoostedTrees.fit(*part(~held_out & side), trees=trees, depth=depth).trees for side in (alone, ~alone)]
+    boosted = BoostedTrees([Split(_BESIDE_NUMBER, 0, *pair) for pair in zip(*sides)]).calibrated(*part(held_out))
     by_kind = (part(held_out & (table[:, 3 + kind] == 1)) for kind in range(len(KINDS)))
     thresholds = [best_threshold(boosted.probabilities(rows), *counts, recall_weight) for rows, *counts in by_kind]
     return PersonalDataModel(boosted, thresholds)
@@ -170,16 +181,69 @@ def _ruled(text: Column) -> Column:
     return F.concat(*map(of_kind, RULES))
 
 
-def _candidates(text: Column) -> Column:
+def _candidates(text: Column, sift: Callable[[Column], Column] = lambda candidates: candidates) -> Column:
+    """What ``sift`` makes of a text's candidates. It gets a few at a time, so those of a long run never pile up."""
+
     def of_kind(kind: str) -> Column:
         number = F.lit(KINDS.index(kind)).alias("kind")
         return F.transform(matches(text, GENERATORS[kind]), lambda match: F.struct(number, match.alias("match")))
 
-    return F.concat(*map(of_kind, KINDS))
+    def with_parts(run: Column) -> Column:
+        def sifted(found: Column) -> Column:
+            return sift(F.transform(found, lambda match: run.withField("match", match)))
+
+        bounds = F.array(*(F.lit(list(_PART_DIGITS.get(kind, (0, 0)))) for kind in KINDS))[run.kind]
+        return let(bounds, lambda digits: _run_and_parts(run.match, digits[0], digits[1], sifted))
+
+    return F.flatten(F.transform(F.concat(*map(of_kind, KINDS)), with_parts))
+
+
+def _run_and_parts(run: Column, fewest: Column, most: Column, sift: Callable[[Column], Column]) -> Column:
+    """Sift a match, and as further matches the stretches of its groups that have ``fewest`` to ``most`` digits.
+
+    A stretch of nothing but lone digits is a list, not a number.
+    """
+
+    def of_groups(groups: Column, starts: Column, digits: Column) -> Column:
+        def joined(first: Column, stop: Column) -> Column:
+            return F.array_join(F.slice(groups, first + 1, stop - first), "")
+
+        def part(first: Column, stop: Column) -> Column:
+            value, start = F.rtrim(joined(first, stop), F.lit(" ()./-")), run.start + starts[first]
+            before = F.concat(run.before, joined(F.greatest(first - CONTEXT_CHARS, F.lit(0)), first))
+            separator = F.regexp_extract(groups[stop - 1], "[ ()./-]*$", 0)
+            after = F.concat(separator, joined(stop, stop + CONTEXT_CHARS), run.after)
+            return F.struct(
+                value.alias("value"),
+                start.alias("start"),
+                (start + F.length(value)).alias("end"),
+                F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+                F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
+            )
+
+        def starting_at(_: Column, first: Column) -> Column:
+            stops = F.filter(
+                F.sequence(first, F.least(first + most, F.size(groups))),
+                lambda stop: (digits[stop] - digits[first]).between(fewest, most)
+                & (stop - first < F.least(digits[stop] - digits[first], F.size(groups))),
+            )
+            whole = F.array_repeat(run, (first == 0).cast("int"))
+            return sift(F.concat(whole, F.transform(stops, lambda stop: part(first, stop))))
+
+        return F.flatten(F.transform(groups, starting_at))
+
+    def offsets(texts: Column) -> Column:
+        return running(F.array_prepend(F.transform(texts, lambda text: F.length(text)), 0), lambda a, b: a + b)
+
+    def measured(groups: Column) -> Column:
+        both = F.array(offsets(groups), offsets(F.transform(groups, _digits)))
+        return let(both, lambda both: of_groups(groups, both[0], both[1]))
+
+    return let(F.split(run.value, _GROUP_START), measured)
 
 
 def _features(candidate: Column) -> Column:
-    """Small integers: which generator proposed a candidate, then its format, then its context."""
+    """Small integers: a candidate's generator, whether it is beside a number, then its format and its context."""
     value, before, after = candidate.match.value, F.lower(candidate.match.before), F.lower(candidate.match.after)
     counted = "[0-9]", "[0-9]+", r"\p{L}", "[A-Z]", " ", "-", r"\.", ":", "/", "[()]"
     formats = (
@@ -197,13 +261,17 @@ def _features(candidate: Column) -> Column:
     )
     checks = _CHECKS["ip"](value), luhn_remainder(_digits(value)) == 0, F.length(F.regexp_extract(value, "[0-9]+", 0))
     context = (
-        *(before.rlike(rf"\b({cue})\b\W*(\w+\W+){{0,2}}\z") for cue in _CUES),
+        *(before.rlike(rf"\b({cue})\b\W*(\w+\W+){{0,2}}[\d ()./-]*\z") for cue in _CUES),
         before.rlike(r"[\w#/=-]\z"),
         before.rlike(r"[$€£] ?\z") | after.rlike(r"^ ?([$€£%]|(usd|eur|kg|km|bytes|ms)\b)"),
         after.rlike(r"^(\w|[,:/-]\w)"),
+        before.rlike(r"\d([./-]|\) ?)\z") | after.rlike(r"^([./-]|\) ?)\d"),
+        F.length(_digits(F.regexp_extract(F.reverse(before), r"^[\d ()./-]*", 0))),
+        F.length(_digits(F.regexp_extract(after, r"^[\d ()./-]*", 0))),
     )
     features = F.array(
         *((candidate.kind == kind).cast("int") for kind in range(len(KINDS))),
+        (before.rlike(r"\d[ ()./-]{1,2}\z") | after.rlike(r"^[ ()./-]{1,2}\d")).cast("int"),
         F.length(value),
         *(F.regexp_count(value, F.lit(pattern)) for pattern in counted),
         *(flag.cast("int") for flag in (*map(value.rlike, formats), *checks, *context)),

@@ -2,18 +2,21 @@
 
 Each example is a made-up value, personal or harmless, between words of the corpus, and is often
 announced by a phrase. In a format, ``#`` is any digit, ``!`` a digit from 1, ``%`` a number to 255,
-``^`` a capital, ``&`` a hexadecimal digit, ``*`` a word, and a final ``=`` the Luhn check digit.
+``^`` a capital, ``&`` a hexadecimal digit, ``*`` a word, a final ``=`` the Luhn check digit and a final
+``~`` a wrong one. A third of the values stand directly beside a second one of their template, or beside
+a harmless number.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.frames import checkpoint
 from dimkeeper.llm.personal_data import luhn_remainder
+from dimkeeper.llm.spans import let
 from dimkeeper.llm.tables import sample_texts
 
 # Rows of a kind (None: harmless), the phrases that may come before a value, and its formats.
@@ -34,6 +37,7 @@ TEMPLATES = [
     (None, ["", "on ", "date: "], ["20##-0!-1#", "1#.0!.19##", "0!/2#/20##", "19##-20##", "20##-0!-2# 1#:3#:0#"]),
     (None, ["", "order ", "invoice #", "ref. "], ["!#######", "!#########", "####-######", "INV-20##-#####"]),
     (None, ["", "tracking ", "serial no. "], ["!" + "#" * 11, "!" + "#" * 15, "!" + "#" * 17, "!##-#######-#######"]),
+    (None, ["", "order "], [first + "#" * 14 + "~" for first in "3456"]),
     (None, ["", "sku ", "checksum "], ["^^#######", "#^##^^#^###^#^##", "##^#^^###^" * 4]),
     (None, ["", "ISBN "], ["978-#-###-#####-#", "979##########", "#-###-#####-#"]),
     (None, ["version ", "release ", "section ", "v"], ["!.#.#.#", "!.#.##.###"]),
@@ -43,6 +47,9 @@ TEMPLATES = [
     (None, [""], ["# # # # # # # #", "!# !# !# !# !# !# !#", "19## 19## 20## 20##", "1#########", "1############"]),
 ]
 
+# Formats of the harmless numbers beside a value: expiry dates, check codes, years, postcodes and counts.
+NEIGHBOURS = ["0!/2#", "1#/20##", "0!/2# ###", "###", "20##", "!####", "!#"]
+
 _TEMPLATES_TYPE = "array<struct<kind string, phrases array<string>, formats array<string>>>"
 _FALLBACK_WORDS = ["alpha", "bravo", "charlie", "delta"]
 _MOST_WORDS = 1000
@@ -63,32 +70,48 @@ def label_examples(
     def one_of(array: str, purpose: str) -> str:
         return f"{array}[{draw(f'size({array})', purpose)}]"
 
-    filled = f"""array_join(transform(split({one_of('template.formats', '-2')}, ''), (sign, i) -> CASE sign
-        WHEN '#' THEN string({draw(10, 'i')})
-        WHEN '!' THEN string(1 + {draw(9, 'i')})
-        WHEN '%' THEN string({draw(256, 'i')})
-        WHEN '^' THEN char(65 + {draw(26, 'i')})
-        WHEN '&' THEN lower(hex({draw(16, 'i')}))
-        WHEN '*' THEN {one_of('words', 'i')}
-        ELSE sign END), '')"""
-    check_digit = (10 - luhn_remainder(F.concat(F.regexp_replace("value", "[^0-9]", ""), F.lit("0")))) % 10
+    def filled(formats: str, slot: int) -> Column:
+        place = f"{slot}, i"
+        signs = f"""array_join(transform(split({one_of(formats, f'{slot}, -2')}, ''), (sign, i) -> CASE sign
+            WHEN '#' THEN string({draw(10, place)})
+            WHEN '!' THEN string(1 + {draw(9, place)})
+            WHEN '%' THEN string({draw(256, place)})
+            WHEN '^' THEN char(65 + {draw(26, place)})
+            WHEN '&' THEN lower(hex({draw(16, place)}))
+            WHEN '*' THEN {one_of('words', place)}
+            ELSE sign END), '')"""
+        return let(F.expr(signs), _with_check_digit)
+
+    def span(lead: str, value: str) -> str:
+        return f"named_struct('kind', kind, 'start', length({lead}), 'end', length({lead}) + length({value}))"
+
     phrase = one_of("template.phrases", "-3")
     ending = one_of("array(' ', '. ', ', ', '\\n')", "-4")
+    layout = one_of("concat(array('twice', 'followed', 'preceded'), array_repeat('alone', 6))", "-8")
     examples = (
         docs.sparkSession.range(count)
         .withColumn("words", F.split(F.lit(" ".join(words)), " "))
         .withColumn("templates", F.from_json(F.lit(templates), _TEMPLATES_TYPE))
-        .withColumn("template", F.expr(one_of("templates", "-1")))
-        .withColumn("value", F.expr(filled))
-        .withColumn("value", F.replace("value", F.lit("="), check_digit.cast("string")))
+        .withColumns({"template": F.expr(one_of("templates", "-1")), "neighbours": F.lit(NEIGHBOURS)})
+        .withColumns({"value": filled("template.formats", 0), "second": filled("template.formats", 1)})
+        .withColumns({"neighbour": filled("neighbours", 2), "layout": F.expr(layout)})
         .selectExpr(
             "template.kind",
-            f"concat_ws(' ', {one_of('words', '-5')}, {one_of('words', '-6')}, {phrase}) AS lead",
+            "layout",
+            f"""concat_ws(' ', {one_of('words', '-5')}, {one_of('words', '-6')}, {phrase})
+                || IF(layout = 'preceded', neighbour || ' ', '') AS lead""",
             "value",
-            f"concat({ending}, {one_of('words', '-7')}) AS tail",
+            "second",
+            f"""CASE layout WHEN 'twice' THEN ' ' || second WHEN 'followed' THEN ' ' || neighbour ELSE '' END
+                || {ending} || {one_of('words', '-7')} AS tail""",
         )
     )
-    span = "named_struct('kind', kind, 'start', length(lead), 'end', length(lead) + length(value))"
-    return checkpoint(
-        examples.selectExpr("concat(lead, value, tail) AS text", f"IF(kind IS NULL, array(), array({span})) AS spans")
-    )
+    first, second = span("lead", "value"), span("lead || value || ' '", "second")
+    spans = f"slice(array({first}, {second}), 1, IF(kind IS NULL, 0, IF(layout = 'twice', 2, 1)))"
+    return checkpoint(examples.selectExpr("concat(lead, value, tail) AS text", f"{spans} AS spans"))
+
+
+def _with_check_digit(value: Column) -> Column:
+    check_digit = (10 - luhn_remainder(F.concat(F.regexp_replace(value, "[^0-9]", ""), F.lit("0")))) % 10
+    checked = F.replace(value, F.lit("="), check_digit.cast("string"))
+    return F.replace(checked, F.lit("~"), ((check_digit + 1) % 10).cast("string"))

@@ -78,6 +78,21 @@ def test_format_and_context_decide(spark, model):
     assert redacted(spark, model, list(cases)) == list(cases.values())
 
 
+def test_numbers_side_by_side_are_found_one_by_one(spark, model):
+    cases = {
+        "😀 see 4111111111111111 5555555555554444 now": ["4111111111111111", "5555555555554444"],
+        "card 4111 1111 1111 1111 5555 5555 5555 4444": ["4111 1111 1111 1111", "5555 5555 5555 4444"],
+        "card 4111-1111-1111-1111 09/27 123 thanks": ["4111-1111-1111-1111"],
+        "in 2024 4111111111111111 was used": ["4111111111111111"],
+        "call (212) 555-0187 (212) 555-0188 today": ["(212) 555-0187", "(212) 555-0188"],
+        "ssn 900-12-3456 900-65-4321": ["900-12-3456", "900-65-4321"],
+        "the years 1998 1999 2004 2012 2020 were dry": [],
+        "the lot 4111111111111112 has a wrong check digit": [],
+    }
+    rows = documents(spark, enumerate(cases)).select("text", model.find("text")).collect()
+    assert {text: [text[span.start : span.end] for span in spans] for text, spans in rows} == cases
+
+
 def test_held_out_examples(spark, model):
     examples = label_examples(documents(spark, [(1, prose(2, 500, 10**5))]), count=1500, seed=1)
     rows = examples.select("spans", model.find("text")).collect()
