@@ -1,8 +1,9 @@
 """Find secrets in texts: by fixed rules, and by how much more a string looks random than ordinary.
 
 Two Markov models predict each character from the two before it. One is trained on secrets, the other
-on words and identifiers. Every long run of key characters but a plain number is a candidate. It is
-reported if the log of its likelihood under the first model over that under the second passes a threshold.
+on words and identifiers. Every run of 12 or more key characters but a plain number is a candidate. It is
+reported if the log of its likelihood under the first model over that under the second passes the
+threshold for its length.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ RULES = {
     "hex": r"([0-9a-f][0-9a-f]{15,})",
 }
 MODEL_KIND = "random"
+# A log ratio that suffices at any length. Short keys seldom reach it, so ``train`` finds lower ones for them.
 THRESHOLD = 12.0
 
 # Words that programs' identifiers are commonly made of; they add to the words of a corpus.
@@ -48,36 +50,42 @@ _IDENTIFIER_WORDS = """
 _COMMON_LETTERS = "aaaaabccddeeeeeeeeffgghhhiiiiklllmmnnnnoooopprrrrssssttttuuvwxyz"
 
 _SHORTEST_VALUE = 12
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+_CANDIDATE = rf"[A-Za-z0-9+/_-]{{{_SHORTEST_VALUE},}}"
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 # Symbol 0 stands before a string and for any character outside the alphabet.
 _SYMBOLS = len(_ALPHABET) + 1
 _SYMBOL_OF = bytes(_ALPHABET.find(chr(byte)) + 1 for byte in range(256))
 _PRIOR_WEIGHT = 32
+_CALIBRATION_FOLDS = 3
+_CALIBRATED_LENGTH = 48
+_MISSED_SHARE = 0.01
+_ALARM_SHARE = 0.001
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "log_ratio": pa.float64()})
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """``table[a, b, c]`` is the log-likelihood ratio of symbol ``c`` after ``a`` and ``b``."""
+    """``table[a, b, c]`` is the log-likelihood ratio of symbol ``c`` after ``a`` and ``b``.
+
+    ``thresholds[n]`` is the log ratio from which ``n`` characters are a secret; the last holds for all longer ones.
+    """
 
     table: Broadcast
+    thresholds: Sequence[float] = (THRESHOLD,)
 
     def log_ratios(self, values: Sequence[str]) -> np.ndarray:
         """For each string, the natural log of how much likelier it is as a secret; 0 for an empty one."""
-        padded = "".join(f"  {value}" for value in values).encode("ascii", "replace")
-        symbols = np.frombuffer(padded.translate(_SYMBOL_OF) + bytes(2), np.uint8)
-        steps = self.table.value[symbols[:-2], symbols[1:-1], symbols[2:]]
-        return np.add.reduceat(steps, np.cumsum([0, *(len(value) + 2 for value in values)])[:-1], dtype=np.float64)
+        return _log_ratios(self.table.value, values)
 
-    def find(self, text: Column | str, threshold: float = THRESHOLD) -> Column:
+    def find(self, text: Column | str, threshold: float | None = None) -> Column:
         """A text's secrets as spans of ``kind``, ``start`` and ``end`` in code points, by start and then kind.
 
         The spans of the ``RULES`` are always there. The model adds those of kind ``random``, with their
-        ``log_ratio``, if that is at least ``threshold``. Spans of different kinds may overlap. A null or
-        empty text has none. Only the text is read, whole, so repeated rows get equal results
-        and an empty table stays empty.
+        ``log_ratio``, if that is at least ``threshold``, by default the model's for their length. Spans of
+        different kinds may overlap. A null or empty text has none. Only the text is read, whole, so repeated
+        rows get equal results and an empty table stays empty.
         """
+        thresholds = np.array(self.thresholds if threshold is None else [threshold])
         rules = {kind: re.compile(pattern, re.ASCII) for kind, pattern in RULES.items()}
         candidate = re.compile(f"(?<![A-Za-z0-9+/_-])({_CANDIDATE})={{0,2}}")
 
@@ -95,7 +103,8 @@ class SecretModel:
             proposed = [(row, match) for row, text in enumerate(texts) for match in candidate.finditer(text)]
             proposed = [(row, match) for row, match in proposed if not match[1].isdigit()]
             ratios = self.log_ratios([match[1] for _, match in proposed])
-            for index in np.flatnonzero(ratios >= threshold):
+            lengths = np.array([len(match[1]) for _, match in proposed], int)
+            for index in np.flatnonzero(ratios >= thresholds.take(lengths, mode="clip")):
                 row, match = proposed[index]
                 spans[row].append((MODEL_KIND, *match.span(), ratios[index]))
             return pa.array([sorted(found, key=lambda span: span[1]) for found in spans], pa.list_(_SPAN))
@@ -103,32 +112,75 @@ class SecretModel:
         return text_function(find_all, "array<struct<kind string, start int, end int, log_ratio double>>")(text)
 
 
-def train(samples: DataFrame, *, value_column: str = "value", label_column: str = "is_secret") -> SecretModel:
+def train(
+    samples: DataFrame, *, value_column: str = "value", label_column: str = "is_secret", sample_rows: int = 100_000
+) -> SecretModel:
     """Count both models from all labelled strings. Rows that lack the string or the label are left out.
 
     Counts are smoothed towards those of the next shorter context. A repeated row counts each time.
-    From no samples come two equal models, which add no spans.
+    From no samples come two equal models, which add no spans. The thresholds come from a third of the
+    strings, at most ``sample_rows``, as scored by models that are counted from the other two thirds.
     """
-    symbols = f"transform(split(concat('  ', value), ''), character -> instr('{_ALPHABET}', character))"
-    cell = f"(symbols[i] * {_SYMBOLS} + symbols[i + 1]) * {_SYMBOLS} + symbol"
-    steps = (
+    labelled = (
         samples.select(F.col(value_column).alias("value"), F.col(label_column).cast("boolean").alias("is_secret"))
         .dropna()
-        .withColumn("symbols", F.expr(symbols))
-        .selectExpr("is_secret", f"explode(transform(slice(symbols, 3, size(symbols)), (symbol, i) -> {cell})) AS cell")
+        .withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(_CALIBRATION_FOLDS)) == 0)
     )
-    counted = aggregate(steps, [f"int(is_secret) * {_SYMBOLS**3} + cell"], "count(*)").toArrow()
-    counts = np.zeros(2 * _SYMBOLS**3)
+    symbols = f"transform(split(concat('  ', value), ''), character -> instr('{_ALPHABET}', character))"
+    cell = f"(symbols[i] * {_SYMBOLS} + symbols[i + 1]) * {_SYMBOLS} + symbol"
+    steps = labelled.withColumn("symbols", F.expr(symbols)).selectExpr(
+        "2 * int(held_out) + int(is_secret) AS part",
+        f"explode(transform(slice(symbols, 3, size(symbols)), (symbol, i) -> {cell})) AS cell",
+    )
+    counted = aggregate(steps, [f"part * {_SYMBOLS**3} + cell"], "count(*)").toArrow()
+    counts = np.zeros(4 * _SYMBOLS**3)
     counts[counted[0].to_numpy()] = counted[1].to_numpy()
-    counts = counts.reshape(2, _SYMBOLS, _SYMBOLS, _SYMBOLS)
+    counts = counts.reshape(2, 2, _SYMBOLS, _SYMBOLS, _SYMBOLS)
+
+    held_out = (
+        labelled.where(f"held_out AND length(value) >= {_SHORTEST_VALUE}")
+        .selectExpr(f"left(value, {_CALIBRATED_LENGTH}) AS value", "is_secret")
+        .orderBy(F.xxhash64("value"), "is_secret")
+        .limit(sample_rows)
+        .collect()
+    )
+    table = samples.sparkSession.sparkContext.broadcast(_ratio_table(counts.sum(axis=0)))
+    return SecretModel(table, _thresholds(_ratio_table(counts[0]), held_out))
+
 
+def _thresholds(table: np.ndarray, held_out: Sequence[tuple[str, bool]]) -> list[float]:
+    """By length: ``THRESHOLD``, lowered until 99 in 100 secrets pass, or else 1 in 1,000 ordinary strings.
+
+    A string stands for each shorter length by its beginning. A length that lacks either label keeps ``THRESHOLD``.
+    """
+    thresholds = [THRESHOLD] * (_CALIBRATED_LENGTH + 2)
+    for length in range(_SHORTEST_VALUE, _CALIBRATED_LENGTH + 1):
+        held_out = [(value, is_secret) for value, is_secret in held_out if len(value) >= length]
+        ordinary, secret = (
+            _log_ratios(table, [value[:length] for value, is_secret in held_out if is_secret == label])
+            for label in (False, True)
+        )
+        if len(ordinary) and len(secret):
+            above_ordinary = np.nextafter(max(np.quantile(ordinary, 1 - _ALARM_SHARE), 0), np.inf)
+            thresholds[length] = float(min(THRESHOLD, max(np.quantile(secret, _MISSED_SHARE), above_ordinary)))
+    return thresholds
+
+
+def _log_ratios(table: np.ndarray, values: Sequence[str]) -> np.ndarray:
+    padded = "".join(f"  {value}" for value in values).encode("ascii", "replace")
+    symbols = np.frombuffer(padded.translate(_SYMBOL_OF) + bytes(2), np.uint8)
+    steps = table[symbols[:-2], symbols[1:-1], symbols[2:]]
+    return np.add.reduceat(steps, np.cumsum([0, *(len(value) + 2 for value in values)])[:-1], dtype=np.float64)
+
+
+def _ratio_table(counts: np.ndarray) -> np.ndarray:
     likelihoods = np.full((1, 1, 1, _SYMBOLS), 1 / _SYMBOLS)
     for forgotten in (1, 2), (1,), ():
         seen = counts.sum(axis=forgotten, keepdims=True)
         likelihoods = (seen + _PRIOR_WEIGHT * likelihoods) / (seen.sum(axis=3, keepdims=True) + _PRIOR_WEIGHT)
     table = np.log(likelihoods[1] / likelihoods[0]).astype(np.float32)
     table[:, :, 0] = 0
-    return SecretModel(samples.sparkSession.sparkContext.broadcast(table))
+    return table
 
 
 def label_samples(

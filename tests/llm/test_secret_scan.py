@@ -56,6 +56,31 @@ def test_held_out_keys_look_random(model, alphabet):
     assert np.mean(model.log_ratios(keys) >= secret_scan.THRESHOLD) >= 0.95
 
 
+@pytest.mark.parametrize("length", [12, 15, 16, 19])
+def test_short_keys_are_found_without_a_keyword(spark, model, length):
+    draw = random.Random(length)
+    texts = [f"use {''.join(draw.choices(BASE64, k=length))} here" for _ in range(500)]
+    rows = documents(spark, enumerate(texts)).select(model.find("text")).collect()
+    assert np.mean([("random", 4, 4 + length) in [span[:3] for span in spans] for (spans,) in rows]) >= 0.95
+
+
+def test_thresholds_follow_the_length_where_each_character_says_little(spark):
+    draw = random.Random(2)
+    weights = {True: [1, 1, 4, 4], False: [4, 4, 1, 1]}
+    rows = [("".join(draw.choices("wxyz", weights[secret], k=40)), secret) for secret in [True, False] * 5000]
+    weak = secret_scan.train(spark.createDataFrame(rows, "value string, is_secret boolean"))
+    assert 0 < weak.thresholds[12] < weak.thresholds[40] == secret_scan.THRESHOLD
+    docs = documents(spark, [(1, "yzwyzzyxzyyz")])
+    by_length, fixed = docs.select(weak.find("text"), weak.find("text", secret_scan.THRESHOLD)).first()
+    assert ([span[:3] for span in by_length], fixed) == ([("random", 0, 12)], [])
+
+
+def test_short_identifiers_and_words_are_not_reported(spark, model):
+    text = f"{IDENTIFIERS} StringBuilder DATABASE_URL content-length user_profile {prose(99, 500, 10**12)}"
+    spans = documents(spark, [(1, text)]).select(model.find("text")).first()[0]
+    assert [text[span.start : span.end] for span in spans if span.kind == "random"] == []
+
+
 def test_held_out_identifiers_and_words_look_ordinary(model):
     ordinary = IDENTIFIERS.split() + prose(99, 500, 10**12).split()
     assert [word for word, ratio in zip(ordinary, model.log_ratios(ordinary)) if ratio >= secret_scan.THRESHOLD] == []
