@@ -22,6 +22,8 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 # Rows are few if this many times as many would still go unsliced.
 _GATHERED_SHARE = 8
+# A shuffle pays for itself if parsing would otherwise keep less than this share of the cores busy.
+_BUSY_SHARE = 0.65
 
 
 def aggregate(rows: DataFrame, by: Iterable[str], *aggregates: str) -> DataFrame:
@@ -101,13 +103,31 @@ def checkpoint_gathering(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame,
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small to split but costly to parse."""
+    """Give every core a share of pages that are costly to parse, even if their scan is too small to split."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
+    if scan.isStreaming or _is_split(scan, cores):
+        return evened(scan)
     return scan.repartition(cores, "page_id")
 
 
+def evened(scan: DataFrame) -> DataFrame:
+    """Deal out the pages of a split scan anew if they crowd into a few of its partitions.
+
+    Pages land in the order of their cycles, so a range of cycles lies in few files and leaves the other
+    partitions empty. Counting the pages reads no bodies from Parquet.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or not _is_split(scan, cores):
+        return scan
+    counts = scan.select().groupBy(F.spark_partition_id()).count()
+    pages, fullest = counts.selectExpr("sum(count)", "max(count)").first()
+    return scan.repartition(cores, "page_id") if pages and pages < _BUSY_SHARE * cores * fullest else scan
+
+
+def _is_split(scan: DataFrame, cores: int) -> bool:
+    return 2 * scan.rdd.getNumPartitions() > cores
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -29,16 +29,29 @@ def parse_sealed(text: str, schema: str) -> str:
     The seal and the array's name are secret, so a text can't close the array and fake the rest. A
     struct gains the field ``_seal``. Look at the result with ``fits`` and ``unsealed``.
     """
+    return f"transform(array({read_with_seal(text, schema)}), parsed -> {check_seal('parsed', schema)})[0]"
+
+
+def read_with_seal(text: str, schema: str) -> str:
+    """The first half of ``parse_sealed``. As a column of its own, a large document isn't copied for the second."""
+    enveloped = f"""concat('{{"{_SECRET}":[', {text}, ',{_seal(schema)[0]}]}}')"""
+    return parse(enveloped, f"{_SECRET} array<{sealable(schema)}>, _unfit string")
+
+
+def check_seal(parsed: str, schema: str) -> str:
+    """The second half of ``parse_sealed``, for a column that holds the result of ``read_with_seal``."""
+    is_seal = _seal(schema)[1].format(f"get({parsed}.{_SECRET}, 1)")
+    intact = f"coalesce({parsed}._unfit IS NULL AND array_size({parsed}.{_SECRET}) = 2 AND {is_seal}, false)"
+    return f"named_struct('fits', {intact}, 'value', get({parsed}.{_SECRET}, 0))"
+
+
+def _seal(schema: str) -> tuple[str, str]:
+    """A seal of the schema's shape, and a template of the SQL that recognises it."""
     if schema.startswith("struct"):
-        seal, is_seal = f'{{"_seal":"{_SECRET}"}}', f"get(parsed.{_SECRET}, 1)._seal = '{_SECRET}'"
-    elif schema.startswith("map"):
-        seal, is_seal = f'{{"{_SECRET}":null}}', f"map_contains_key(get(parsed.{_SECRET}, 1), '{_SECRET}')"
-    else:
-        seal, is_seal = f'"{_SECRET}"', f"get(parsed.{_SECRET}, 1) = '{_SECRET}'"
-    enveloped = f"""concat('{{"{_SECRET}":[', {text}, ',{seal}]}}')"""
-    parsed = parse(enveloped, f"{_SECRET} array<{sealable(schema)}>, _unfit string")
-    intact = f"coalesce(parsed._unfit IS NULL AND array_size(parsed.{_SECRET}) = 2 AND {is_seal}, false)"
-    return f"transform(array({parsed}), parsed -> named_struct('fits', {intact}, 'value', get(parsed.{_SECRET}, 0)))[0]"
+        return f'{{"_seal":"{_SECRET}"}}', f"{{}}._seal = '{_SECRET}'"
+    if schema.startswith("map"):
+        return f'{{"{_SECRET}":null}}', f"map_contains_key({{}}, '{_SECRET}')"
+    return f'"{_SECRET}"', f"{{}} = '{_SECRET}'"
 
 
 def sealable(schema: str) -> str:

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from dimkeeper.declarations import ListTable, StreamTable
-from dimkeeper.frames import aggregate, checkpoint_measuring, gathered_if_few, in_parallel, join_side, union
+from dimkeeper.frames import aggregate, checkpoint_measuring, evened, gathered_if_few, in_parallel, join_side, union
 from dimkeeper.functions.values import is_one_of
 from dimkeeper.operators.ordered import latest, with_running
 from dimkeeper.operators.pages import FAILED, GONE, READABLE, parse_registry_pages
@@ -203,9 +203,9 @@ class Cycles:
 
     def _parse(self, endpoint: str) -> None:
         parsers = {
-            REGISTRY: partial(parse_registry_pages, self._source.registry),
-            CHANGES: partial(shred_change_pages, self._source.changes, self._entry_fields, self.stream_tables),
-            LIST: partial(shred_list_pages, self._source.lists, self.list_tables),
+            REGISTRY: lambda: parse_registry_pages(evened(self._source.registry)),
+            CHANGES: lambda: shred_change_pages(self._source.changes, self._entry_fields, self.stream_tables),
+            LIST: lambda: shred_list_pages(evened(self._source.lists), self.list_tables),
         }
         pages, counted = checkpoint_measuring(
             parsers[endpoint](),

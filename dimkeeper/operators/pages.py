@@ -21,7 +21,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from dimkeeper.functions.documents import fits, is_json, parse, parse_each, parse_sealed, unsealed
+from dimkeeper.functions.documents import check_seal, fits, is_json, parse, parse_each, read_with_seal, unsealed
 from dimkeeper.functions.values import as_flag, as_integer
 
 # The most entries that the API puts on a page.
@@ -113,8 +113,9 @@ def _parse_paged(pages: DataFrame, header: Mapping[str, str], entry_schema: str,
 def _judge_bodies(pages: DataFrame, schema: str, *, can_be_gone: bool) -> DataFrame:
     """Add ``verdict`` as far as status and syntax decide it, ``document``, and whether that ``is_fit``."""
     # A generator yields the parse, so that no filter is pushed beneath it and parses the body again.
-    sealed = parse_sealed(f"IF(status = {HTTP_OK}, body, NULL)", schema)
-    return pages.selectExpr("*", f"explode(array({sealed})) AS sealed").selectExpr(
+    reading = read_with_seal(f"IF(status = {HTTP_OK}, body, NULL)", schema)
+    parsed = pages.selectExpr("*", f"explode(array({reading})) AS parsed")
+    return parsed.selectExpr(*pages.columns, f"{check_seal('parsed', schema)} AS sealed").selectExpr(
         *pages.columns,
         f"{unsealed('sealed')} AS document",
         f"{fits('sealed')} AS is_fit",

@@ -15,6 +15,7 @@ turned away when it commits.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -33,6 +34,7 @@ DEFAULT_BUCKETS = 4
 _SMALL_FILE_BYTES = 16 * 1024 * 1024
 _LISTED_CUSTOMERS = 2000
 _ROW_BYTES = 64
+_LANES_PER_CORE = 3
 
 # The path and the size of a data file.
 File = tuple[str, int]
@@ -274,8 +276,13 @@ class Transaction(Snapshot):
             rows = rows.coalesce(1)
         elif order and (size is not None or distinct):
             rows = rows.repartitionByRange(*order)
+        elif folders:
+            # There can be fewer buckets than cores. Lanes that turn out small are joined again.
+            lanes = math.ceil(_LANES_PER_CORE * self.lake.spark.sparkContext.defaultParallelism / self.buckets)
+            rows = rows.selectExpr("*", f"pmod(hash(customer_id), {lanes}) AS _lane")
+            rows = rows.hint("rebalance", *folders, "_lane").drop("_lane")
         else:
-            rows = rows.hint("rebalance", *folders)
+            rows = rows.hint("rebalance")
         rows = rows.distinct() if distinct else rows
         path = f"write_id={uuid.uuid4().hex}"
         rows = rows.sortWithinPartitions(*order) if order else rows
